@@ -1,0 +1,61 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive lost executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ringside-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder in the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def save(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as stored."""
+    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage.
+
+    Unlike ``checkpoint``, a written table is compressed, lets each reader skip the columns it does
+    not need, and tells the planner its true size.
+    """
+    return save(df, f"{scratch_folder(df.sparkSession, purpose)}/rows", partition_by)
+
+
+def materialize_measured(df: DataFrame, purpose: str, **metrics: str) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and compute the named SQL aggregates during the same pass."""
+    observation = Observation()
+    aggregates = [F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
+    return materialize(df.observe(observation, *aggregates), purpose), observation.get
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Name the folders directly under ``parent`` that Spark has finished writing."""
+    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
+    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
