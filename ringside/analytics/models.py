@@ -17,7 +17,7 @@ from ringside.analytics.bouts import ENDING, ENDINGS, IS_DECIDED, fighter_bouts,
 from ringside.analytics.careers import with_prior_totals
 from ringside.functions.sql import literals
 from ringside.operators.columns import derive, summarize
-from ringside.sources.workspace import materialize, materialize_measured
+from ringside.sources.workspace import materialize
 
 _MIN_PROBABILITY = 1e-9
 
@@ -161,12 +161,11 @@ def impute_control_time(fights: DataFrame, cutoff: date) -> DataFrame:
         f"array({', '.join(clues)}) AS inputs",
     )
     examples = derive(examples, label="IF(teaches, try_divide(recorded_seconds, fight_seconds), NULL)")
-    examples, labels = materialize_measured(
-        examples, "examples", low="coalesce(min(label), 0D)", high="coalesce(max(label), 0D)"
-    )
+    examples = materialize(examples, "examples")
+    lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
     wanted = _with_features(examples.where("NOT teaches"))
-    if labels["low"] == labels["high"]:
-        estimated = derive(wanted, prediction=f"{labels['low']}D")
+    if lowest == highest:
+        estimated = derive(wanted, prediction=f"{lowest or 0}D")
     else:
         regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="fight_seconds")
         training = _with_features(examples.where("label IS NOT NULL"))
@@ -185,8 +184,8 @@ def fighter_styles(bouts: DataFrame, n_styles: int = 4, seed: int = 7) -> DataFr
     shares = sums.where(f"{total} > 0").selectExpr(
         "fighter", *(f"{t} / ({total}) AS {t}_share" for t in targets)
     )
-    shares, found = materialize_measured(shares, "shares", n="count(*)")
-    if not found["n"]:
+    shares = materialize(shares, "shares")
+    if shares.isEmpty():
         return derive(shares, style="0")
     points = _with_features(derive(shares, inputs=f"array({', '.join(shares.columns[1:])})"))
     model = KMeans(k=n_styles, seed=seed, maxIter=50, tol=1e-3, predictionCol="style").fit(points)

@@ -1,5 +1,6 @@
 """Safe building blocks for Spark SQL expressions."""
 
+import re
 from collections.abc import Iterable
 
 
@@ -15,7 +16,8 @@ def quote_all(names: Iterable[str]) -> str:
 
 def literal(text: str) -> str:
     """Write text, or a regular expression, as a string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would replace ${name} by a setting's value, even inside quotes.
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

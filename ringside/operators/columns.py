@@ -120,6 +120,10 @@ def apply_schema(
         data_type = "string" if declared == "category" else declared
         if data_type not in readers:
             raise ValueError(f"Unknown type {declared!r} for column {name}")
-        value = readers[data_type](quote(name)) if name in text_columns else quote(name)
+        value = quote(name)
+        if name in text_columns:
+            value = readers[data_type](value)
+        elif data_type == "long":
+            value = f"IF({value} = try_cast({value} AS long), {value}, NULL)"
         converted[name] = f"try_cast({value} AS {data_type})"
     return derive(df, **converted)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import hot_keys, spread_join
-from ringside.sources.workspace import materialize, materialize_measured
+from ringside.sources.workspace import materialize
 
 _LEVELS_PER_PRUNING = 8
 _STEPS_PER_PASS = 8
@@ -23,10 +23,10 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``edges`` is read once per level, so it should be a stored table.
     """
-    frontier, found = materialize_measured(starts.distinct(), "frontier", n="count(*)")
+    frontier = materialize(starts.distinct(), "frontier")
     reached, hubs = derive(frontier, depth="0"), hot_keys(edges, "src")
     depth = 0
-    while found["n"]:
+    while not frontier.isEmpty():
         depth += 1
         if depth % _LEVELS_PER_PRUNING == 0:
             # Deep levels tend to be thin. They need only the edges that still lead somewhere new.
@@ -35,7 +35,7 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
             edges = materialize(edges, "edges")
         followed = spread_join(edges, frontier.selectExpr("node AS src"), "src", "left_semi", hubs)
         new = followed.selectExpr("dst AS node").distinct().join(reached, "node", "left_anti")
-        frontier, found = materialize_measured(new, "frontier", n="count(*)")
+        frontier = materialize(new, "frontier")
         reached = reached.union(derive(frontier, depth=str(depth)))
     return reached
 
@@ -47,8 +47,8 @@ def follow_chains(pointers: DataFrame, max_hops: int | None = None) -> DataFrame
     loops. Each pass doubles the distance covered.
     """
     in_reach = "true" if max_hops is None else f"hops <= {max_hops}"
-    chains, is_open = derive(pointers, hops="1", ended="false"), True
-    while is_open:
+    chains = derive(pointers, hops="1", ended="false")
+    while not chains.where(f"NOT ended AND {in_reach}").isEmpty():
         onward = chains.selectExpr("src AS dst", "struct(dst, hops, ended) AS onward")
         longer = spread_join(chains, onward, "dst", "left").selectExpr(
             "src",
@@ -56,10 +56,7 @@ def follow_chains(pointers: DataFrame, max_hops: int | None = None) -> DataFrame
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.ended, true) AS ended",
         )
-        chains, found = materialize_measured(
-            longer, "chains", n=f"count_if(NOT ended AND {in_reach})"
-        )
-        is_open = found["n"] > 0
+        chains = materialize(longer, "chains")
     resolved = f"ended AND {in_reach}"
     return chains.selectExpr(
         "src", f"IF({resolved}, dst, NULL) AS dst", f"IF({resolved}, hops, NULL) AS hops"
@@ -74,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor per pass, however long its chains are.
     """
     moves = []
-    edges, _ = _both_directions(edges)
+    edges = _both_directions(edges)
     for seed in count():
         ends = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("src", "dst"))
         move = summarize(edges, ["src"], root=f"min(least({', '.join(ends)})).node")
@@ -83,8 +80,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved = edges.where("src < dst")
         for _ in ("one end", "the other end"):
             moved = spread_join(moved, move, "src", hot=hubs).selectExpr("dst AS src", "root AS dst")
-        edges, found = _both_directions(moved.where("src != dst"))
-        if not found["n"]:
+        edges = _both_directions(moved.where("src != dst"))
+        if edges.isEmpty():
             break
 
     roots = moves.pop()
@@ -100,9 +97,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def _both_directions(edges: DataFrame) -> tuple[DataFrame, dict]:
+def _both_directions(edges: DataFrame) -> DataFrame:
     both = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-    return materialize_measured(both.distinct(), "edges", n="count(*)")
+    return materialize(both.distinct(), "edges")
 
 
 def page_rank(

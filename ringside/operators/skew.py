@@ -39,8 +39,12 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     sketches = summarize(
         rows, ["_group"], sketch=f"approx_top_k_accumulate({value}, {_COUNTERS})", n="count(*)"
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch", "sum(n) AS total"
+    # Without a grouping key, Spark would merge the sketches of empty partitions too, and fail.
+    merged = summarize(
+        derive(sketches, _group="0"),
+        ["_group"],
+        sketch=f"approx_top_k_combine(sketch, {_COUNTERS})",
+        total="sum(n)",
     )
     top = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)}))")
     return top.where(f"count >= total * {min_share}").selectExpr(
@@ -52,7 +56,7 @@ def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> list[int]:
     """Return the hashes of the hot keys, found in one pass over the key columns."""
     if estimated_bytes(rows) < ONE_TASK_BYTES:
         return []
-    frequent = frequent_values(rows.selectExpr(f"{_key_hash(on)} AS key"), "key", HOT_KEY_SHARE)
+    frequent = frequent_values(rows.selectExpr(f"{_key_hash(rows, on)} AS key"), "key", HOT_KEY_SHARE)
     return [row.key for row in frequent.where(f"n_rows >= {HOT_KEY_ROWS}").collect()]
 
 
@@ -75,7 +79,8 @@ def spread_join(
     if not hot:
         return rows.join(table, _names(on), how)
     partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ways = f"IF({_key_hash(on)} IN ({', '.join(f'{key}L' for key in hot)}), 4 * {partitions}, 1)"
+    is_hot = f"{_key_hash(rows, on)} IN ({', '.join(f'{key}L' for key in hot)})"
+    ways = f"IF({is_hot}, 4 * {partitions}, 1)"
     salt = f"pmod(hash(spark_partition_id(), {quote_all(rows.columns)}), {ways})"
     copies = derive(table, _salt=f"explode(sequence(0, {ways} - 1))")
     return derive(rows, _salt=salt).join(copies, [*_names(on), "_salt"], how).drop("_salt")
@@ -85,5 +90,7 @@ def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _key_hash(on: str | Sequence[str]) -> str:
-    return f"xxhash64({quote_all(_names(on))})"
+def _key_hash(rows: DataFrame, on: str | Sequence[str]) -> str:
+    """Hash the key in the types that it has in ``rows``, so that equal keys hash alike anywhere."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({quote(n)} AS {types[n]})' for n in _names(on))})"

@@ -4,7 +4,8 @@
 it. Each job returns its main result.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from ringside.operators.profiling import profile_table
 from ringside.plans import layout
 from ringside.plans.harvest import EVENT, harvest
 from ringside.plans.publish import (
+    FightStore,
     published_fights,
     quarantined_fights,
     read_by_year,
@@ -46,7 +48,7 @@ def run_incremental_harvest(spark: SparkSession, data_dir: str, output: str) ->
     Fights are committed before their events, and stored fights are never added again, so a run that
     is stopped at any point can simply be repeated.
     """
-    fights = ChangeLog(spark, f"{output}/fights", text_schema(("url_key", *HARVESTED_COLUMNS)))
+    fights = _added_fights(spark, output)
     events = ChangeLog(spark, f"{output}/seen_events", "url_key string")
     saved = keyed(read_table(spark, data_dir, "raw_event_links"), "event_link").select("url_key")
     seen = saved.union(events.read()).distinct()
@@ -57,6 +59,15 @@ def run_incremental_harvest(spark: SparkSession, data_dir: str, output: str) ->
     return added.drop("url_key")
 
 
+def read_incremental_harvest(spark: SparkSession, output: str) -> DataFrame:
+    """All fights that the runs of ``run_incremental_harvest`` have added."""
+    return _added_fights(spark, output).read().drop("url_key")
+
+
+def _added_fights(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/fights", text_schema(("url_key", *HARVESTED_COLUMNS)))
+
+
 def run_pages_to_clean_fights(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Harvest and clean in one go, into the two ``wrangled_*`` CSV tables and ``rejects``."""
     found = harvest(*crawl_tables(spark, data_dir), layout.CLEANER_VALUES).stored()
@@ -110,6 +121,25 @@ def run_publish(
     return read_by_year(spark, f"{output}/fights")
 
 
+def run_upsert(
+    spark: SparkSession, data_dir: str, output: str, cuts: Sequence[datetime] = ()
+) -> DataFrame:
+    """Merge ``fight_updates`` into the stored fights, which a first run starts from ``raw_fights``.
+
+    ``cuts`` are the times at which a long feed is split into batches that are merged one by one.
+    """
+    store = FightStore(spark, output)
+    if not store.is_started():
+        store.start(published_fights(load_table(spark, data_dir, "raw_fights")))
+    updates = read_table(spark, data_dir, "fight_updates")
+    for cut in sorted(cuts):
+        is_earlier = f"scraped_at < TIMESTAMP_NTZ '{cut}'"
+        store.merge(updates.where(is_earlier))
+        updates = updates.where(f"NOT {is_earlier}")
+    store.merge(updates)
+    return store.read()
+
+
 def run_validate(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Check the published fights for contradictions and write them to ``violations``."""
     fights = published_fights(load_table(spark, data_dir, "raw_fights"))

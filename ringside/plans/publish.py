@@ -72,6 +72,10 @@ class FightStore:
         self._fights = ChangeLog(spark, f"{path}/fights", schema, standing_versions)
         self._unlinked = ChangeLog(spark, f"{path}/unlinked", schema, lambda df: df.distinct())
 
+    def is_started(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._fights.next_number() > 0
+
     def start(self, published: DataFrame) -> None:
         """Store the rows of ``published_fights`` as the starting table."""
         rows = derive(published, update_id="bigint(NULL)", scraped_at="CAST(NULL AS timestamp_ntz)")

@@ -9,7 +9,7 @@ from ringside.functions import dates, numbers
 from ringside.functions.text import WHITESPACE, null_if_missing
 from ringside.operators import columns, profiling
 from ringside.operators.columns import derive
-from ringside.plans import jobs, publish, wrangle
+from ringside.plans import jobs, wrangle
 from ringside.schemas import SIDES, both_sides
 from ringside.sources import csv_files
 from ringside.sources.csv_tables import save_csv
@@ -43,16 +43,9 @@ def publish_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_publish(spark, data_dir, scratch_folder(spark, "publish"))
 
 
-def upsert_fights(
-    spark: SparkSession, data_dir: str, second_batch_from: datetime = datetime(2025, 2, 1)
-) -> DataFrame:
+def upsert_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published fights after all later scrapes are merged in, in two batches."""
-    store = publish.FightStore(spark, scratch_folder(spark, "store"))
-    store.start(publish.published_fights(_raw(spark, data_dir)))
-    updates = read_table(spark, data_dir, "fight_updates")
-    for comparison in ("<", ">="):
-        store.merge(updates.where(f"scraped_at {comparison} TIMESTAMP_NTZ '{second_batch_from}'"))
-    return store.read()
+    return jobs.run_upsert(spark, data_dir, scratch_folder(spark, "store"), [datetime(2025, 2, 1)])
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +88,7 @@ def fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the raw fight columns that turn out numeric, with 0 for the gaps."""
     raw = _raw(spark, data_dir)
     types = profiling.numeric_types(columns.nullify_tokens(raw))
-    cells = ", ".join(f"struct('{name}', '{kind}', {name})" for name, kind in types.items())
+    cells = ", ".join(f"struct('{c}', '{kind}', {c} AS value)" for c, kind in types.items())
     cell_type = "STRUCT<column_name STRING, data_type STRING, value STRING>"
     found = raw.selectExpr("fight_link", f"inline(CAST(array({cells}) AS ARRAY<{cell_type}>))")
     found = columns.coerce_numeric(found, ["value"])

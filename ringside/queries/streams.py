@@ -2,56 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.sources.tables import read_table, stream_table
 from ringside.sources.workspace import scratch_folder
-from ringside.streaming import crawl, fights, pages
+from ringside.streaming import jobs
 
 
 def stream_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harvested fights, kept up to date from the stream of fetches."""
-    output, starts = scratch_folder(spark, "stream"), read_table(spark, data_dir, "crawl_starts")
-    pages.start_harvest(starts, _fetches(spark, data_dir), output).awaitTermination()
-    return pages.read_harvest(spark, output)
+    return jobs.run_harvest(spark, data_dir, scratch_folder(spark, "stream"))
 
 
 def stream_fight_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every complete fight page that the stream of fetches brought."""
-    output = scratch_folder(spark, "stream")
-    pages.start_scrape_log(_fetches(spark, data_dir), output).awaitTermination()
-    return pages.read_scrape_log(spark, output)
+    return jobs.run_scrape_log(spark, data_dir, scratch_folder(spark, "stream"))
 
 
 def stream_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of new addresses, each requested once, from the stream of links."""
-    output, earlier = scratch_folder(spark, "stream"), read_table(spark, data_dir, "fetched_pages")
-    crawl.start_request_queue(_links(spark, data_dir), earlier, output).awaitTermination()
-    return crawl.read_request_queue(spark, output)
+    return jobs.run_request_queue(spark, data_dir, scratch_folder(spark, "stream"))
 
 
 def stream_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every linked address, from the streams of links and fetches."""
-    output, links = scratch_folder(spark, "stream"), _links(spark, data_dir)
-    crawl.start_frontier(links, _fetches(spark, data_dir), output).awaitTermination()
-    return crawl.read_frontier(spark, output)
+    return jobs.run_frontier(spark, data_dir, scratch_folder(spark, "stream"))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of usable, redirected and failed fetches per host."""
-    output = scratch_folder(spark, "stream")
-    crawl.start_fetch_health(_fetches(spark, data_dir), output).awaitTermination()
-    return crawl.read_fetch_health(spark, output)
+    return jobs.run_fetch_health(spark, data_dir, scratch_folder(spark, "stream"))
 
 
 def stream_fighter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live fighter records from the stream of scrapes, with corrected results taken back."""
-    output, updates = scratch_folder(spark, "stream"), stream_table(spark, data_dir, "fight_updates")
-    fights.start_fighter_records(updates, output).awaitTermination()
-    return fights.read_fighter_records(spark, output)
-
-
-def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "fetched_pages")
-
-
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "found_links")
+    return jobs.run_fighter_records(spark, data_dir, scratch_folder(spark, "stream"))

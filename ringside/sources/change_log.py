@@ -26,10 +26,13 @@ class ChangeLog:
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 20
 
+    def next_number(self) -> int:
+        """The number after that of the last finished batch, or 0 for a new table."""
+        return max((n for _, n in self._finished()), default=-1) + 1
+
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store the rows as the given batch, or as the next one, and return them as stored."""
-        if number is None:
-            number = max((n for _, n in self._finished()), default=-1) + 1
+        number = self.next_number() if number is None else number
         batch = f"{self.path}/batch-{number}"
         rows.write.parquet(batch, mode="overwrite")
         if self.merge and (number + 1) % self.compact_every == 0:

@@ -6,29 +6,100 @@ from a closed one. Here each file's columns are matched by name, with built-in f
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.functions.sql import group, literal, literals, matches, quote
 from ringside.functions.text import column_name
-from ringside.operators.columns import derive
+from ringside.operators.columns import derive, summarize
+from ringside.operators.skew import spread_join
+from ringside.sources.tables import estimated_bytes
+from ringside.sources.workspace import materialize
 
 # RFC 4180, with LF or CRLF. A quote opens a field only at its start, and may run to the file's end.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:^\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
-_FOLDER_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_FOLDER_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 _FILE_COLUMNS = ("_metadata.file_path AS file_path", "value AS content")
 
+# A larger file is read by several tasks, in blocks of at most this many lines.
+WHOLE_FILE_BYTES = 32 << 20
+LINES_PER_BLOCK = 5_000
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.csv`` file under the folder: ``file_path`` and ``content``."""
-    return spark.read.text(folder, **_FOLDER_OPTIONS).selectExpr(*_FILE_COLUMNS)
+    """The ``*.csv`` files under the folder, as ``file_path`` and ``content``.
+
+    A large file comes as several rows, each a CSV text with the file's header and whole records.
+    """
+    whole = spark.read.text(folder, wholetext=True, **_FOLDER_OPTIONS)
+    is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
+    files = whole.where(is_small).selectExpr(*_FILE_COLUMNS).union(_empty_files(spark, folder))
+    if estimated_bytes(whole) <= WHOLE_FILE_BYTES:
+        return files
+    lines = spark.read.text(folder, lineSep="\n", **_FOLDER_OPTIONS).where(f"NOT {is_small}")
+    return files.union(_pieces(_blocks(lines)))
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_files``, as a stream of the files that land in the folder."""
-    return spark.readStream.text(folder, **_FOLDER_OPTIONS).selectExpr(*_FILE_COLUMNS)
+    """The ``*.csv`` files that land under the folder, as a stream with one row per file."""
+    whole = spark.readStream.text(folder, wholetext=True, **_FOLDER_OPTIONS)
+    return whole.selectExpr(*_FILE_COLUMNS)
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no bytes, which Spark lists but gives no row for. No file is opened."""
+    found = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
+    paths = [path.replace("file:///", "file:/") for path in found.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+    empty = listed.join(found.select("_metadata.file_path"), "file_path", "left_anti")
+    return derive(empty, content="''")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Gather lines into blocks, and find where each would end if it began outside or in quotes."""
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id() AS line)"
+    lines = lines.selectExpr(*_FILE_COLUMNS, f"{place} AS place")
+    blocks = summarize(
+        derive(lines, block=f"struct(place.file_block_start, place.line DIV {LINES_PER_BLOCK})"),
+        ["file_path", "block"],
+        text="array_join(sort_array(collect_list(struct(place, content))).content, '\\n') || '\\n'",
+    )
+    ends_quoted = rf'^(?:{_FIELD}(?:,|\r?\n))*+"{_QUOTED_TEXT}\z'
+    blocks = derive(
+        blocks,
+        from_outside=matches("text", ends_quoted),
+        from_inside=matches("""'"' || text""", ends_quoted),
+    )
+    return materialize(blocks, "blocks")
+
+
+def _pieces(blocks: DataFrame) -> DataFrame:
+    """Append each block that begins in quotes to the one before, and repeat the header in each.
+
+    A block either fixes the quoting state, keeps it or flips it. So the state after any block is
+    the last one fixed, flipped once per flip since, and only these flags pass through a window.
+    """
+    so_far = "OVER (PARTITION BY file_path ORDER BY block)"
+    flips = f"count_if(from_outside AND NOT from_inside) {so_far}"
+    fixed = f"last(IF(from_outside = from_inside, from_inside != flipped, NULL), true) {so_far}"
+    states = derive(blocks.drop("text"), flipped=f"boolean({flips} & 1)")
+    states = derive(states, ends_quoted=f"coalesce({fixed}, false) != flipped")
+    states = derive(states, piece=f"count_if(NOT ends_quoted) {so_far} - int(NOT ends_quoted)")
+    pieces = summarize(
+        blocks.join(states.select("file_path", "block", "piece"), ["file_path", "block"]),
+        ["file_path", "piece"],
+        text="array_join(sort_array(collect_list(struct(block, text))).text, '')",
+    )
+    first_record = group("text", rf"^(?:\r?\n)*+{_RECORD}")
+    pieces = materialize(derive(pieces, first_record=first_record), "pieces")
+    pieces = pieces.where("first_record != ''")
+    headers = summarize(pieces, ["file_path"], header="min(struct(piece, first_record))")
+    return spread_join(pieces, headers, "file_path").selectExpr(
+        "file_path", "IF(piece = header.piece, '', header.first_record || '\\r\\n') || text AS content"
+    )
 
 
 def header_fields(files: DataFrame) -> DataFrame:
@@ -64,10 +135,9 @@ def sound_records(parsed: DataFrame) -> DataFrame:
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
-    """The rows of ``parse_files`` that report a refused file or a malformed record."""
-    return parsed.where("problem IS NOT NULL").select(
-        parsed.columns[: parsed.columns.index("record") + 1]
-    )
+    """The distinct refused files and malformed records among the rows of ``parse_files``."""
+    report = parsed.columns[: parsed.columns.index("record") + 1]
+    return parsed.where("problem IS NOT NULL").select(report).distinct()
 
 
 def file_cells(files: DataFrame) -> DataFrame:
