@@ -8,7 +8,6 @@ from ringside.functions.sql import literals, names_where
 from ringside.operators.columns import derive, nullify_tokens, strip_strings, summarize
 from ringside.operators.sequences import with_previous
 from ringside.operators.skew import spread_join
-from ringside.operators.versions import disputed_rows
 from ringside.schemas import RAW_FIGHT_COLUMNS, SIDES, UPDATE_ORDER, both_sides
 from ringside.sources.workspace import materialize
 
@@ -58,10 +57,10 @@ def duplicate_bouts(fights: DataFrame) -> DataFrame:
     )
 
 
-def fight_conflicts(cleaned: DataFrame) -> DataFrame:
-    """For each link with several distinct cleaned rows, the columns on which they disagree."""
-    versions = disputed_rows(cleaned, "fight_link").where("fight_link IS NOT NULL")
-    values = ", ".join(f"'{c}', string({c})" for c in cleaned.columns if c != "fight_link")
+def fight_conflicts(disputed: DataFrame) -> DataFrame:
+    """For each link among the ``disputed_fights``, the columns on which its versions disagree."""
+    versions = disputed.where("fight_link IS NOT NULL")
+    values = ", ".join(f"'{c}', string({c})" for c in versions.columns if c != "fight_link")
     cells = versions.selectExpr("fight_link", f"explode(map({values})) AS (column_name, value)")
     counted = summarize(cells, ["fight_link", "column_name", "value"], n="count(*)")
     return summarize(

@@ -109,13 +109,13 @@ def top_performances(bouts: DataFrame, places: int = 10) -> DataFrame:
 def approx_strike_quantiles(
     bouts: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of significant strikes landed per bout, by method, to 0.01% of the ranks."""
+    """Percentiles of significant strikes landed per bout, by method, to 0.1% of the ranks."""
     shares = ", ".join(str(percent / 100) for percent in percents)
     methods = summarize(
         derive(bouts.where("sig_landed IS NOT NULL"), method=_METHOD),
         ["method"],
         n_bouts="count(*)",
-        quantiles=f"percentile_approx(sig_landed, array({shares}), 10000)",
+        quantiles=f"percentile_approx(sig_landed, array({shares}), 1000)",
     )
     pairs = f"arrays_zip(array({', '.join(map(str, percents))}), quantiles)"
     return methods.selectExpr("*", f"inline({pairs}) AS (percent, sig_landed)").select(

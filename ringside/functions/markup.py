@@ -6,28 +6,32 @@ of tags, and every further page with that sequence just reads the remembered gap
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from html import unescape
-from html.entities import html5
+from dataclasses import dataclass
+from html import entities, unescape
+from itertools import count
+from operator import attrgetter
 from typing import NamedTuple
 
-# Elements that hold nothing, and elements whose end tag may be left out.
+# The elements that hold nothing, that may lack their end tag, and that hold only raw text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _OPTIONAL_END = frozenset("dd dt li option p td th tr".split())
+_RAW_TEXT = ("script", "style")
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_RAW_TEXT_ELEMENTS = "|".join(
+    rf"(?i:{name})(?=[\s/>]){_TAG_REST}(?:[^<]++|<(?!/(?i:{name})[\s/>]|/?\w*+\Z))*+"
+    for name in _RAW_TEXT
+)
 _MARKUP = re.compile(
     rf"""(<(?:
-        /[a-z]++>
-      | script(?=[\s/>]){_TAG_REST}.*?(?=</script[\s/>]|</?[a-z]*\Z|\Z)
-      | style(?=[\s/>]){_TAG_REST}.*?(?=</style[\s/>]|</?[a-z]*\Z|\Z)
-      | /?[a-z]{_TAG_REST}>?
-      | !--.*?(?:-->|\Z)
-      | [!?][^>]*+>?
-      | /?\Z
+        /\w++> | [a-rt-z]\w*+>      # the commonest tags, tried first
+      | {_RAW_TEXT_ELEMENTS}        # a start tag with all its raw text
+      | /?[a-zA-Z]{_TAG_REST}>?     # any other tag, perhaps cut off
+      | !--.*?(?:-->|\Z) | [!?][^>]*+>? | /?\Z
     ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(rf"<(/?[a-zA-Z][^\s/>]*+)({_TAG_REST})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -53,17 +57,16 @@ class _Step(NamedTuple):
     position: int | None
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Element:
     """An element's place in the tree. ``tag`` and ``texts`` index the parts of the split page."""
 
     name: str
-    classes: Sequence[str] = ()
-    parent: "_Element | None" = None
-    position: int = 0
-    tag: int = 0
-    texts: list[int] = field(default_factory=list)
-    children: list["_Element"] = field(default_factory=list)
+    classes: str
+    position: int
+    tag: int
+    texts: list[int]
+    children: list["_Element"]
 
 
 class _Memo(dict):
@@ -95,7 +98,10 @@ class Matcher:
     def __call__(self, html: str) -> list[tuple[list[str], ...]]:
         parts = _MARKUP.split(html)
         layout = self._layouts[tuple(map(self._shapes.__getitem__, parts[1::2]))]
-        return [tuple([_read(parts, *wanted) for wanted in row]) for row in layout]
+        return [
+            tuple([_read(parts, places, name) if places else [] for places, name in row])
+            for row in layout
+        ]
 
     def _locate(self, shapes: tuple[str, ...]) -> list[list[tuple[list[int], str | None]]]:
         layout = []
@@ -122,24 +128,26 @@ def _steps(selector: str) -> tuple[_Step, ...]:
 
 
 def _shape(markup: str) -> str:
-    """All that selectors can see of a tag: ``name class ...``, ``name/`` or ``/name``."""
+    """All that selectors can see of a tag: ``name classes``, ``name/ classes`` or ``/name``."""
     tag = _TAG.match(markup)
     if not tag:
         return ""
     closes_itself = tag[2] == "/" or tag[2].endswith((" /", '"/', "'/"))
-    return f"{tag[1].lower()}{'/' * closes_itself} {_attribute(markup, 'class') or ''}"
+    return f"{tag[1].lower()}{'/' * closes_itself} {_attribute(tag, 'class') or ''}"
 
 
-def _attribute(markup: str, wanted: str) -> str | None:
-    for name, *value in _ATTRIBUTE.findall(_TAG.match(markup)[2]):
+def _attribute(tag: re.Match, wanted: str) -> str | None:
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag[2]):
         if name.lower() == wanted:
-            # In an attribute, "&copy=1" is a query parameter and not an entity.
-            return _ENTITY.sub(
-                lambda m: m[0] if m[1] and m[1] not in html5 else unescape(m[0]), "".join(value)
-            )
+            return _ENTITY.sub(_decode, double_quoted or single_quoted or bare)
     return None
 
 
+def _decode(entity: re.Match) -> str:
+    # In an attribute, "&copy=1" is a query parameter and not an entity.
+    return entity[0] if entity[1] and entity[1] not in entities.html5 else unescape(entity[0])
+
+
 def _tree(shapes: tuple[str, ...]) -> _Element:
     root, unclosed = _nest(shapes, frozenset())
     return _nest(shapes, unclosed)[0] if unclosed else root
@@ -150,27 +158,23 @@ def _nest(shapes: tuple[str, ...], ends_early: frozenset[int]) -> tuple[_Element
 
     The elements in ``ends_early`` end at the next start tag of their name.
     """
-    stack, unclosed = [_Element("", texts=[0])], set()
-    depths: dict[str, list[int]] = {}
-    for number, shape in enumerate(shapes):
-        place = 2 * number + 1
-        written, *classes = shape.split() or [""]
-        name, is_end = written.strip("/"), written.startswith("/")
-        same = depths.setdefault(name, [])
+    stack, unclosed = [_Element("", "", 0, 0, [0], [])], set()
+    depths = defaultdict(list)
+    for place, shape in zip(count(1, 2), shapes):
+        written, _, classes = shape.partition(" ")
+        name, is_end = written.strip("/"), written[:1] == "/"
+        same = depths[name]
         if same and (is_end or stack[same[-1]].tag in ends_early):
             depth = same[-1]
             unclosed.discard(stack[depth].tag)
             while len(stack) > depth:
                 depths[stack.pop().name].pop()
         if name and not is_end:
-            parent = stack[-1]
-            element = _Element(name, classes, parent, len(parent.children) + 1, place)
-            parent.children.append(element)
-            if name in ("script", "style"):
-                element.texts.append(place)
+            siblings, texts = stack[-1].children, [place] if name in _RAW_TEXT else []
+            siblings.append(_Element(name, classes, len(siblings) + 1, place, texts, []))
             if name == written and name not in _VOID:
                 same.append(len(stack))
-                stack.append(element)
+                stack.append(siblings[-1])
                 if name in _OPTIONAL_END:
                     unclosed.add(place)
         stack[-1].texts.append(place + 1)
@@ -181,31 +185,40 @@ def _select(steps: tuple[_Step, ...], known: dict[tuple, list[_Element]]) -> lis
     """Match the steps in document order. ``known`` shares work between similar selectors."""
     if steps not in known:
         child_only, name, classes, position = steps[-1]
-        pool = [child for parent in _select(steps[:-1], known) for child in parent.children]
-        if not child_only:
-            listed = set(pool)
-            for element in pool:
-                pool += [child for child in element.children if child not in listed]
-        found = (
+        parents, below = _select(steps[:-1], known), (*steps[:-1], child_only)
+        if below not in known:
+            known[below] = _below(parents, child_only)
+        known[steps] = [
             element
-            for element in pool
-            if name in (None, element.name)
-            and position in (None, element.position)
-            and classes.issubset(element.classes)
-        )
-        known[steps] = sorted(found, key=lambda element: element.tag)
+            for element in known[below]
+            if (name is None or name == element.name)
+            and (position is None or position == element.position)
+            and classes.issubset(element.classes.split())
+        ]
     return known[steps]
 
 
+def _below(parents: list[_Element], child_only: bool) -> list[_Element]:
+    """The parents' children, or all their descendants, each once and in document order."""
+    found = [child for parent in parents for child in parent.children]
+    if not child_only:
+        opened = set(parents)
+        for element in found:
+            if element not in opened:
+                found += element.children
+    return sorted(found, key=attrgetter("tag"))
+
+
 def _places(elements: list[_Element], attribute: str | None) -> list[int]:
     if attribute:
-        return [element.tag for element in elements if element.parent]
+        return [element.tag for element in elements if element.name]
     return sorted(place for element in elements for place in element.texts)
 
 
 def _read(parts: list[str], places: list[int], attribute: str | None) -> list[str]:
     if attribute:
-        return [v for place in places if (v := _attribute(parts[place], attribute)) is not None]
+        values = (_attribute(_TAG.match(parts[place]), attribute) for place in places)
+        return [value for value in values if value is not None]
     # Odd places are scripts and styles, whose raw text is kept with their start tag.
     return [
         text

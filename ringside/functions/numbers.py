@@ -1,53 +1,79 @@
-"""Counts, strike figures and clocks read from scraped text. No value can fail a job."""
+"""Counts, strike figures and clocks read from scraped text. No value can fail a job.
+
+Nearly all values are short and unpadded, so each reader tests for that shape first and cuts the
+number out without a further pattern. The full rule is evaluated only for the rest.
+"""
 
 from collections.abc import Iterable
 from functools import reduce
 
-from ringside.functions.sql import group, matches
-from ringside.functions.text import PADDING, padded, strip
+from ringside.functions.sql import group, let, literal, matches
+from ringside.functions.text import PADDING, strip
 
-_INTEGER = padded(r"[+-]?\d++")
-_COUNT = padded(r"([+-]?\d++)(?:\.0)?")
-_DECIMAL = padded(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
-_CLOCK = padded(rf"([+-]?\d++){PADDING}:{PADDING}([+-]?\d++)")
+_INTEGER = r"[+-]?\d++"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_SHORT = r"\d{1,15}+"
 
 # From narrowest to widest: each type can hold the values of those before it.
 INFERRED_TYPES = ("long", "double", "string")
 
 
-def _number(value: str, pattern: str, number: int, data_type: str = "BIGINT") -> str:
-    # A failed cast costs an exception, so text that does not match never reaches it.
-    return f"try_cast(nullif({group(value, pattern, number)}, '') AS {data_type})"
+def _is(value: str, pattern: str) -> str:
+    return matches(value, rf"^{pattern}\z")
+
+
+def _part(value: str, pattern: str, number: int, data_type: str = "BIGINT") -> str:
+    return f"try_cast({group(value, pattern, number)} AS {data_type})"
+
+
+def _when_stripped_is(value: str, pattern: str, result: str) -> str:
+    """``result``, in which ``_text`` is the stripped value, if all of that matches the pattern."""
+    return let("_text", strip(value), f"IF({_is('_text', pattern)}, {result}, NULL)")
+
+
+def _outer(value: str, separator: str, end: int) -> str:
+    return f"bigint(substring_index({value}, {literal(separator)}, {end}))"
 
 
 def to_long(value: str) -> str:
     """An integer that fits 64 bits, perhaps written like ``3.0``; otherwise null."""
-    return _number(value, _COUNT, 1)
+    whole = "try_cast(substring_index(_text, '.', 1) AS BIGINT)"
+    rule = _when_stripped_is(value, rf"{_INTEGER}(?:\.0)?", whole)
+    return f"IF({_is(value, _SHORT)}, bigint({value}), {rule})"
 
 
 def to_double(value: str) -> str:
     """A decimal number; otherwise null. A bare cast would also accept ``1d`` and ``inf``."""
-    return f"IF({matches(value, _DECIMAL)}, try_cast({strip(value)} AS DOUBLE), NULL)"
+    return _when_stripped_is(value, _DECIMAL, "double(_text)")
 
 
 def type_rank(value: str) -> str:
     """The position in ``INFERRED_TYPES`` of the narrowest type for the text; null for null."""
+    fits = _when_stripped_is(value, _INTEGER, "try_cast(_text AS BIGINT)")
     return f"""CASE
         WHEN {value} IS NULL THEN NULL
-        WHEN NOT {matches(value, _DECIMAL)} THEN 2
-        WHEN {matches(value, _INTEGER)} AND try_cast({strip(value)} AS BIGINT) IS NOT NULL THEN 0
+        WHEN NOT {_is(value, PADDING + _DECIMAL + PADDING)} THEN 2
+        WHEN {_is(value, _SHORT)} OR {fits} IS NOT NULL THEN 0
         ELSE 1 END"""
 
 
 def number_pair(value: str, pattern: str) -> tuple[str, str]:
     """The pattern's two groups if it matches all the stripped text and both fit 64 bits."""
-    first, second = (_number(value, padded(pattern), number) for number in (1, 2))
-    return f"nvl2({second}, {first}, NULL)", f"nvl2({first}, {second}, NULL)"
+    first, second = _part("_text", pattern, 1), _part("_text", pattern, 2)
+    return (
+        _when_stripped_is(value, pattern, f"nvl2({second}, {first}, NULL)"),
+        _when_stripped_is(value, pattern, f"nvl2({first}, {second}, NULL)"),
+    )
 
 
 def split_landed(value: str) -> tuple[str, str]:
     """The landed and attempted counts of a figure like ``17 of 40``; otherwise two nulls."""
-    return number_pair(value, r"(\d++) ++of ++(\d++)")
+    is_plain = _is(value, f"{_SHORT} of {_SHORT}")
+    landed, attempted = number_pair(value, r"(\d++) ++of ++(\d++)")
+    return (
+        f"IF({is_plain}, {_outer(value, ' ', 1)}, {landed})",
+        f"IF({is_plain}, {_outer(value, ' ', -1)}, {attempted})",
+    )
 
 
 def landed_count(value: str) -> str:
@@ -58,8 +84,11 @@ def landed_count(value: str) -> str:
 
 def clock_seconds(value: str) -> str:
     """Seconds for ``m:ss``, without a range check (``1:75`` is 135); otherwise null."""
-    minutes, seconds = (_number(value, _CLOCK, part, "DECIMAL(34, 0)") for part in (1, 2))
-    return f"try_cast({minutes} * 60 + {seconds} AS BIGINT)"
+    clock = f"({_INTEGER}){PADDING}:{PADDING}({_INTEGER})"
+    minutes, seconds = (_part("_text", clock, number, "DECIMAL(34, 0)") for number in (1, 2))
+    rule = _when_stripped_is(value, clock, f"try_cast({minutes} * 60 + {seconds} AS BIGINT)")
+    plain = f"{_outer(value, ':', 1)} * 60 + {_outer(value, ':', -1)}"
+    return f"IF({_is(value, f'{_SHORT}:{_SHORT}')}, {plain}, {rule})"
 
 
 def duration_seconds(value: str) -> str:

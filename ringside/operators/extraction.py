@@ -5,6 +5,7 @@ returns the other columns with what it found. The HTML itself never reaches a sh
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +25,9 @@ from ringside.operators.columns import derive
 # The matcher travels with the task, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(markup)
 
+# Results go to Arrow in small lots, or Python's garbage collector would keep scanning them.
+_PAGES_AT_ONCE = 64
+
 
 class Pick(NamedTuple):
     """Text node number ``index``, counted from 0 over all matches, blank nodes included."""
@@ -38,8 +42,15 @@ def pick_pair(stem: str, selector: str) -> dict[str, Pick]:
     return {f"{stem}_1": Pick(selector, 0), f"{stem}_2": Pick(selector, 1)}
 
 
+# Chooses among parsed pages, such as the latest fetch of each, while each is still a single row.
+PageChoice = Callable[[DataFrame], DataFrame]
+
+
 def flat_map_pages(
-    pages: DataFrame, rule: Callable[[str], Iterable[tuple]], schema: StructType | str
+    pages: DataFrame,
+    rule: Callable[[str], Iterable[tuple]],
+    schema: StructType | str,
+    choose: PageChoice | None = None,
 ) -> DataFrame:
     """Turn each page into the rows that ``rule`` makes of its HTML, numbered by ``pos`` from 0.
 
@@ -51,27 +62,37 @@ def flat_map_pages(
 
     @F.arrow_udf(rows_type)
     def page_rows(html: pa.Array) -> pa.Array:
-        bodies = html.dictionary_encode()
-        rows = [list(rule(body)) for body in bodies.dictionary.to_pylist()]
-        return pa.array(rows, arrow_type).take(bodies.indices)
+        encoded = html.dictionary_encode()
+        bodies = (body.as_py() for body in encoded.dictionary)
+        converted = [pa.array([], arrow_type)]
+        while rows := [list(rule(body)) for body in islice(bodies, _PAGES_AT_ONCE)]:
+            converted.append(pa.array(rows, arrow_type))
+        return pa.concat_arrays(converted).take(encoded.indices)
 
-    rows = pages.select("*", F.posexplode(page_rows("html")).alias("pos", "_row"))
-    return rows.selectExpr("* EXCEPT (html, _row)", "_row.*")
+    # As the output of a generator, the rows cannot be computed a second time by a pushed filter.
+    parsed = pages.withColumn("_rows", F.explode(F.array(page_rows("html")))).drop("html")
+    rows = (choose(parsed) if choose else parsed).selectExpr("*", "posexplode(_rows) AS (pos, _row)")
+    return rows.selectExpr("* EXCEPT (_rows, _row)", "_row.*")
 
 
-def extract_lists(pages: DataFrame, fields: Mapping[str, Values], rows: str = "") -> DataFrame:
+def extract_lists(
+    pages: DataFrame, fields: Mapping[str, Values], rows: str = "", choose: PageChoice | None = None
+) -> DataFrame:
     """Add one array of raw strings per field.
 
     The result has one row per page or, given a ``rows`` selector, one per matching element with its
     ``pos``. The fields are then looked for inside that element.
     """
     schema = StructType([StructField(name, ArrayType(StringType())) for name in fields])
-    found = flat_map_pages(pages, Matcher(list(fields.values()), rows), schema)
+    found = flat_map_pages(pages, Matcher(list(fields.values()), rows), schema, choose)
     return found if rows else found.drop("pos")
 
 
 def extract_fields(
-    pages: DataFrame, fields: Mapping[str, Pick | Values], rows: str = ""
+    pages: DataFrame,
+    fields: Mapping[str, Pick | Values],
+    rows: str = "",
+    choose: PageChoice | None = None,
 ) -> DataFrame:
     """Like ``extract_lists``, but a ``Pick`` gives one stripped text, null if it is absent."""
     sources = {
@@ -83,7 +104,7 @@ def extract_fields(
     for name, field in fields.items():
         if isinstance(field, Pick):
             columns[name] = strip(f"get({columns[name]}, {field.index})")
-    found = extract_lists(pages, {alias: source for source, alias in lists.items()}, rows)
+    found = extract_lists(pages, {alias: source for source, alias in lists.items()}, rows, choose)
     return derive(found, **columns).drop(*lists.values())
 
 
@@ -154,10 +175,12 @@ class Cell(NamedTuple):
     index: int = 0
 
 
-def extract_table_cells(pages: DataFrame, rows: str, columns: Mapping[str, Cell]) -> DataFrame:
+def extract_table_cells(
+    pages: DataFrame, rows: str, columns: Mapping[str, Cell], choose: PageChoice | None = None
+) -> DataFrame:
     """One row per table row that ``rows`` selects: ``row_pos`` and the named, stripped cells."""
     picks = {
         name: Pick(f"td:nth-child({cell.position}) {cell.inside}", cell.index)
         for name, cell in columns.items()
     }
-    return extract_fields(pages, picks, rows).withColumnRenamed("pos", "row_pos")
+    return extract_fields(pages, picks, rows, choose).withColumnRenamed("pos", "row_pos")

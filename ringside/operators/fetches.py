@@ -23,8 +23,8 @@ def usable_pages(pages: DataFrame) -> DataFrame:
 
 
 def usable_fetches(fetches: DataFrame) -> DataFrame:
-    """Keep the usable fetches of web addresses, and add their ``url_key``."""
-    return keyed(usable_pages(fetches))
+    """The usable fetches of web addresses, with their ``url_key`` in place of the status."""
+    return keyed(usable_pages(fetches)).select("url_key", "fetch_id", "url", "fetched_at", "html")
 
 
 def latest_fetch(fetches: DataFrame) -> DataFrame:
@@ -32,16 +32,6 @@ def latest_fetch(fetches: DataFrame) -> DataFrame:
     return latest(fetches, ["url_key"], FETCH_ORDER)
 
 
-def of_latest_fetch(rows: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Of numbered rows extracted from the keyed fetches, keep those of each key's latest fetch.
-
-    That fetch is looked up in ``fetches``, since it may have given no rows at all.
-    """
-    identity = ["url_key", *FETCH_ORDER]
-    current = latest_fetch(fetches.select(identity))
-    return rows.distinct().join(current, identity).drop(*FETCH_ORDER)
-
-
 def current_pages(fetches: DataFrame) -> DataFrame:
     """Each key's latest usable fetch, and ``n_fetches``, its number of usable ones.
 
@@ -50,8 +40,7 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     """
     usable = usable_fetches(fetches)
     counts = summarize(usable, ["url_key"], n_fetches="count(DISTINCT fetch_id)")
-    pages = latest_fetch(usable.select("url_key", "fetch_id", "url", "fetched_at", "html"))
-    return pages.join(counts, "url_key")
+    return latest_fetch(usable).join(counts, "url_key")
 
 
 def stored_keys(fetches: DataFrame) -> DataFrame:

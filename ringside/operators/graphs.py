@@ -4,9 +4,11 @@ Each pass stores its result in the shared folder, so plans stay short and a lost
 most one pass. Joins on a node go through ``spread_join``, so a hub is shared among tasks.
 """
 
-from itertools import combinations_with_replacement, count
+from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, count, islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ringside.operators.columns import derive, summarize
@@ -14,7 +16,8 @@ from ringside.operators.skew import hot_keys, spread_join
 from ringside.sources.workspace import materialize
 
 _LEVELS_PER_PRUNING = 8
-_STEPS_PER_PASS = 8
+_BATCHES_PER_LOT = 100
+_STEPS_PER_PASS = 10
 _RESIDUALS_KEPT = 12
 
 
@@ -66,40 +69,60 @@ def follow_chains(pointers: DataFrame, max_hops: int | None = None) -> DataFrame
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges, its component's smallest node and its ``component_size``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to the
-    neighbour that comes first in a hashed order, and edges within the merged nodes vanish. The graph
-    shrinks by a constant factor per pass, however long its chains are.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to the first
+    node, in a hashed order, that any task sees it connected to, and edges within the merged nodes
+    vanish. The graph shrinks by a constant factor per pass, however long its chains are.
     """
-    moves = []
-    edges = _both_directions(edges)
+    moves, edges = [], materialize(edges.select("src", "dst"), "edges")
+    node_type = dict(edges.dtypes)["src"]
     for seed in count():
-        ends = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("src", "dst"))
-        move = summarize(edges, ["src"], root=f"min(least({', '.join(ends)})).node")
-        move, hubs = materialize(move, "moves"), hot_keys(edges, "src")
+        ranked = derive(edges, src_rank=f"xxhash64({seed}, src)", dst_rank=f"xxhash64({seed}, dst)")
+        offers = ranked.mapInArrow(_local_roots(), f"src {node_type}, rank long, root {node_type}")
+        move = materialize(summarize(offers, ["src"], root="min(struct(rank, root)).root"), "moves")
         moves.append(move)
-        moved = edges.where("src < dst")
-        for _ in ("one end", "the other end"):
-            moved = spread_join(moved, move, "src", hot=hubs).selectExpr("dst AS src", "root AS dst")
-        edges = _both_directions(moved.where("src != dst"))
+        # Each join renames one end and turns the edge around.
+        for hubs in [hot_keys(edges, end) for end in ("src", "dst")]:
+            edges = spread_join(edges, move, "src", hot=hubs).selectExpr("dst AS src", "root AS dst")
+        edges = edges.where("src != dst").selectExpr("least(src, dst)", "greatest(src, dst)")
+        edges = materialize(edges.toDF("src", "dst").distinct(), "edges")
         if edges.isEmpty():
             break
 
     roots = moves.pop()
     for move in reversed(moves):
-        onward = roots.selectExpr("src AS root", "root AS onward")
-        roots = spread_join(move, onward, "root", "left").selectExpr(
-            "src", "coalesce(onward, root) AS root"
-        )
-    roots = materialize(roots, "roots")
+        onward = spread_join(move, roots.toDF("root", "onward"), "root", "left")
+        roots = materialize(onward.selectExpr("src", "coalesce(onward, root) AS root"), "roots")
     groups = summarize(roots, ["root"], component="min(src)", component_size="count(*)")
     return spread_join(roots, groups, "root").selectExpr(
         "src AS node", "component", "component_size"
     )
 
 
-def _both_directions(edges: DataFrame) -> DataFrame:
-    both = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-    return materialize(both.distinct(), "edges")
+def _local_roots() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that offers each node the first node connected to it within a bounded lot of edges."""
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while lot := list(islice(batches, _BATCHES_PER_LOT)):
+            ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in lot])
+            ends = ends.dictionary_encode()
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[ends.indices] = np.concatenate(
+                [batch[rank] for rank in ("src_rank", "dst_rank") for batch in lot]
+            )
+            order = ranks.argsort()
+            a, b = np.split(order.argsort()[ends.indices], 2)
+            roots = np.arange(len(order))
+            while (a != b).any():
+                np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                a, b = roots[a], roots[b]
+            nodes = ends.dictionary.take(order)
+            yield pa.record_batch(
+                {"src": nodes, "rank": ranks[order][roots], "root": nodes.take(roots)}
+            )
+
+    return offer
 
 
 def page_rank(

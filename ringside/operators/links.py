@@ -21,7 +21,7 @@ def seed_urls(starts: DataFrame) -> DataFrame:
     blocks = derive(
         orders.where("url_template IS NOT NULL AND n_pages > 0"),
         first_page=f"explode(sequence(1L, n_pages, {_PAGES_PER_BLOCK}L))",
-    ).repartition("start_id", "first_page")
+    ).repartition(starts.sparkSession.sparkContext.defaultParallelism)
     last_page = f"least(first_page + {_PAGES_PER_BLOCK - 1}, n_pages)"
     return derive(blocks, page=f"explode(sequence(first_page, {last_page}))").selectExpr(
         "start_id", "int(page) AS page", "replace(url_template, '{p}', string(page)) AS url"

@@ -1,4 +1,4 @@
-"""What a table holds: counts, inferred types and cardinalities, each in one pass."""
+"""What a table holds: counts and inferred types, found in one pass."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,6 @@ from pyspark.sql.types import StringType
 from ringside.functions.numbers import INFERRED_TYPES, type_rank
 from ringside.functions.sql import literal, literals, quote
 from ringside.operators.columns import apply_schema, columns_of_type, summarize
-from ringside.operators.sketches import distinct_sketch
 
 
 def _widest_type(text: str) -> str:
@@ -33,18 +32,6 @@ def profile_table(df: DataFrame) -> DataFrame:
     return df.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
-def approx_profile(df: DataFrame) -> DataFrame:
-    """One row per column: its exact ``non_null`` count and its estimated ``n_distinct`` values."""
-    rows = (
-        f"""struct(
-            {literal(name)} AS column_name,
-            count({quote(name)}) AS non_null,
-            hll_sketch_estimate({distinct_sketch(quote(name))}) AS n_distinct)"""
-        for name in df.columns
-    )
-    return df.selectExpr(f"inline(array({', '.join(rows)}))")
-
-
 def numeric_types(df: DataFrame) -> dict[str, str]:
     """Find the text columns that hold only numbers, and say if each is ``long`` or ``double``."""
     names = columns_of_type(df, StringType)

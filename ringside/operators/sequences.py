@@ -1,8 +1,8 @@
 """Neighbours and runs in each key's ordered history, for histories of any length.
 
 A window over a key puts all of its rows into one task. Here the table is first cut into slices of
-equal size along (key, order), so a hot key spans many slices. Windows run within a slice, and what
-must cross from one slice to the next is worked out from one summary row per key and slice.
+equal size along (key, order), so a hot key spans many slices, and windows run within a slice. Only
+one key can cross each cut, so what must be carried over is one row per slice and is broadcast.
 ``order`` must be unique within a key, and keys must not be null.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from ringside.functions.sql import quote, quote_all
 from ringside.operators.columns import derive, summarize
+from ringside.operators.versions import latest
 from ringside.sources.workspace import materialize
 
 
@@ -19,12 +20,13 @@ def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
     """Add ``previous``: the column's value in the key's row before, null in its first row."""
-    rows, value = _sliced(df, keys, order), quote(column)
-    within, across = _windows(keys, order)
-    ends = summarize(rows, [*keys, "_slice"], _end=f"max_by({value}, struct({quote_all(order)}))")
-    carried = derive(ends, _end=f"lag(_end) OVER ({across})").where("_end IS NOT NULL")
-    previous = f"IF(row_number() OVER ({within}) = 1, _end, lag({value}) OVER ({within}))"
-    joined = rows.join(carried, [*keys, "_slice"], "left")
+    rows, within = _sliced(df, keys, order)
+    rows = materialize(rows, "slices")
+    ends = latest(rows, ["_slice"], [*keys, *order]).selectExpr(
+        *map(quote, keys), "_slice + 1 AS _slice", f"{quote(column)} AS _end"
+    )
+    previous = f"IF(row_number() {within} = 1, _end, lag({quote(column)}) {within})"
+    joined = rows.join(ends.hint("broadcast"), [*keys, "_slice"], "left")
     return derive(joined, previous=previous).drop("_slice", "_end")
 
 
@@ -34,45 +36,39 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str)
     The result has the keys, ``run`` (counted from 1), the column, ``length``, and the structs
     ``first`` and ``last`` with the ``order`` columns of the run's outer rows.
     """
-    value, place = quote(column), f"struct({quote_all(order)})"
-    within, across = _windows(keys, order)
-    by_slice = [*keys, "_slice"]
+    value, place, by_slice = quote(column), f"struct({quote_all(order)})", [*keys, "_slice"]
+    rows, within = _sliced(df, keys, order)
+    starts = f"row_number() {within} = 1 OR NOT {value} <=> lag({value}) {within}"
+    rows = derive(rows, _starts=starts, length="1", first=place, last=place)
+
+    def merge(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+        spans = {"length": "sum(length)", "first": "min(first)", "last": "max(last)"}
+        return summarize(parts, [*by, "run"], **{column: f"first({value})"}, **spans)
 
-    starts = f"row_number() OVER ({within}) = 1 OR NOT {value} <=> lag({value}) OVER ({within})"
-    rows = derive(_sliced(df, keys, order), _starts=starts)
-    rows = derive(rows, _piece=f"count_if(_starts) OVER ({within})")
+    pieces = materialize(merge(derive(rows, run=f"count_if(_starts) {within}"), by_slice), "runs")
 
+    # Runs are so far numbered within their slice. Those that go on from the slice before are joined.
+    across = f"OVER (PARTITION BY {quote_all(keys)} ORDER BY _slice)"
     slices = summarize(
-        rows,
+        pieces,
         by_slice,
-        _pieces="max(_piece)",
-        _opens=f"min_by({value}, _piece)",
-        _closes=f"max_by({value}, _piece)",
+        _runs="max(run)",
+        _opens=f"min_by({value}, run)",
+        _closes=f"max_by({value}, run)",
     )
-    goes_on = f"row_number() OVER ({across}) > 1 AND _opens <=> lag(_closes) OVER ({across})"
-    earlier_runs = f"sum(_pieces - int(_goes_on)) OVER ({across}) - _pieces"
-    offsets = derive(derive(slices, _goes_on=goes_on), _offset=earlier_runs).where("_offset > 0")
-
-    numbered = rows.join(offsets.select(*by_slice, "_offset"), by_slice, "left")
-    return summarize(
-        derive(numbered, run="_piece + coalesce(_offset, 0)"),
-        [*keys, "run"],
-        **{column: f"first({value})"},
-        length="count(*)",
-        first=f"min({place})",
-        last=f"max({place})",
+    goes_on = f"row_number() {across} > 1 AND _opens <=> lag(_closes) {across}"
+    offsets = derive(slices, _goes_on=goes_on).selectExpr(
+        *map(quote, by_slice), f"sum(_runs - int(_goes_on)) {across} - _runs AS _offset"
     )
+    numbered = pieces.join(offsets.where("_offset > 0").hint("broadcast"), by_slice, "left")
+    return merge(derive(numbered, run="run + coalesce(_offset, 0)"), keys)
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # Spark picks the cuts anew for each evaluation, so they are stored before they are used twice.
-    ranged = df.repartitionByRange(*keys, *order)
-    return materialize(derive(ranged, _slice="spark_partition_id()"), "slices")
+def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, str]:
+    """Number the slices, and give the window over a key's rows in one of them.
 
-
-def _windows(keys: Sequence[str], order: Sequence[str]) -> tuple[str, str]:
-    """The window over a key's rows in one slice, and the one over its slice summaries."""
-    return (
-        f"PARTITION BY {quote_all(keys)}, _slice ORDER BY {quote_all(order)}",
-        f"PARTITION BY {quote_all(keys)} ORDER BY _slice",
-    )
+    Spark cuts after sampled rows, so only the last slice can be empty. It samples anew for each
+    evaluation, so the numbers must be stored before they are read twice.
+    """
+    rows = derive(df.repartitionByRange(*keys, *order), _slice="spark_partition_id()")
+    return rows, f"OVER (PARTITION BY {quote_all(keys)}, _slice ORDER BY {quote_all(order)})"

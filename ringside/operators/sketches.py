@@ -1,13 +1,23 @@
-"""Small, mergeable summaries in place of shuffles of whole key sets."""
+"""Small, mergeable summaries in place of shuffles of whole key sets.
+
+Each task sketches its own rows. Sketches of a whole table are merged in two steps, so that no task
+receives those of all others.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.functions.sql import quote
+from ringside.functions.sql import literal, literals, quote
 from ringside.operators.columns import derive, summarize
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_REGISTER_BITS = 14
 
+# With this many counters, a frequency is off by less than 0.05% of all rows.
+_COUNTERS = 6000
+_FINEST_SHARE = 0.001
+
+_MERGE_GROUP = "pmod(spark_partition_id(), 256)"
+
 # About 26 bits per key, at which one absent key in a thousand is taken for present.
 _FILTER_KEYS_PER_WORD = 2.5
 _FILTER_BITS_PER_KEY = 7
@@ -18,6 +28,48 @@ def distinct_sketch(value: str) -> str:
     return f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_DISTINCT_REGISTER_BITS})"
 
 
+def approx_profile(df: DataFrame) -> DataFrame:
+    """One row per column: its exact ``non_null`` count and its estimated ``n_distinct`` values."""
+    columns = ", ".join(
+        f"""struct({literal(name)} AS column_name,
+            count({quote(name)}) AS n, {distinct_sketch(quote(name))} AS sketch)"""
+        for name in df.columns
+    )
+    partial = summarize(derive(df, _group=_MERGE_GROUP), ["_group"], columns=f"array({columns})")
+    # An empty table has no groups, but it has its columns.
+    names = df.sparkSession.sql(f"SELECT explode(array({literals(df.columns)})), 0L, NULL")
+    return summarize(
+        partial.selectExpr("inline(columns)").union(names),
+        ["column_name"],
+        non_null="sum(n)",
+        n_distinct="hll_sketch_estimate(hll_union_agg(sketch, true))",
+    )
+
+
+def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
+    """The values that an estimated ``min_share`` of the non-null rows hold, with ``n_rows``."""
+    if min_share < _FINEST_SHARE:
+        raise ValueError(f"Shares below {_FINEST_SHARE} are too fine for the sketch")
+    value = quote(column)
+    partial = summarize(
+        derive(df.where(f"{value} IS NOT NULL"), _group=_MERGE_GROUP),
+        ["_group"],
+        sketch=f"approx_top_k_accumulate({value}, {_COUNTERS})",
+        n="count(*)",
+    )
+    # Without a grouping key, Spark would merge the sketches of empty partitions too, and fail.
+    merged = summarize(
+        derive(partial, _group="0"),
+        ["_group"],
+        sketch=f"approx_top_k_combine(sketch, {_COUNTERS})",
+        total="sum(n)",
+    )
+    top = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)}))")
+    return top.where(f"count >= total * {min_share}").selectExpr(
+        f"item AS {value}", "count AS n_rows"
+    )
+
+
 def save_membership_filter(df: DataFrame, column: str, path: str) -> None:
     """Save a Bloom filter of the column's non-null values, sized for their number.
 
@@ -26,7 +78,7 @@ def save_membership_filter(df: DataFrame, column: str, path: str) -> None:
     """
     value = quote(column)
     known = df.where(f"{value} IS NOT NULL")
-    n_values = known.selectExpr(f"hll_sketch_estimate({distinct_sketch(value)})").first()[0]
+    n_values = approx_profile(known.select(value)).first().n_distinct
     n_words = int(n_values / _FILTER_KEYS_PER_WORD) + 1
     words = summarize(_with_bits(known, value, n_words), ["_word"], bits="bit_or(_bits)")
     words.selectExpr("_word AS word", "bits", f"{n_words}L AS n_words").write.parquet(

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ringside.functions.sql import quote, quote_all
-from ringside.operators.columns import derive, summarize
+from ringside.operators.columns import derive
+from ringside.operators.sketches import frequent_values
 from ringside.sources.tables import estimated_bytes
 
 # A key is hot if it has this share of the rows, so at most 1,000 are, and this many rows.
@@ -19,38 +20,6 @@ HOT_KEY_ROWS = 10_000
 # A table this small cannot overload a task, so it is not searched for hot keys.
 ONE_TASK_BYTES = 8 << 20
 
-# With this many counters, an estimate is off by less than 0.05% of all rows.
-_COUNTERS = 6000
-_MERGE_GROUPS = 256
-
-
-def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values that an estimated ``min_share`` of the non-null rows hold, with ``n_rows``.
-
-    Each task keeps one frequent-items sketch, and the sketches are merged in two steps, so no rows
-    are shuffled and no task receives the sketches of all others.
-    """
-    if min_share < HOT_KEY_SHARE:
-        raise ValueError(f"Shares below {HOT_KEY_SHARE} are too fine for the sketch")
-    value = quote(column)
-    rows = df.where(f"{value} IS NOT NULL").selectExpr(
-        value, f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS _group"
-    )
-    sketches = summarize(
-        rows, ["_group"], sketch=f"approx_top_k_accumulate({value}, {_COUNTERS})", n="count(*)"
-    )
-    # Without a grouping key, Spark would merge the sketches of empty partitions too, and fail.
-    merged = summarize(
-        derive(sketches, _group="0"),
-        ["_group"],
-        sketch=f"approx_top_k_combine(sketch, {_COUNTERS})",
-        total="sum(n)",
-    )
-    top = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)}))")
-    return top.where(f"count >= total * {min_share}").selectExpr(
-        f"item AS {value}", "count AS n_rows"
-    )
-
 
 def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> list[int]:
     """Return the hashes of the hot keys, found in one pass over the key columns."""

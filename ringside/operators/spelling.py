@@ -12,13 +12,18 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     Each text is cut into a head and a tail at every place, once around a character and once between
     two. Two texts are one edit apart exactly if they share a cut that drops a character from at
     least one of them, so the join meets only true pairs. Texts that share a cut differ in a single
-    character, so no group can outgrow the alphabet. Cuts are shuffled as hashes and then checked.
+    character, so no group can outgrow the alphabet. Only hashes are joined, and the texts are then
+    checked.
     """
-    places = texts.selectExpr(f"{quote(column)} AS text").where("text IS NOT NULL")
-    places = derive(places, place="explode(sequence(0, length(text)))")
+    known = texts.selectExpr(f"{quote(column)} AS text").where("text IS NOT NULL")
+    known = derive(known, id="xxhash64(text)")
+    places = derive(known, place="explode(sequence(0, length(text)))")
     cuts = derive(places, dropped="explode(IF(place < length(text), array(0, 1), array(0)))")
     cuts = derive(cuts, cut="xxhash64(left(text, place), substr(text, place + dropped + 1))")
 
-    shortened = cuts.where("dropped = 1").selectExpr("cut", "text AS other")
-    pairs = shortened.join(cuts, "cut").where("text != other AND levenshtein(text, other, 1) = 1")
+    # Spark takes the cuts to be as few as the texts, and must be kept from broadcasting them.
+    shortened = cuts.where("dropped = 1").selectExpr("cut", "id AS other_id").hint("merge")
+    pairs = shortened.join(cuts, "cut").where("id != other_id").select("id", "other_id")
+    pairs = pairs.join(known, "id").join(known.toDF("other", "other_id"), "other_id")
+    pairs = pairs.where("levenshtein(text, other, 1) = 1")
     return pairs.selectExpr("least(text, other) AS a", "greatest(text, other) AS b").distinct()

@@ -13,8 +13,8 @@ from ringside.sources.workspace import materialize
 
 def crawl_depths(starts: DataFrame, fetches: DataFrame) -> DataFrame:
     """Every key that links lead to from the start pages, its ``depth``, and ``has_page``."""
-    usable = usable_fetches(fetches).select("url_key", "url", *FETCH_ORDER, "html")
-    found = resolve_base(extract_lists(usable, {**BASE_FIELD, "hrefs": Values("a", "href")}))
+    fields = {**BASE_FIELD, "hrefs": Values("a", "href")}
+    found = resolve_base(extract_lists(usable_fetches(fetches), fields))
     found = derive(found, hrefs="array_distinct(hrefs)").drop("url")
     pages = materialize(latest_fetch(found).drop(*FETCH_ORDER), "anchors")
 

@@ -1,14 +1,14 @@
 """The harvest: walk stored pages from listings through events to fights.
 
-One pass over the fetch log turns each page into a small digest, and the walk joins digests. The
+Pages are parsed where they are scanned, each into a small digest, and the walk joins digests. The
 link that leads to a page decides whether it is read as a listing, an event or a fight, so a digest
 holds what each of the three would need.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,6 @@ from ringside.operators.extraction import (
 )
 from ringside.operators.fetches import FETCH_ORDER, latest_fetch, usable_fetches
 from ringside.operators.links import seed_urls, with_url_key
-from ringside.operators.skew import spread_join
 from ringside.operators.versions import latest
 from ringside.plans import layout
 from ringside.schemas import HARVESTED_COLUMNS
@@ -37,9 +36,15 @@ LEVELS = ("listing", "event", "fight")
 LISTING, EVENT, FIGHT = range(len(LEVELS))
 _LEVEL_NAME = f"array({literals(LEVELS)})[level]"
 
+# Up to this many requests are broadcast, as 8-byte hashes, to skip other pages before parsing.
+MAX_BROADCAST_REQUESTS = 5_000_000
 
-def digest_pages(fetches: DataFrame, values: Mapping[str, Pick] = layout.FIGHT_VALUES) -> DataFrame:
-    """One digest per usable fetch: its links and their keys, its header and its fight values."""
+# Given requests with a ``url_key``, returns the current digests of at least those keys.
+DigestLookup = Callable[[DataFrame], DataFrame]
+
+
+def digest_pages(pages: DataFrame, values: Mapping[str, Pick] = layout.FIGHT_VALUES) -> DataFrame:
+    """One digest per row of ``usable_fetches``: its links, its header and its fight values."""
     fields = {
         **BASE_FIELD,
         "event_hrefs": layout.EVENT_LINKS,
@@ -47,18 +52,44 @@ def digest_pages(fetches: DataFrame, values: Mapping[str, Pick] = layout.FIGHT_V
         **layout.EVENT_HEADER,
         **values,
     }
-    pages = usable_fetches(fetches).select("url_key", "url", *FETCH_ORDER, "html")
     target = let("_url", resolve_url("base_url", "href"), url_key("_url"))
-    return derive(
-        resolve_base(extract_fields(pages, fields)),
-        event_keys=f"transform(event_hrefs, href -> {target})",
-        fight_keys=f"transform(fight_hrefs, href -> {target})",
-    ).drop("base_url", "fight_hrefs")
+    keys = f"transform(array(event_hrefs, fight_hrefs), hrefs -> transform(hrefs, href -> {target}))"
+    found = derive(resolve_base(extract_fields(pages, fields)), keys=keys)
+    return found.selectExpr(
+        "* EXCEPT (base_url, fight_hrefs, keys)", "keys[0] AS event_keys", "keys[1] AS fight_keys"
+    )
+
+
+def parse_all(fetches: DataFrame, values: Mapping[str, Pick]) -> DigestLookup:
+    """Parse every page in one pass. This is cheapest for a walk that reaches most of them."""
+    digests = materialize(latest_fetch(digest_pages(usable_fetches(fetches), values)), "digests")
+    return lambda requests: digests
+
+
+def parse_requested(fetches: DataFrame, values: Mapping[str, Pick]) -> DigestLookup:
+    """Scan the log once per level and parse only the requested pages.
+
+    A level with too many requests to broadcast falls back on ``parse_all``.
+    """
+    everything = cache(lambda: parse_all(fetches, values))
+
+    def look_up(requests: DataFrame) -> DataFrame:
+        hashes = materialize(requests.selectExpr("xxhash64(url_key) AS _hash"), "requests")
+        if hashes.count() > MAX_BROADCAST_REQUESTS:
+            return everything()(requests)
+        pages = derive(usable_fetches(fetches), _hash="xxhash64(url_key)")
+        pages = pages.join(hashes.hint("broadcast"), "_hash", "left_semi").drop("_hash")
+        return materialize(latest_fetch(digest_pages(pages, values)), "digests")
+
+    return look_up
 
 
 def listing_requests(starts: DataFrame) -> DataFrame:
-    """The ``url_key`` of every address that the crawl orders name, with repeats and nulls."""
-    return with_url_key(seed_urls(starts)).select("url_key")
+    """The ``url_key`` of every address that the crawl orders name, with repeats and nulls.
+
+    They are stored, because Spark would take them to be as few as the orders and broadcast them.
+    """
+    return materialize(with_url_key(seed_urls(starts)).select("url_key"), "seeds")
 
 
 @dataclass(frozen=True)
@@ -124,71 +155,65 @@ class Harvest:
 
 def walk(
     seeds: DataFrame,
-    digests: DataFrame,
+    look_up: DigestLookup,
     values: Mapping[str, Pick] = layout.FIGHT_VALUES,
     skip_events: DataFrame | None = None,
-    only: DataFrame | None = None,
 ) -> Harvest:
-    """Follow links from the ``listing_requests`` through a table with one digest per key.
-
-    The events whose ``url_key`` is in ``skip_events`` lead nowhere. With ``only``, all links are
-    followed but just the visits of those keys are reported.
-    """
-    to_listings = derive(
-        seeds, level=str(LISTING), parent="''", date="string(NULL)", location="string(NULL)"
-    )
-    listings = digests.join(seeds.distinct(), "url_key")
+    """Follow links from the ``listing_requests``. The keys in ``skip_events`` lead nowhere."""
+    to_listings = derive(seeds, level=str(LISTING))
+    listings = look_up(seeds).join(seeds.distinct(), "url_key")
     to_events = listings.selectExpr("explode(event_keys) AS url_key", f"{EVENT} AS level")
 
-    listed = summarize(_stack(to_listings, to_events), ["url_key"], level="min(level)")
-    listed = listed.where(f"level = {EVENT}")
+    earlier = summarize(to_listings.union(to_events), ["url_key"], level="min(level)")
+    listed = earlier.where(f"level = {EVENT}")
     if skip_events is not None:
         listed = listed.join(skip_events, "url_key", "left_anti")
-    events = digests.where(is_complete(layout.EVENT_HEADER)).join(listed, "url_key")
+    events = look_up(listed).where(is_complete(layout.EVENT_HEADER)).join(listed, "url_key")
     to_fights = events.selectExpr(
-        "explode(fight_keys) AS url_key", f"{FIGHT} AS level", "url_key AS parent", "date", "location"
+        "explode(fight_keys) AS url_key",
+        f"{FIGHT} AS level",
+        "struct(url_key, date, location) AS event",
     )
 
-    # A key is requested once: at its earliest level, and there by its smallest parent.
-    links = _stack(to_listings, to_events, to_fights).where("url_key IS NOT NULL")
-    requests = summarize(links, ["url_key"], link="min(struct(level, parent, date, location))")
-    if only is not None:
-        requests, digests = (df.join(only, "url_key", "left_semi") for df in (requests, digests))
-    visits = requests.join(digests, "url_key", "left").selectExpr(
+    # A key is requested once: at its earliest level, and there for the event with the least key.
+    links = _stack(earlier, to_fights).where("url_key IS NOT NULL")
+    requests = summarize(links, ["url_key"], level="min(level)", event="min(event)")
+    visits = requests.join(look_up(requests), "url_key", "left").selectExpr(
         "url_key",
-        "link.level",
-        "link.date",
-        "link.location",
+        "level",
+        "event.date",
+        "event.location",
         "url",
         "fetch_id",
         f"""CASE WHEN fetch_id IS NULL THEN NULL
-            WHEN link.level = {EVENT} THEN {absent_values(layout.EVENT_HEADER)}
-            WHEN link.level = {FIGHT} THEN {absent_values(values)}
+            WHEN level = {EVENT} THEN {absent_values(layout.EVENT_HEADER)}
+            WHEN level = {FIGHT} THEN {absent_values(values)}
             ELSE array() END AS absent""",
-        f"IF(link.level = {LISTING}, event_hrefs, NULL) AS event_hrefs",
-        f"bigint(size(IF(link.level = {LISTING}, event_keys, fight_keys))) AS n_links",
+        f"IF(level = {LISTING}, event_hrefs, NULL) AS event_hrefs",
+        f"bigint(size(IF(level = {LISTING}, event_keys, fight_keys))) AS n_links",
         *values,
     )
     return Harvest(seeds, visits, values)
 
 
 def harvest(
-    starts: DataFrame,
-    fetches: DataFrame,
-    values: Mapping[str, Pick] = layout.FIGHT_VALUES,
-    skip_events: DataFrame | None = None,
+    starts: DataFrame, fetches: DataFrame, values: Mapping[str, Pick] = layout.FIGHT_VALUES
 ) -> Harvest:
     """Walk the current pages of a fetch log from the crawl orders."""
-    digests = materialize(latest_fetch(digest_pages(fetches, values)), "digests")
-    return walk(listing_requests(starts), digests, values, skip_events)
+    return walk(listing_requests(starts), parse_all(fetches, values), values)
+
+
+def harvest_unseen(starts: DataFrame, fetches: DataFrame, seen: DataFrame) -> Harvest:
+    """Like ``harvest``, but the fights of the events in ``seen`` are not even parsed."""
+    look_up = parse_requested(fetches, layout.FIGHT_VALUES)
+    return walk(listing_requests(starts), look_up, skip_events=seen)
 
 
 def event_links(starts: DataFrame, fetches: DataFrame) -> DataFrame:
-    """``Harvest.event_links`` alone. Listings are few, so they are picked before any is parsed."""
-    pages = usable_fetches(fetches).select("url_key", *FETCH_ORDER, "html")
-    listings = spread_join(pages, listing_requests(starts).distinct(), "url_key")
-    found = extract_fields(listings, {"event_hrefs": layout.EVENT_LINKS})
-    return latest_fetch(found).selectExpr("explode(event_hrefs) AS event_link")
+    """``Harvest.event_links`` alone, for which only the listings are parsed."""
+    seeds = listing_requests(starts)
+    listings = parse_requested(fetches, {})(seeds).join(seeds.distinct(), "url_key")
+    return listings.selectExpr("explode(event_hrefs) AS event_link")
 
 
 def harvest_changes(starts: DataFrame, fetches: DataFrame, as_of: datetime) -> DataFrame:
@@ -196,24 +221,21 @@ def harvest_changes(starts: DataFrame, fetches: DataFrame, as_of: datetime) -> D
 
     Both harvests share one pass over the pages.
     """
-    dated = derive(digest_pages(fetches), earlier=f"fetched_at < TIMESTAMP_NTZ '{as_of}'")
-    digests = materialize(latest(dated, ["url_key", "earlier"], FETCH_ORDER), "digests")
+    harvests = f"IF(fetched_at < TIMESTAMP_NTZ '{as_of}', array('old', 'new'), array('new'))"
+    digests = derive(digest_pages(usable_fetches(fetches)), harvest=f"explode({harvests})")
+    digests = materialize(latest(digests, ["harvest", "url_key"], FETCH_ORDER), "digests", "harvest")
     seeds, compared = listing_requests(starts), HARVESTED_COLUMNS[1:]
 
-    def fights(name: str, pages: DataFrame) -> DataFrame:
-        found = walk(seeds, pages).keyed_fights()
+    def fights(name: str) -> DataFrame:
+        pages = digests.where(f"harvest = '{name}'")
+        found = walk(seeds, lambda requests: pages).keyed_fights()
         return found.selectExpr("url_key AS fight_key", f"struct({', '.join(compared)}) AS {name}")
 
-    old = fights("old", digests.where("earlier"))
-    new = fights("new", materialize(latest_fetch(digests), "digests"))
     differing = names_where((name, f"NOT old.{name} <=> new.{name}") for name in compared)
-    changes = derive(
-        old.join(new, "fight_key", "full").where("NOT old <=> new"),
-        change="CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END",
-    )
-    return changes.selectExpr(
+    both = fights("old").join(fights("new"), "fight_key", "full")
+    return both.where("NOT old <=> new").selectExpr(
         "fight_key",
-        "change",
+        "nvl2(old, nvl2(new, 'changed', 'removed'), 'added') AS change",
         f"IF(change = 'changed', array_join({differing}, ','), NULL) AS changed_columns",
     )
 

@@ -15,7 +15,7 @@ from ringside.operators.fetches import current_pages, requested_keys
 from ringside.operators.links import keyed, link_requests, unseen_links
 from ringside.operators.profiling import profile_table
 from ringside.plans import layout
-from ringside.plans.harvest import EVENT, harvest
+from ringside.plans.harvest import EVENT, harvest, harvest_unseen
 from ringside.plans.publish import (
     FightStore,
     published_fights,
@@ -53,7 +53,7 @@ def run_incremental_harvest(spark: SparkSession, data_dir: str, output: str) ->
     saved = keyed(read_table(spark, data_dir, "raw_event_links"), "event_link").select("url_key")
     seen = saved.union(events.read()).distinct()
 
-    found = harvest(*crawl_tables(spark, data_dir), skip_events=seen).stored()
+    found = harvest_unseen(*crawl_tables(spark, data_dir), seen).stored()
     added = fights.commit(found.keyed_fights().join(fights.read(), "url_key", "left_anti"))
     events.commit(found.accepted(EVENT).select("url_key").join(seen, "url_key", "left_anti"))
     return added.drop("url_key")

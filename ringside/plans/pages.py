@@ -22,13 +22,7 @@ from ringside.operators.extraction import (
     is_complete,
     resolve_base,
 )
-from ringside.operators.fetches import (
-    FETCH_ORDER,
-    latest_fetch,
-    of_latest_fetch,
-    stored_keys,
-    usable_fetches,
-)
+from ringside.operators.fetches import FETCH_ORDER, latest_fetch, stored_keys, usable_fetches
 from ringside.operators.links import link_requests, resolve_links, with_url_key
 from ringside.operators.skew import spread_join
 from ringside.plans import layout
@@ -37,8 +31,7 @@ from ringside.sources.workspace import materialize
 
 def fetches_of_kind(fetches: DataFrame, kind: str) -> DataFrame:
     """The usable fetches of one kind of page, with their ``url_key``."""
-    of_kind = usable_fetches(fetches).where(f"{layout.page_kind('url_key')} = {literal(kind)}")
-    return of_kind.select("url_key", "url", *FETCH_ORDER, "html")
+    return usable_fetches(fetches).where(f"{layout.page_kind('url_key')} = {literal(kind)}")
 
 
 def current_values(
@@ -56,8 +49,8 @@ def current_values(
 
 def page_titles(fetches: DataFrame) -> DataFrame:
     """The ``fetch_id`` and ``title`` of every current page."""
-    usable = usable_fetches(fetches).select("url_key", *FETCH_ORDER, "html")
-    return latest_fetch(extract_fields(usable, {"title": Pick("title")})).drop("fetched_at")
+    titles = extract_fields(usable_fetches(fetches).drop("url"), {"title": Pick("title")})
+    return latest_fetch(titles).drop("fetched_at")
 
 
 def event_headers(fetches: DataFrame) -> DataFrame:
@@ -115,17 +108,18 @@ def skipped_fights(fetches: DataFrame) -> DataFrame:
 def round_strikes(fetches: DataFrame) -> DataFrame:
     """Each fight's table of significant strikes, one row per round."""
     pages = fetches_of_kind(fetches, "fight").drop("url")
-    return of_latest_fetch(extract_table_cells(pages, layout.ROUND_ROWS, layout.ROUND_CELLS), pages)
+    rounds = extract_table_cells(pages, layout.ROUND_ROWS, layout.ROUND_CELLS, latest_fetch)
+    return rounds.drop(*FETCH_ORDER)
 
 
 def scorecards(fetches: DataFrame) -> DataFrame:
     """The judges' scores, which are nested too deep to be part of a fight's ``details``."""
     pages = fetches_of_kind(fetches, "fight").drop("url")
     rule = Matcher([Values("> span"), Values("")], rows=layout.SCORECARDS)
-    cards = flat_map_pages(pages, rule, "names array<string>, texts array<string>")
+    cards = flat_map_pages(pages, rule, "names array<string>, texts array<string>", latest_fetch)
     first, second = number_pair("array_join(texts, '')", r"(\d++) - (\d++)\.?")
     cards = derive(cards, judge=strip("get(names, 0)"), score_1=first, score_2=second)
-    return of_latest_fetch(cards.drop("names", "texts"), pages)
+    return cards.drop("names", "texts", *FETCH_ORDER)
 
 
 def selector_drift(fetches: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.operators.columns import derive, strip_strings
-from ringside.operators.versions import disputed_rows, latest, settled_rows
-from ringside.plans.wrangle import clean_fights
+from ringside.operators.versions import latest, settled_rows
+from ringside.plans.wrangle import clean_fights, disputed_fights
 from ringside.schemas import CLEAN_FIGHT_SCHEMA, UPDATE_ORDER
 from ringside.sources.change_log import ChangeLog
 from ringside.sources.workspace import materialize
@@ -22,7 +22,7 @@ def published_fights(raw: DataFrame) -> DataFrame:
 
 def quarantined_fights(raw: DataFrame) -> DataFrame:
     """The other cleaned rows: those without a link, and versions that nothing can choose among."""
-    return disputed_rows(clean_fights(strip_strings(raw)), "fight_link")
+    return disputed_fights(raw, stripped=True)
 
 
 def write_by_year(fights: DataFrame, path: str, years: Collection[int | None] = ()) -> None:

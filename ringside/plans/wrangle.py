@@ -10,15 +10,18 @@ from ringside.functions.numbers import (
     sum_columns,
     to_long,
 )
+from ringside.functions.text import null_if_missing, strip
 from ringside.operators.columns import (
     derive,
     normalize_column_names,
     nullify_tokens,
     require_columns,
+    strip_strings,
     summarize,
 )
-from ringside.operators.versions import drop_duplicate_rows
+from ringside.operators.versions import disputed_rows, drop_duplicate_rows
 from ringside.schemas import SIDES, STRIKE_TARGETS, UNKNOWN, both_sides
+from ringside.sources.workspace import materialize
 
 # Without these the derived columns could only be invented.
 NEEDED_COLUMNS = ("date", "referee", *both_sides(*STRIKE_TARGETS, "ctrl"))
@@ -65,6 +68,17 @@ def wrangle_fights(raw: DataFrame, allow_lacking: bool = False) -> DataFrame:
     return drop_duplicate_rows(clean_fights(raw, allow_lacking))
 
 
+def disputed_fights(raw: DataFrame, stripped: bool = False) -> DataFrame:
+    """The distinct cleaned rows that lack a link or share it with a differing cleaned row.
+
+    Equal raw rows are cleaned alike, so only the few links with differing raw rows are cleaned.
+    """
+    link = null_if_missing(strip("fight_link") if stripped else "fight_link")
+    suspects = disputed_rows(derive(raw, fight_link=link), "fight_link")
+    cleaned = clean_fights(strip_strings(suspects) if stripped else suspects)
+    return disputed_rows(materialize(cleaned, "suspects"), "fight_link")
+
+
 def coercion_losses(raw: DataFrame) -> DataFrame:
     """The values that ``clean_fights`` cannot read and turns into null or 0, and how often."""
     readings = {"date": _DATE, **_COUNTS, **{c: clock_seconds(c) for c in both_sides("ctrl")}}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringside.analytics import bouts, careers, identities, models, quality, ratings, reports
 from ringside.plans import jobs
 from ringside.plans.publish import published_fights, updated_fights
-from ringside.plans.wrangle import clean_fights
+from ringside.plans.wrangle import disputed_fights
 from ringside.sources.tables import load_table
 from ringside.sources.workspace import scratch_folder
 
@@ -26,7 +26,7 @@ def duplicate_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fight_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns in which the versions of one fight disagree."""
-    return quality.fight_conflicts(clean_fights(load_table(spark, data_dir, "raw_fights")))
+    return quality.fight_conflicts(disputed_fights(load_table(spark, data_dir, "raw_fights")))
 
 
 def fight_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringside.functions import dates, numbers
 from ringside.functions.text import WHITESPACE, null_if_missing
-from ringside.operators import columns, profiling
+from ringside.operators import columns, profiling, sketches
 from ringside.operators.columns import derive
 from ringside.plans import jobs, wrangle
 from ringside.schemas import SIDES, both_sides
@@ -76,7 +76,7 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each raw fight column has."""
-    return profiling.approx_profile(columns.nullify_tokens(_raw(spark, data_dir)))
+    return sketches.approx_profile(columns.nullify_tokens(_raw(spark, data_dir)))
 
 
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:

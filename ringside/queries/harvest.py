@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringside.plans import harvest, jobs
 from ringside.sources.csv_tables import write_csv
-from ringside.sources.workspace import materialize, save, scratch_folder
+from ringside.sources.workspace import save, scratch_folder
 
 
 def harvest_fights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def harvest_fights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_event_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event link on the requested listing pages, as written."""
-    links = materialize(harvest.event_links(*jobs.crawl_tables(spark, data_dir)), "links")
+    links = harvest.event_links(*jobs.crawl_tables(spark, data_dir))
     write_csv(links, f"{scratch_folder(spark, 'harvest')}/event_links")
     return links
 

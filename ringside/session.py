@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A megabyte of compressed pages is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
     # The streams remember their keys for good, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

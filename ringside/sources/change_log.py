@@ -47,6 +47,13 @@ class ChangeLog:
 
         With ``keys``, only the rows that match one of them on all its columns are merged.
         """
+        rows = self.unmerged(before)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+        return self.merge(rows) if self.merge else rows
+
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows that ``read`` would merge, which can be searched without a shuffle."""
         finished = [(kind, n) for kind, n in self._finished() if before is None or n < before]
         start = max((n for kind, n in finished if kind == "merged"), default=-1)
         folders = [
@@ -54,12 +61,7 @@ class ChangeLog:
             for kind, n in finished
             if (n == start if kind == "merged" else n > start)
         ]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-        return self.merge(rows) if self.merge else rows
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _finished(self) -> list[tuple[str, int]]:
         names = (name.partition("-") for name in finished_folders(self.spark, self.path))

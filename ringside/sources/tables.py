@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringside.schemas import TABLE_SCHEMAS
 from ringside.sources.csv_tables import read_csv
 
-# Spark makes no file split smaller than this, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Parsing or cleaning this many stored bytes keeps a task busy for about a quarter of a second.
 _WORTH_A_TASK_BYTES = 256 << 10
 
 
@@ -51,9 +50,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
     Pages and scraped text compress so well that a few megabytes hold seconds of parsing.
     """
-    size = estimated_bytes(scan)
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
-        return scan
-    return scan.repartition(tasks)
+    spark, size = scan.sparkSession, estimated_bytes(scan)
+    splits = max(size / spark._jsparkSession.sessionState().conf().filesOpenCostInBytes(), 1)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+    return scan.repartition(tasks) if tasks >= 3 * splits else scan

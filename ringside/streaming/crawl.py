@@ -9,6 +9,7 @@ from ringside.operators.columns import derive, summarize
 from ringside.operators.fetches import USABLE, requested_keys
 from ringside.operators.links import keyed, link_requests
 from ringside.sources.change_log import ChangeLog
+from ringside.sources.workspace import materialize
 from ringside.streaming.runtime import append_to_table, apply_batches, first_arrivals
 
 # Which fetches each hourly count takes in.
@@ -27,7 +28,7 @@ def start_request_queue(
     """Queue each linked address once, unless the fixed table ``fetches`` has requested it."""
     requests = first_arrivals(link_requests(links).select("url_key", "link_id", "url"), ["url_key"])
     # A left join stays above the deduplication, where no key is hot any more.
-    requested = derive(requested_keys(fetches), requested="true")
+    requested = derive(materialize(requested_keys(fetches), "requested"), requested="true")
     new = requests.join(requested, "url_key", "left").where("requested IS NULL").drop("requested")
     return append_to_table(new, output, "queue", every)
 

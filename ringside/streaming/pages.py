@@ -5,13 +5,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringside.operators.columns import derive
 from ringside.operators.extraction import absent_values, explain_absent, extract_fields
-from ringside.operators.fetches import latest_fetch
+from ringside.operators.fetches import latest_fetch, usable_fetches
+from ringside.operators.skew import spread_join
 from ringside.operators.versions import latest
 from ringside.plans import layout
 from ringside.plans.harvest import digest_pages, listing_requests, walk
 from ringside.plans.pages import fetches_of_kind
 from ringside.schemas import HARVESTED_COLUMNS, text_schema
 from ringside.sources.change_log import ChangeLog
+from ringside.sources.workspace import materialize
 from ringside.streaming.runtime import append_to_table, apply_batches, first_arrivals
 
 _SCRAPE_ID = ("fetch_id", "fetched_at", "url_key")
@@ -51,7 +53,7 @@ def start_harvest(
     fights that its pages can affect, and marks those that are no longer reached or complete.
     ``starts`` is a fixed table and must stay the same for the life of the output folder.
     """
-    digests = digest_pages(fetches)
+    digests = digest_pages(usable_fetches(fetches))
     spark, seeds = starts.sparkSession, listing_requests(starts)
     pages = ChangeLog(spark, f"{output}/digests", digests.schema, latest_fetch)
     fights = _harvested(spark, output)
@@ -59,10 +61,11 @@ def start_harvest(
     def commit(batch: DataFrame, number: int) -> None:
         arrived = pages.commit(latest_fetch(batch), number)
         if number == 0:
-            changes = walk(seeds, arrived).keyed_fights()
+            changes = walk(seeds, lambda requests: arrived).keyed_fights()
         else:
-            affected = _affected_keys(arrived, pages, number)
-            found = walk(seeds, pages.read(), only=affected).keyed_fights()
+            affected, needed = _surroundings(arrived.select("url_key"), pages.unmerged())
+            nearby = materialize(pages.read(keys=needed), "digests")
+            found = walk(seeds, lambda requests: nearby).keyed_fights().join(affected, "url_key")
             had = fights.read(before=number, keys=affected).where("fight_link IS NOT NULL")
             changes = found.join(had.select("url_key"), "url_key", "full")
         fights.commit(derive(changes, batch=f"{number}L"), number)
@@ -81,10 +84,21 @@ def _harvested(spark: SparkSession, output: str) -> ChangeLog:
     return ChangeLog(spark, f"{output}/fights", schema, lambda df: latest(df, ["url_key"], ["batch"]))
 
 
-def _affected_keys(arrived: DataFrame, pages: ChangeLog, number: int) -> DataFrame:
-    """The arrived keys, the events that they list or listed, and all these pages' fights."""
-    keys = arrived.select("url_key")
+def _surroundings(keys: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys whose fights can change with these pages, and the pages needed to judge them.
+
+    The first are found by following links down and the second by following them back up. The
+    digests include replaced ones, so links that have just vanished count too.
+    """
+
+    def widen(keys: DataFrame, links: str, known: str, new: str) -> DataFrame:
+        edges = digests.selectExpr("url_key AS parent", f"explode({links}) AS child")
+        added = spread_join(edges, keys.toDF(known), known, "left_semi").select(new)
+        return materialize(keys.union(added).distinct(), "keys")
+
     for links in ("event_keys", "fight_keys"):
-        versions = arrived.union(pages.read(before=number, keys=keys))
-        keys = keys.union(versions.selectExpr(f"explode({links})")).distinct()
-    return keys
+        keys = widen(keys, links, known="parent", new="child")
+    affected = keys
+    for links in ("fight_keys", "event_keys"):
+        keys = widen(keys, links, known="child", new="parent")
+    return affected, keys

@@ -6,8 +6,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from ringside.operators import sketches
-from ringside.operators.profiling import approx_profile
-from ringside.operators.skew import frequent_values
 from ringside.queries import analytics, cleaning, links
 from ringside.schemas import RAW_FIGHT_COLUMNS
 from tests.helpers import sql_rows
@@ -72,8 +70,8 @@ def test_strike_quantiles(spark, data_dir, duck):
 def test_sketches_far_beyond_their_capacity(spark, tmp_path):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 120 = 1 THEN -2 ELSE id END"
     df = spark.range(600_000).selectExpr(f"string({value}) AS value")
-    assert approx_profile(df).first().n_distinct == about(395_002)
-    frequent = dict(frequent_values(df, "value", 0.005).collect())
+    assert sketches.approx_profile(df).first().n_distinct == about(395_002)
+    frequent = dict(sketches.frequent_values(df, "value", 0.005).collect())
     assert frequent == pytest.approx({"-1": 200_000, "-2": 5_000}, abs=300)
 
     sketches.save_membership_filter(df, "value", str(tmp_path))

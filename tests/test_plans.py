@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ringside.operators.fetches import latest_fetch, requested_keys
+from ringside.operators.fetches import latest_fetch, requested_keys, usable_fetches
 from ringside.plans import pages
 from ringside.plans.harvest import digest_pages
 from ringside.plans.publish import published_fights
@@ -28,9 +28,11 @@ def raw(spark, data_dir):
 @pytest.mark.parametrize(
     "job",
     [
-        lambda fetches: latest_fetch(digest_pages(fetches)),
+        lambda fetches: latest_fetch(digest_pages(usable_fetches(fetches))),
         pages.fight_results,
         pages.fight_links,
+        pages.round_strikes,
+        pages.scorecards,
         pages.selector_drift,
     ],
 )
