@@ -10,7 +10,9 @@ WHITESPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-PADDING = f"[{WHITESPACE}]*+"
+# The same characters for Java's regular expressions.
+SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
+PADDING = f"{SPACE}*+"
 
 # The spellings that pandas reads as a missing value by default.
 MISSING_TOKENS = (
@@ -48,7 +50,7 @@ def strip(value: str) -> str:
 
 def single_line(value: str) -> str:
     """Strip the text and turn each inner run of white space into one space."""
-    return f"trim(regexp_replace({value}, {literal(f'[{WHITESPACE}]+')}, ' '))"
+    return f"trim(regexp_replace({value}, {literal(SPACE + '+')}, ' '))"
 
 
 def null_if_missing(value: str, tokens: Collection[str] = MISSING_TOKENS) -> str:

@@ -1,5 +1,7 @@
 """Links as tables: following one is a join on its URL key, and skipping one an anti-join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ringside.functions.sql import once
@@ -43,9 +45,18 @@ def resolve_links(links: DataFrame, base: str = "parent_url") -> DataFrame:
     return derive(links, url=once(resolve_url(base, "href")))
 
 
-def link_requests(links: DataFrame, base: str = "parent_url") -> DataFrame:
+def link_requests(links: DataFrame) -> DataFrame:
     """Keep the links that a crawler could request, with their ``url`` and ``url_key``."""
-    return keyed(resolve_links(links, base))
+    return keyed(resolve_links(links))
+
+
+def carry_context(parents: DataFrame, context: Sequence[str]) -> DataFrame:
+    """One row per entry of each parent's ``hrefs``, resolved against its ``base_url``.
+
+    The result has the parent's ``context`` columns, ``pos``, ``href``, ``url`` and ``url_key``.
+    """
+    links = parents.selectExpr(*context, "base_url", "posexplode(hrefs) AS (pos, href)")
+    return with_url_key(resolve_links(links, "base_url")).drop("base_url")
 
 
 def dedup_links(requests: DataFrame) -> DataFrame:

@@ -20,13 +20,12 @@ def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
     """Add ``previous``: the column's value in the key's row before, null in its first row."""
-    rows, within = _sliced(df, keys, order)
-    rows = materialize(rows, "slices")
+    rows, within = materialize(_sliced(df, keys, order), "slices"), _within_slice(keys, order)
     ends = latest(rows, ["_slice"], [*keys, *order]).selectExpr(
         *map(quote, keys), "_slice + 1 AS _slice", f"{quote(column)} AS _end"
     )
     previous = f"IF(row_number() {within} = 1, _end, lag({quote(column)}) {within})"
-    joined = rows.join(ends.hint("broadcast"), [*keys, "_slice"], "left")
+    joined = _by_slice(rows).join(ends.hint("broadcast"), [*keys, "_slice"], "left")
     return derive(joined, previous=previous).drop("_slice", "_end")
 
 
@@ -37,7 +36,7 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str)
     ``first`` and ``last`` with the ``order`` columns of the run's outer rows.
     """
     value, place, by_slice = quote(column), f"struct({quote_all(order)})", [*keys, "_slice"]
-    rows, within = _sliced(df, keys, order)
+    rows, within = _by_slice(_sliced(df, keys, order)), _within_slice(keys, order)
     starts = f"row_number() {within} = 1 OR NOT {value} <=> lag({value}) {within}"
     rows = derive(rows, _starts=starts, length="1", first=place, last=place)
 
@@ -64,11 +63,20 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str)
     return merge(derive(numbered, run="run + coalesce(_offset, 0)"), keys)
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, str]:
-    """Number the slices, and give the window over a key's rows in one of them.
+def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the slices.
 
     Spark cuts after sampled rows, so only the last slice can be empty. It samples anew for each
     evaluation, so the numbers must be stored before they are read twice.
     """
-    rows = derive(df.repartitionByRange(*keys, *order), _slice="spark_partition_id()")
-    return rows, f"OVER (PARTITION BY {quote_all(keys)}, _slice ORDER BY {quote_all(order)})"
+    return derive(df.repartitionByRange(*keys, *order), _slice="spark_partition_id()")
+
+
+def _by_slice(rows: DataFrame) -> DataFrame:
+    """Give each slice its own task. A window's hash shuffle would give some tasks several."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, "_slice")
+
+
+def _within_slice(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {quote_all(keys)}, _slice ORDER BY {quote_all(order)})"

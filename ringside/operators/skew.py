@@ -18,7 +18,7 @@ HOT_KEY_SHARE = 0.001
 HOT_KEY_ROWS = 10_000
 
 # A table this small cannot overload a task, so it is not searched for hot keys.
-ONE_TASK_BYTES = 8 << 20
+ONE_TASK_BYTES = 3 << 20
 
 
 def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> list[int]:

@@ -17,7 +17,8 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     """
     known = texts.selectExpr(f"{quote(column)} AS text").where("text IS NOT NULL")
     known = derive(known, id="xxhash64(text)")
-    places = derive(known, place="explode(sequence(0, length(text)))")
+    spread = known.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    places = derive(spread, place="explode(sequence(0, length(text)))")
     cuts = derive(places, dropped="explode(IF(place < length(text), array(0, 1), array(0)))")
     cuts = derive(cuts, cut="xxhash64(left(text, place), substr(text, place + dropped + 1))")
 

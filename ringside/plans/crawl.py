@@ -7,7 +7,7 @@ from ringside.operators.columns import derive
 from ringside.operators.extraction import BASE_FIELD, extract_lists, resolve_base
 from ringside.operators.fetches import FETCH_ORDER, latest_fetch, usable_fetches
 from ringside.operators.graphs import shortest_depths
-from ringside.operators.links import keyed, link_requests, seed_urls
+from ringside.operators.links import carry_context, keyed, seed_urls
 from ringside.sources.workspace import materialize
 
 
@@ -18,8 +18,8 @@ def crawl_depths(starts: DataFrame, fetches: DataFrame) -> DataFrame:
     found = derive(found, hrefs="array_distinct(hrefs)").drop("url")
     pages = materialize(latest_fetch(found).drop(*FETCH_ORDER), "anchors")
 
-    links = pages.selectExpr("url_key AS src", "base_url", "explode(hrefs) AS href")
-    edges = link_requests(links, "base_url").selectExpr("src", "url_key AS dst")
+    links = carry_context(pages, ["url_key AS src"])
+    edges = links.selectExpr("src", "url_key AS dst").where("dst IS NOT NULL")
     seeds = keyed(seed_urls(starts)).selectExpr("url_key AS node")
     depths = shortest_depths(materialize(edges, "edges"), seeds)
 

@@ -21,9 +21,10 @@ from ringside.operators.extraction import (
     flat_map_pages,
     is_complete,
     resolve_base,
+    split_complete,
 )
 from ringside.operators.fetches import FETCH_ORDER, latest_fetch, stored_keys, usable_fetches
-from ringside.operators.links import link_requests, resolve_links, with_url_key
+from ringside.operators.links import carry_context
 from ringside.operators.skew import spread_join
 from ringside.plans import layout
 from ringside.sources.workspace import materialize
@@ -76,12 +77,8 @@ def fight_totals(fetches: DataFrame) -> DataFrame:
 def fight_links(fetches: DataFrame) -> DataFrame:
     """Each event's links to fights that had a winner, carrying the event's date and location."""
     events = current_values(fetches, "event", layout.EVENT_HEADER, hrefs=layout.WON_FIGHT_LINKS)
-    links = events.selectExpr(
-        "url_key AS event_key", "base_url", "date", "location", "posexplode(hrefs) AS (pos, href)"
-    )
-    return with_url_key(resolve_links(links, "base_url")).selectExpr(
-        "event_key", "pos", "href", "url_key AS fight_key", "date", "location"
-    )
+    links = carry_context(events, ["url_key AS event_key", "date", "location"])
+    return links.selectExpr("event_key", "pos", "href", "url_key AS fight_key", "date", "location")
 
 
 def skipped_fights(fetches: DataFrame) -> DataFrame:
@@ -93,12 +90,10 @@ def skipped_fights(fetches: DataFrame) -> DataFrame:
         listed=layout.ALL_FIGHT_LINKS,
         flagged=layout.WON_FIGHT_LINKS,
     )
-    lists = events.withColumnRenamed("url_key", "event_key").selectExpr(
-        "*", "stack(2, false, listed, true, flagged) AS (won, hrefs)"
-    )
-    links = link_requests(derive(lists, href="explode(hrefs)"), "base_url")
+    lists = events.selectExpr("*", "stack(2, false, listed, true, flagged) AS (won, hrefs)")
+    links = carry_context(lists, ["url_key AS event_key", "date", "location", "won"])
     fights = summarize(links, ["event_key", "url_key", "date", "location"], won="bool_or(won)")
-    skipped = materialize(fights.where("NOT won"), "skipped")
+    skipped = materialize(fights.where("url_key IS NOT NULL AND NOT won"), "skipped")
     stored = derive(stored_keys(fetches), stored="true")
     return spread_join(skipped, stored, "url_key", "left").selectExpr(
         "event_key", "url_key AS fight_key", "date", "location", "stored IS NOT NULL AS has_page"
@@ -122,6 +117,13 @@ def scorecards(fetches: DataFrame) -> DataFrame:
     return cards.drop("names", "texts", *FETCH_ORDER)
 
 
+def incomplete_fights(fetches: DataFrame) -> DataFrame:
+    """The stored fight pages that a harvest would reject, and the values that each lacks."""
+    found = extract_fields(fetches_of_kind(fetches, "fight"), layout.FIGHT_VALUES)
+    _, rejects = split_complete(latest_fetch(found), layout.FIGHT_VALUES)
+    return rejects.select("url_key", "fetch_id", "n_absent", "reason")
+
+
 def selector_drift(fetches: DataFrame) -> DataFrame:
     """By day and fight value, on how many fetched pages it was absent or blank.
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.functions import dates, numbers
-from ringside.functions.text import WHITESPACE, null_if_missing
-from ringside.operators import columns, profiling, sketches
+from ringside.functions.text import SPACE, null_if_missing
+from ringside.operators import columns, profiling, sketches, versions
 from ringside.operators.columns import derive
 from ringside.plans import jobs, wrangle
-from ringside.schemas import SIDES, both_sides
+from ringside.schemas import COUNT_COLUMNS, SIDES, UNKNOWN, both_sides
 from ringside.sources import csv_files
 from ringside.sources.csv_tables import save_csv
 from ringside.sources.tables import load_table, read_table, table_path
@@ -111,11 +111,38 @@ def nullify_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.nullify_tokens(_scan(spark, data_dir))
 
 
+def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw fights with real nulls, except that a missing referee is Unknown."""
+    return columns.fill_constant(nullify_tokens(spark, data_dir), {"referee": UNKNOWN})
+
+
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw fights' counts as plain numbers, with null for any other text."""
+    counts = _scan(spark, data_dir).select("fight_link", *COUNT_COLUMNS)
+    return columns.coerce_numeric(counts, COUNT_COLUMNS)
+
+
+def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns of every cleaned fight row."""
+    return columns.select_numeric(wrangle.clean_fights(_scan(spark, data_dir)))
+
+
+def sum_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both fighters' significant strikes to head, body and legs together."""
+    cleaned = wrangle.clean_fights(_scan(spark, data_dir))
+    return cleaned.select("fight_link", *both_sides("total_sig_strikes"))
+
+
+def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw fights without exact repeats."""
+    return versions.drop_duplicate_rows(_scan(spark, data_dir))
+
+
 def map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fights with their free text put on one line."""
 
     def on_one_line(text: Column) -> Column:
-        return F.trim(F.regexp_replace(text, f"[{WHITESPACE}]+", " "))
+        return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
 
     return columns.map_columns(_scan(spark, data_dir), on_one_line, FREE_TEXT_COLUMNS)
 

@@ -32,6 +32,12 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(round_trip, snapshots.SNAPSHOT_FORMATS))
 
 
+def usable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches that may reach extraction, with the size of each body."""
+    usable = fetches.usable_pages(read_table(spark, data_dir, "fetched_pages"))
+    return usable.selectExpr("fetch_id", "url", "status", "bigint(length(html)) AS n_chars")
+
+
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest usable fetch of each address."""
     return jobs.run_snapshot(spark, data_dir, scratch_folder(spark, "snapshot")).drop("html")
@@ -92,6 +98,11 @@ def fight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.fight_totals(_fetches(spark, data_dir))
 
 
+def split_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fight pages that lack a required value, whether or not a harvest reaches them."""
+    return pages.incomplete_fights(_fetches(spark, data_dir))
+
+
 def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day, how often each fight value could not be found."""
     return pages.selector_drift(_fetches(spark, data_dir))

@@ -19,7 +19,7 @@ typed AS (
         coalesce(@count(sig_leg_1), @pair(sig_leg_1)[1], 0) AS sig_leg_1,
         coalesce(@count(sig_leg_2), @pair(sig_leg_2)[1], 0) AS sig_leg_2)
     FROM texts)
-SELECT DISTINCT * EXCLUDE (update_id, scraped_at),
+SELECT * EXCLUDE (update_id, scraped_at),
     try(sig_head_1 + sig_body_1 + sig_leg_1) AS total_sig_strikes_1,
     try(sig_head_2 + sig_body_2 + sig_leg_2) AS total_sig_strikes_2,
     CASE WHEN contains(ctrl_1, ':') THEN @clock(ctrl_1) ELSE 0 END AS ctrl_1_seconds,

@@ -1 +1 @@
-SELECT * EXCLUDE (origin, update_id, scraped_at) FROM cleaned_rows WHERE origin = 'raw'
+SELECT DISTINCT * EXCLUDE (origin, update_id, scraped_at) FROM cleaned_rows WHERE origin = 'raw'

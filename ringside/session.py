@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A megabyte of compressed pages is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
+    # By default a stream's batch of small files is listed by one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The streams remember their keys for good, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

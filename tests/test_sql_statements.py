@@ -7,6 +7,7 @@ from tests.helpers import assert_rows, sql_rows
 
 STATEMENTS = {
     pages.scan_pages: "stored_snapshots",
+    pages.usable_pages: "usable_fetches",
     pages.current_pages: "current_pages",
     pages.page_versions: "page_versions",
     links.seed_urls: "seed_urls",
@@ -26,6 +27,11 @@ STATEMENTS = {
     cleaning.apply_schema: "declared_columns",
     cleaning.strip_strings: "stripped_fights",
     cleaning.nullify_tokens: "fights_with_nulls",
+    cleaning.fill_constant: "fights_with_referees",
+    cleaning.coerce_numeric: "plain_numbers",
+    cleaning.select_numeric: "numeric_columns",
+    cleaning.sum_columns: "strike_totals",
+    cleaning.drop_duplicate_rows: "distinct_fights",
     cleaning.map_columns: "single_line_fights",
     cleaning.parse_date: "parsed_dates",
     cleaning.duration_seconds: "control_seconds",
