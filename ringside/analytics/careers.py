@@ -6,7 +6,7 @@ from ringside.analytics.bouts import ENDING, ENDINGS, HAS_TWO_FIGHTERS
 from ringside.operators.columns import derive, summarize
 from ringside.operators.sequences import runs
 from ringside.operators.skew import spread_join
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 # The columns of a record and the result that each one counts.
 RECORD_RESULTS = {"wins": "W", "losses": "L", "draws": "D", "no_contests": "NC"}

@@ -8,7 +8,7 @@ from ringside.operators.columns import derive, summarize
 from ringside.operators.graphs import follow_chains
 from ringside.operators.skew import hot_keys, spread_join
 from ringside.operators.spelling import one_edit_pairs
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 # Two spellings can be one fighter only if their careers are at most this far apart.
 MAX_CAREER_GAP_DAYS = 4 * 365
@@ -44,10 +44,10 @@ def fighter_name_variants(bouts: DataFrame) -> DataFrame:
 
 
 def resolve_fighter_identities(fights: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Give each named side of the fights a ``fighter_id`` and that fighter's usual ``fighter_name``.
+    """Give each named side of the fights a ``fighter_id`` and the usual ``fighter_name``.
 
-    Misspelt names are first joined to the right spelling, and then the fighters who share a spelling
-    are told apart. An id comes from the fighter's earliest fight, so later fights do not change it.
+    Misspelt names are first joined to the right spelling, and then the fighters who share one are
+    told apart. An id comes from the fighter's earliest fight, so later fights do not change it.
     Pass an earlier result as ``known`` to keep the ids even when older fights turn up.
     """
     mentions = derive(fights, side="explode(array(1, 2))").selectExpr(
@@ -178,5 +178,5 @@ def _inherited_ids(mentions: DataFrame, known: DataFrame) -> DataFrame:
         ["fighter_id", "person"],
         claim=f"struct(bool_or({_MENTION_ID} = fighter_id), count(*), fighter_id, person)",
     )
-    heirs = summarize(overlaps, ["fighter_id"], claim="max(claim)")
-    return summarize(derive(heirs, person="claim.person"), ["person"], inherited="max(claim).fighter_id")
+    heirs = summarize(overlaps, ["fighter_id"], claim="max(claim)", person="max(claim).person")
+    return summarize(heirs, ["person"], inherited="max(claim).fighter_id")

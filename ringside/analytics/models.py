@@ -17,7 +17,7 @@ from ringside.analytics.bouts import ENDING, ENDINGS, IS_DECIDED, fighter_bouts,
 from ringside.analytics.careers import with_prior_totals
 from ringside.functions.sql import literals
 from ringside.operators.columns import derive, summarize
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 _MIN_PROBABILITY = 1e-9
 
@@ -47,7 +47,7 @@ def predict_winner(fights: DataFrame, cutoff: date) -> DataFrame:
         n_bouts="1",
         n_wins="int(result = 'W')",
         n_decided="int(result IN ('W', 'L'))",
-        dominance=_share("sig_landed", exchanged, 0.5, 2) + f" + 0 * ({exchanged})",
+        dominance=f"nvl2({exchanged}, {_share('sig_landed', exchanged, 0.5, 2)}, NULL)",
         n_counted=f"int({exchanged} IS NOT NULL)",
         kd_scored="double(kd)",
         kd_seen="double(kd) + kd_against",
@@ -158,9 +158,9 @@ def impute_control_time(fights: DataFrame, cutoff: date) -> DataFrame:
         *("fight_link", "side", "fight_seconds"),
         f"IF({is_recorded}, ctrl_seconds, NULL) AS recorded_seconds",
         f"({is_recorded} AND date < DATE '{cutoff}') IS TRUE AS teaches",
+        "IF(teaches, try_divide(recorded_seconds, fight_seconds), NULL) AS label",
         f"array({', '.join(clues)}) AS inputs",
     )
-    examples = derive(examples, label="IF(teaches, try_divide(recorded_seconds, fight_seconds), NULL)")
     examples = materialize(examples, "examples")
     lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
     wanted = _with_features(examples.where("NOT teaches"))

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from ringside.analytics.bouts import with_durations
 from ringside.functions.numbers import split_landed
 from ringside.functions.sql import literals, names_where
-from ringside.operators.columns import derive, nullify_tokens, strip_strings, summarize
+from ringside.operators.columns import nullify_tokens, strip_strings, summarize
 from ringside.operators.sequences import with_previous
 from ringside.operators.skew import spread_join
 from ringside.schemas import RAW_FIGHT_COLUMNS, SIDES, UPDATE_ORDER, both_sides
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 
 def _rules() -> dict[str, list[str]]:

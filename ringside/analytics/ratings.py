@@ -8,7 +8,7 @@ from ringside.analytics.bouts import HAS_TWO_FIGHTERS, IS_DECIDED, fighter_bouts
 from ringside.operators.columns import summarize
 from ringside.operators.graphs import connected_components, page_rank
 from ringside.operators.skew import hot_keys, spread_join
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 
 def fighter_components(fights: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def fighter_elo(fights: DataFrame, start: float = 1500, k_factor: float = 32) ->
     """Each fighter's Elo rating at the end of every year in which they won, lost or drew.
 
     A year is one rating period: all its bouts are judged by the ratings at its start. The years
-    run one after the other, each as one join and one aggregation over that year's bouts alone.
+    run one after the other, and each reads only its own bouts.
     """
     rated = f"date IS NOT NULL AND ({IS_DECIDED} OR win_loss_1 = 'D' AND win_loss_2 = 'D')"
     bouts = fighter_bouts(fights.where(rated)).selectExpr(
@@ -57,8 +57,8 @@ def fighter_elo(fights: DataFrame, start: float = 1500, k_factor: float = 32) ->
         change = f"{k_factor} * (score - 1 / (1 + power(10, ({lead}) / 400)))"
         changes = games.selectExpr("fighter", "1L AS bouts", f"{change} AS gain")
         carried = standing.selectExpr("fighter", "0L", "gain")
-        standing = summarize(changes.union(carried), ["fighter"], bouts="sum(bouts)", gain="sum(gain)")
-        standing = materialize(standing, "ratings")
+        sums = summarize(changes.union(carried), ["fighter"], bouts="sum(bouts)", gain="sum(gain)")
+        standing = materialize(sums, "ratings")
         history.append(
             standing.where("bouts > 0").selectExpr("fighter", str(year), "bouts", f"{start} + gain")
         )

@@ -28,6 +28,12 @@ cloudpickle.register_pickle_by_value(markup)
 # Results go to Arrow in small lots, or Python's garbage collector would keep scanning them.
 _PAGES_AT_ONCE = 64
 
+# The field to extract beside any links; see ``resolve_base``.
+BASE_FIELD = {"base_url": Values("base", "href")}
+
+# Chooses among parsed pages, such as the latest fetch of each, while each is still a single row.
+PageChoice = Callable[[DataFrame], DataFrame]
+
 
 class Pick(NamedTuple):
     """Text node number ``index``, counted from 0 over all matches, blank nodes included."""
@@ -42,10 +48,6 @@ def pick_pair(stem: str, selector: str) -> dict[str, Pick]:
     return {f"{stem}_1": Pick(selector, 0), f"{stem}_2": Pick(selector, 1)}
 
 
-# Chooses among parsed pages, such as the latest fetch of each, while each is still a single row.
-PageChoice = Callable[[DataFrame], DataFrame]
-
-
 def flat_map_pages(
     pages: DataFrame,
     rule: Callable[[str], Iterable[tuple]],
@@ -71,7 +73,8 @@ def flat_map_pages(
 
     # As the output of a generator, the rows cannot be computed a second time by a pushed filter.
     parsed = pages.withColumn("_rows", F.explode(F.array(page_rows("html")))).drop("html")
-    rows = (choose(parsed) if choose else parsed).selectExpr("*", "posexplode(_rows) AS (pos, _row)")
+    chosen = choose(parsed) if choose else parsed
+    rows = chosen.selectExpr("*", "posexplode(_rows) AS (pos, _row)")
     return rows.selectExpr("* EXCEPT (_rows, _row)", "_row.*")
 
 
@@ -115,7 +118,8 @@ def absent_values(picks: Mapping[str, Pick]) -> str:
 
 def is_complete(picks: Mapping[str, Pick]) -> str:
     """The SQL condition that a row of ``extract_fields`` has all its required picks."""
-    return "(" + " AND ".join(["true", *(f"{quote(n)} IS NOT NULL" for n in _required(picks))]) + ")"
+    present = [f"{quote(name)} IS NOT NULL" for name in _required(picks)]
+    return f"({' AND '.join(present) or 'true'})"
 
 
 def explain_absent(rejects: DataFrame) -> DataFrame:
@@ -134,9 +138,6 @@ def _required(picks: Mapping[str, Pick]) -> list[str]:
     return [name for name, pick in picks.items() if pick.required]
 
 
-BASE_FIELD = {"base_url": Values("base", "href")}
-
-
 def resolve_base(found: DataFrame) -> DataFrame:
     """Reduce an extracted ``BASE_FIELD`` to the address that the page's links are relative to."""
     declared = f"IF(size(base_url) > 0, {resolve_url('url', 'get(base_url, 0)')}, NULL)"

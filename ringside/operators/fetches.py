@@ -10,7 +10,7 @@ from ringside.operators.links import keyed
 from ringside.operators.sequences import runs
 from ringside.operators.skew import spread_join
 from ringside.operators.versions import latest
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 USABLE = "(status IS NOT NULL AND status >= 200 AND status < 300 AND html IS NOT NULL)"
 FETCH_ORDER = ("fetched_at", "fetch_id")

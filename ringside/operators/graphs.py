@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import hot_keys, spread_join
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 _LEVELS_PER_PRUNING = 8
 _BATCHES_PER_LOT = 100
@@ -46,8 +46,8 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def follow_chains(pointers: DataFrame, max_hops: int | None = None) -> DataFrame:
     """For each ``src``, which has one pointer, the chain's end as ``dst`` and its ``hops``.
 
-    Both are null for a loop or a chain longer than ``max_hops``; without that limit there must be no
-    loops. Each pass doubles the distance covered.
+    Both are null for a loop or a chain longer than ``max_hops``; without that limit there must be
+    no loops. Each pass doubles the distance covered.
     """
     in_reach = "true" if max_hops is None else f"hops <= {max_hops}"
     chains = derive(pointers, hops="1", ended="false")
@@ -82,7 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moves.append(move)
         # Each join renames one end and turns the edge around.
         for hubs in [hot_keys(edges, end) for end in ("src", "dst")]:
-            edges = spread_join(edges, move, "src", hot=hubs).selectExpr("dst AS src", "root AS dst")
+            moved = spread_join(edges, move, "src", hot=hubs)
+            edges = moved.selectExpr("dst AS src", "root AS dst")
         edges = edges.where("src != dst").selectExpr("least(src, dst)", "greatest(src, dst)")
         edges = materialize(edges.toDF("src", "dst").distinct(), "edges")
         if edges.isEmpty():

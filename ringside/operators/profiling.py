@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from ringside.functions.numbers import INFERRED_TYPES, type_rank
 from ringside.functions.sql import literal, literals, quote
@@ -19,15 +19,20 @@ def profile_table(df: DataFrame) -> DataFrame:
 
     A text column is reported as ``long`` or ``double`` if it has values and all read as such.
     """
-    text_columns = columns_of_type(df, StringType)
+
+    def data_type(column: StructField) -> str:
+        if isinstance(column.dataType, StringType):
+            return _widest_type(quote(column.name))
+        return literal(column.dataType.typeName())
+
     rows = (
         f"""struct(
             {position} AS position,
-            {literal(name)} AS column_name,
-            {_widest_type(quote(name)) if name in text_columns else literal(stored)} AS data_type,
-            count({quote(name)}) AS non_null,
+            {literal(column.name)} AS column_name,
+            {data_type(column)} AS data_type,
+            count({quote(column.name)}) AS non_null,
             count(*) AS n_rows)"""
-        for position, (name, stored) in enumerate((c.name, c.dataType.typeName()) for c in df.schema)
+        for position, column in enumerate(df.schema)
     )
     return df.selectExpr(f"inline(array({', '.join(rows)}))")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ringside.functions.sql import quote, quote_all
 from ringside.operators.columns import derive, summarize
 from ringside.operators.versions import latest
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 
 def with_previous(
@@ -46,7 +46,7 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str)
 
     pieces = materialize(merge(derive(rows, run=f"count_if(_starts) {within}"), by_slice), "runs")
 
-    # Runs are so far numbered within their slice. Those that go on from the slice before are joined.
+    # Runs are so far numbered within their slice, and one may go on from the slice before.
     across = f"OVER (PARTITION BY {quote_all(keys)} ORDER BY _slice)"
     slices = summarize(
         pieces,

@@ -71,7 +71,7 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
 
 
 def save_membership_filter(df: DataFrame, column: str, path: str) -> None:
-    """Save a Bloom filter of the column's non-null values, sized for their number.
+    """Save a Bloom filter of the column's non-null values, sized for them, at a new ``path``.
 
     All bits of a value lie in one 64-bit word, and each word is a row. The filter is thus an
     ordinary table that is built by an aggregation and probed by a join, however large it grows.
@@ -81,9 +81,7 @@ def save_membership_filter(df: DataFrame, column: str, path: str) -> None:
     n_values = approx_profile(known.select(value)).first().n_distinct
     n_words = int(n_values / _FILTER_KEYS_PER_WORD) + 1
     words = summarize(_with_bits(known, value, n_words), ["_word"], bits="bit_or(_bits)")
-    words.selectExpr("_word AS word", "bits", f"{n_words}L AS n_words").write.parquet(
-        path, mode="overwrite"
-    )
+    words.selectExpr("_word AS word", "bits", f"{n_words}L AS n_words").write.parquet(path)
 
 
 def drop_probable_members(df: DataFrame, column: str, path: str) -> DataFrame:

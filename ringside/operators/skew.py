@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ringside.functions.sql import quote, quote_all
 from ringside.operators.columns import derive
 from ringside.operators.sketches import frequent_values
-from ringside.sources.tables import estimated_bytes
+from ringside.workspace import estimated_bytes
 
 # A key is hot if it has this share of the rows, so at most 1,000 are, and this many rows.
 HOT_KEY_SHARE = 0.001
@@ -25,7 +25,8 @@ def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> list[int]:
     """Return the hashes of the hot keys, found in one pass over the key columns."""
     if estimated_bytes(rows) < ONE_TASK_BYTES:
         return []
-    frequent = frequent_values(rows.selectExpr(f"{_key_hash(rows, on)} AS key"), "key", HOT_KEY_SHARE)
+    keys = rows.selectExpr(f"{_key_hash(rows, on)} AS key")
+    frequent = frequent_values(keys, "key", HOT_KEY_SHARE)
     return [row.key for row in frequent.where(f"n_rows >= {HOT_KEY_ROWS}").collect()]
 
 

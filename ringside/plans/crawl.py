@@ -8,7 +8,7 @@ from ringside.operators.extraction import BASE_FIELD, extract_lists, resolve_bas
 from ringside.operators.fetches import FETCH_ORDER, latest_fetch, usable_fetches
 from ringside.operators.graphs import shortest_depths
 from ringside.operators.links import carry_context, keyed, seed_urls
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 
 def crawl_depths(starts: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from ringside.operators.links import seed_urls, with_url_key
 from ringside.operators.versions import latest
 from ringside.plans import layout
 from ringside.schemas import HARVESTED_COLUMNS
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 LEVELS = ("listing", "event", "fight")
 LISTING, EVENT, FIGHT = range(len(LEVELS))
@@ -53,11 +53,11 @@ def digest_pages(pages: DataFrame, values: Mapping[str, Pick] = layout.FIGHT_VAL
         **values,
     }
     target = let("_url", resolve_url("base_url", "href"), url_key("_url"))
-    keys = f"transform(array(event_hrefs, fight_hrefs), hrefs -> transform(hrefs, href -> {target}))"
-    found = derive(resolve_base(extract_fields(pages, fields)), keys=keys)
-    return found.selectExpr(
-        "* EXCEPT (base_url, fight_hrefs, keys)", "keys[0] AS event_keys", "keys[1] AS fight_keys"
-    )
+    return derive(
+        resolve_base(extract_fields(pages, fields)),
+        event_keys=f"transform(event_hrefs, href -> {target})",
+        fight_keys=f"transform(fight_hrefs, href -> {target})",
+    ).drop("base_url", "fight_hrefs")
 
 
 def parse_all(fetches: DataFrame, values: Mapping[str, Pick]) -> DigestLookup:
@@ -223,7 +223,8 @@ def harvest_changes(starts: DataFrame, fetches: DataFrame, as_of: datetime) -> D
     """
     harvests = f"IF(fetched_at < TIMESTAMP_NTZ '{as_of}', array('old', 'new'), array('new'))"
     digests = derive(digest_pages(usable_fetches(fetches)), harvest=f"explode({harvests})")
-    digests = materialize(latest(digests, ["harvest", "url_key"], FETCH_ORDER), "digests", "harvest")
+    digests = latest(digests, ["harvest", "url_key"], FETCH_ORDER)
+    digests = materialize(digests, "digests", partition_by="harvest")
     seeds, compared = listing_requests(starts), HARVESTED_COLUMNS[1:]
 
     def fights(name: str) -> DataFrame:

@@ -29,7 +29,7 @@ from ringside.sources.change_log import ChangeLog
 from ringside.sources.csv_files import parse_files, read_files, set_aside, sound_records
 from ringside.sources.csv_tables import save_csv, write_csv
 from ringside.sources.tables import load_table, read_raw, read_table
-from ringside.sources.workspace import materialize, save
+from ringside.workspace import materialize, save
 
 
 def run_harvest(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -97,10 +97,11 @@ def run_wrangle_event_links(
 
 
 def run_read_files(
-    spark: SparkSession, folder: str, output: str, needed: Collection[str] = ()
+    spark: SparkSession, folder: str, output: str, needed: Sequence[str] = ()
 ) -> DataFrame:
     """Read a folder of scraper CSV files as one text table; what is unfit goes to ``set_aside``."""
-    parsed = materialize(parse_files(read_files(spark, folder), RAW_FIGHT_COLUMNS, needed), "records")
+    parsed = parse_files(read_files(spark, folder), RAW_FIGHT_COLUMNS, needed)
+    parsed = materialize(parsed, "records")
     save(set_aside(parsed), f"{output}/set_aside")
     return sound_records(parsed)
 

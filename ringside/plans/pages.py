@@ -27,7 +27,7 @@ from ringside.operators.fetches import FETCH_ORDER, latest_fetch, stored_keys, u
 from ringside.operators.links import carry_context
 from ringside.operators.skew import spread_join
 from ringside.plans import layout
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 
 def fetches_of_kind(fetches: DataFrame, kind: str) -> DataFrame:

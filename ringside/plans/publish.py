@@ -9,7 +9,7 @@ from ringside.operators.versions import latest, settled_rows
 from ringside.plans.wrangle import clean_fights, disputed_fights
 from ringside.schemas import CLEAN_FIGHT_SCHEMA, UPDATE_ORDER
 from ringside.sources.change_log import ChangeLog
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 # What Spark calls the folder of a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -33,7 +33,8 @@ def write_by_year(fights: DataFrame, path: str, years: Collection[int | None] =
     dated = derive(fights, fight_year="year(date)")
     if not years:
         # Rebalancing gives a small year one file and splits a large year among tasks.
-        dated.hint("rebalance", "fight_year").write.parquet(path, "overwrite", "fight_year")
+        writer = dated.hint("rebalance", "fight_year").write.partitionBy("fight_year")
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
         return
     folders = {
         f"fight_year={_UNDATED if year is None else year}": f"fight_year <=> {year or 'NULL'}"

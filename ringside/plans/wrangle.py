@@ -21,7 +21,7 @@ from ringside.operators.columns import (
 )
 from ringside.operators.versions import disputed_rows, drop_duplicate_rows
 from ringside.schemas import SIDES, STRIKE_TARGETS, UNKNOWN, both_sides
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 
 # Without these the derived columns could only be invented.
 NEEDED_COLUMNS = ("date", "referee", *both_sides(*STRIKE_TARGETS, "ctrl"))

@@ -9,7 +9,7 @@ from ringside.plans import jobs
 from ringside.plans.publish import published_fights, updated_fights
 from ringside.plans.wrangle import disputed_fights
 from ringside.sources.tables import load_table
-from ringside.sources.workspace import scratch_folder
+from ringside.workspace import scratch_folder
 
 HELD_OUT_FROM = date(2022, 1, 1)
 

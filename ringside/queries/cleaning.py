@@ -14,7 +14,7 @@ from ringside.schemas import COUNT_COLUMNS, SIDES, UNKNOWN, both_sides
 from ringside.sources import csv_files
 from ringside.sources.csv_tables import save_csv
 from ringside.sources.tables import load_table, read_table, table_path
-from ringside.sources.workspace import scratch_folder
+from ringside.workspace import scratch_folder
 
 DECLARED_TYPES = {
     "fight_link": "string",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringside.plans import harvest, jobs
 from ringside.sources.csv_tables import write_csv
-from ringside.sources.workspace import save, scratch_folder
+from ringside.workspace import save, scratch_folder
 
 
 def harvest_fights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from ringside.operators import fetches, links, sketches
 from ringside.operators.skew import frequent_values
 from ringside.plans import crawl, jobs, pages
 from ringside.sources.tables import load_table, read_table
-from ringside.sources.workspace import scratch_folder
+from ringside.workspace import scratch_folder
 
 
 def seed_urls(spark: SparkSession, data_dir: str) -> DataFrame:

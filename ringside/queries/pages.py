@@ -8,7 +8,7 @@ from ringside.operators import extraction, fetches
 from ringside.plans import jobs, pages
 from ringside.sources import snapshots
 from ringside.sources.tables import load_table, read_table
-from ringside.sources.workspace import scratch_folder
+from ringside.workspace import scratch_folder
 
 ARTICLE_FIELDS = {
     "title": "title",
@@ -55,7 +55,8 @@ def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, heading, paragraphs, second menu entry and ads of general web pages."""
-    return extraction.extract_texts(load_table(spark, data_dir, "pages").drop("url"), ARTICLE_FIELDS)
+    articles = load_table(spark, data_dir, "pages").drop("url")
+    return extraction.extract_texts(articles, ARTICLE_FIELDS)
 
 
 def extract_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:

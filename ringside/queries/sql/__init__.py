@@ -27,7 +27,8 @@ def statement(name: str) -> str:
 # plain column, and a shorthand may use those listed after it.
 _SHORTHANDS = {
     "count": r"TRY_CAST(regexp_extract(@strip(X), '^([+-]?\d+)(\.0)?$', 1) AS BIGINT)",
-    "pair": r"""[p FOR p IN [[TRY_CAST(n AS BIGINT) FOR n IN regexp_split_to_array(@strip(X), ' +of +')]]
+    "pair": r"""[p
+        FOR p IN [[TRY_CAST(n AS BIGINT) FOR n IN regexp_split_to_array(@strip(X), ' +of +')]]
         IF regexp_full_match(@strip(X), '\d+ +of +\d+') AND list_count(p) = 2][1]""",
     "clock": r"""CASE WHEN regexp_full_match(X, '@S*[+-]?\d+@S*:@S*[+-]?\d+@S*') THEN TRY_CAST(
         60 * regexp_extract_all(X, '[+-]?\d+')[1]::HUGEINT

@@ -1,7 +1,8 @@
 -- RFC 3986, section 5.2: split both addresses, choose each part, then remove the dot segments.
 WITH split AS (
     SELECT *, [
-        regexp_extract(address, '(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?',
+        regexp_extract(address,
+            '(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?',
             ['scheme', 'host', 'path', 'query', 'fragment'])
         FOR address IN [@strip(href), parent_url]] AS parts,
         parts[1] AS link, parts[2] AS base

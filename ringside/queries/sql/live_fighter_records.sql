@@ -1,6 +1,7 @@
 WITH standing AS (
     SELECT * FROM prepared_updates
-    QUALIFY row_number() OVER (PARTITION BY fight_link ORDER BY scraped_at DESC, update_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY fight_link ORDER BY scraped_at DESC, update_id DESC) = 1),
 sides AS (
     SELECT unnest([name_1, name_2]) AS fighter, unnest([win_loss_1, win_loss_2]) AS result
     FROM standing WHERE name_1 != name_2)

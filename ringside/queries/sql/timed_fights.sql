@@ -1,7 +1,7 @@
 WITH readings AS (
     SELECT *,
-        string_split(nullif(regexp_extract(time_format, '\((\d+(-\d+)*)\)$', 1), ''), '-')::HUGEINT[]
-            AS lengths,
+        string_split(nullif(regexp_extract(time_format, '\((\d+(-\d+)*)\)$', 1), ''), '-')
+            ::HUGEINT[] AS lengths,
         CASE WHEN regexp_full_match(time, '\d+:[0-5]\d') THEN @clock(time) END AS clock
     FROM published_fights)
 SELECT *,

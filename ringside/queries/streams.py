@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.sources.workspace import scratch_folder
 from ringside.streaming import jobs
+from ringside.workspace import scratch_folder
 
 
 def stream_harvest(spark: SparkSession, data_dir: str) -> DataFrame:

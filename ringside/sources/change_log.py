@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ringside.sources.workspace import finished_folders
+from ringside.workspace import finished_folders
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,11 @@ class ChangeLog:
         """Store the rows as the given batch, or as the next one, and return them as stored."""
         number = self.next_number() if number is None else number
         batch = f"{self.path}/batch-{number}"
-        rows.write.parquet(batch, mode="overwrite")
+        _write(rows, batch)
         if self.merge and (number + 1) % self.compact_every == 0:
             # The newest batch stays out, since a restarted stream may have to write it again.
-            merged = self.read(before=number)
             if ("merged", number - 1) not in self._finished():
-                merged.write.parquet(f"{self.path}/merged-{number - 1}", mode="overwrite")
+                _write(self.read(before=number), f"{self.path}/merged-{number - 1}")
         return self.spark.read.schema(self.schema).parquet(batch)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
@@ -66,3 +65,9 @@ class ChangeLog:
     def _finished(self) -> list[tuple[str, int]]:
         names = (name.partition("-") for name in finished_folders(self.spark, self.path))
         return [(kind, int(number)) for kind, _, number in names]
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    # A folder counts as finished once it has its _SUCCESS marker, which some clusters turn off.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, mode="overwrite")

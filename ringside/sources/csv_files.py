@@ -13,8 +13,7 @@ from ringside.functions.sql import group, literal, literals, matches, quote
 from ringside.functions.text import column_name
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import spread_join
-from ringside.sources.tables import estimated_bytes
-from ringside.sources.workspace import materialize
+from ringside.workspace import estimated_bytes, materialize
 
 # RFC 4180, with LF or CRLF. A quote opens a field only at its start, and may run to the file's end.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -98,7 +97,8 @@ def _pieces(blocks: DataFrame) -> DataFrame:
     pieces = pieces.where("first_record != ''")
     headers = summarize(pieces, ["file_path"], header="min(struct(piece, first_record))")
     return spread_join(pieces, headers, "file_path").selectExpr(
-        "file_path", "IF(piece = header.piece, '', header.first_record || '\\r\\n') || text AS content"
+        "file_path",
+        "IF(piece = header.piece, '', header.first_record || '\\r\\n') || text AS content",
     )
 
 
@@ -108,7 +108,7 @@ def header_fields(files: DataFrame) -> DataFrame:
         *_identity(files), "_names", "_clashing", "posexplode(_header) AS (position, raw_name)"
     )
     return derive(
-        fields, column_name="_names[position]", clashes="array_contains(_clashing, _names[position])"
+        fields, column_name="_names[position]", clashes="array_contains(_clashing, column_name)"
     ).drop("_names", "_clashing")
 
 

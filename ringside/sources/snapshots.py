@@ -12,8 +12,8 @@ SNAPSHOT_FORMATS = {
 
 
 def write_pages(pages: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the snapshot at ``path``."""
-    pages.write.options(**_options(fmt)).save(path, fmt, mode="overwrite")
+    """Store a snapshot at a new ``path``."""
+    pages.write.options(**_options(fmt)).save(path, fmt)
 
 
 def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringside.schemas import TABLE_SCHEMAS
 from ringside.sources.csv_tables import read_csv
+from ringside.workspace import estimated_bytes
 
 # Parsing or cleaning this many stored bytes keeps a task busy for about a quarter of a second.
 _WORTH_A_TASK_BYTES = 256 << 10
@@ -40,11 +41,6 @@ def stream_table(
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Return Spark's estimate of a table's size, which for a scan is the size of its files."""
-    return int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-
-
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that is too small to be split over the cores. Large scans stay as they are.
 

@@ -9,8 +9,10 @@ from ringside.operators.columns import derive, summarize
 from ringside.operators.fetches import USABLE, requested_keys
 from ringside.operators.links import keyed, link_requests
 from ringside.sources.change_log import ChangeLog
-from ringside.sources.workspace import materialize
 from ringside.streaming.runtime import append_to_table, apply_batches, first_arrivals
+from ringside.workspace import materialize
+
+_FRONTIER_TIMES = ("first_found_at", "first_tried_at", "first_usable_at")
 
 # Which fetches each hourly count takes in.
 _HEALTH_COUNTS = {
@@ -35,7 +37,8 @@ def start_request_queue(
 
 def read_request_queue(spark: SparkSession, output: str) -> DataFrame:
     """The queued requests: ``url_key``, and the ``link_id`` and ``url`` of one link to it."""
-    return spark.read.schema("url_key string, link_id bigint, url string").parquet(f"{output}/queue")
+    schema = "url_key string, link_id bigint, url string"
+    return spark.read.schema(schema).parquet(f"{output}/queue")
 
 
 def start_frontier(
@@ -69,9 +72,6 @@ def read_frontier(spark: SparkSession, output: str) -> DataFrame:
     return linked.selectExpr("url_key", state, "first_found_at", "first_usable_at")
 
 
-_FRONTIER_TIMES = ("first_found_at", "first_tried_at", "first_usable_at")
-
-
 def _frontier(spark: SparkSession, output: str) -> ChangeLog:
     schema = "url_key string, " + ", ".join(f"{name} timestamp_ntz" for name in _FRONTIER_TIMES)
     return ChangeLog(spark, f"{output}/frontier", schema, _earliest)

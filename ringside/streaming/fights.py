@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringside.analytics.bouts import HAS_TWO_FIGHTERS
 from ringside.analytics.careers import RECORD_RESULTS
 from ringside.analytics.quality import prepared_updates
+from ringside.functions.sql import quote_all
 from ringside.operators.columns import derive, summarize
 from ringside.plans.publish import standing_versions
 from ringside.plans.wrangle import NEEDED_COLUMNS, clean_fights
@@ -15,6 +16,7 @@ from ringside.schemas import (
     RAW_FIGHT_COLUMNS,
     UPDATE_ORDER,
     both_sides,
+    text_schema,
 )
 from ringside.sources.change_log import ChangeLog
 from ringside.sources.csv_files import parse_files
@@ -31,9 +33,9 @@ def start_file_cleaner(files: DataFrame, output: str, every: str | None = None)
     row again, the stream remembers its SHA-256 digest and not the row.
     """
     rows = clean_fights(parse_files(files, RAW_FIGHT_COLUMNS, NEEDED_COLUMNS))
-    content = "IF(problem IS NULL, to_json(struct({})), to_json(struct({})))".format(
-        ", ".join(CLEAN_FIGHT_COLUMNS), ", ".join(_PROBLEM_COLUMNS)
-    )
+    content = f"""IF(problem IS NULL,
+        to_json(struct({quote_all(CLEAN_FIGHT_COLUMNS)})),
+        to_json(struct({quote_all(_PROBLEM_COLUMNS)})))"""
     rows = derive(
         rows,
         digest=f"unhex(sha2({content}, 256))",
@@ -54,7 +56,7 @@ def read_set_aside(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _processed(spark: SparkSession, output: str, outcome: str) -> DataFrame:
-    schema = f"{CLEAN_FIGHT_SCHEMA}, file_path string, problem string, record string, outcome string"
+    schema = f"{CLEAN_FIGHT_SCHEMA}, {text_schema(_PROBLEM_COLUMNS)}, outcome string"
     return spark.read.schema(schema).parquet(f"{output}/processed").where(f"outcome = '{outcome}'")
 
 

@@ -1,5 +1,7 @@
 """Streams that extract fights from pages as they are fetched."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +15,8 @@ from ringside.plans.harvest import digest_pages, listing_requests, walk
 from ringside.plans.pages import fetches_of_kind
 from ringside.schemas import HARVESTED_COLUMNS, text_schema
 from ringside.sources.change_log import ChangeLog
-from ringside.sources.workspace import materialize
 from ringside.streaming.runtime import append_to_table, apply_batches, first_arrivals
+from ringside.workspace import materialize
 
 _SCRAPE_ID = ("fetch_id", "fetched_at", "url_key")
 
@@ -81,7 +83,8 @@ def read_harvest(spark: SparkSession, output: str) -> DataFrame:
 def _harvested(spark: SparkSession, output: str) -> ChangeLog:
     """The fights by key. A row without a ``fight_link`` marks a fight that has disappeared."""
     schema = f"{text_schema(('url_key', *HARVESTED_COLUMNS))}, batch bigint"
-    return ChangeLog(spark, f"{output}/fights", schema, lambda df: latest(df, ["url_key"], ["batch"]))
+    newest = partial(latest, keys=["url_key"], order=["batch"])
+    return ChangeLog(spark, f"{output}/fights", schema, newest)
 
 
 def _surroundings(keys: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:

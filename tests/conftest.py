@@ -37,8 +37,9 @@ def data_root() -> Path:
 def data_dir(data_root, tmp_path_factory) -> str:
     """The input tables with the odd rows of ``samples`` added. TEST_SCALE picks a larger set."""
     folder, odd_rows = tmp_path_factory.mktemp("tables"), samples.odd_rows()
+    source = data_root / os.environ.get("TEST_SCALE", "sf0.001")
     for name in TABLE_SCHEMAS:
-        table = pq.read_table(data_root / os.environ.get("TEST_SCALE", "sf0.001") / f"{name}.parquet")
+        table = pq.read_table(source / f"{name}.parquet")
         table = pa.concat_tables([table, pa.Table.from_pylist(odd_rows[name], table.schema)])
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

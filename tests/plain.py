@@ -12,7 +12,9 @@ from ringside.functions.text import MISSING_TOKENS
 from ringside.plans import layout
 from ringside.schemas import RAW_FIGHT_COLUMNS
 
-_URL = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?", re.S)
+_URL = re.compile(
+    r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?", re.S
+)
 
 
 def _is_web(scheme, authority) -> bool:

@@ -196,7 +196,7 @@ def odd_rows() -> dict[str, list[dict]]:
         (900, "odd/shifted", {}),
         (2, "null", {}),
     ]
-    updates = [update(_FIRST_ID + n, at, to, **values) for n, (at, to, values) in enumerate(updates)]
+    updates = [update(_FIRST_ID + n, at, to, **new) for n, (at, to, new) in enumerate(updates)]
     articles = [
         '<base href="../x/"><NAV><ul><li><a href=a>1<li><a HREF="b&amp;c">2<!---->3<li><a></ul>',
         "<title>&lt;T</title><article><p>a<b>b<p>c<br>d</article><div class='x ad'>e</div><div cl",
@@ -217,7 +217,7 @@ def odd_rows() -> dict[str, list[dict]]:
         "raw_fights": odd_fights(),
         "raw_event_links": [
             {"event_link": text}
-            for text in (None, "", " ", "N/A", ' a,"b"\n', "/event/b", "http://RING.example/event/a")
+            for text in (None, "", " ", "N/A", ' a,"b"\n', "/event/b", f"{SITE.upper()}/event/a")
         ],
         "fight_updates": updates + updates[:2],
         "csv_files": [

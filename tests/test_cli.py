@@ -10,7 +10,7 @@ def test_harvest_and_then_clean_its_csv(spark, tmp_path):
     site = store(spark, tmp_path, crawl_starts=[samples.start()], fetched_pages=samples.odd_site())
     cli.main(["harvest", site, f"{tmp_path}/raw"])
 
-    clean = ["wrangle-fights", f"{tmp_path}/raw/fight_details", f"{tmp_path}/out", "--format", "csv"]
+    clean = ["wrangle-fights", f"{tmp_path}/raw/fight_details", f"{tmp_path}/out", "--format=csv"]
     with pytest.raises(SystemExit, match="lacks needed columns: sig_head_1"):
         cli.main(clean)
     cli.main([*clean, "--allow-lacking"])

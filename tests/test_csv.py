@@ -15,7 +15,7 @@ from ringside.sources.csv_tables import save_csv
 from tests import plain, samples
 from tests.helpers import assert_rows
 
-AWKWARD = (None, "", " ", "a,b", '"', '\\"', "\\", "a\nb", "\r\n", "\r", "#x", "5:00", "N/A", "a", "🥊")
+AWKWARD = (None, "", " ", "a,b", '"', '\\"', "\\", "a\nb", "\r\n", "\r", "#x", "5:00", "N/A", "🥊")
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def raw_folder(tmp_path):
 
 @pytest.mark.parametrize("names", ["a", "ab"])
 def test_written_tables_lose_nothing(spark, tmp_path, names):
-    rows = list(product(AWKWARD, repeat=len(names)))
+    rows = list(product([*AWKWARD, *names], repeat=len(names)))
     df = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in names))
     save_csv(df, str(tmp_path))
     assert_rows(save_csv(df, str(tmp_path)), [[value or None for value in row] for row in rows])
@@ -71,25 +71,25 @@ def test_types_of_each_file(spark, data_dir, tables):
 
 def test_columns_are_matched_by_name(spark, raw_folder, tmp_path):
     records = [record for content in samples.odd_files() for record in plain.file_records(content)]
-    expected = [{name: record.get(name) or None for name in RAW_FIGHT_COLUMNS} for record in records]
+    expected = [{name: row.get(name) or None for name in RAW_FIGHT_COLUMNS} for row in records]
     assert_rows(jobs.run_read_files(spark, raw_folder, str(tmp_path)).drop("file_path"), expected)
 
 
-@pytest.mark.parametrize("lines_per_block", [1, 3])
-def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch, settings, lines_per_block):
+@pytest.mark.parametrize("lines", [1, 3])
+def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch, settings, lines):
     pick = random.Random(2).choice
     fields = ('"a\n\nb"', '"\n"', '""""', '"x,""\r\n"",y"', "5'11\"", "plain", "")
     records = "".join(f"{n},{pick(fields)},{pick(fields)}\r\n" for n in range(300))
     content = f'\N{BOM}\n\nround,"\nTime",details\n{records}301,"never\nclosed'
     (tmp_path / "large.csv").write_bytes(content.encode())
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", lines_per_block)
+    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", lines)
     settings("spark.sql.files.maxPartitionBytes", "500")
 
     pieces = csv_files.read_files(spark, str(tmp_path))
     assert pieces.count() > 50
     parsed = csv_files.parse_files(pieces.drop("file_path"), ["round", "time", "details"])
-    expected = [[text or None for text in record.values()] for record in plain.file_records(content)]
+    expected = [[text or None for text in row.values()] for row in plain.file_records(content)]
     assert len(expected) == 300
     assert_rows(csv_files.sound_records(parsed), expected)
     assert_rows(csv_files.set_aside(parsed).select("problem"), [("unclosed quote",)])
@@ -99,8 +99,9 @@ def test_unfit_files_and_records_are_set_aside(spark, raw_folder, tmp_path):
     records = [r for text in samples.odd_files() for r in plain.file_records(text, NEEDED_COLUMNS)]
     assert_rows(jobs.run_wrangle_files(spark, raw_folder, str(tmp_path)), plain.wrangle(records))
     aside = spark.read.parquet(str(tmp_path / "set_aside"))
+    run = "regexp_extract(url_decode(file_path), 'run ([0-9]+)')"
     assert_rows(
-        aside.selectExpr("regexp_extract(url_decode(file_path), 'run ([0-9]+)')", "problem", "record"),
+        aside.selectExpr(run, "problem", "record"),
         [
             ("3", "too many fields", "," * 29),
             ("3", "unclosed quote", '"csv/6","never closed\ncsv/7,x\n'),

@@ -74,7 +74,8 @@ def test_sketches_far_beyond_their_capacity(spark, tmp_path):
     frequent = dict(sketches.frequent_values(df, "value", 0.005).collect())
     assert frequent == pytest.approx({"-1": 200_000, "-2": 5_000}, abs=300)
 
-    sketches.save_membership_filter(df, "value", str(tmp_path))
-    assert sketches.drop_probable_members(df, "value", str(tmp_path)).isEmpty()
+    saved = str(tmp_path / "filter")
+    sketches.save_membership_filter(df, "value", saved)
+    assert sketches.drop_probable_members(df, "value", saved).isEmpty()
     others = spark.range(100_000).selectExpr("'x' || id AS value")
-    assert sketches.drop_probable_members(others, "value", str(tmp_path)).count() > 99_800
+    assert sketches.drop_probable_members(others, "value", saved).count() > 99_800

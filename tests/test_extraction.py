@@ -92,9 +92,10 @@ def pages(spark):
 
 
 def test_selector_attribute_scope_and_cells_are_parameters(pages):
-    assert_rows(extraction.extract_links(pages, "img", "src"), [(1, 0, "p.png", "http://h/a/p.png")])
-    texts = extraction.extract_texts(pages.drop("url"), {"bold text": "b"}, scope="div")
-    assert_rows(texts, [(1, "bold text", 0, " x "), (1, "bold text", 1, "y"), (2, "bold text", 0, "z")])
+    images = extraction.extract_links(pages, "img", "src")
+    assert_rows(images, [(1, 0, "p.png", "http://h/a/p.png")])
+    texts = extraction.extract_texts(pages.drop("url"), {"in bold": "b"}, scope="div")
+    assert_rows(texts, [(1, "in bold", 0, " x "), (1, "in bold", 1, "y"), (2, "in bold", 0, "z")])
     cells = extraction.extract_table_cells(pages.drop("url"), "tr", {"b": Cell(2), "c": Cell(3)})
     assert_rows(cells, [{"page_id": 1, "row_pos": 0, "b": "2", "c": None}])
 

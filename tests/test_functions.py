@@ -61,8 +61,8 @@ def test_strike_figures(spark):
 def test_durations(spark):
     clocks = {"4:35": 275, "1:75": 135, "-1:30": -30, " 2 : 03 ": 123, f"-1:{MAX + 60}": MAX}
     not_kept = dict.fromkeys(("--", "90", "", None), 0)
-    broken = dict.fromkeys(("1:02:03", "a:b", "1:", "1.5:00", "1_0:00", f"{MAX}:0", "9" * 50 + ":0"))
-    check(spark, numbers.duration_seconds("x"), clocks | not_kept | broken)
+    broken = ("1:02:03", "a:b", "1:", "1.5:00", "1_0:00", f"{MAX}:0", "9" * 50 + ":0")
+    check(spark, numbers.duration_seconds("x"), clocks | not_kept | dict.fromkeys(broken))
 
 
 def test_a_sum_that_overflows_is_null(spark):

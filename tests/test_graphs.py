@@ -17,7 +17,9 @@ def edge_table(spark, edges):
 def bouts(duck):
     rows = sql_rows(duck, "fighter_bouts")
     results = {(row["fight_link"], row["side"]): row["result"] for row in rows}
-    return [row | {"results": (row["result"], results[row["fight_link"], 3 - row["side"]])} for row in rows]
+    for row in rows:
+        row["results"] = (row["result"], results[row["fight_link"], 3 - row["side"]])
+    return rows
 
 
 def test_depths_along_a_long_chain_with_cycles(spark):
@@ -52,7 +54,7 @@ def test_fighter_components(spark, data_dir, bouts):
 
 
 def test_fighter_win_rank(spark, data_dir, bouts):
-    defeats = [(bout["fighter"], bout["opponent"]) for bout in bouts if bout["results"] == ("L", "W")]
+    defeats = [(row["fighter"], row["opponent"]) for row in bouts if row["results"] == ("L", "W")]
     expected = plain.page_rank({bout["fighter"] for bout in bouts}, defeats)
     scores = dict(analytics.fighter_win_rank(spark, data_dir).collect())
     assert scores == pytest.approx(expected, rel=1e-3)

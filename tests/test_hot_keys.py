@@ -26,7 +26,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, skewed, how):
-    names = spark.createDataFrame([(7, "a"), (7, "b"), (2500, "c"), (None, "d")], "key long, n string")
+    rows = [(7, "a"), (7, "b"), (2500, "c"), (None, "d")]
+    names = spark.createDataFrame(rows, "key long, n string")
     assert_rows(spread_join(skewed, names, "key", how), skewed.join(names, "key", how).collect())
 
 

@@ -69,7 +69,11 @@ def test_typos_merge_and_namesakes_part(resolved):
 
 
 def test_ids_last_when_earlier_and_later_fights_turn_up(spark, resolved):
-    more = [*MENTIONS, ("axe", "Ann Alder", "Axe", "Zed", 2009), ("cy", "Cy Cedar", None, "Zed", 2024)]
+    more = [
+        *MENTIONS,
+        ("axe", "Ann Alder", "Axe", "Zed", 2009),
+        ("cy", "Cy Cedar", None, "Zed", 2024),
+    ]
     again = first_sides(resolve_fighter_identities(fights_of(spark, more), known=resolved))
     ids = {MENTIONS[n][0]: row.fighter_id for n, row in first_sides(resolved).items()}
     assert [again[n].fighter_id for n in range(len(more))] == [ids[who] for who, *_ in more]

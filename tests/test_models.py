@@ -13,7 +13,7 @@ from ringside.analytics.bouts import ENDING, HAS_TWO_FIGHTERS, IS_DECIDED, fight
 from ringside.operators.columns import derive
 from ringside.plans.publish import published_fights
 from ringside.sources.tables import read_table
-from ringside.sources.workspace import materialize
+from ringside.workspace import materialize
 from tests.helpers import table
 from tests.samples import fight, odd_fights
 
@@ -56,7 +56,8 @@ def test_control_time(fights):
     )
     usual = recorded.where(EARLIER).selectExpr("avg(ctrl_seconds)").first()[0]
     lengths = fighter_bouts(fights).select("fight_link", "side", "fight_seconds", "date")
-    found = models.impute_control_time(fights, CUTOFF).join(lengths, ["fight_link", "side"]).collect()
+    estimates = models.impute_control_time(fights, CUTOFF)
+    found = estimates.join(lengths, ["fight_link", "side"]).collect()
     assert all(0 <= row.estimated_seconds <= row.fight_seconds for row in found)
     held_out = [row for row in found if row.recorded_seconds is not None]
     assert len(found) > len(held_out) >= 500 and all(row.date >= CUTOFF for row in held_out)
@@ -71,7 +72,8 @@ def test_styles(fights):
     means = np.array([points[styles == style].mean(axis=0) for style in range(4)])
     nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == styles).mean() >= 0.95
-    assert ((points - means[styles]) ** 2).sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[styles]) ** 2).sum() <= 0.5 * spread
 
 
 @pytest.mark.parametrize(

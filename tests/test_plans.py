@@ -4,13 +4,13 @@ import re
 
 import pytest
 
+from ringside import workspace
 from ringside.operators.fetches import latest_fetch, requested_keys, usable_fetches
 from ringside.plans import pages
 from ringside.plans.harvest import digest_pages
 from ringside.plans.publish import published_fights
 from ringside.plans.wrangle import wrangle_fights
 from ringside.queries import analytics
-from ringside.sources import workspace
 from ringside.sources.tables import read_table
 from tests.helpers import plan_of
 
@@ -57,7 +57,8 @@ def test_published_fights_shuffle_only_the_columns_that_are_read(raw):
 
 
 def test_top_performances_are_cut_before_the_shuffle(spark, data_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(analytics.top_performances(spark, data_dir)))
+    plan = plan_of(analytics.top_performances(spark, data_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

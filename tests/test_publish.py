@@ -26,7 +26,8 @@ def test_republishing_some_years_leaves_the_others_untouched(spark, tmp_path):
         return [fight(f"{year}/{len(years)}", date=f"May 1, {year}") for year in years]
 
     output = str(tmp_path / "out")
-    jobs.run_publish(spark, store(spark, tmp_path / "a", raw_fights=fights(2020, 2021, 2022, "?")), output)
+    first = store(spark, tmp_path / "a", raw_fights=fights(2020, 2021, 2022, "?"))
+    jobs.run_publish(spark, first, output)
     kept = set(Path(output, "fights/fight_year=2020").iterdir())
     later = store(spark, tmp_path / "b", raw_fights=fights(2020, 2021, "?"))
     published = jobs.run_publish(spark, later, output, years=[2021, 2022, None])
