@@ -1,4 +1,4 @@
-"""Reports on the published fights by year, referee, place and method."""
+"""Reports on fights by year, referee, judge, place and method."""
 
 from collections.abc import Sequence
 
@@ -63,6 +63,25 @@ def referee_stats(fights: DataFrame) -> DataFrame:
     )
 
 
+def judge_dissent(scorecards: DataFrame) -> DataFrame:
+    """Each judge's readable cards, and how many went against the majority of the fight's judges."""
+    verdict = "CASE WHEN score_1 > score_2 THEN 1 WHEN score_1 < score_2 THEN 2 ELSE 0 END"
+    cards = scorecards.where("score_1 IS NOT NULL").selectExpr(
+        "url_key", "judge", f"{verdict} AS verdict"
+    )
+    # One page bounds a fight's cards, so these windows are small.
+    panel = "OVER (PARTITION BY url_key)"
+    majorities = (f"WHEN avg(int(verdict = {n})) {panel} > 0.5 THEN {n}" for n in range(3))
+    judged = derive(cards, majority=f"CASE {' '.join(majorities)} END")
+    judges = summarize(
+        judged.where("judge != ''"),
+        ["judge"],
+        n_cards="count(*)",
+        n_dissents="count_if(verdict != majority)",
+    )
+    return derive(judges, dissent_share="n_dissents / n_cards")
+
+
 def location_rollup(fights: DataFrame) -> DataFrame:
     """Events, fights, fighters and knockdowns per location, per country and overall."""
     # A fight counts once under its event's date and names each fighter once.

@@ -69,10 +69,7 @@ def failed_requests(fetches: DataFrame) -> DataFrame:
 
 def page_versions(fetches: DataFrame) -> DataFrame:
     """Each key's runs of usable fetches with identical HTML, and when each run was valid."""
-    contents = usable_fetches(fetches).selectExpr(
-        "url_key", *FETCH_ORDER, "sha2(html, 256) AS content"
-    )
-    versions = runs(contents.distinct(), ["url_key"], FETCH_ORDER, "content")
+    versions = _content_runs(fetches)
     ends = versions.selectExpr("url_key", "run - 1 AS run", "first.fetched_at AS valid_to")
     return versions.join(ends, ["url_key", "run"], "left").selectExpr(
         "url_key",
@@ -84,6 +81,31 @@ def page_versions(fetches: DataFrame) -> DataFrame:
     )
 
 
+def page_change_rates(fetches: DataFrame) -> DataFrame:
+    """Estimate how often each page changes, to decide how often to fetch it again.
+
+    Fetches miss the changes between them, so the share of intervals with a change is corrected as
+    by Cho and Garcia-Molina (2003). Pages that were fetched at only one time have no rate.
+    """
+    pages = summarize(
+        _content_runs(fetches),
+        ["url_key"],
+        n_fetches="sum(length)",
+        n_changes="count(*) - 1",
+        days="timestampdiff(MICROSECOND, min(first.fetched_at), max(last.fetched_at)) / 864e8",
+    )
+    per_interval = "ln((n_fetches - 0.5D) / (n_fetches - 0.5D - n_changes))"
+    rate = f"{per_interval} * (n_fetches - 1) / days"
+    return derive(pages.where("days > 0"), changes_per_day=rate)
+
+
+def _content_runs(fetches: DataFrame) -> DataFrame:
+    contents = usable_fetches(fetches).selectExpr(
+        "url_key", *FETCH_ORDER, "unhex(sha2(html, 256)) AS content"
+    )
+    return runs(contents.distinct(), ["url_key"], FETCH_ORDER, "content")
+
+
 def resolve_redirects(fetches: DataFrame, max_hops: int = 20) -> DataFrame:
     """Follow each key whose latest fetch redirects: ``final_key``, ``hops`` and ``outcome``.
 

@@ -216,6 +216,24 @@ def event_links(starts: DataFrame, fetches: DataFrame) -> DataFrame:
     return listings.selectExpr("explode(event_hrefs) AS event_link")
 
 
+def unreached_fights(starts: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The stored, complete fight pages that a harvest does not reach, with the ``cause``.
+
+    It is ``not_linked`` if no page has a winner's link to the fight, ``event_incomplete`` if all
+    such pages lack their date or location, and else ``event_not_listed``.
+    """
+    seeds, look_up = listing_requests(starts), parse_all(fetches, layout.FIGHT_VALUES)
+    digests, requested = look_up(seeds), walk(seeds, look_up).visits
+    unreached = digests.where(is_complete(layout.FIGHT_VALUES)).join(requested, "url_key", "anti")
+    links = digests.selectExpr("explode(fight_keys) AS url_key", *layout.EVENT_HEADER)
+    linked = summarize(links, ["url_key"], soundly=f"bool_or({is_complete(layout.EVENT_HEADER)})")
+    cause = """CASE soundly
+        WHEN true THEN 'event_not_listed'
+        WHEN false THEN 'event_incomplete'
+        ELSE 'not_linked' END AS cause"""
+    return unreached.join(linked, "url_key", "left").selectExpr("url_key", "fetch_id", cause)
+
+
 def harvest_changes(starts: DataFrame, fetches: DataFrame, as_of: datetime) -> DataFrame:
     """The fights that were added, removed or changed since the harvest of the fetches before then.
 

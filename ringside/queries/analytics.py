@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.analytics import bouts, careers, identities, models, quality, ratings, reports
-from ringside.plans import jobs
+from ringside.plans import jobs, pages
 from ringside.plans.publish import published_fights, updated_fights
 from ringside.plans.wrangle import disputed_fights
 from ringside.sources.tables import load_table
@@ -80,6 +80,11 @@ def referee_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.referee_stats(_fights(spark, data_dir))
 
 
+def judge_dissent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each judge on the stored fight pages scored against the majority."""
+    return reports.judge_dissent(pages.scorecards(load_table(spark, data_dir, "fetched_pages")))
+
+
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, fights and fighters by location, by country and overall."""
     return reports.location_rollup(_fights(spark, data_dir))

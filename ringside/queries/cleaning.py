@@ -60,7 +60,8 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each archived CSV file turns out to have."""
-    cells = derive(csv_files.file_cells(_files(spark, data_dir)), value=null_if_missing("value"))
+    files = csv_files.cut_long_files(_files(spark, data_dir))
+    cells = derive(csv_files.file_cells(files), value=null_if_missing("value"))
     return profiling.infer_group_types(cells, ["file_id", "column_name"], "value")
 
 

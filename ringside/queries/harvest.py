@@ -42,6 +42,11 @@ def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.harvest(*jobs.crawl_tables(spark, data_dir)).funnel()
 
 
+def unreached_fights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fights that are stored but missing from the harvest, and why."""
+    return harvest.unreached_fights(*jobs.crawl_tables(spark, data_dir))
+
+
 def harvest_changes(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 2, 1)
 ) -> DataFrame:

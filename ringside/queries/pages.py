@@ -48,6 +48,11 @@ def page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.page_versions(read_table(spark, data_dir, "fetched_pages"))
 
 
+def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each repeatedly fetched page changes."""
+    return fetches.page_change_rates(read_table(spark, data_dir, "fetched_pages"))
+
+
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The navigation links of general web pages, as written and made absolute."""
     return extraction.extract_links(load_table(spark, data_dir, "pages"), "nav > ul > li > a")

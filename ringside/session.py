@@ -4,12 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These make the jobs faster or leaner. No result depends on them.
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A megabyte of compressed pages is already worth a task of its own.
+}
+
+# These make the jobs faster or leaner. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    # Half a megabyte of compressed pages is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
     # By default a stream's batch of small files is listed by one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
@@ -22,6 +25,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """Return a session with ``settings``, and with the recommended ones wherever none is given."""
+    options = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -18,13 +18,14 @@ from ringside.workspace import estimated_bytes, materialize
 # RFC 4180, with LF or CRLF. A quote opens a field only at its start, and may run to the file's end.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:^\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A record, after any byte-order mark and blank lines.
+_RECORD = rf"(?:^\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 _FILE_COLUMNS = ("_metadata.file_path AS file_path", "value AS content")
 
-# A larger file is read by several tasks, in blocks of at most this many lines.
-WHOLE_FILE_BYTES = 32 << 20
+# A larger file is shared among tasks, in blocks of at most this many lines.
+WHOLE_FILE_BYTES = 8 << 20
 LINES_PER_BLOCK = 5_000
 
 
@@ -43,9 +44,21 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files that land under the folder, as a stream with one row per file."""
+    """Like ``read_files``, as a stream of the files that land under the folder."""
     whole = spark.readStream.text(folder, wholetext=True, **_FOLDER_OPTIONS)
-    return whole.selectExpr(*_FILE_COLUMNS)
+    return cut_long_files(whole.selectExpr(*_FILE_COLUMNS), "_metadata.file_size")
+
+
+def cut_long_files(files: DataFrame, size: str = "octet_length(content)") -> DataFrame:
+    """Deal out each long ``content`` as several CSV texts with its header and whole records."""
+    runs = f"regexp_extract_all(content, {literal(f'(?:{_RECORD}){{1,{LINES_PER_BLOCK}}}+')}, 0)"
+    long = derive(files.where(f"{size} > {WHOLE_FILE_BYTES}"), header=group("content", _RECORD))
+    pieces = long.selectExpr("* EXCEPT (content)", f"posexplode({runs}) AS (piece, text)")
+    pieces = pieces.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    content = "IF(piece = 0, '', header || '\\r\\n') || text"
+    return files.where(f"{size} <= {WHOLE_FILE_BYTES}").union(
+        derive(pieces, content=content).select(files.columns)
+    )
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +105,7 @@ def _pieces(blocks: DataFrame) -> DataFrame:
         ["file_path", "piece"],
         text="array_join(sort_array(collect_list(struct(block, text))).text, '')",
     )
-    first_record = group("text", rf"^(?:\r?\n)*+{_RECORD}")
-    pieces = materialize(derive(pieces, first_record=first_record), "pieces")
+    pieces = materialize(derive(pieces, first_record=group("text", _RECORD)), "pieces")
     pieces = pieces.where("first_record != ''")
     headers = summarize(pieces, ["file_path"], header="min(struct(piece, first_record))")
     return spread_join(pieces, headers, "file_path").selectExpr(
@@ -162,9 +174,9 @@ def _identity(files: DataFrame) -> list[str]:
 
 def _with_header(files: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
     """Split each file into its header and its other records, and judge the header."""
-    lines = f"array_remove(regexp_extract_all(content, {literal(_RECORD)}), '')"
-    split = derive(files, _lines=lines).drop("content")
-    split = derive(split, _header=_fields("get(_lines, 0)"), _body="slice(_lines, 2, size(_lines))")
+    records = f"array_remove(regexp_extract_all(content, {literal(_RECORD)}), '')"
+    split = derive(files, _first=f"nullif({group('content', _RECORD)}, '')", _all=records)
+    split = derive(split, _header=_fields("_first"), _body="slice(_all, 2, size(_all))")
     named = derive(split, _names=f"transform(_header, name -> {column_name('name')})")
     checked = derive(
         named,

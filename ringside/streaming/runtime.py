@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ringside.operators.columns import derive
+from ringside.workspace import scratch_scope
 
 _LANES = 64
 
@@ -31,8 +32,13 @@ def append_to_table(
 def apply_batches(
     stream: DataFrame, output: str, apply: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``apply``, which may see a batch more than once."""
-    return _writer(stream, output, every).outputMode("update").foreachBatch(apply).start()
+    """Hand each batch and its number to ``apply``, which sees a batch again after a stop in it."""
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            apply(batch, number)
+
+    return _writer(stream, output, every).foreachBatch(apply_and_tidy).start()
 
 
 def _writer(stream: DataFrame, output: str, every: str | None) -> DataStreamWriter:

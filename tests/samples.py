@@ -100,6 +100,7 @@ def odd_site() -> list[dict]:
     """Fetches that put each rule of the walk and of the fetch log to work."""
     card = '<i class="b-fight-details__text-item">{}</i>'.format
     scores = card("<span> Judge </span> 29 - 28. ") + card("9" * 20 + " - 1") + card("30-27")
+    split = "".join(card(f"<span>Judge {n}</span>{n} - 28") for n in (27, 29, 30))
     events = ("/event/b", "/event/a#top", "/event/a", "/event/bare", "/gone", "?page=2", "mailto:x")
     fights = ("/fight/1", "../fight/2", "/fight/short", "/fight/cut", "/event/b", "/other", "/go/1")
     pages = [
@@ -117,7 +118,7 @@ def odd_site() -> list[dict]:
         ("/fight/2", fight_page("Late and older"), 1),
         ("/fight/3", fight_page("Ann<!-- x --> Alder", referee=""), 0),
         ("/fight/4?a=2&b=1", fight_page("&nbsp;Zoë &amp; Co", "<span>N/A</span>"), 0),
-        ("/fight/old", fight_page(), 0),
+        ("/fight/old", fight_page(details=split), 0),
         ("/fight/lost", fight_page(), 0),
         ("/fight/short", fight_page(cells=5), 0),
         ("/fight/cut", fight_page(details=scores), 0),

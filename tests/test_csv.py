@@ -75,8 +75,17 @@ def test_columns_are_matched_by_name(spark, raw_folder, tmp_path):
     assert_rows(jobs.run_read_files(spark, raw_folder, str(tmp_path)).drop("file_path"), expected)
 
 
-@pytest.mark.parametrize("lines", [1, 3])
-def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch, settings, lines):
+def from_folder(spark, folder):
+    return csv_files.read_files(spark, str(folder)).drop("file_path")
+
+
+def from_table(spark, folder):
+    content = (folder / "large.csv").read_bytes().decode()
+    return csv_files.cut_long_files(spark.createDataFrame([(content,)], "content string"))
+
+
+@pytest.mark.parametrize(("read", "lines"), [(from_folder, 1), (from_folder, 3), (from_table, 3)])
+def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch, settings, read, lines):
     pick = random.Random(2).choice
     fields = ('"a\n\nb"', '"\n"', '""""', '"x,""\r\n"",y"', "5'11\"", "plain", "")
     records = "".join(f"{n},{pick(fields)},{pick(fields)}\r\n" for n in range(300))
@@ -86,9 +95,9 @@ def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch, set
     monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", lines)
     settings("spark.sql.files.maxPartitionBytes", "500")
 
-    pieces = csv_files.read_files(spark, str(tmp_path))
+    pieces = read(spark, tmp_path)
     assert pieces.count() > 50
-    parsed = csv_files.parse_files(pieces.drop("file_path"), ["round", "time", "details"])
+    parsed = csv_files.parse_files(pieces, ["round", "time", "details"])
     expected = [[text or None for text in row.values()] for row in plain.file_records(content)]
     assert len(expected) == 300
     assert_rows(csv_files.sound_records(parsed), expected)

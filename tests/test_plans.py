@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -64,3 +65,14 @@ def test_top_performances_are_cut_before_the_shuffle(spark, data_dir):
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = workspace.materialize(spark.sql("SELECT 1"), "test").inputFiles()
     assert workspace.shared_folder(spark).removeprefix("file:") in file
+
+
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    def new_folder():
+        return Path(workspace.scratch_folder(spark, "test").removeprefix("file:"))
+
+    before = new_folder()
+    with workspace.scratch_scope(spark):
+        inside = new_folder()
+        assert inside.exists()
+    assert before.exists() and not inside.exists()

@@ -10,6 +10,7 @@ STATEMENTS = {
     pages.usable_pages: "usable_fetches",
     pages.current_pages: "current_pages",
     pages.page_versions: "page_versions",
+    pages.page_change_rates: "page_change_rates",
     links.seed_urls: "seed_urls",
     links.url_key: "url_keys",
     links.resolve_url: "resolved_links",
