@@ -46,7 +46,7 @@ def fighter_elo(fights: DataFrame, start: float = 1500, k_factor: float = 32) ->
     # Every bout is there from both sides, so the busy fighters are also the busy opponents.
     busy = hot_keys(bouts, "fighter")
 
-    standing = bouts.limit(0).selectExpr("fighter", "0L AS bouts", "0D AS gain")
+    standing = bouts.where("false").selectExpr("fighter", "0L AS bouts", "0D AS gain")
     history = [standing.selectExpr("fighter", "0 AS fight_year", "bouts", "gain AS rating")]
     for (year,) in sorted(bouts.select("fight_year").distinct().collect()):
         games = bouts.where(f"fight_year = {year}")

@@ -17,7 +17,8 @@ class ChangeLog:
     table readable, and committing a number again replaces that batch instead of doubling it.
     ``merge`` must give the same result whether or not some of its input was merged before. Every
     ``compact_every`` batches the merged table is stored, so that reads stay short. Folders numbered
-    below the newest ``merged`` one are then no longer read and may be expired.
+    below the newest ``merged`` one are then no longer read and may be expired. Only one job at a
+    time may write.
     """
 
     spark: SparkSession

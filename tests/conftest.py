@@ -21,6 +21,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.buffer.pageSize": "1m",
             # A zone that skipped a whole day and has summer time exposes any use of the zone.
             "spark.sql.session.timeZone": "Pacific/Apia",
         },

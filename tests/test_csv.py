@@ -15,6 +15,7 @@ from ringside.sources.csv_tables import save_csv
 from tests import plain, samples
 from tests.helpers import assert_rows
 
+# These values, and the damaged file further down, are made up for the tests.
 AWKWARD = (None, "", " ", "a,b", '"', '\\"', "\\", "a\nb", "\r\n", "\r", "#x", "5:00", "N/A", "🥊")
 
 

@@ -1,3 +1,5 @@
+"""The rules for single values. All broken values and addresses here are made up for the tests."""
+
 import sys
 from datetime import date
 from itertools import product
