@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ringside.functions.forest import connect
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import hot_keys, spread_join
 from ringside.workspace import materialize
@@ -111,13 +112,7 @@ def _local_roots() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
                 [batch[rank] for rank in ("src_rank", "dst_rank") for batch in lot]
             )
             order = ranks.argsort()
-            a, b = np.split(order.argsort()[ends.indices], 2)
-            roots = np.arange(len(order))
-            while (a != b).any():
-                np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
-                a, b = roots[a], roots[b]
+            roots = connect(np.arange(len(order)), *np.split(order.argsort()[ends.indices], 2))
             nodes = ends.dictionary.take(order)
             yield pa.record_batch(
                 {"src": nodes, "rank": ranks[order][roots], "root": nodes.take(roots)}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ringside.functions.sql import quote, quote_all
 from ringside.operators.columns import derive, summarize
 from ringside.operators.versions import latest
-from ringside.workspace import materialize
+from ringside.workspace import materialize, shuffle_partitions
 
 
 def with_previous(
@@ -74,8 +74,7 @@ def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFra
 
 def _by_slice(rows: DataFrame) -> DataFrame:
     """Give each slice its own task. A window's hash shuffle would give some tasks several."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(tasks, "_slice")
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
 
 
 def _within_slice(keys: Sequence[str], order: Sequence[str]) -> str:

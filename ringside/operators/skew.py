@@ -4,30 +4,43 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 not so when one side is an aggregate by the join key. These joins do not depend on it.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from ringside.functions.sql import quote, quote_all
 from ringside.operators.columns import derive
-from ringside.operators.sketches import frequent_values
-from ringside.workspace import estimated_bytes
+from ringside.workspace import estimated_bytes, fits_broadcast, shuffle_partitions
 
-# A key is hot if it has this share of the rows, so at most 1,000 are, and this many rows.
-HOT_KEY_SHARE = 0.001
-HOT_KEY_ROWS = 10_000
+# A key with fewer rows holds no task up, however small the mean task is.
+HOT_KEY_ROWS = 1_000
 
 # A table this small cannot overload a task, so it is not searched for hot keys.
 ONE_TASK_BYTES = 3 << 20
 
+# A key is hot if it fills more than a quarter of a mean task.
+_PORTIONS_PER_TASK = 4
 
-def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> list[int]:
-    """Return the hashes of the hot keys, found in one pass over the key columns."""
+# Keys are counted in a sample that holds about this many rows of the smallest hot key.
+_SAMPLED_ROWS = 32
+
+
+def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> dict[int, int]:
+    """Map the hash of each hot key to its number of salts, which is in proportion to its rows.
+
+    There are at most four hot keys, and eight salts in all, per shuffle partition.
+    """
     if estimated_bytes(rows) < ONE_TASK_BYTES:
-        return []
-    keys = rows.selectExpr(f"{_key_hash(rows, on)} AS key")
-    frequent = frequent_values(keys, "key", HOT_KEY_SHARE)
-    return [row.key for row in frequent.where(f"n_rows >= {HOT_KEY_ROWS}").collect()]
+        return {}
+    portions = _PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    least = min(_SAMPLED_ROWS, HOT_KEY_ROWS)
+    keys = rows.selectExpr(f"{_key_hash(rows, on)} AS key").sample(least / HOT_KEY_ROWS, seed=0)
+    frequent = keys.rollup("key").count().where(f"count > {least}")
+    counts = dict(frequent.orderBy("count", ascending=False).limit(portions + 1).collect())
+    portion = max(counts.pop(None, 0) / portions, least)
+    return {key: 2 ** math.ceil(math.log2(n / portion)) for key, n in counts.items() if n > portion}
 
 
 def spread_join(
@@ -35,25 +48,29 @@ def spread_join(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table that holds few rows per key.
 
-    The rows of hot keys are salted over all shuffle partitions, and only their partners in the
-    table are copied. The salt comes from a row's content and input partition, so a retried task
-    salts alike. Pass ``hot`` to reuse a result of ``hot_keys``; it affects only the speed.
+    A table within Spark's broadcast threshold needs no shuffle, and is joined as it is. Otherwise
+    the rows of hot keys are salted, and only their partners in the table are copied. The salt comes
+    from a row's content and input partition, so a retried task salts alike. Pass ``hot`` to reuse a
+    result of ``hot_keys``; it affects only the speed.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies made for hot keys")
+    if fits_broadcast(table):
+        return rows.join(table, _names(on), how)
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(table, _names(on), how)
-    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    is_hot = f"{_key_hash(rows, on)} IN ({', '.join(f'{key}L' for key in hot)})"
-    ways = f"IF({is_hot}, 4 * {partitions}, 1)"
-    salt = f"pmod(hash(spark_partition_id(), {quote_all(rows.columns)}), {ways})"
-    copies = derive(table, _salt=f"explode(sequence(0, {ways} - 1))")
-    return derive(rows, _salt=salt).join(copies, [*_names(on), "_salt"], how).drop("_salt")
+    key_hash, salts = _key_hash(rows, on), _salts("_key_hash", hot)
+    salt = f"pmod(hash(spark_partition_id(), {quote_all(rows.columns)}), {salts})"
+    salted = derive(derive(rows, _key_hash=key_hash), _salt=salt)
+    copies = derive(derive(table, _key_hash=key_hash), _salt=f"explode(sequence(0, {salts} - 1))")
+    # Spark takes the copies to be as few as the table's rows, so it must not broadcast them.
+    joined = salted.join(copies.hint("merge"), [*_names(on), "_salt"], how)
+    return joined.drop("_key_hash", "_salt")
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -64,3 +81,12 @@ def _key_hash(rows: DataFrame, on: str | Sequence[str]) -> str:
     """Hash the key in the types that it has in ``rows``, so that equal keys hash alike anywhere."""
     types = dict(rows.dtypes)
     return f"xxhash64({', '.join(f'try_cast({quote(n)} AS {types[n]})' for n in _names(on))})"
+
+
+def _salts(key_hash: str, hot: Mapping[int, int]) -> str:
+    """A key's number of salts. These are powers of two, so a few set lookups find it."""
+    keys_by_salts = defaultdict(list)
+    for key, salts in hot.items():
+        keys_by_salts[salts].append(f"{key}L")
+    cases = (f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {n}" for n, keys in keys_by_salts.items())
+    return f"CASE {' '.join(cases)} ELSE 1 END"

@@ -68,6 +68,17 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the table's estimated size is within the session's broadcast threshold."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that a shuffle is dealt to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Name the folders directly under ``parent`` that Spark has finished writing."""
     file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")

@@ -8,7 +8,7 @@ import pytest
 from ringside.operators import sequences
 from ringside.operators.links import seed_urls
 from ringside.operators.skew import hot_keys, spread_join
-from tests.helpers import assert_rows, table
+from tests.helpers import assert_rows, plan_of, table
 from tests.samples import start
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -40,6 +40,23 @@ def test_spread_join_shares_a_hot_key_among_tasks(spark, skewed):
         spread_join(skewed, counts, "key", "full")
 
 
+def test_salts_follow_the_rows_and_the_partitions(spark, settings):
+    keys = spark.range(200_000).selectExpr("IF(id < 60000, -1, IF(id < 60180, -2, id)) AS key")
+    assert list(hot_keys(keys, "key").values()) == [16]
+    settings("spark.sql.shuffle.partitions", "20000")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(hot_keys(keys, "key").values()) == [16, 4096]
+
+
+@pytest.mark.parametrize("partners", [10, 5_000_000])
+def test_copies_for_hot_keys_are_never_broadcast(spark, skewed, settings, partners):
+    settings("spark.sql.shuffle.partitions", "20000")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    settings("spark.sql.autoBroadcastJoinThreshold", "10m")
+    plan = plan_of(spread_join(skewed, spark.range(partners).toDF("key"), "key"))
+    assert ("Broadcast" in plan, "explode" in plan) == (partners == 10, partners != 10)
+
+
 def test_spread_join_with_keys_of_different_width(spark, skewed):
     assert spread_join(skewed, spark.sql("SELECT int(7) AS key"), "key").count() == 2000
 
