@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.operators import fetches, links, sketches
-from ringside.operators.skew import frequent_values
 from ringside.plans import crawl, jobs, pages
 from ringside.sources.tables import load_table, read_table
 from ringside.workspace import scratch_folder
@@ -74,7 +73,7 @@ def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses with at least 0.5% of all links, and perhaps some with at least 0.4%."""
-    return frequent_values(_requests(spark, data_dir), "url_key", min_share=0.0045)
+    return sketches.frequent_values(_requests(spark, data_dir), "url_key", min_share=0.0045)
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
