@@ -44,7 +44,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents, and cut one per source short, until the sources have their shares."""
+    """Drop and repeat documents, and cut one per source short, to give each source its share."""
     mixed = mix_sources(_packed(docs), queries.MIXTURE)
     cut = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

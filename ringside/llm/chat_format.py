@@ -97,7 +97,7 @@ def render_conversations(
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each turn's ``position``, whether it ``is_last``, and the hash of the ``prefix`` that it ends.
+    """Each turn's ``position``, whether it ``is_last``, and the hash of the ``prefix`` it ends.
 
     That hash is two running sums of 64-bit hashes, each of a turn together with its position.
     """

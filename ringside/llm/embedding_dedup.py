@@ -51,7 +51,7 @@ class SubspaceJoin:
     seed: int = 0
 
     def __post_init__(self):
-        if not -1 <= self.threshold <= 1 or min(self.block_size, self.cell_rows, self.tile_rows) < 1:
+        if abs(self.threshold) > 1 or min(self.block_size, self.cell_rows, self.tile_rows) < 1:
             raise ValueError(f"The threshold must be a cosine and the sizes positive: {self}")
 
     def budget(self, n_blocks: int) -> int:
@@ -102,7 +102,7 @@ def near_duplicate_vectors(
 
 
 def _search(points: DataFrame, join: SubspaceJoin) -> DataFrame:
-    """For each ``node`` and tile with links between them: the ``links``, and a connected ``root``."""
+    """For each tile, its linked vectors: ``node``, its ``links`` and a connected ``root``."""
     halvings = max(math.ceil(points.count() / join.cell_rows) - 1, 0).bit_length()
 
     @F.arrow_udf("steps array<smallint>, cells array<struct<block int, cell bigint, home boolean>>")
@@ -142,8 +142,8 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
     along = "sequence(row * n_columns, (row + 1) * n_columns - 1)"
     down = "sequence(column, (n_rows - 1) * n_columns + column, n_columns)"
     tiled = derive(dealt, tile=f"explode(IF(home, array_union({along}, {down}), {down}))")
-    roles = derive(tiled, anchor="home AND tile DIV n_columns = row", probe="tile % n_columns = column")
-    return roles.drop("n_rows", "n_columns", "row", "column")
+    roles = {"anchor": "home AND tile DIV n_columns = row", "probe": "tile % n_columns = column"}
+    return derive(tiled, **roles).drop("n_rows", "n_columns", "row", "column")
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
@@ -166,7 +166,7 @@ def _rotated(units: np.ndarray, width: int, seed: int) -> np.ndarray:
 
 
 def _locate(lists: pa.ListArray, join: SubspaceJoin, halvings: int) -> pa.StructArray:
-    """Each vector's rotated coordinates, and in every block its home cell and the cells it visits."""
+    """Each vector's rotated coordinates, and in every block its home and the cells it visits."""
     vectors = _rescaled(_matrix(lists))
     n_blocks = math.ceil(vectors.shape[1] / join.block_size)
     width = n_blocks * join.block_size
@@ -187,8 +187,8 @@ def _locate(lists: pa.ListArray, join: SubspaceJoin, halvings: int) -> pa.Struct
         reached = (left >= 0) & (cell >= home[owner, None])
         owner, cell, left = owner[reached.nonzero()[0]], cell[reached], left[reached]
 
-    block = (owner % n_blocks).astype(np.int32)
-    cells = pa.StructArray.from_arrays([block, cell, cell == home[owner]], ["block", "cell", "home"])
+    block, is_home = (owner % n_blocks).astype(np.int32), cell == home[owner]
+    cells = pa.StructArray.from_arrays([block, cell, is_home], ["block", "cell", "home"])
     firsts = np.arange(len(vectors) + 1)
     columns = {
         "steps": pa.ListArray.from_arrays(firsts * width, steps.astype(np.int16).ravel()),

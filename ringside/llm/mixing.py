@@ -37,7 +37,7 @@ class Mixture:
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not any(weights) or min(*weights, self.share, self.max_epochs - 1) < 0:
-            raise ValueError(f"A mix needs a positive weight, an epoch and nothing negative: {self}")
+            raise ValueError("A mix needs a positive weight, an epoch and nothing negative")
 
 
 def plan_mix(

@@ -187,7 +187,8 @@ class MergeVocabulary:
         previous, following = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
 
         def offer(at: int) -> tuple[float, int, int] | None:
-            found = symbols[at] >= 0 and self.by_pair.get(symbols[at] << 32 | symbols[following[at]])
+            left = symbols[at]
+            found = left >= 0 and self.by_pair.get(left << 32 | symbols[following[at]])
             return (found[0], at, found[1]) if found else None
 
         agenda = list(filter(None, map(offer, range(len(symbols)))))

@@ -145,7 +145,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that are no snapshot of a longer one, in ChatML, with the spans to learn."""
+    """The conversations that are no snapshot of a longer one, in ChatML, with spans to learn."""
     turns = read_corpus_table(spark, data_dir, "conversations")
     return render_conversations(maximal_conversations(turns))
 

@@ -46,6 +46,6 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, n_shards: int, path: str) -> None:
-    """Write a result of ``assign_shards`` to a new path: a Parquet file per shard, in slot order."""
+    """Write a result of ``assign_shards`` to a new path: one file per shard, in slot order."""
     by_shard = sharded.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "slot")
     by_shard.write.parquet(path, partitionBy="shard")

@@ -108,7 +108,7 @@ def _signed(docs: DataFrame, rule: SimHash, id_col: str, text_col: str) -> DataF
 
 
 def _leaders(signed: DataFrame, rule: SimHash) -> DataFrame:
-    """Each distinct ``fingerprint`` with the keys of its ``first_row`` and its group's ``leader``."""
+    """Each distinct ``fingerprint`` with the keys of its ``first_row`` and of its ``leader``."""
     distinct = summarize(signed.toDF("key", "node"), ["node"], first_row="min(key)")
     nodes = materialize(distinct, "distinct")
     return with_leaders(nodes, _links(nodes, rule)).withColumnRenamed("node", "fingerprint")

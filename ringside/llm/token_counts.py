@@ -67,7 +67,8 @@ class PieceTokenizer:
 
     def encode(self, text: str) -> Encoding:
         tokens = self.library.encode_as_offset_mapping(text)
-        apart = (b[0] == "▁" and a[-1] not in self.before_space for a, b in pairwise(tokens["pieces"]))
+        pairs = pairwise(tokens["pieces"])
+        apart = (b[0] == "▁" and a[-1] not in self.before_space for a, b in pairs)
         return Encoding(tokens["ids"], tokens["offsets"], np.fromiter(apart, bool))
 
 

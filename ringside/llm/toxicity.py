@@ -31,7 +31,7 @@ _PLAIN_LOGIT = -2.0
 _LEAST_LIFT = 3
 _NO_WEIGHT = 1e-6
 
-# The chance of a toxic label that no sentence explains, which keeps wrong labels from being learned.
+# The chance of a toxic label that no sentence explains, so that wrong labels need not be learned.
 _UNEXPLAINED = 0.01
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
@@ -126,7 +126,8 @@ def _sentences(text: str) -> Iterator[_Sentences]:
         stops = np.flatnonzero(np.isin(points, code_points(_SENTENCE_ENDS), kind="sort"))
         edges = np.flatnonzero(np.diff(stops.searchsorted(starts), prepend=-1, append=-1))
         firsts, lasts = edges[:-1], edges[1:] - 1
-        yield _Sentences(buckets, firsts, offset + starts[firsts], offset + (starts + lengths)[lasts])
+        starts = starts + offset
+        yield _Sentences(buckets, firsts, starts[firsts], (starts + lengths)[lasts])
 
 
 def _fit(sample: list[tuple[str, int]], steps: int, l1: float, l2: float) -> ToxicityModel:

@@ -11,7 +11,8 @@ from tests.llm.corpus import words
 def simhash(text: str | None, length: int = 3) -> int:
     found = words(re.sub("[A-Z]+", lambda match: match[0].lower(), text or ""))
     starts = range(max(len(found) - length + 1, 1)) if found else ()
-    hashes = [xxhash.xxh64(" ".join(found[n : n + length]).encode(), 42).intdigest() for n in starts]
+    shingles = [" ".join(found[n : n + length]).encode() for n in starts]
+    hashes = [xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 

@@ -20,7 +20,8 @@ DOCUMENTS = pa.schema(
 )
 # Names that the operators add or use inside, and some that need quoting.
 CLASHING = """key row doc SCORE size shard slot epoch is_cut n_words kept n_tokens token_ids decoded
-    fingerprint component_id node words counts position digest _result_0 _salt a.b odd`name""".split()
+    fingerprint component_id node words counts position digest _result_0 _salt
+    a.b odd`name""".split()
 
 _SYLLABLES = "ba ke li mo nu ra se ti vo zu".split()
 
@@ -88,4 +89,5 @@ def with_clashes(df: DataFrame) -> DataFrame:
 
 def assert_adds(result: DataFrame, given: DataFrame, *added: str) -> None:
     """The added columns come last and replace their namesakes; all others are still there."""
-    assert result.columns == [name for name in given.columns if name.lower() not in added] + [*added]
+    others = [name for name in given.columns if name.lower() not in added]
+    assert result.columns == [*others, *added]

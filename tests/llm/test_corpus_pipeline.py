@@ -41,7 +41,7 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_root, odd_docs, no_docs, name, stage):
+def test_odd_rows_and_empty_tables(spark, data_root, odd_docs, no_docs, name, stage):
     folder = str(data_root / "sf0.001")
     result = materialize(stage(spark, odd_docs, folder), name)
     if stage is corpus_pipeline.tokenize:

@@ -11,6 +11,8 @@ from tests.helpers import assert_rows
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.corpus import with_clashes
 
+VECTORS = "vec_id long, embedding array<double>"
+
 
 def planted(dimensions: int) -> np.ndarray:
     """Random vectors, partners on both sides of the threshold, a crowd, copies and a chain."""
@@ -46,7 +48,7 @@ def test_grids_and_tiles_find_each_link_once(spark, as_if_large, dimensions, joi
     linked = units @ units.T >= join.threshold
     groups = smallest_reachable(range(len(units)), lambda a, b: linked[a, b])
     expected = [(n, int(linked[n].sum()) - 1, group, n == group) for n, group in enumerate(groups)]
-    rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
     assert_rows(near_duplicate_vectors(rows, join), expected)
 
 
@@ -65,7 +67,7 @@ def test_odd_rows(spark):
         ((24, [19.0, 5.0, 3.0, 2.0, 1.0]), (1, 23, False)),
         ((25, [19.0, -5.0, -3.0, -2.0, -1.000001]), (0, 25, True)),
     ]
-    vectors = spark.createDataFrame([row for row, _ in cases], "vec_id long, embedding array<double>")
+    vectors = spark.createDataFrame([row for row, _ in cases], VECTORS)
     found = near_duplicate_vectors(with_clashes(vectors))
     assert_rows(found, [(row[0], *result) for row, result in cases])
     assert_rows(near_duplicate_vectors(vectors.limit(0)), [])

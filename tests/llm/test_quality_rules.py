@@ -78,6 +78,7 @@ def test_each_rule_and_its_bound(spark):
 def test_own_rules(spark):
     docs = spark.createDataFrame([("ja ja nej",), ("nej nej ja",)], "body string")
     rules = [Rule("agreeable", "n_stop_words", per="n_words", high=0.5)]
-    assert_rows(apply_rules(docs, rules, ["JA"], "body").where("kept").select("body"), [("nej nej ja",)])
+    kept = apply_rules(docs, rules, ["JA"], "body").where("kept")
+    assert_rows(kept.select("body"), [("nej nej ja",)])
     with pytest.raises(ValueError, match="n_pages"):
         apply_rules(docs, [Rule("long", "n_pages", high=3)])

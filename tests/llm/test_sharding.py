@@ -17,7 +17,7 @@ def assert_even_and_gapless(rows: list, n_shards: int) -> None:
 
 
 def mixed(spark):
-    sources = "CASE WHEN id < 3000 THEN 'web' WHEN id < 4500 THEN 'code' WHEN id < 4900 THEN 'law' END"
+    sources = "IF(id < 3000, 'web', IF(id < 4500, 'code', IF(id < 4900, 'law', NULL)))"
     return spark.range(5003).selectExpr("id AS doc_id", f"{sources} AS source")
 
 

@@ -1,3 +1,4 @@
+from functools import partial
 from hashlib import sha256
 
 import pytest
@@ -13,6 +14,7 @@ from ringside.llm.token_counts import count_in_chunks, count_tokens, load_tokeni
 from tests.helpers import assert_rows
 from tests.llm.corpus import LONG_TEXT, assert_adds, frame, numbered, odd_documents
 
+VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
     *(" ", " ", " ", "   ", " " * 70, "\n", "\r\n", "\t", "▁", "the", "ing", "a", "a" * 70, "'ll"),
     *("'", "l", "12345", "...", "!", "é", "İ", "漢字", "😀", "\x00", "<|endoftext|>", "<|", "<s>"),
@@ -35,15 +37,15 @@ def vocabulary(library):
     return MergeVocabulary(library)
 
 
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.fixture(scope="module", params=VOCABULARIES)
 def counting(request):
     """A vocabulary's path, its tokenizer, and its library's own count of a whole text."""
     path = queries.vocabulary_path(request.param)
     if path.endswith(".model"):
-        pieces = SentencePieceProcessor(model_file=path)
-        return path, load_tokenizer(path), lambda text: len(pieces.encode(text))
-    whole = Tokenizer.from_file(path)
-    return path, load_tokenizer(path), lambda text: len(whole.encode(text, add_special_tokens=False))
+        encode = SentencePieceProcessor(model_file=path).encode
+    else:
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+    return path, load_tokenizer(path), lambda text: len(encode(text))
 
 
 @settings(max_examples=300, deadline=None)
@@ -51,7 +53,8 @@ def counting(request):
 @example([""])
 @example(["a" * 63, "a" * 64, "a" * 65, "therein" * 3000, " " * 5001])
 def test_the_agenda_merges_like_the_library(library, vocabulary, texts):
-    assert vocabulary.encode(list(map(library.normalize, texts))).to_pylist() == library.encode(texts)
+    merged = vocabulary.encode(list(map(library.normalize, texts)))
+    assert merged.to_pylist() == library.encode(texts)
 
 
 def test_without_byte_pieces_a_run_of_strange_characters_is_one_unknown(library):
@@ -83,7 +86,8 @@ def test_odd_rows_are_encoded_and_decoded(odd_docs, no_docs, model_path, library
 
 
 def test_no_ids_are_no_text(spark, model_path):
-    bare = encode_pieces(frame(spark, numbered([None])), model_path, add_eos=False, with_decoded=True)
+    docs = frame(spark, numbered([None]))
+    bare = encode_pieces(docs, model_path, add_eos=False, with_decoded=True)
     assert_rows(bare.select("token_ids", "decoded"), [([], "")])
     rows = spark.createDataFrame([(None,), ([],), ([None, 264],)], "token_ids array<bigint>")
     assert_rows(decode_pieces(rows, model_path).select("decoded"), [("",), ("",), ("a",)])
