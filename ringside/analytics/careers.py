@@ -104,6 +104,59 @@ def prefight_form(bouts: DataFrame) -> DataFrame:
     return form.select(*identity, *measures, "days_since_last")
 
 
+def common_opponents(bouts: DataFrame) -> DataFrame:
+    """For each dated fight, how both sides had fared against the opponents they had both met.
+
+    Only the side with fewer opponents is expanded into them, and each is looked up for the other
+    side. So the opponents of a very busy fighter are never paired with each other.
+    """
+    dated = bouts.where("date IS NOT NULL")
+    dated = dated.select("fight_link", "side", "date", "fighter", "opponent", "result")
+    dated = materialize(dated, "bouts")
+    counts = {
+        "bouts": "count(*)",
+        "wins": "count_if(result = 'W')",
+        "losses": "count_if(result = 'L')",
+    }
+    days = summarize(dated, ["fighter", "opponent", "date"], **counts)
+    # The calendar bounds the length of a history.
+    history = f"collect_list(struct(date AS day, {', '.join(counts)}))"
+    met = materialize(summarize(days, ["fighter", "opponent"], history=history), "rivalries")
+    degrees = materialize(summarize(met, ["fighter"], degree="count(*)"), "degrees")
+    fights = summarize(
+        spread_join(dated, degrees, "fighter"),
+        ["fight_link", "date"],
+        quiet="min(struct(degree, fighter, side))",
+        busy="max(struct(degree, fighter)).fighter",
+    ).selectExpr("fight_link", "date", "quiet.fighter AS quiet", "busy", "quiet.side AS quiet_side")
+    fights, meeting = materialize(fights, "fights"), ["quiet", "busy", "date"]
+
+    quiet, busy = (met.toDF(role, "opponent", f"{role}_history") for role in ("quiet", "busy"))
+    expanded = spread_join(quiet, fights.select(meeting).distinct(), "quiet")
+    earlier = {
+        f"{role}_{name}": f"""aggregate(
+            {role}_history, 0L, (total, past) -> total + IF(past.day < date, past.{name}, 0))"""
+        for role in ("quiet", "busy")
+        for name in counts
+    }
+    common = derive(expanded.join(busy, ["busy", "opponent"]), **earlier)
+    sums = summarize(
+        common.where("quiet_bouts > 0 AND busy_bouts > 0"),
+        meeting,
+        n_common="count(*)",
+        **{name: f"sum({name})" for name in earlier},
+    )
+    return spread_join(fights, sums, meeting, "left").selectExpr(
+        "fight_link",
+        "coalesce(n_common, 0) AS n_common",
+        *(
+            f"coalesce(IF(quiet_side = {side}, quiet_{name}, busy_{name}), 0) AS {name}_{side}"
+            for side in (1, 2)
+            for name in counts
+        ),
+    )
+
+
 def head_to_head(fights: DataFrame) -> DataFrame:
     """The score between each pair of fighters who met in more than one published fight."""
     pairs = derive(

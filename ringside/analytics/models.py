@@ -2,9 +2,10 @@
 
 The predictors learn from the fights before ``cutoff`` and are applied to those from then on, so
 their output doubles as a held-out test. Every feature is a bounded ratio or a logarithm, so that a
-garbled figure cannot dominate a fit.
+garbled figure cannot dominate a fit. A fit that uses up its ``max_iterations`` raises a warning.
 """
 
+import warnings
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,6 +20,8 @@ from ringside.functions.sql import literals
 from ringside.operators.columns import derive, summarize
 from ringside.workspace import materialize
 
+HELD_OUT_FROM = date(2022, 1, 1)
+MAX_ITERATIONS = 100
 _MIN_PROBABILITY = 1e-9
 
 
@@ -32,7 +35,9 @@ def _logit(share: str) -> str:
     return f"ln(({share} + 0.001) / (1.001 - {share}))"
 
 
-def predict_winner(fights: DataFrame, cutoff: date) -> DataFrame:
+def predict_winner(
+    fights: DataFrame, cutoff: date, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """For each decided fight from ``cutoff`` on, ``first_won`` and its predicted ``probability``.
 
     A logistic regression compares the two fighters' careers up to the day before the fight.
@@ -66,12 +71,14 @@ def predict_winner(fights: DataFrame, cutoff: date) -> DataFrame:
         label="count_if(side = 1 AND result = 'W')",
         inputs=f"array({leads})",
     )
-    return _classify(examples, cutoff, 2, len(strengths)).selectExpr(
+    return _classify(examples, cutoff, 2, len(strengths), max_iterations).selectExpr(
         "fight_link", "label = 1 AS first_won", "chances[1] AS probability"
     )
 
 
-def predict_method(fights: DataFrame, cutoff: date) -> DataFrame:
+def predict_method(
+    fights: DataFrame, cutoff: date, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """For each fight from ``cutoff`` on, its ``ending`` and the predicted chance of each ending.
 
     A multinomial regression reads the scheduled length, how both fighters' earlier bouts and wins
@@ -113,12 +120,14 @@ def predict_method(fights: DataFrame, cutoff: date) -> DataFrame:
         label=f"array_position(array({literals(ENDINGS)}), ending) - 1",
         inputs=f"array({', '.join(f'avg({habit})' for habit in habits)})",
     )
-    return _classify(examples, cutoff, len(ENDINGS), len(habits)).selectExpr(
+    return _classify(examples, cutoff, len(ENDINGS), len(habits), max_iterations).selectExpr(
         "fight_link", "ending", *(f"chances[{n}] AS p_{name}" for n, name in enumerate(ENDINGS))
     )
 
 
-def _classify(examples: DataFrame, cutoff: date, n_classes: int, n_inputs: int) -> DataFrame:
+def _classify(
+    examples: DataFrame, cutoff: date, n_classes: int, n_inputs: int, max_iterations: int
+) -> DataFrame:
     """Fit ``label`` on ``inputs`` before the cutoff, and add ``chances`` to the later examples."""
     examples = materialize(examples, "examples")
     # One blank example per class keeps a class that history lacks from having no chance at all.
@@ -126,7 +135,9 @@ def _classify(examples: DataFrame, cutoff: date, n_classes: int, n_inputs: int)
         "id AS label", f"array_repeat(0D, {n_inputs}) AS inputs"
     )
     training = examples.where(f"date < DATE '{cutoff}'").select("label", "inputs").union(blanks)
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(_with_features(training))
+    regression = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=max_iterations)
+    model = regression.fit(_with_features(training))
+    _warn_if_stopped(model.summary.totalIterations, max_iterations)
     scored = model.transform(_with_features(examples.where(f"date >= DATE '{cutoff}'")))
     never_certain = f"p -> p * (1 - {n_classes * _MIN_PROBABILITY}) + {_MIN_PROBABILITY}"
     scored = scored.withColumn("chances", vector_to_array("probability"))
@@ -176,7 +187,9 @@ def impute_control_time(fights: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def fighter_styles(bouts: DataFrame, n_styles: int = 4, seed: int = 7) -> DataFrame:
+def fighter_styles(
+    bouts: DataFrame, n_styles: int = 4, seed: int = 7, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Cluster fighters by the shares of their significant strikes that land on each target."""
     targets = ("head", "body", "leg")
     sums = summarize(bouts, ["fighter"], **{t: f"sum(double(sig_{t}))" for t in targets})
@@ -188,9 +201,17 @@ def fighter_styles(bouts: DataFrame, n_styles: int = 4, seed: int = 7) -> DataFr
     if shares.isEmpty():
         return derive(shares, style="0")
     points = _with_features(derive(shares, inputs=f"array({', '.join(shares.columns[1:])})"))
-    model = KMeans(k=n_styles, seed=seed, maxIter=50, tol=1e-3, predictionCol="style").fit(points)
+    k_means = KMeans(k=n_styles, seed=seed, maxIter=max_iterations, tol=1e-3, predictionCol="style")
+    model = k_means.fit(points)
+    _warn_if_stopped(model.summary.numIter, max_iterations)
     return model.transform(points).drop("inputs", "features")
 
 
+def _warn_if_stopped(iterations: int, max_iterations: int) -> None:
+    if iterations >= max_iterations:
+        message = f"The fit stopped after {iterations} iterations and may not have converged"
+        warnings.warn(message, RuntimeWarning, stacklevel=3)
+
+
 def _with_features(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("inputs"))

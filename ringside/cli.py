@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.operators.columns import ColumnError
-from ringside.plans import jobs
+from ringside.plans import analyses, jobs
+from ringside.plans.publish import RepublishError
 from ringside.queries import analytics, cleaning, harvest, links, pages, streams
 from ringside.session import build_session
 from ringside.sources.csv_tables import write_csv
@@ -33,15 +34,25 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str, fmt: s
 JOBS: dict[str, Callable] = {
     "harvest": jobs.run_harvest,
     "incremental-harvest": jobs.run_incremental_harvest,
+    "harvest-fighters": jobs.run_harvest_fighters,
     "pages-to-clean-fights": jobs.run_pages_to_clean_fights,
+    "wrangle-harvest": jobs.run_wrangle_harvest,
     "wrangle-fights": jobs.run_wrangle_fights,
     "wrangle-event-links": jobs.run_wrangle_event_links,
     "wrangle-files": jobs.run_wrangle_files,
     "publish": jobs.run_publish,
     "upsert": jobs.run_upsert,
+    "backfill": jobs.run_backfill,
+    "consolidate": jobs.run_consolidate,
+    "analyze": analyses.run_analysis,
+    "identities": analyses.run_identities,
+    "correction-impact": analyses.run_correction_impact,
     "validate": jobs.run_validate,
     "snapshot": jobs.run_snapshot,
     "fetch-list": jobs.run_fetch_list,
+    "fetch-summary": jobs.run_fetch_summary,
+    "screen-links": jobs.run_screen_links,
+    "next-crawl": jobs.run_next_crawl,
     "stream-harvest": stream_jobs.run_harvest,
     "stream-scrape-log": stream_jobs.run_scrape_log,
     "stream-request-queue": stream_jobs.run_request_queue,
@@ -52,20 +63,45 @@ JOBS: dict[str, Callable] = {
     "query": run_query,
 }
 
+
+def year(text: str) -> int | None:
+    """Read a year from the command line."""
+    return None if text == "undated" else int(text)
+
+
 # The command-line form of each job parameter.
 _ARGUMENTS = {
     "name": ("name", {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)}),
+    "analysis": (
+        "analysis",
+        {"choices": analyses.ANALYSES, "metavar": "analysis", "help": ", ".join(analyses.ANALYSES)},
+    ),
     "data_dir": ("data_dir", {"help": "folder that holds the input tables"}),
     "source": ("source", {"help": "path of the raw table"}),
     "folder": ("folder", {"help": "folder of raw CSV files"}),
+    "stored": ("stored", {"help": "output folder of the job that this one builds on"}),
     "output": ("output", {"help": "folder under which the results are written"}),
     "fmt": ("--format", {"dest": "fmt", "choices": ("parquet", "csv"), "default": "parquet"}),
     "allow_lacking": (
         "--allow-lacking",
         {"action": "store_true", "help": "skip the derived columns whose inputs are lacking"},
     ),
-    "years": ("--years", {"type": int, "nargs": "+", "default": (), "help": "replace only these"}),
-    "every": ("--every", {"help": "keep running at this interval, such as '1 minute'"}),
+    "all_values": (
+        "--all-values",
+        {"action": "store_true", "help": "also harvest strikes by target and control times"},
+    ),
+    "extra_columns": (
+        "--extra-columns",
+        {"action": "store_true", "help": "keep further columns, and type and fill numeric ones"},
+    ),
+    "years": (
+        "--years",
+        {"type": year, "nargs": "+", "default": (), "help": "replace only these, or 'undated'"},
+    ),
+}
+_PACE_OPTIONS = {
+    "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "take at most this many new files at a time"},
 }
 
 
@@ -81,6 +117,9 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter in _ARGUMENTS:
                 flag, options = _ARGUMENTS[parameter]
                 command.add_argument(flag, **options)
+            elif parameter == "pace":
+                for flag, options in _PACE_OPTIONS.items():
+                    command.add_argument(flag, **options)
     return parser
 
 
@@ -88,7 +127,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
+    if "every" in arguments:
+        arguments["pace"] = stream_jobs.Pace(*map(arguments.pop, stream_jobs.Pace._fields))
     try:
         job(build_session(f"ringside {job.__name__}"), **arguments)
-    except ColumnError as error:
+    except (ColumnError, RepublishError) as error:
         raise SystemExit(f"ringside: {error}") from error

@@ -1,4 +1,4 @@
-"""Connecting the edges that one task holds, so that only a spanning forest need be shuffled."""
+"""What one task can find out from the edges that it holds, so that fewer need be shuffled."""
 
 import sys
 
@@ -20,3 +20,18 @@ def connect(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         while (roots != roots[roots]).any():
             roots = roots[roots]
     return roots
+
+
+def relax(depths: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Lower the nodes' depths, infinite where unknown, until no edge offers a smaller one."""
+    depths, order = depths.copy(), src.argsort()
+    targets, firsts = dst[order], src[order].searchsorted(np.arange(len(depths) + 1))
+    changed = np.flatnonzero(np.isfinite(depths))
+    while len(changed):
+        degrees = firsts[changed + 1] - firsts[changed]
+        shifts = firsts[changed + 1] - degrees.cumsum()
+        leaving = shifts.repeat(degrees) + np.arange(degrees.sum())
+        reached, offers = targets[leaving], depths[changed].repeat(degrees) + 1
+        changed = np.unique(reached[offers < depths[reached]])
+        np.minimum.at(depths, reached, offers)
+    return depths

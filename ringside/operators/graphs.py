@@ -11,37 +11,70 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ringside.functions.forest import connect
+from ringside.functions.forest import connect, relax
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import hot_keys, spread_join
-from ringside.workspace import materialize
+from ringside.sources.change_log import ChangeLog
+from ringside.workspace import materialize, scratch_folder, scratch_scope
 
-_LEVELS_PER_PRUNING = 8
 _BATCHES_PER_LOT = 100
 _STEPS_PER_PASS = 10
 _RESIDUALS_KEPT = 12
 
 
-def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = 500_000) -> DataFrame:
     """Every ``node`` reachable from the start nodes, with its least number of edges as ``depth``.
 
-    ``edges`` is read once per level, so it should be a stored table.
+    The edges, which should be a stored table, are sorted by source and cut into blocks of at most
+    about ``block_edges``. A pass reads only the blocks of the nodes whose depth has just improved,
+    and follows each path for as long as it stays in its block. Addresses sort by site and path, so
+    a chain of hundreds of listing pages takes a few passes, and there is no limit on the depth.
     """
-    frontier = materialize(starts.distinct(), "frontier")
-    reached, hubs = derive(frontier, depth="0"), hot_keys(edges, "src")
-    depth = 0
-    while not frontier.isEmpty():
-        depth += 1
-        if depth % _LEVELS_PER_PRUNING == 0:
-            # Deep levels tend to be thin. They need only the edges that still lead somewhere new.
-            reached = materialize(reached, "reached")
-            edges = spread_join(edges, reached.selectExpr("node AS dst"), "dst", "left_anti")
-            edges = materialize(edges, "edges")
-        followed = spread_join(edges, frontier.selectExpr("node AS src"), "src", "left_semi", hubs)
-        new = followed.selectExpr("dst AS node").distinct().join(reached, "node", "left_anti")
-        frontier = materialize(new, "frontier")
-        reached = reached.union(derive(frontier, depth=str(depth)))
-    return reached
+    spark, node = edges.sparkSession, f"node {dict(edges.dtypes)['src']}"
+    n_blocks = edges.count() // block_edges + 1
+    blocks = derive(edges.repartitionByRange(n_blocks, "src", "dst"), block="spark_partition_id()")
+    blocks = materialize(blocks, "blocks", partition_by="block")
+    homes = ChangeLog(spark, scratch_folder(spark, "homes"), f"{node}, block int", key="node")
+    homes.commit(blocks.selectExpr("src AS node", "block").distinct())
+
+    # ``via`` is the block that found a depth, and so has already followed its own edges from there.
+    schema = f"{node}, depth int, via int"
+    depths = ChangeLog(spark, scratch_folder(spark, "depths"), schema, _least_depths, "node")
+    improved = depths.commit(derive(starts, depth="0", via="-1"))
+    while True:
+        with scratch_scope(spark):
+            entries = homes.look_up(improved).join(improved, "node").where("block != via")
+            entries = materialize(entries, "entries")
+            entered = ", ".join(str(n) for (n,) in entries.select("block").distinct().collect())
+            if not entered:
+                return depths.read().drop("via")
+            searched = blocks.where(f"block IN ({entered})").groupBy("block")
+            found = searched.cogroup(entries.groupBy("block")).applyInArrow(_search_block(), schema)
+            offers = materialize(_least_depths(found), "offers")
+            known = depths.look_up(offers).selectExpr("node", "depth AS known")
+            compared = offers.join(known, "node", "left")
+            improved = depths.commit(compared.where("known IS NULL OR depth < known"))
+
+
+def _least_depths(offers: DataFrame) -> DataFrame:
+    return summarize(offers, ["node"], depth="min(depth)", via="min_by(via, depth)")
+
+
+def _search_block() -> Callable[[tuple[pa.Scalar], pa.Table, pa.Table], pa.Table]:
+    """A task that finds the depths which a block's edges offer, from the nodes that enter it."""
+
+    def search(block: tuple[pa.Scalar], edges: pa.Table, entries: pa.Table) -> pa.Table:
+        columns = (edges["src"], edges["dst"], entries["node"])
+        ends = pa.concat_arrays([column.combine_chunks() for column in columns]).dictionary_encode()
+        src, dst, entering = np.split(ends.indices.to_numpy(), [len(edges), 2 * len(edges)])
+        depths = np.full(len(ends.dictionary), np.inf)
+        depths[entering] = entries["depth"]
+        offered = relax(depths, src, dst)
+        better = np.flatnonzero(offered < depths)
+        nodes, via = ends.dictionary.take(better), pa.repeat(block[0], len(better))
+        return pa.table({"node": nodes, "depth": offered[better].astype(np.int32), "via": via})
+
+    return search
 
 
 def follow_chains(pointers: DataFrame, max_hops: int | None = None) -> DataFrame:

@@ -29,6 +29,16 @@ def with_previous(
     return derive(joined, previous=previous).drop("_slice", "_end")
 
 
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``position``, which numbers each key's rows from 1."""
+    rows, by_slice = materialize(_sliced(df, keys, order), "slices"), [*keys, "_slice"]
+    earlier = f"sum(n) OVER (PARTITION BY {quote_all(keys)} ORDER BY _slice) - n"
+    offsets = derive(summarize(rows, by_slice, n="count(*)"), _offset=earlier).drop("n")
+    joined = _by_slice(rows).join(offsets.where("_offset > 0").hint("broadcast"), by_slice, "left")
+    position = f"coalesce(_offset, 0) + row_number() {_within_slice(keys, order)}"
+    return derive(joined, position=position).drop("_slice", "_offset")
+
+
 def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """One row per maximal run of consecutive rows with an equal value in the column.
 

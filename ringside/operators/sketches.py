@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringside.functions.sql import literal, literals, quote
 from ringside.operators.columns import derive, summarize
+from ringside.workspace import fits_broadcast
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_REGISTER_BITS = 14
@@ -71,7 +72,7 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
 
 
 def save_membership_filter(df: DataFrame, column: str, path: str) -> None:
-    """Save a Bloom filter of the column's non-null values, sized for them, at a new ``path``.
+    """Save a Bloom filter of the column's non-null values, sized for them, replacing ``path``.
 
     All bits of a value lie in one 64-bit word, and each word is a row. The filter is thus an
     ordinary table that is built by an aggregation and probed by a join, however large it grows.
@@ -81,19 +82,28 @@ def save_membership_filter(df: DataFrame, column: str, path: str) -> None:
     n_values = approx_profile(known.select(value)).first().n_distinct
     n_words = int(n_values / _FILTER_KEYS_PER_WORD) + 1
     words = summarize(_with_bits(known, value, n_words), ["_word"], bits="bit_or(_bits)")
-    words.selectExpr("_word AS word", "bits", f"{n_words}L AS n_words").write.parquet(path)
+    words = words.selectExpr("_word AS word", "bits", f"{n_words}L AS n_words")
+    words.write.parquet(path, mode="overwrite")
 
 
 def drop_probable_members(df: DataFrame, column: str, path: str) -> DataFrame:
-    """Keep the rows whose value is certainly not in the saved filter."""
-    words = _read_filter(df.sparkSession, path)
+    """The distinct values of the column that are certainly not in the saved filter.
+
+    Values are gathered by their word, which drops repeats before the shuffle and leaves them
+    partitioned for the join. A word gets few values unless they far outnumber the filter's, so a
+    filter that is small enough is broadcast instead.
+    """
+    words, value = _read_filter(df.sparkSession, path), quote(column)
     size = words.select("n_words").first()
-    if size is None:
-        return df
-    probes = _with_bits(df, quote(column), size.n_words)
+    probes = _with_bits(df.where(f"{value} IS NOT NULL"), value, size.n_words if size else 1)
     stored = words.selectExpr("word AS _word", "bits AS _stored")
-    screened = probes.join(stored, "_word", "left").where("NOT (_stored & _bits) <=> _bits")
-    return screened.drop("_word", "_bits", "_stored")
+    is_new = "NOT (_stored & _bits) <=> _bits"
+    if size is None or fits_broadcast(stored):
+        return probes.join(stored, "_word", "left").where(is_new).select(value).distinct()
+    gathered = summarize(probes, ["_word"], values=f"collect_set({value})")
+    met = gathered.join(stored, "_word", "left")
+    met = met.selectExpr(f"explode(values) AS {value}", "_stored")
+    return _with_bits(met, value, size.n_words).where(is_new).select(value)
 
 
 def _read_filter(spark: SparkSession, path: str) -> DataFrame:

@@ -85,8 +85,8 @@ def _key_hash(rows: DataFrame, on: str | Sequence[str]) -> str:
 
 def _salts(key_hash: str, hot: Mapping[int, int]) -> str:
     """A key's number of salts. These are powers of two, so a few set lookups find it."""
-    keys_by_salts = defaultdict(list)
+    by_salts = defaultdict(list)
     for key, salts in hot.items():
-        keys_by_salts[salts].append(f"{key}L")
-    cases = (f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {n}" for n, keys in keys_by_salts.items())
+        by_salts[salts].append(f"{key}L")
+    cases = (f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {n}" for n, keys in by_salts.items())
     return f"CASE {' '.join(cases)} ELSE 1 END"

@@ -1,6 +1,6 @@
 """Several rows under one key: dropping copies, choosing the latest, and finding disagreement.
 
-All of these are aggregations, so each task reduces its own rows before any are shuffled.
+Rows are chosen by aggregations, so each task reduces its own rows before any are shuffled.
 """
 
 from collections.abc import Sequence
@@ -26,6 +26,18 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     )
 
 
+def changed_rows(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What turns ``old`` into ``new``: the rows that differ, and nulls for the keys that are gone.
+
+    Both tables have one row per key.
+    """
+    values = f"struct({quote_all(name for name in new.columns if name not in keys)})"
+    after = new.selectExpr(*map(quote, keys), f"{values} AS _after")
+    before = old.selectExpr(*map(quote, keys), f"{values} AS _before")
+    both = after.join(before, list(keys), "full")
+    return both.where("NOT _after <=> _before").select(*keys, "_after.*")
+
+
 def settled_rows(df: DataFrame, key: str) -> DataFrame:
     """One row for each non-null key whose rows are all equal.
 

@@ -1,15 +1,24 @@
-"""The link graph of a whole crawl, beyond the three levels that a harvest follows."""
+"""The link graph of a whole crawl, and what the next crawl should fetch."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from ringside.functions.markup import Values
-from ringside.operators.columns import derive
+from ringside.functions.sql import literals
+from ringside.functions.urls import key_host
+from ringside.operators.columns import derive, summarize
 from ringside.operators.extraction import BASE_FIELD, extract_lists, resolve_base
-from ringside.operators.fetches import FETCH_ORDER, latest_fetch, usable_fetches
+from ringside.operators.fetches import FETCH_ORDER, latest_fetch, resolve_redirects, usable_fetches
 from ringside.operators.graphs import shortest_depths
-from ringside.operators.links import carry_context, keyed, seed_urls
+from ringside.operators.links import carry_context, keyed, link_requests, seed_urls
+from ringside.operators.sequences import with_position
+from ringside.plans.harvest import harvest
 from ringside.workspace import materialize
 
+# The HTTP statuses of failures that may pass: timeouts, throttling, and server or gateway errors.
+RETRY_STATUSES = (408, 429, 500, 502, 503, 504, 522, 524)
+
 
 def crawl_depths(starts: DataFrame, fetches: DataFrame) -> DataFrame:
     """Every key that links lead to from the start pages, its ``depth``, and ``has_page``."""
@@ -27,3 +36,48 @@ def crawl_depths(starts: DataFrame, fetches: DataFrame) -> DataFrame:
     return depths.join(stored, "node", "left").selectExpr(
         "node AS url_key", "depth", "stored IS NOT NULL AS has_page"
     )
+
+
+def plan_next_crawl(starts: DataFrame, fetches: DataFrame, links: DataFrame) -> DataFrame:
+    """One queue per ``host`` of the keys that are due, each with the first ``reason`` that applies.
+
+    A ``seed`` is a start page, a ``retry`` last failed in a way that may pass, and ``incomplete``
+    and ``missing`` pages are those that the harvest rejected or found unfetched. A ``redirect``
+    ends at an unfetched key, and a ``new`` one is linked but unfetched. Queues are in this order,
+    and then by ``n_links``, most first. A host's queue may span many tasks.
+    """
+    last = latest_fetch(keyed(fetches).select("url_key", *FETCH_ORDER, "status"))
+    linked = summarize(link_requests(links), ["url_key"], n_links="count(DISTINCT link_id)")
+    found = harvest(starts, fetches)
+    ends = resolve_redirects(fetches).where("outcome = 'unfetched'")
+    facts = [
+        found.seeds.selectExpr("url_key", "true AS seed"),
+        last.selectExpr("url_key", f"coalesce(status IN {RETRY_STATUSES}, true) AS retry"),
+        found.visits.selectExpr("url_key", "coalesce(size(absent) > 0, false) AS incomplete"),
+        ends.selectExpr("final_key AS url_key", "true AS redirect"),
+        linked,
+    ]
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+    known = summarize(facts, ["url_key"], **{name: f"max({name})" for name in facts.columns[1:]})
+
+    # A key has a value for ``retry`` if it was fetched, and for ``incomplete`` if it was visited.
+    reasons = {
+        "seed": "seed",
+        "retry": "retry",
+        "incomplete": "incomplete",
+        "missing": "incomplete IS NOT NULL AND retry IS NULL",
+        "redirect": "redirect",
+        "new": "n_links IS NOT NULL AND retry IS NULL",
+    }
+    urgency = f"int(array_position(array({', '.join(reasons.values())}), true))"
+    due = derive(known, urgency=urgency).where("urgency > 0 AND url_key IS NOT NULL")
+    due = due.selectExpr(
+        "url_key", f"{key_host('url_key')} AS host", "urgency", "-coalesce(n_links, 0) AS rarity"
+    )
+    return with_position(due, ["host"], ["urgency", "rarity", "url_key"]).selectExpr(
+        "url_key",
+        "host",
+        f"element_at(array({literals(reasons)}), urgency) AS reason",
+        "-rarity AS n_links",
+        "position",
+    )

@@ -8,7 +8,7 @@ holds what each of the three would need.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,8 @@ from ringside.operators.links import seed_urls, with_url_key
 from ringside.operators.versions import latest
 from ringside.plans import layout
 from ringside.schemas import HARVESTED_COLUMNS
+from ringside.sources.change_log import ChangeLog
+from ringside.sources.tables import use_all_cores
 from ringside.workspace import materialize
 
 LEVELS = ("listing", "event", "fight")
@@ -66,22 +68,41 @@ def parse_all(fetches: DataFrame, values: Mapping[str, Pick]) -> DigestLookup:
     return lambda requests: digests
 
 
-def parse_requested(fetches: DataFrame, values: Mapping[str, Pick]) -> DigestLookup:
-    """Scan the log once per level and parse only the requested pages.
+def parse_requested(fetches: DataFrame, requests: DataFrame) -> DataFrame:
+    """The current digests, without fight values, of at least the requested ``url_key`` values.
 
-    A level with too many requests to broadcast falls back on ``parse_all``.
+    Other pages are skipped before parsing, unless the requests are too many to broadcast.
     """
-    everything = cache(lambda: parse_all(fetches, values))
+    pages = usable_fetches(fetches)
+    if requests.count() <= MAX_BROADCAST_REQUESTS:
+        hashes = requests.selectExpr("xxhash64(url_key) AS _hash").hint("broadcast")
+        pages = derive(pages, _hash="xxhash64(url_key)").join(hashes, "_hash", "left_semi")
+    return latest_fetch(digest_pages(pages.drop("_hash"), {}))
 
-    def look_up(requests: DataFrame) -> DataFrame:
-        hashes = materialize(requests.selectExpr("xxhash64(url_key) AS _hash"), "requests")
-        if hashes.count() > MAX_BROADCAST_REQUESTS:
-            return everything()(requests)
-        pages = derive(usable_fetches(fetches), _hash="xxhash64(url_key)")
-        pages = pages.join(hashes.hint("broadcast"), "_hash", "left_semi").drop("_hash")
-        return materialize(latest_fetch(digest_pages(pages, values)), "digests")
 
-    return look_up
+def parse_new_files(log: DataFrame, folder: str) -> DigestLookup:
+    """Keep the digests in a folder, and parse only the log's files that are new or have changed.
+
+    ``log`` is a plain scan of the fetch log. Files are noted after their digests are stored, and a
+    page that is parsed twice counts once, so a stopped run can be repeated.
+    """
+    spark, changed_at = log.sparkSession, "_metadata.file_modification_time"
+    files = log.selectExpr(
+        "_metadata.file_path", "_metadata.file_size", f"unix_micros({changed_at}) AS changed_at"
+    )
+    parsed = ChangeLog(spark, f"{folder}/parsed_files", files.schema)
+    new = materialize(files.distinct().subtract(parsed.read()), "files")
+    (since,) = new.selectExpr("min(changed_at)").first()
+
+    # Spark does not open the files that a filter on their metadata rules out.
+    recent = use_all_cores(log.where(f"{changed_at} >= timestamp_micros({since or 0})"))
+    arrived = digest_pages(usable_fetches(recent))
+    stored = ChangeLog(spark, f"{folder}/digests", arrived.schema, latest_fetch)
+    if since is not None:
+        stored.commit(arrived)
+        parsed.commit(new)
+    digests = stored.read()
+    return lambda requests: digests
 
 
 def listing_requests(starts: DataFrame) -> DataFrame:
@@ -203,17 +224,11 @@ def harvest(
     return walk(listing_requests(starts), parse_all(fetches, values), values)
 
 
-def harvest_unseen(starts: DataFrame, fetches: DataFrame, seen: DataFrame) -> Harvest:
-    """Like ``harvest``, but the fights of the events in ``seen`` are not even parsed."""
-    look_up = parse_requested(fetches, layout.FIGHT_VALUES)
-    return walk(listing_requests(starts), look_up, skip_events=seen)
-
-
 def event_links(starts: DataFrame, fetches: DataFrame) -> DataFrame:
     """``Harvest.event_links`` alone, for which only the listings are parsed."""
     seeds = listing_requests(starts)
-    listings = parse_requested(fetches, {})(seeds).join(seeds.distinct(), "url_key")
-    return listings.selectExpr("explode(event_hrefs) AS event_link")
+    listings = parse_requested(fetches, seeds).join(seeds.distinct(), "url_key")
+    return materialize(listings.selectExpr("explode(event_hrefs) AS event_link"), "links")
 
 
 def unreached_fights(starts: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -10,31 +10,47 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.analytics.quality import validate_fights
-from ringside.operators.columns import derive, nullify_tokens
+from ringside.functions.sql import literals
+from ringside.operators.columns import ColumnError, derive, nullify_tokens
 from ringside.operators.fetches import current_pages, requested_keys
 from ringside.operators.links import keyed, link_requests, unseen_links
 from ringside.operators.profiling import profile_table
+from ringside.operators.sketches import drop_probable_members, save_membership_filter
 from ringside.plans import layout
-from ringside.plans.harvest import EVENT, harvest, harvest_unseen
+from ringside.plans.crawl import plan_next_crawl
+from ringside.plans.fighters import harvest_fighters
+from ringside.plans.harvest import EVENT, harvest, listing_requests, parse_new_files, walk
+from ringside.plans.master import consolidate, with_sources
 from ringside.plans.publish import (
     FightStore,
+    publish,
     published_fights,
-    quarantined_fights,
     read_by_year,
-    write_by_year,
+    split_for_publishing,
+    updated_fights,
 )
 from ringside.plans.wrangle import NEEDED_COLUMNS, clean_fights, wrangle_fights
-from ringside.schemas import HARVESTED_COLUMNS, RAW_FIGHT_COLUMNS, text_schema
+from ringside.schemas import CLEAN_FIGHT_COLUMNS, HARVESTED_COLUMNS, RAW_FIGHT_COLUMNS, text_schema
 from ringside.sources.change_log import ChangeLog
-from ringside.sources.csv_files import parse_files, read_files, set_aside, sound_records
+from ringside.sources.csv_files import accepted_names, parse_files, set_aside, sound_records
+from ringside.sources.csv_records import list_files, read_contents, read_files
 from ringside.sources.csv_tables import save_csv, write_csv
 from ringside.sources.tables import load_table, read_raw, read_table
 from ringside.workspace import materialize, save
 
+# Files with more further names than this among their headers most likely have no headers at all.
+MAX_EXTRA_COLUMNS = 1_000
 
-def run_harvest(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Harvest the stored pages into ``event_links`` and ``fight_details`` (CSV) and ``rejects``."""
-    found = harvest(*crawl_tables(spark, data_dir)).stored()
+
+def run_harvest(
+    spark: SparkSession, data_dir: str, output: str, all_values: bool = False
+) -> DataFrame:
+    """Harvest the stored pages into ``event_links`` and ``fight_details`` (CSV) and ``rejects``.
+
+    With ``all_values`` a fight has the 29 columns that the cleaner needs, and otherwise 21.
+    """
+    values = layout.CLEANER_VALUES if all_values else layout.FIGHT_VALUES
+    found = harvest(*crawl_tables(spark, data_dir), values).stored()
     write_csv(found.event_links(), f"{output}/event_links")
     write_csv(found.fights(), f"{output}/fight_details")
     save(found.rejects(), f"{output}/rejects")
@@ -46,14 +62,16 @@ def run_incremental_harvest(spark: SparkSession, data_dir: str, output: str) ->
 
     An event is seen if it is in ``raw_event_links`` or an earlier run put it in ``seen_events``.
     Fights are committed before their events, and stored fights are never added again, so a run that
-    is stopped at any point can simply be repeated.
+    is stopped at any point can simply be repeated. Only new files of the fetch log are parsed.
     """
     fights = _added_fights(spark, output)
     events = ChangeLog(spark, f"{output}/seen_events", "url_key string")
     saved = keyed(read_table(spark, data_dir, "raw_event_links"), "event_link").select("url_key")
     seen = saved.union(events.read()).distinct()
 
-    found = harvest_unseen(*crawl_tables(spark, data_dir), seen).stored()
+    seeds = listing_requests(read_table(spark, data_dir, "crawl_starts"))
+    digests = parse_new_files(read_table(spark, data_dir, "fetched_pages"), output)
+    found = walk(seeds, digests, skip_events=seen).stored()
     added = fights.commit(found.keyed_fights().join(fights.read(), "url_key", "left_anti"))
     events.commit(found.accepted(EVENT).select("url_key").join(seen, "url_key", "left_anti"))
     return added.drop("url_key")
@@ -77,12 +95,23 @@ def run_pages_to_clean_fights(spark: SparkSession, data_dir: str, output: str) -
     return save_csv(clean_fights(found.fights()), f"{output}/wrangled_fight_details")
 
 
+def run_wrangle_harvest(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Clean the two CSV tables that a harvest with all values left in a folder."""
+    run_wrangle_event_links(spark, f"{folder}/event_links", output, "csv")
+    return run_wrangle_fights(spark, f"{folder}/fight_details", output, "csv")
+
+
 def run_wrangle_fights(
-    spark: SparkSession, source: str, output: str, fmt: str = "parquet", allow_lacking: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    fmt: str = "parquet",
+    allow_lacking: bool = False,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Clean a raw fight table into ``wrangled_fight_details`` (CSV), and profile the input."""
     raw = read_raw(spark, source, fmt)
-    cleaned = wrangle_fights(raw, allow_lacking)
+    cleaned = wrangle_fights(raw, allow_lacking, extra_columns)
     write_csv(profile_table(nullify_tokens(raw)), f"{output}/fight_details_profile")
     return save_csv(cleaned, f"{output}/wrangled_fight_details")
 
@@ -96,29 +125,49 @@ def run_wrangle_event_links(
     return save_csv(links, f"{output}/wrangled_event_links")
 
 
-def run_read_files(
-    spark: SparkSession, folder: str, output: str, needed: Sequence[str] = ()
-) -> DataFrame:
+def run_read_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Read a folder of scraper CSV files as one text table; what is unfit goes to ``set_aside``."""
-    parsed = parse_files(read_files(spark, folder), RAW_FIGHT_COLUMNS, needed)
+    return _sort_out(parse_files(read_files(list_files(spark, folder)), RAW_FIGHT_COLUMNS), output)
+
+
+def run_wrangle_files(
+    spark: SparkSession, folder: str, output: str, extra_columns: bool = False
+) -> DataFrame:
+    """Clean a folder of scraper CSV files into ``wrangled_fight_details`` and ``set_aside``.
+
+    With ``extra_columns``, every further column that an accepted file has is carried along.
+    """
+    files, extra = read_files(list_files(spark, folder)), []
+    if extra_columns:
+        files = materialize(files, "files")
+        extra = _extra_names(files)
+    # Until the records are sorted out, an extra column could clash with a report column.
+    aliases = {name: f"_{n}" for n, name in enumerate([*RAW_FIGHT_COLUMNS, *extra])}
+    records = _sort_out(parse_files(files, aliases, NEEDED_COLUMNS), output).drop("file_path")
+    cleaned = wrangle_fights(records.toDF(*aliases), extra_columns=extra_columns)
+    return save_csv(cleaned, f"{output}/wrangled_fight_details")
+
+
+def _extra_names(files: DataFrame) -> list[str]:
+    known = literals(["", *CLEAN_FIGHT_COLUMNS])
+    found = accepted_names(files, NEEDED_COLUMNS).where(f"column_name NOT IN ({known})")
+    names = sorted(name for (name,) in found.head(MAX_EXTRA_COLUMNS + 1))
+    if len(names) > MAX_EXTRA_COLUMNS:
+        raise ColumnError(f"The files have over {MAX_EXTRA_COLUMNS} extra columns, like", names[:5])
+    return names
+
+
+def _sort_out(parsed: DataFrame, output: str) -> DataFrame:
     parsed = materialize(parsed, "records")
     save(set_aside(parsed), f"{output}/set_aside")
     return sound_records(parsed)
 
 
-def run_wrangle_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Clean a folder of scraper CSV files into ``wrangled_fight_details`` and ``set_aside``."""
-    records = run_read_files(spark, folder, output, NEEDED_COLUMNS).drop("file_path")
-    return save_csv(wrangle_fights(records), f"{output}/wrangled_fight_details")
-
-
 def run_publish(
     spark: SparkSession, data_dir: str, output: str, years: Collection[int | None] = ()
 ) -> DataFrame:
     """Publish ``fights``, typed and stored by year, and put the other rows in ``quarantine``."""
-    raw = load_table(spark, data_dir, "raw_fights")
-    write_by_year(published_fights(raw), f"{output}/fights", years)
-    save(quarantined_fights(raw), f"{output}/quarantine")
+    publish(load_table(spark, data_dir, "raw_fights"), output, years)
     return read_by_year(spark, f"{output}/fights")
 
 
@@ -131,7 +180,7 @@ def run_upsert(
     """
     store = FightStore(spark, output)
     if not store.is_started():
-        store.start(published_fights(load_table(spark, data_dir, "raw_fights")))
+        store.add(published_fights(load_table(spark, data_dir, "raw_fights")))
     updates = read_table(spark, data_dir, "fight_updates")
     for cut in sorted(cuts):
         is_earlier = f"scraped_at < TIMESTAMP_NTZ '{cut}'"
@@ -141,6 +190,46 @@ def run_upsert(
     return store.read()
 
 
+def run_backfill(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Add to the upserted fights those of ``backfill_fights`` whose links they do not have yet."""
+    store = FightStore(spark, output)
+    if not store.is_started():
+        store.add(published_fights(load_table(spark, data_dir, "raw_fights")))
+    store.add(published_fights(load_table(spark, data_dir, "backfill_fights")))
+    return store.read()
+
+
+def run_consolidate(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Build ``master_fights`` from pages, the corrected archive, CSV files and the backfill.
+
+    Sources win in that order. Links that turn out to be the same bout as another are written to
+    ``merged_links``, and rows that their own source cannot settle to ``quarantine``.
+    """
+    files = read_contents(load_table(spark, data_dir, "csv_files"))
+    records = sound_records(parse_files(files, RAW_FIGHT_COLUMNS, NEEDED_COLUMNS))
+    raw = {
+        "archive": load_table(spark, data_dir, "raw_fights"),
+        "files": records.drop("file_id"),
+        "backfill": load_table(spark, data_dir, "backfill_fights"),
+    }
+    harvested = harvest(*crawl_tables(spark, data_dir), layout.CLEANER_VALUES).fights()
+    sources, quarantined = {"pages": clean_fights(harvested)}, {}
+    for name, rows in raw.items():
+        sources[name], quarantined[name] = split_for_publishing(rows)
+    updates = load_table(spark, data_dir, "fight_updates")
+    master, merged = consolidate(sources | {"archive": updated_fights(sources["archive"], updates)})
+    save(with_sources(quarantined).drop("precedence"), f"{output}/quarantine")
+    save(merged, f"{output}/merged_links")
+    return save(master, f"{output}/master_fights")
+
+
+def run_harvest_fighters(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write ``fighters`` by their own addresses, and the ``missing_fights`` on their profiles."""
+    fighters, missing = harvest_fighters(load_table(spark, data_dir, "fetched_pages"))
+    save(missing, f"{output}/missing_fights")
+    return save(fighters, f"{output}/fighters")
+
+
 def run_validate(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Check the published fights for contradictions and write them to ``violations``."""
     fights = published_fights(load_table(spark, data_dir, "raw_fights"))
@@ -163,6 +252,28 @@ def run_fetch_list(spark: SparkSession, data_dir: str, output: str) -> DataFrame
     return save(unseen_links(links, requested), f"{output}/fetch_list")
 
 
+def run_fetch_summary(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Build or refresh ``fetched_filter``, a Bloom filter of all addresses requested so far."""
+    requested = keyed(read_table(spark, data_dir, "fetched_pages"))
+    save_membership_filter(requested, "url_key", f"{output}/fetched_filter")
+
+
+def run_screen_links(spark: SparkSession, data_dir: str, stored: str, output: str) -> DataFrame:
+    """Write ``screened_links``: nearly all linked addresses that a stored summary does not have.
+
+    The fetch log is not read. About one new address in a thousand is taken for fetched.
+    """
+    links = link_requests(load_table(spark, data_dir, "found_links"))
+    new = drop_probable_members(links, "url_key", f"{stored}/fetched_filter")
+    return save(new, f"{output}/screened_links")
+
+
+def run_next_crawl(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write ``crawl_queues``: for each host, what the next crawl should fetch, in order."""
+    links = load_table(spark, data_dir, "found_links")
+    return save(plan_next_crawl(*crawl_tables(spark, data_dir), links), f"{output}/crawl_queues")
+
+
 def crawl_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The crawl orders and the fetch log."""
     return read_table(spark, data_dir, "crawl_starts"), load_table(spark, data_dir, "fetched_pages")

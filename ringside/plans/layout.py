@@ -30,8 +30,9 @@ RESULT = {
     "referee": Pick(f"{_SUMMARY} > i:nth-child(5) > span", required=False),
     "details": Pick(_DETAILS, 1),
 }
+FIGHTER_LINKS = f"{_PERSON} h3 > a"
 PARTICIPANTS = {
-    **pick_pair("name", f"{_PERSON} h3 > a"),
+    **pick_pair("name", FIGHTER_LINKS),
     **pick_pair("stage_name", f"{_PERSON} p.b-fight-details__person-title"),
     **pick_pair("win_loss", f"{_PERSON} i.b-fight-details__person-status"),
 }

@@ -5,24 +5,50 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.operators.columns import derive, strip_strings
-from ringside.operators.versions import latest, settled_rows
-from ringside.plans.wrangle import clean_fights, disputed_fights
+from ringside.operators.versions import disputed_rows, latest, settled_rows
+from ringside.plans.wrangle import clean_fights
 from ringside.schemas import CLEAN_FIGHT_SCHEMA, UPDATE_ORDER
 from ringside.sources.change_log import ChangeLog
-from ringside.workspace import materialize
+from ringside.workspace import exists, materialize
 
 # What Spark calls the folder of a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
+class RepublishError(ValueError):
+    """Republishing only the chosen years would leave a fight in two years at once."""
+
+
 def published_fights(raw: DataFrame) -> DataFrame:
     """The stripped and cleaned fights whose link has exactly one version."""
     return settled_rows(clean_fights(strip_strings(raw)), "fight_link")
 
 
-def quarantined_fights(raw: DataFrame) -> DataFrame:
-    """The other cleaned rows: those without a link, and versions that nothing can choose among."""
-    return disputed_fights(raw, stripped=True)
+def split_for_publishing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean once, and return the ``published_fights`` and the quarantine.
+
+    That has the other rows: those without a link, and versions that nothing can choose among.
+    """
+    cleaned = materialize(clean_fights(strip_strings(raw)), "cleaned")
+    return settled_rows(cleaned, "fight_link"), disputed_rows(cleaned, "fight_link")
+
+
+def publish(raw: DataFrame, output: str, years: Collection[int | None] = ()) -> None:
+    """Write ``fights`` and ``quarantine`` by year. Given ``years``, replace only those in both.
+
+    If one of their fights is already published in another year, nothing is written.
+    """
+    fights, quarantine = split_for_publishing(raw)
+    if years and exists(raw.sparkSession, f"{output}/fights"):
+        chosen = " OR ".join(map(_in_year, years))
+        dated = derive(fights.unionByName(quarantine), fight_year="year(date)")
+        others = read_by_year(raw.sparkSession, f"{output}/fights").where(f"NOT ({chosen})")
+        moved = others.join(dated.where(chosen).select("fight_link").distinct(), "fight_link")
+        stale = [str(year or "undated") for (year,) in moved[["fight_year"]].distinct().collect()]
+        if stale:
+            raise RepublishError(f"Fights changed year; also republish {' '.join(sorted(stale))}")
+    write_by_year(fights, f"{output}/fights", years)
+    write_by_year(quarantine, f"{output}/quarantine", years)
 
 
 def write_by_year(fights: DataFrame, path: str, years: Collection[int | None] = ()) -> None:
@@ -36,13 +62,14 @@ def write_by_year(fights: DataFrame, path: str, years: Collection[int | None] =
         writer = dated.hint("rebalance", "fight_year").write.partitionBy("fight_year")
         writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
         return
-    folders = {
-        f"fight_year={_UNDATED if year is None else year}": f"fight_year <=> {year or 'NULL'}"
-        for year in years
-    }
-    chosen = materialize(dated.where(" OR ".join(folders.values())), "years")
-    for folder, in_year in folders.items():
-        chosen.where(in_year).drop("fight_year").write.parquet(f"{path}/{folder}", "overwrite")
+    chosen = materialize(dated.where(" OR ".join(map(_in_year, years))), "years")
+    for year in years:
+        folder = f"{path}/fight_year={_UNDATED if year is None else year}"
+        chosen.where(_in_year(year)).drop("fight_year").write.parquet(folder, "overwrite")
+
+
+def _in_year(year: int | None) -> str:
+    return f"fight_year <=> {'NULL' if year is None else year}"
 
 
 def read_by_year(spark: SparkSession, path: str) -> DataFrame:
@@ -70,15 +97,17 @@ class FightStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{CLEAN_FIGHT_SCHEMA}, update_id bigint, scraped_at timestamp_ntz"
-        self._fights = ChangeLog(spark, f"{path}/fights", schema, standing_versions)
+        self._fights = ChangeLog(spark, f"{path}/fights", schema, standing_versions, "fight_link")
         self._unlinked = ChangeLog(spark, f"{path}/unlinked", schema, lambda df: df.distinct())
 
     def is_started(self) -> bool:
         """Whether anything has been stored yet."""
         return self._fights.next_number() > 0
 
-    def start(self, published: DataFrame) -> None:
-        """Store the rows of ``published_fights`` as the starting table."""
+    def add(self, published: DataFrame) -> None:
+        """Store those ``published_fights`` whose links are new: at the start, or to backfill."""
+        if self.is_started():
+            published = published.join(self.read(), "fight_link", "left_anti")
         rows = derive(published, update_id="bigint(NULL)", scraped_at="CAST(NULL AS timestamp_ntz)")
         self._fights.commit(rows)
 
@@ -86,7 +115,7 @@ class FightStore:
         """Clean a batch of scrapes and merge it. Those left without a link are set aside."""
         cleaned = clean_fights(strip_strings(updates))
         self._unlinked.commit(cleaned.where("fight_link IS NULL"))
-        self._fights.commit(standing_versions(cleaned.where("fight_link IS NOT NULL")))
+        self._fights.commit(cleaned.where("fight_link IS NOT NULL"))
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
@@ -95,3 +124,9 @@ class FightStore:
     def unlinked(self) -> DataFrame:
         """The updates that were set aside."""
         return self._unlinked.read()
+
+
+def read_stored_fights(spark: SparkSession, stored: str) -> DataFrame:
+    """The fights in the folder of a ``FightStore``, or in one that ``publish`` wrote."""
+    store = FightStore(spark, stored)
+    return store.read() if store.is_started() else read_by_year(spark, f"{stored}/fights")

@@ -1,6 +1,7 @@
 """The cleaner: from 29 columns of scraped text to 33 typed ones."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from ringside.functions.dates import LONG_FORM, date_in_form
 from ringside.functions.numbers import (
@@ -10,17 +11,20 @@ from ringside.functions.numbers import (
     sum_columns,
     to_long,
 )
-from ringside.functions.text import null_if_missing, strip
+from ringside.functions.sql import literal, quote
+from ringside.functions.text import null_if_missing
 from ringside.operators.columns import (
+    apply_schema,
+    columns_of_type,
     derive,
     normalize_column_names,
     nullify_tokens,
     require_columns,
-    strip_strings,
     summarize,
 )
+from ringside.operators.profiling import numeric_types
 from ringside.operators.versions import disputed_rows, drop_duplicate_rows
-from ringside.schemas import SIDES, STRIKE_TARGETS, UNKNOWN, both_sides
+from ringside.schemas import CLEAN_FIGHT_COLUMNS, SIDES, STRIKE_TARGETS, UNKNOWN, both_sides
 from ringside.workspace import materialize
 
 # Without these the derived columns could only be invented.
@@ -63,20 +67,46 @@ def clean_fights(raw: DataFrame, allow_lacking: bool = False) -> DataFrame:
     return derive(fights, **derived)
 
 
-def wrangle_fights(raw: DataFrame, allow_lacking: bool = False) -> DataFrame:
-    """Clean the rows and then drop repeats, so rows that differ only in their dirt become one."""
-    return drop_duplicate_rows(clean_fights(raw, allow_lacking))
+def wrangle_fights(
+    raw: DataFrame, allow_lacking: bool = False, extra_columns: bool = False
+) -> DataFrame:
+    """Clean the rows and then drop repeats, so rows that differ only in their dirt become one.
+
+    With ``extra_columns``, those of the caller's own columns that hold only numbers are typed too,
+    and their gaps are filled with 0. Otherwise they all stay text.
+    """
+    cleaned = clean_fights(raw, allow_lacking)
+    return drop_duplicate_rows(_type_extra_columns(cleaned) if extra_columns else cleaned)
+
+
+def _type_extra_columns(cleaned: DataFrame) -> DataFrame:
+    extra = cleaned.drop(*CLEAN_FIGHT_COLUMNS)
+    usual = [name for name in cleaned.columns if name not in extra.columns]
+    ordered = cleaned.selectExpr(*map(quote, usual + extra.columns))
+    typed = apply_schema(ordered, numeric_types(extra))
+    numeric = [name for name in columns_of_type(typed, NumericType) if name not in usual]
+    return derive(typed, **{name: f"coalesce({quote(name)}, 0)" for name in numeric})
+
+
+def extra_cells(cleaned: DataFrame) -> DataFrame:
+    """One row per cleaned row and extra column, with the column's type and its number or text."""
+    cell = "STRUCT<column_name STRING, data_type STRING, number_value DOUBLE, text_value STRING>"
+    cells = []
+    for column in cleaned.drop(*CLEAN_FIGHT_COLUMNS).schema:
+        kind, value = column.dataType.typeName(), quote(column.name)
+        values = f"NULL, {value}" if kind == "string" else f"{value}, NULL"
+        cells.append(f"CAST(struct({literal(column.name)}, '{kind}', {values}) AS {cell})")
+    listed = f"CAST(array({', '.join(cells)}) AS ARRAY<{cell}>)"
+    return cleaned.selectExpr("fight_link", f"inline({listed})")
 
 
-def disputed_fights(raw: DataFrame, stripped: bool = False) -> DataFrame:
+def disputed_fights(raw: DataFrame) -> DataFrame:
     """The distinct cleaned rows that lack a link or share it with a differing cleaned row.
 
     Equal raw rows are cleaned alike, so only the few links with differing raw rows are cleaned.
     """
-    link = null_if_missing(strip("fight_link") if stripped else "fight_link")
-    suspects = disputed_rows(derive(raw, fight_link=link), "fight_link")
-    cleaned = clean_fights(strip_strings(suspects) if stripped else suspects)
-    return disputed_rows(materialize(cleaned, "suspects"), "fight_link")
+    suspects = disputed_rows(derive(raw, fight_link=null_if_missing("fight_link")), "fight_link")
+    return disputed_rows(materialize(clean_fights(suspects), "suspects"), "fight_link")
 
 
 def coercion_losses(raw: DataFrame) -> DataFrame:

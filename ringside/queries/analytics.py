@@ -1,18 +1,14 @@
 """Checks, careers, reports, ratings and models over the published fights."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.analytics import bouts, careers, identities, models, quality, ratings, reports
-from ringside.plans import jobs, pages
-from ringside.plans.publish import published_fights, updated_fights
+from ringside.plans import analyses, jobs, pages
+from ringside.plans.publish import published_fights
 from ringside.plans.wrangle import disputed_fights
 from ringside.sources.tables import load_table
 from ringside.workspace import scratch_folder
 
-HELD_OUT_FROM = date(2022, 1, 1)
-
 
 def validate_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published fights whose values contradict each other, by rule."""
@@ -65,6 +61,11 @@ def prefight_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.prefight_form(fighter_bouts(spark, data_dir))
 
 
+def common_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How both sides of each fight had fared against the opponents they had both already met."""
+    return careers.common_opponents(fighter_bouts(spark, data_dir))
+
+
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of fighters who met more than once."""
     return careers.head_to_head(_fights(spark, data_dir))
@@ -122,23 +123,29 @@ def fighter_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_fighter_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lasting fighter id for each side of the published and later scraped fights."""
-    updates = load_table(spark, data_dir, "fight_updates")
-    return identities.resolve_fighter_identities(updated_fights(_fights(spark, data_dir), updates))
+    folder = scratch_folder(spark, "store")
+    jobs.run_upsert(spark, data_dir, folder)
+    return analyses.run_identities(spark, folder, folder)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fighter's record and rating before and after the later scrapes are merged in."""
+    return analyses.run_correction_impact(spark, data_dir, scratch_folder(spark, "impact"))
 
 
 def predict_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance that the first fighter wins, for the held-out fights."""
-    return models.predict_winner(_fights(spark, data_dir), HELD_OUT_FROM)
+    return models.predict_winner(_fights(spark, data_dir), models.HELD_OUT_FROM)
 
 
 def predict_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chances of a knockout, a submission and a decision, for the held-out fights."""
-    return models.predict_method(_fights(spark, data_dir), HELD_OUT_FROM)
+    return models.predict_method(_fights(spark, data_dir), models.HELD_OUT_FROM)
 
 
 def impute_control_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated control time for the bouts that lack it and for the held-out ones."""
-    return models.impute_control_time(_fights(spark, data_dir), HELD_OUT_FROM)
+    return models.impute_control_time(_fights(spark, data_dir), models.HELD_OUT_FROM)
 
 
 def fighter_styles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ringside.operators import columns, profiling, sketches, versions
 from ringside.operators.columns import derive
 from ringside.plans import jobs, wrangle
 from ringside.schemas import COUNT_COLUMNS, SIDES, UNKNOWN, both_sides
-from ringside.sources import csv_files
+from ringside.sources import csv_files, csv_records
 from ringside.sources.csv_tables import save_csv
 from ringside.sources.tables import load_table, read_table, table_path
 from ringside.workspace import scratch_folder
@@ -48,6 +48,11 @@ def upsert_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_upsert(spark, data_dir, scratch_folder(spark, "store"), [datetime(2025, 2, 1)])
 
 
+def consolidate_fights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master table from all four sources of fights, with each bout once."""
+    return jobs.run_consolidate(spark, data_dir, scratch_folder(spark, "master"))
+
+
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fights as saved in standard CSV and read back."""
     return save_csv(_raw(spark, data_dir), f"{scratch_folder(spark, 'export')}/fight_details")
@@ -60,8 +65,7 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each archived CSV file turns out to have."""
-    files = csv_files.cut_long_files(_files(spark, data_dir))
-    cells = derive(csv_files.file_cells(files), value=null_if_missing("value"))
+    cells = derive(csv_files.file_cells(_files(spark, data_dir)), value=null_if_missing("value"))
     return profiling.infer_group_types(cells, ["file_id", "column_name"], "value")
 
 
@@ -180,4 +184,4 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "csv_files").select("file_id", "content")
+    return csv_records.read_contents(load_table(spark, data_dir, "csv_files"))

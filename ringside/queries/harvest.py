@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.plans import harvest, jobs
-from ringside.sources.csv_tables import write_csv
+from ringside.schemas import DERIVED_COLUMNS
+from ringside.sources.csv_tables import read_csv, write_csv
 from ringside.workspace import save, scratch_folder
 
 
@@ -32,6 +33,19 @@ def pages_to_clean_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_pages_to_clean_fights(spark, data_dir, scratch_folder(spark, "harvest"))
 
 
+def harvest_then_wrangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fight as the harvest leaves it in CSV, with what a separate cleaning run derives."""
+    raw, processed = scratch_folder(spark, "raw"), scratch_folder(spark, "processed")
+    jobs.run_harvest(spark, data_dir, raw, all_values=True)
+    derived = jobs.run_wrangle_harvest(spark, raw, processed).select("fight_link", *DERIVED_COLUMNS)
+    return read_csv(spark, f"{raw}/fight_details").join(derived, "fight_link")
+
+
+def harvest_fighters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fighters by their own addresses, and how many fights on their profiles are missing."""
+    return jobs.run_harvest_fighters(spark, data_dir, scratch_folder(spark, "harvest"))
+
+
 def incremental_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fights of the events that earlier crawls have not saved."""
     return jobs.run_incremental_harvest(spark, data_dir, scratch_folder(spark, "harvest"))

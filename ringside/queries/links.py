@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringside.operators import fetches, links, sketches
 from ringside.plans import crawl, jobs, pages
 from ringside.sources.tables import load_table, read_table
-from ringside.workspace import scratch_folder
+from ringside.workspace import materialize, scratch_folder
 
 
 def seed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def follow_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with the title of the stored page that it leads to."""
     requests = _requests(spark, data_dir).select("link_id", "parent_url", "pos", "url_key")
     titles = pages.page_titles(load_table(spark, data_dir, "fetched_pages"))
-    followed = links.follow_links(requests, titles)
+    followed = links.follow_links(materialize(requests, "requests"), titles)
     return followed.select(*requests.columns, "fetch_id", "title").distinct()
 
 
@@ -45,10 +45,14 @@ def unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all addresses still to fetch, screened against a Bloom filter of the fetched ones."""
-    summary = f"{scratch_folder(spark, 'frontier')}/fetched_filter"
-    sketches.save_membership_filter(links.keyed(_fetches(spark, data_dir)), "url_key", summary)
-    linked = _requests(spark, data_dir).select("url_key").distinct()
-    return sketches.drop_probable_members(linked, "url_key", summary)
+    folder = scratch_folder(spark, "frontier")
+    jobs.run_fetch_summary(spark, data_dir, folder)
+    return jobs.run_screen_links(spark, data_dir, folder, folder)
+
+
+def plan_next_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ordered queue per host of the listings, retries and gaps for the next crawl."""
+    return jobs.run_next_crawl(spark, data_dir, scratch_folder(spark, "frontier"))
 
 
 def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ TABLE_SCHEMAS = {
         "link_id bigint, found_at timestamp_ntz, parent_url string, pos int, href string"
     ),
     "raw_fights": text_schema(RAW_FIGHT_COLUMNS),
+    "backfill_fights": text_schema(RAW_FIGHT_COLUMNS),
     "raw_event_links": "event_link string",
     "fight_updates": (
         f"update_id bigint, scraped_at timestamp_ntz, {text_schema(RAW_FIGHT_COLUMNS)}"

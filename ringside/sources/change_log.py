@@ -1,12 +1,28 @@
 """A table that is changed by adding numbered batches of rows, on plain Parquet."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ringside.workspace import finished_folders
+from ringside.operators.columns import derive
+from ringside.operators.skew import spread_join
+from ringside.workspace import estimated_bytes, finished_folders, fits_broadcast, release, write_own
+
+_BUCKETS = 4096
+
+
+class _Folder(NamedTuple):
+    """The rows of the batches ``first`` to ``last``, merged."""
+
+    first: int
+    last: int
+
+    def __str__(self) -> str:
+        return f"batches-{self.first}-{self.last}"
 
 
 @dataclass(frozen=True)
@@ -14,61 +30,101 @@ class ChangeLog:
     """Each batch is one folder, and the table is ``merge`` applied to the finished batches.
 
     A commit therefore writes only its own rows, a stop in the middle of one leaves the previous
-    table readable, and committing a number again replaces that batch instead of doubling it.
-    ``merge`` must give the same result whether or not some of its input was merged before. Every
-    ``compact_every`` batches the merged table is stored, so that reads stay short. Folders numbered
-    below the newest ``merged`` one are then no longer read and may be expired. Only one job at a
-    time may write.
+    table readable, and committing the last number again replaces that batch instead of doubling it.
+    ``merge`` must give the same result whether or not some of its input was merged before. Only one
+    job at a time may write.
+
+    If ``merge`` combines only rows with the same ``key``, rows are stored in the order of that
+    column's hash bucket, and looking up a few keys reads only the Parquet pages of their buckets.
+
+    When ``max_folders`` have piled up, the newest are merged into one. A large folder is rewritten
+    only once half as many bytes have come after it. Replaced folders that the same run wrote are
+    removed at the next such merge, which gives readers time to finish. Those of earlier runs are
+    never removed here; ``superseded`` names them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 20
+    key: str | None = None
+    max_folders: int = 20
 
     def next_number(self) -> int:
         """The number after that of the last finished batch, or 0 for a new table."""
-        return max((n for _, n in self._finished()), default=-1) + 1
+        return max((folder.last for folder in self._finished()), default=-1) + 1
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Store the rows as the given batch, or as the next one, and return them as stored."""
+        """Merge the rows, store them as the given batch or the next, and return them as stored."""
         number = self.next_number() if number is None else number
-        batch = f"{self.path}/batch-{number}"
-        _write(rows, batch)
-        if self.merge and (number + 1) % self.compact_every == 0:
-            # The newest batch stays out, since a restarted stream may have to write it again.
-            if ("merged", number - 1) not in self._finished():
-                _write(self.read(before=number), f"{self.path}/merged-{number - 1}")
-        return self.spark.read.schema(self.schema).parquet(batch)
-
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """Return the table, or the table as it stood before the given batch.
-
-        With ``keys``, only the rows that match one of them on all its columns are merged.
-        """
-        rows = self.unmerged(before)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+        batch = _Folder(number, number)
+        self._write(rows, batch)
+        # The newest batch stays out, since a restarted stream may have to write it again.
+        if len(older := self._live(before=number)) >= max(self.max_folders, 2):
+            self._compact(older)
+        return self._scan([batch])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Return the table, or the table as it stood before its last batch, given that number."""
+        folders = self._live(before)
+        oldest, newer = self._scan(folders[:1]), self._scan(folders[1:])
+        if len(folders) < 2:
+            return oldest
+        if not (self.key and fits_broadcast(changed := newer.select(self.key))):
+            return self._merged(oldest.union(newer))
+        # Most rows are in the oldest folder and have nothing to be merged with.
+        untouched, touched = (oldest.join(changed, self.key, how) for how in ("anti", "semi"))
+        return self._merged(newer.unionByName(touched)).unionByName(untouched)
+
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose ``key`` is in that column of a stored table."""
+        keys = keys.select(self.key).distinct()
+        buckets = keys.selectExpr(self._bucket()).distinct().collect()
+        wanted = ", ".join(str(bucket) for (bucket,) in buckets) or "NULL"
+        rows = self._scan(self._live(before), f"_bucket IN ({wanted})")
+        return self._merged(spread_join(rows, keys, self.key, "left_semi").select(rows.columns))
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read, and that a retention policy may remove."""
+        return [f"{self.path}/{old}" for old in sorted({*self._finished()} - {*self._live()})]
+
+    def _compact(self, folders: list[_Folder]) -> None:
+        for old in self.superseded():
+            release(self.spark, old)
+        sizes = [estimated_bytes(self._scan([folder])) for folder in folders]
+        outgrown = (n for n in range(len(sizes) - 2) if sizes[n] <= 2 * sum(sizes[n + 1 :]))
+        chosen = folders[next(outgrown, -2) :]
+        self._write(self._scan(chosen), _Folder(chosen[0].first, chosen[-1].last))
+
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+        rows = self._merged(rows)
+        if self.key:
+            rows = derive(rows, _bucket=self._bucket()).hint("rebalance", "_bucket")
+            rows = rows.sortWithinPartitions("_bucket")
+        write_own(rows, f"{self.path}/{folder}")
+
+    def _scan(self, folders: Sequence[_Folder], condition: str = "true") -> DataFrame:
+        columns = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
+        reader = self.spark.read.schema(f"{columns}, _bucket int")
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.where(condition).drop("_bucket")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows) if self.merge else rows
 
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored rows that ``read`` would merge, which can be searched without a shuffle."""
-        finished = [(kind, n) for kind, n in self._finished() if before is None or n < before]
-        start = max((n for kind, n in finished if kind == "merged"), default=-1)
-        folders = [
-            f"{self.path}/{kind}-{n}"
-            for kind, n in finished
-            if (n == start if kind == "merged" else n > start)
-        ]
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _finished(self) -> list[tuple[str, int]]:
-        names = (name.partition("-") for name in finished_folders(self.spark, self.path))
-        return [(kind, int(number)) for kind, _, number in names]
-
-
-def _write(rows: DataFrame, folder: str) -> None:
-    # A folder counts as finished once it has its _SUCCESS marker, which some clusters turn off.
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, mode="overwrite")
+    def _bucket(self) -> str:
+        return f"int(pmod(xxhash64(string({self.key})), {_BUCKETS}))"
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        """The finished folders that no other one covers, oldest first."""
+        live: list[_Folder] = []
+        for folder in sorted(self._finished(), key=lambda folder: (folder.first, -folder.last)):
+            is_covered = live and folder.last <= live[-1].last
+            if not is_covered and (before is None or folder.last < before):
+                live.append(folder)
+        return live
+
+    def _finished(self) -> list[_Folder]:
+        names = finished_folders(self.spark, self.path)
+        found = filter(None, (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in names))
+        return [_Folder(int(match[1]), int(match[2])) for match in found]

@@ -1,122 +1,23 @@
-"""Folders of CSV files that each have their own header.
+"""CSV files that each have their own header.
 
 Spark's CSV reader lays one header over all files by position, and cannot tell an unclosed quote
-from a closed one. Here each file's columns are matched by name, with built-in functions only.
+from a closed one. Here the pieces of ``csv_records`` are split into fields, and each file's columns
+are matched by name, with built-in functions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ringside.functions.sql import group, literal, literals, matches, quote
+from ringside.functions.sql import group, literal, literals, once, quote
 from ringside.functions.text import column_name
-from ringside.operators.columns import derive, summarize
-from ringside.operators.skew import spread_join
-from ringside.workspace import estimated_bytes, materialize
-
-# RFC 4180, with LF or CRLF. A quote opens a field only at its start, and may run to the file's end.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-# A record, after any byte-order mark and blank lines.
-_RECORD = rf"(?:^\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-
-_FOLDER_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-_FILE_COLUMNS = ("_metadata.file_path AS file_path", "value AS content")
-
-# A larger file is shared among tasks, in blocks of at most this many lines.
-WHOLE_FILE_BYTES = 8 << 20
-LINES_PER_BLOCK = 5_000
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files under the folder, as ``file_path`` and ``content``.
-
-    A large file comes as several rows, each a CSV text with the file's header and whole records.
-    """
-    whole = spark.read.text(folder, wholetext=True, **_FOLDER_OPTIONS)
-    is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
-    files = whole.where(is_small).selectExpr(*_FILE_COLUMNS).union(_empty_files(spark, folder))
-    if estimated_bytes(whole) <= WHOLE_FILE_BYTES:
-        return files
-    lines = spark.read.text(folder, lineSep="\n", **_FOLDER_OPTIONS).where(f"NOT {is_small}")
-    return files.union(_pieces(_blocks(lines)))
-
-
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_files``, as a stream of the files that land under the folder."""
-    whole = spark.readStream.text(folder, wholetext=True, **_FOLDER_OPTIONS)
-    return cut_long_files(whole.selectExpr(*_FILE_COLUMNS), "_metadata.file_size")
-
-
-def cut_long_files(files: DataFrame, size: str = "octet_length(content)") -> DataFrame:
-    """Deal out each long ``content`` as several CSV texts with its header and whole records."""
-    runs = f"regexp_extract_all(content, {literal(f'(?:{_RECORD}){{1,{LINES_PER_BLOCK}}}+')}, 0)"
-    long = derive(files.where(f"{size} > {WHOLE_FILE_BYTES}"), header=group("content", _RECORD))
-    pieces = long.selectExpr("* EXCEPT (content)", f"posexplode({runs}) AS (piece, text)")
-    pieces = pieces.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    content = "IF(piece = 0, '', header || '\\r\\n') || text"
-    return files.where(f"{size} <= {WHOLE_FILE_BYTES}").union(
-        derive(pieces, content=content).select(files.columns)
-    )
-
-
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no bytes, which Spark lists but gives no row for. No file is opened."""
-    found = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
-    paths = [path.replace("file:///", "file:/") for path in found.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-    empty = listed.join(found.select("_metadata.file_path"), "file_path", "left_anti")
-    return derive(empty, content="''")
-
-
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Gather lines into blocks, and find where each would end if it began outside or in quotes."""
-    place = "struct(_metadata.file_block_start, monotonically_increasing_id() AS line)"
-    lines = lines.selectExpr(*_FILE_COLUMNS, f"{place} AS place")
-    blocks = summarize(
-        derive(lines, block=f"struct(place.file_block_start, place.line DIV {LINES_PER_BLOCK})"),
-        ["file_path", "block"],
-        text="array_join(sort_array(collect_list(struct(place, content))).content, '\\n') || '\\n'",
-    )
-    ends_quoted = rf'^(?:{_FIELD}(?:,|\r?\n))*+"{_QUOTED_TEXT}\z'
-    blocks = derive(
-        blocks,
-        from_outside=matches("text", ends_quoted),
-        from_inside=matches("""'"' || text""", ends_quoted),
-    )
-    return materialize(blocks, "blocks")
-
-
-def _pieces(blocks: DataFrame) -> DataFrame:
-    """Append each block that begins in quotes to the one before, and repeat the header in each.
-
-    A block either fixes the quoting state, keeps it or flips it. So the state after any block is
-    the last one fixed, flipped once per flip since, and only these flags pass through a window.
-    """
-    so_far = "OVER (PARTITION BY file_path ORDER BY block)"
-    flips = f"count_if(from_outside AND NOT from_inside) {so_far}"
-    fixed = f"last(IF(from_outside = from_inside, from_inside != flipped, NULL), true) {so_far}"
-    states = derive(blocks.drop("text"), flipped=f"boolean({flips} & 1)")
-    states = derive(states, ends_quoted=f"coalesce({fixed}, false) != flipped")
-    states = derive(states, piece=f"count_if(NOT ends_quoted) {so_far} - int(NOT ends_quoted)")
-    pieces = summarize(
-        blocks.join(states.select("file_path", "block", "piece"), ["file_path", "block"]),
-        ["file_path", "piece"],
-        text="array_join(sort_array(collect_list(struct(block, text))).text, '')",
-    )
-    pieces = materialize(derive(pieces, first_record=group("text", _RECORD)), "pieces")
-    pieces = pieces.where("first_record != ''")
-    headers = summarize(pieces, ["file_path"], header="min(struct(piece, first_record))")
-    return spread_join(pieces, headers, "file_path").selectExpr(
-        "file_path",
-        "IF(piece = header.piece, '', header.first_record || '\\r\\n') || text AS content",
-    )
+from ringside.operators.columns import derive
+from ringside.sources.csv_records import FIELD, QUOTED_TEXT
 
 
 def header_fields(files: DataFrame) -> DataFrame:
     """One row per header field: ``position``, ``raw_name``, ``column_name`` and ``clashes``."""
-    fields = _with_header(files).selectExpr(
+    fields = _with_header(files.drop("records", "fault").distinct()).selectExpr(
         *_identity(files), "_names", "_clashing", "posexplode(_header) AS (position, raw_name)"
     )
     return derive(
@@ -124,20 +25,30 @@ def header_fields(files: DataFrame) -> DataFrame:
     ).drop("_names", "_clashing")
 
 
-def parse_files(files: DataFrame, columns: Sequence[str], needed: Sequence[str] = ()) -> DataFrame:
+def accepted_names(files: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
+    """Each distinct ``column_name`` in the headers of the files that are not refused."""
+    headers = _with_header(files.select("header").distinct(), needed).where("_refusal IS NULL")
+    return headers.selectExpr("explode(_names) AS column_name").distinct()
+
+
+def parse_files(
+    files: DataFrame, columns: Sequence[str] | Mapping[str, str], needed: Sequence[str] = ()
+) -> DataFrame:
     """One row per record or refused file, with the given text columns matched by name.
 
     Absent columns, absent fields and empty fields are null. ``problem`` is null for a sound record.
-    Otherwise it says why the ``record`` is malformed, or why the whole file is refused: it has no
-    header, its names clash, or it lacks a ``needed`` column.
+    Otherwise it says why the ``record`` is malformed, or why the whole file is refused: it is no
+    CSV file or has no header, its names clash, or it lacks a ``needed`` column. A mapping of
+    columns gives each another name in the result.
     """
+    aliases = map(quote, columns.values() if isinstance(columns, Mapping) else columns)
     places = f"transform(array({literals(columns)}), name -> int(array_position(_names, name)) - 1)"
     records = _records(derive(_with_header(files, needed), _places=places))
     return records.selectExpr(
         *_identity(files),
         "problem",
         "nvl2(problem, record, NULL) AS record",
-        *(f"nullif(get(_fields, _places[{n}]), '') AS {quote(c)}" for n, c in enumerate(columns)),
+        *(f"nullif(get(_fields, _places[{n}]), '') AS {alias}" for n, alias in enumerate(aliases)),
     )
 
 
@@ -157,7 +68,7 @@ def file_cells(files: DataFrame) -> DataFrame:
 
     Each column of an accepted file also has one null cell, so that it shows even without records.
     """
-    accepted = derive(_with_header(files), _body="array_append(_body, NULL)")
+    accepted = derive(_with_header(files), records="array_append(records, NULL)")
     return (
         _records(accepted)
         .where("problem IS NULL")
@@ -169,14 +80,12 @@ def file_cells(files: DataFrame) -> DataFrame:
 
 
 def _identity(files: DataFrame) -> list[str]:
-    return [quote(name) for name in files.columns if name != "content"]
+    return [quote(name) for name in files.columns if name not in ("header", "records", "fault")]
 
 
 def _with_header(files: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
-    """Split each file into its header and its other records, and judge the header."""
-    records = f"array_remove(regexp_extract_all(content, {literal(_RECORD)}), '')"
-    split = derive(files, _first=f"nullif({group('content', _RECORD)}, '')", _all=records)
-    split = derive(split, _header=_fields("_first"), _body="slice(_all, 2, size(_all))")
+    """Split the header into its names, and judge it."""
+    split = derive(files, _header=_fields("header"))
     named = derive(split, _names=f"transform(_header, name -> {column_name('name')})")
     checked = derive(
         named,
@@ -195,26 +104,24 @@ def _with_header(files: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
 
 def _records(files: DataFrame) -> DataFrame:
     """Give a refused file one row and any other file one per record, split into ``_fields``."""
-    records = derive(files, record="explode(IF(_refusal IS NULL, _body, array(NULL)))")
+    records = derive(files, record="explode(IF(_refusal IS NULL, records, array(NULL)))")
     return derive(
-        derive(records, _fields=f"explode(array({_fields('record')}))"),
+        derive(records, _fields=once(_fields("record"))),
         problem="""CASE
+            WHEN header IS NULL THEN coalesce(fault, _refusal)
             WHEN record IS NULL THEN _refusal
-            WHEN _fields IS NULL THEN 'unclosed quote'
+            WHEN fault IS NOT NULL THEN fault
             WHEN size(_fields) > size(_names) THEN 'too many fields'
             END""",
     )
 
 
 def _fields(record: str) -> str:
-    """The record's fields without their quoting; null if its last quote is never closed."""
-    opening = f'^"({_QUOTED_TEXT})"'
+    """The record's fields without their quoting."""
+    opening = f'^"({QUOTED_TEXT})"'
     unquoted = f"""replace({group("field", opening)}, '""', '"')
         || regexp_replace(field, {literal(opening)}, '')"""
-    unclosed = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-    return f"""CASE
-        WHEN NOT contains({record}, '"') THEN split({record}, ',')
-        WHEN NOT {matches(record, unclosed)} THEN transform(
-            regexp_extract_all(',' || {record}, {literal(f",({_FIELD})")}),
-            field -> IF(startswith(field, '"'), {unquoted}, field))
-        END"""
+    fields = f"""transform(
+        regexp_extract_all(',' || {record}, {literal(f",({FIELD})")}),
+        field -> IF(startswith(field, '"'), {unquoted}, field))"""
+    return f"""IF(contains({record}, '"'), {fields}, split({record}, ','))"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringside.schemas import TABLE_SCHEMAS
 from ringside.sources.csv_tables import read_csv
-from ringside.workspace import estimated_bytes
+from ringside.workspace import estimated_bytes, materialize
 
 # Parsing or cleaning this many stored bytes keeps a task busy for about a quarter of a second.
 _WORTH_A_TASK_BYTES = 256 << 10
@@ -26,8 +26,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a ``parquet`` or ``csv`` table with whatever columns it has."""
-    return use_all_cores(read_csv(spark, path) if fmt == "csv" else spark.read.load(path, fmt))
+    """Read a ``parquet`` or ``csv`` table with whatever columns it has.
+
+    A CSV file with quoted line breaks can be read by only one task. It is therefore converted once,
+    and all further work is shared.
+    """
+    if fmt == "csv":
+        return use_all_cores(materialize(read_csv(spark, path), "raw"))
+    return use_all_cores(spark.read.load(path, fmt))
 
 
 def stream_table(

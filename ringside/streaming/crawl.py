@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ringside.functions.dates import hour_start
 from ringside.functions.urls import key_host
 from ringside.operators.columns import derive, summarize
-from ringside.operators.fetches import USABLE, requested_keys
+from ringside.operators.fetches import USABLE
 from ringside.operators.links import keyed, link_requests
 from ringside.sources.change_log import ChangeLog
-from ringside.streaming.runtime import append_to_table, apply_batches, first_arrivals
-from ringside.workspace import materialize
+from ringside.streaming.runtime import apply_batches
 
 _FRONTIER_TIMES = ("first_found_at", "first_tried_at", "first_usable_at")
 
@@ -27,18 +26,31 @@ _HEALTH_COUNTS = {
 def start_request_queue(
     links: DataFrame, fetches: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Queue each linked address once, unless the fixed table ``fetches`` has requested it."""
-    requests = first_arrivals(link_requests(links).select("url_key", "link_id", "url"), ["url_key"])
-    # A left join stays above the deduplication, where no key is hot any more.
-    requested = derive(materialize(requested_keys(fetches), "requested"), requested="true")
-    new = requests.join(requested, "url_key", "left").where("requested IS NULL").drop("requested")
-    return append_to_table(new, output, "queue", every)
+    """Queue each linked address once, unless the stream ``fetches`` has brought it by then.
+
+    Fetched and linked keys go into one keyed state, so a batch costs only its own rows. A key is
+    new if all its sightings are links with the same batch time.
+    """
+    linked = link_requests(links).selectExpr("url_key", "struct(link_id, url) AS link")
+    sightings = linked.unionByName(keyed(fetches).select("url_key"), allowMissingColumns=True)
+    # Counts would not do here. Spark drops them from the state when only one stream has new rows.
+    known = summarize(
+        derive(sightings, batch_time="current_timestamp()"),
+        ["url_key"],
+        first_link="min(link)",
+        is_new="min(batch_time) = max(batch_time) AND NOT any(link IS NULL)",
+    )
+    new = known.where("is_new").select("url_key", "first_link.*")
+    return apply_batches(new, output, _queue(links.sparkSession, output).commit, every)
 
 
 def read_request_queue(spark: SparkSession, output: str) -> DataFrame:
     """The queued requests: ``url_key``, and the ``link_id`` and ``url`` of one link to it."""
-    schema = "url_key string, link_id bigint, url string"
-    return spark.read.schema(schema).parquet(f"{output}/queue")
+    return _queue(spark, output).read()
+
+
+def _queue(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/queue", "url_key string, link_id bigint, url string")
 
 
 def start_frontier(
@@ -55,11 +67,8 @@ def start_frontier(
         "fetched_at AS first_tried_at",
         f"IF({USABLE}, fetched_at, NULL) AS first_usable_at",
     )
-
-    def commit(batch: DataFrame, number: int) -> None:
-        _frontier(batch.sparkSession, output).commit(_earliest(batch), number)
-
-    return apply_batches(found.unionByName(tried, allowMissingColumns=True), output, commit, every)
+    sightings = found.unionByName(tried, allowMissingColumns=True)
+    return apply_batches(sightings, output, _frontier(links.sparkSession, output).commit, every)
 
 
 def read_frontier(spark: SparkSession, output: str) -> DataFrame:
@@ -74,7 +83,7 @@ def read_frontier(spark: SparkSession, output: str) -> DataFrame:
 
 def _frontier(spark: SparkSession, output: str) -> ChangeLog:
     schema = "url_key string, " + ", ".join(f"{name} timestamp_ntz" for name in _FRONTIER_TIMES)
-    return ChangeLog(spark, f"{output}/frontier", schema, _earliest)
+    return ChangeLog(spark, f"{output}/frontier", schema, _earliest, "url_key")
 
 
 def _earliest(sightings: DataFrame) -> DataFrame:
@@ -96,7 +105,7 @@ def start_fetch_health(fetches: DataFrame, output: str, every: str | None = None
         hours = summarize(batch, ["host", "hour_start"], **counts)
         _health(batch.sparkSession, output).commit(hours, number)
 
-    return apply_batches(first_arrivals(outcomes, ["fetch_id"]), output, commit, every)
+    return apply_batches(outcomes.dropDuplicates(["fetch_id"]), output, commit, every)
 
 
 def read_fetch_health(spark: SparkSession, output: str) -> DataFrame:

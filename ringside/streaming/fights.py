@@ -19,7 +19,8 @@ from ringside.schemas import (
     text_schema,
 )
 from ringside.sources.change_log import ChangeLog
-from ringside.sources.csv_files import parse_files
+from ringside.sources.csv_files import parse_files, set_aside
+from ringside.sources.csv_records import list_empty_files, read_files, watch_files
 from ringside.streaming.runtime import append_to_table, apply_batches, first_arrivals
 
 _PROBLEM_COLUMNS = ("file_path", "problem", "record")
@@ -32,7 +33,7 @@ def start_file_cleaner(files: DataFrame, output: str, every: str | None = None)
     Refused files and malformed records go to a folder of their own in the same commit. To know a
     row again, the stream remembers its SHA-256 digest and not the row.
     """
-    rows = clean_fights(parse_files(files, RAW_FIGHT_COLUMNS, NEEDED_COLUMNS))
+    rows = clean_fights(parse_files(read_files(files), RAW_FIGHT_COLUMNS, NEEDED_COLUMNS))
     content = f"""IF(problem IS NULL,
         to_json(struct({quote_all(CLEAN_FIGHT_COLUMNS)})),
         to_json(struct({quote_all(_PROBLEM_COLUMNS)})))"""
@@ -45,6 +46,23 @@ def start_file_cleaner(files: DataFrame, output: str, every: str | None = None)
     return append_to_table(new, output, "processed", every, partition_by="outcome")
 
 
+def start_empty_file_log(
+    spark: SparkSession, folder: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Set the folder's empty files aside. They start a batch of a stream, but give it no rows."""
+    log = _empty_files(spark, output)
+
+    def commit(_: DataFrame, number: int) -> None:
+        new = list_empty_files(spark, folder).join(log.read(number), "file_path", "left_anti")
+        log.commit(set_aside(parse_files(read_files(new), NEEDED_COLUMNS)), number)
+
+    return apply_batches(watch_files(spark, folder), log.path, commit, every)
+
+
+def _empty_files(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/empty_files", text_schema(_PROBLEM_COLUMNS))
+
+
 def read_cleaned_rows(spark: SparkSession, output: str) -> DataFrame:
     """The distinct cleaned rows of all files so far."""
     return _processed(spark, output, "cleaned").selectExpr(*CLEAN_FIGHT_COLUMNS)
@@ -52,7 +70,8 @@ def read_cleaned_rows(spark: SparkSession, output: str) -> DataFrame:
 
 def read_set_aside(spark: SparkSession, output: str) -> DataFrame:
     """The refused files and malformed records so far."""
-    return _processed(spark, output, "set_aside").select(*_PROBLEM_COLUMNS)
+    unfit = _processed(spark, output, "set_aside").select(*_PROBLEM_COLUMNS)
+    return unfit.union(_empty_files(spark, output).read())
 
 
 def _processed(spark: SparkSession, output: str, outcome: str) -> DataFrame:
@@ -66,20 +85,19 @@ def start_fighter_records(
     """Keep each fighter's record by the latest scrape of every fight.
 
     For the fights that a batch touches, it takes back what their previous version counted and adds
-    what the standing one counts. Only these differences are written.
+    what the standing one counts. Only those versions are read, and only the differences written.
     """
     scrapes = prepared_updates(
         updates.select("fight_link", *UPDATE_ORDER, *both_sides("name", "win_loss"))
     )
-    spark = updates.sparkSession
-    versions = ChangeLog(spark, f"{output}/versions", scrapes.schema, standing_versions)
+    spark, schema = updates.sparkSession, scrapes.schema
+    versions = ChangeLog(spark, f"{output}/versions", schema, standing_versions, "fight_link")
 
     def commit(batch: DataFrame, number: int) -> None:
-        arrived = versions.commit(standing_versions(batch), number)
-        before = versions.read(before=number, keys=arrived.select("fight_link"))
+        arrived = versions.commit(batch, number)
+        before = versions.look_up(arrived, before=number)
         after = standing_versions(before.union(arrived))
-        counted = _counts(after, +1).union(_counts(before, -1))
-        _records(spark, output).commit(_add_up(counted), number)
+        _records(spark, output).commit(_counts(after, +1).union(_counts(before, -1)), number)
 
     return apply_batches(scrapes, output, commit, every)
 
@@ -91,7 +109,7 @@ def read_fighter_records(spark: SparkSession, output: str) -> DataFrame:
 
 def _records(spark: SparkSession, output: str) -> ChangeLog:
     schema = "fighter string, " + ", ".join(f"{name} bigint" for name in _RECORD_COLUMNS)
-    return ChangeLog(spark, f"{output}/records", schema, _add_up)
+    return ChangeLog(spark, f"{output}/records", schema, _add_up, "fighter")
 
 
 def _counts(fights: DataFrame, sign: int) -> DataFrame:

@@ -1,76 +1,90 @@
 """The streaming jobs from paths to paths.
 
 Each job takes in what has arrived since it last ran with the same output folder, and returns its
-stored table. Given an interval as ``every``, it keeps running until it is stopped.
+stored table.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.sources.csv_files import watch_files
+from ringside.sources.csv_records import watch_files
 from ringside.sources.tables import read_table, stream_table
 from ringside.streaming import crawl, fights, pages
+from ringside.streaming.runtime import await_all
 
 
-def run_harvest(
-    spark: SparkSession, data_dir: str, output: str, every: str | None = None
-) -> DataFrame:
+class Pace(NamedTuple):
+    """With an interval as ``every``, a job keeps running until it is stopped.
+
+    ``files_per_batch`` cuts a backlog into batches, so that a failure repeats only one of them.
+    """
+
+    every: str | None = None
+    files_per_batch: int | None = None
+
+
+def run_harvest(spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the harvested fights up to date as pages arrive."""
     starts = read_table(spark, data_dir, "crawl_starts")
-    fetches = stream_table(spark, data_dir, "fetched_pages")
-    pages.start_harvest(starts, fetches, output, every).awaitTermination()
+    fetches = stream_table(spark, data_dir, "fetched_pages", pace.files_per_batch)
+    pages.start_harvest(starts, fetches, output, pace.every).awaitTermination()
     return pages.read_harvest(spark, output)
 
 
 def run_scrape_log(
-    spark: SparkSession, data_dir: str, output: str, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Extract fight pages as they arrive, into a growing log of scrapes."""
-    fetches = stream_table(spark, data_dir, "fetched_pages")
-    pages.start_scrape_log(fetches, output, every).awaitTermination()
+    fetches = stream_table(spark, data_dir, "fetched_pages", pace.files_per_batch)
+    pages.start_scrape_log(fetches, output, pace.every).awaitTermination()
     return pages.read_scrape_log(spark, output)
 
 
 def run_request_queue(
-    spark: SparkSession, data_dir: str, output: str, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Queue each newly linked address exactly once."""
-    links = stream_table(spark, data_dir, "found_links")
-    earlier = read_table(spark, data_dir, "fetched_pages")
-    crawl.start_request_queue(links, earlier, output, every).awaitTermination()
+    links = stream_table(spark, data_dir, "found_links", pace.files_per_batch)
+    # All earlier requests must be known before the first link is judged, so they are one batch.
+    earlier = stream_table(spark, data_dir, "fetched_pages")
+    crawl.start_request_queue(links, earlier, output, pace.every).awaitTermination()
     return crawl.read_request_queue(spark, output)
 
 
-def run_frontier(
-    spark: SparkSession, data_dir: str, output: str, every: str | None = None
-) -> DataFrame:
+def run_frontier(spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Track every linked address from pending to failed or fetched."""
-    links = stream_table(spark, data_dir, "found_links")
-    fetches = stream_table(spark, data_dir, "fetched_pages")
-    crawl.start_frontier(links, fetches, output, every).awaitTermination()
+    links = stream_table(spark, data_dir, "found_links", pace.files_per_batch)
+    fetches = stream_table(spark, data_dir, "fetched_pages", pace.files_per_batch)
+    crawl.start_frontier(links, fetches, output, pace.every).awaitTermination()
     return crawl.read_frontier(spark, output)
 
 
 def run_fetch_health(
-    spark: SparkSession, data_dir: str, output: str, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Count usable, redirected and failed fetches per host and hour."""
-    fetches = stream_table(spark, data_dir, "fetched_pages")
-    crawl.start_fetch_health(fetches, output, every).awaitTermination()
+    fetches = stream_table(spark, data_dir, "fetched_pages", pace.files_per_batch)
+    crawl.start_fetch_health(fetches, output, pace.every).awaitTermination()
     return crawl.read_fetch_health(spark, output)
 
 
 def run_file_cleaner(
-    spark: SparkSession, folder: str, output: str, every: str | None = None
+    spark: SparkSession, folder: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Clean scraper CSV files as they land in a folder."""
-    fights.start_file_cleaner(watch_files(spark, folder), output, every).awaitTermination()
+    files = watch_files(spark, folder, pace.files_per_batch)
+    await_all(
+        fights.start_file_cleaner(files, output, pace.every),
+        fights.start_empty_file_log(spark, folder, output, pace.every),
+    )
     return fights.read_cleaned_rows(spark, output)
 
 
 def run_fighter_records(
-    spark: SparkSession, data_dir: str, output: str, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep fighter records up to date from the feed of scrapes."""
-    updates = stream_table(spark, data_dir, "fight_updates")
-    fights.start_fighter_records(updates, output, every).awaitTermination()
+    updates = stream_table(spark, data_dir, "fight_updates", pace.files_per_batch)
+    fights.start_fighter_records(updates, output, pace.every).awaitTermination()
     return fights.read_fighter_records(spark, output)

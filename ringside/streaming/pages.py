@@ -7,24 +7,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringside.operators.columns import derive
 from ringside.operators.extraction import absent_values, explain_absent, extract_fields
-from ringside.operators.fetches import latest_fetch, usable_fetches
-from ringside.operators.skew import spread_join
-from ringside.operators.versions import latest
+from ringside.operators.fetches import FETCH_ORDER, latest_fetch, usable_fetches
+from ringside.operators.versions import changed_rows, drop_duplicate_rows, latest
 from ringside.plans import layout
 from ringside.plans.harvest import digest_pages, listing_requests, walk
 from ringside.plans.pages import fetches_of_kind
 from ringside.schemas import HARVESTED_COLUMNS, text_schema
 from ringside.sources.change_log import ChangeLog
-from ringside.streaming.runtime import append_to_table, apply_batches, first_arrivals
+from ringside.streaming.runtime import append_to_table, apply_batches
 from ringside.workspace import materialize
 
 _SCRAPE_ID = ("fetch_id", "fetched_at", "url_key")
+_LINK_SCHEMA = "url_key string, parent string"
 
 
 def start_scrape_log(fetches: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Log the values of every fetch of a fight page, and set the incomplete pages aside."""
     found = extract_fields(fetches_of_kind(fetches, "fight"), layout.FIGHT_VALUES)
-    found = first_arrivals(found.select(*_SCRAPE_ID, *layout.FIGHT_VALUES), ["fetch_id"])
+    found = found.select(*_SCRAPE_ID, *layout.FIGHT_VALUES).dropDuplicates(["fetch_id"])
     judged = derive(found, absent=absent_values(layout.FIGHT_VALUES))
     judged = derive(judged, outcome="IF(size(absent) = 0, 'accepted', 'rejected')")
     return append_to_table(judged, output, "scrapes", every, partition_by="outcome")
@@ -51,26 +51,40 @@ def start_harvest(
 ) -> StreamingQuery:
     """Keep the harvested fights up to date while pages arrive in any order.
 
-    Each page is parsed once, on arrival, and its digest is stored. A batch then rewrites only the
-    fights that its pages can affect, and marks those that are no longer reached or complete.
-    ``starts`` is a fixed table and must stay the same for the life of the output folder.
+    Each page is parsed once, on arrival, and its digest and links are stored by key. For the pages
+    that have changed, a batch looks up the fights that they lead or led to, and all pages that lead
+    to those. It walks just these, and writes only the fights that differ or are gone. ``starts`` is
+    a fixed table and must stay the same for the life of the output folder.
     """
     digests = digest_pages(usable_fetches(fetches))
     spark, seeds = starts.sparkSession, listing_requests(starts)
-    pages = ChangeLog(spark, f"{output}/digests", digests.schema, latest_fetch)
+    pages = ChangeLog(spark, f"{output}/digests", digests.schema, latest_fetch, "url_key")
+    links = ChangeLog(spark, f"{output}/links", _LINK_SCHEMA, drop_duplicate_rows, "url_key")
     fights = _harvested(spark, output)
 
     def commit(batch: DataFrame, number: int) -> None:
-        arrived = pages.commit(latest_fetch(batch), number)
+        arrived = pages.commit(batch, number)
         if number == 0:
-            changes = walk(seeds, lambda requests: arrived).keyed_fights()
-        else:
-            affected, needed = _surroundings(arrived.select("url_key"), pages.unmerged())
-            nearby = materialize(pages.read(keys=needed), "digests")
-            found = walk(seeds, lambda requests: nearby).keyed_fights().join(affected, "url_key")
-            had = fights.read(before=number, keys=affected).where("fight_link IS NOT NULL")
-            changes = found.join(had.select("url_key"), "url_key", "full")
-        fights.commit(derive(changes, batch=f"{number}L"), number)
+            links.commit(_links(arrived), number)
+            found = walk(seeds, lambda requests: arrived).keyed_fights()
+            fights.commit(derive(found, batch="0L"), number)
+            return
+        changed = _changed_versions(pages.look_up(arrived, before=number), arrived)
+        if changed.isEmpty():
+            return
+        links.commit(_links(changed), number)
+
+        events = _widen(changed, changed.selectExpr("explode(event_keys)"))
+        lists = changed.select("fight_keys").union(pages.look_up(events).select("fight_keys"))
+        affected = _widen(events, lists.selectExpr("explode(fight_keys)"))
+        with_events = _widen(affected, links.look_up(affected).select("parent"))
+        with_listings = _widen(with_events, links.look_up(with_events).select("parent"))
+
+        nearby = materialize(pages.look_up(with_listings), "digests")
+        near_seeds = seeds.join(with_listings, "url_key", "left_semi")
+        found = walk(near_seeds, lambda requests: nearby).keyed_fights().join(affected, "url_key")
+        had = fights.look_up(affected, before=number).where("fight_link IS NOT NULL")
+        fights.commit(derive(changed_rows(found, had, ["url_key"]), batch=f"{number}L"), number)
 
     return apply_batches(digests, output, commit, every)
 
@@ -84,24 +98,22 @@ def _harvested(spark: SparkSession, output: str) -> ChangeLog:
     """The fights by key. A row without a ``fight_link`` marks a fight that has disappeared."""
     schema = f"{text_schema(('url_key', *HARVESTED_COLUMNS))}, batch bigint"
     newest = partial(latest, keys=["url_key"], order=["batch"])
-    return ChangeLog(spark, f"{output}/fights", schema, newest)
+    return ChangeLog(spark, f"{output}/fights", schema, newest, "url_key")
 
 
-def _surroundings(keys: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The keys whose fights can change with these pages, and the pages needed to judge them.
+def _changed_versions(before: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The old and the new digest of each page whose current content the arrivals change."""
+    before = materialize(before, "digests")
+    versions = before.union(latest_fetch(before.union(arrived))).drop(*FETCH_ORDER)
+    return materialize(versions.groupBy(versions.columns).count().where("count = 1"), "changed")
+
+
+def _links(digests: DataFrame) -> DataFrame:
+    """Each key that the pages link to as an event or a fight, with the linking ``parent``."""
+    targets = "explode(array_compact(event_keys || fight_keys))"
+    return digests.selectExpr(targets, "url_key").toDF("url_key", "parent")
 
-    The first are found by following links down and the second by following them back up. The
-    digests include replaced ones, so links that have just vanished count too.
-    """
 
-    def widen(keys: DataFrame, links: str, known: str, new: str) -> DataFrame:
-        edges = digests.selectExpr("url_key AS parent", f"explode({links}) AS child")
-        added = spread_join(edges, keys.toDF(known), known, "left_semi").select(new)
-        return materialize(keys.union(added).distinct(), "keys")
-
-    for links in ("event_keys", "fight_keys"):
-        keys = widen(keys, links, known="parent", new="child")
-    affected = keys
-    for links in ("fight_keys", "event_keys"):
-        keys = widen(keys, links, known="child", new="parent")
-    return affected, keys
+def _widen(keys: DataFrame, more: DataFrame) -> DataFrame:
+    both = keys.select("url_key").union(more).where("url_key IS NOT NULL")
+    return materialize(both.distinct(), "keys")

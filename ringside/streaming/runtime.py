@@ -12,7 +12,7 @@ _LANES = 64
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let one row per key through, ever. The state holds only the keys.
+    """Let one row per key through, ever, where some keys may be hot. The state holds only keys.
 
     Streaming deduplication has no map-side step, so all copies of a hot key would meet in one task.
     They are first thinned to one per lane, a row's lane being set by the task that read it.
@@ -32,13 +32,26 @@ def append_to_table(
 def apply_batches(
     stream: DataFrame, output: str, apply: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
-    """Hand each batch and its number to ``apply``, which sees a batch again after a stop in it."""
+    """Hand each batch and its number to ``apply``, which sees a batch again after a stop in it.
+
+    The batch of an aggregation holds the groups that received rows.
+    """
 
     def apply_and_tidy(batch: DataFrame, number: int) -> None:
         with scratch_scope(stream.sparkSession):
             apply(batch, number)
 
-    return _writer(stream, output, every).foreachBatch(apply_and_tidy).start()
+    return _writer(stream, output, every).outputMode("update").foreachBatch(apply_and_tidy).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _writer(stream: DataFrame, output: str, every: str | None) -> DataStreamWriter:

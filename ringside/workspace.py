@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_written_by_this_run: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,6 +64,22 @@ def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) ->
     return save(df, f"{scratch_folder(df.sparkSession, purpose)}/rows", partition_by)
 
 
+def write_own(df: DataFrame, folder: str) -> None:
+    """Write a Parquet folder that ``finished_folders`` will name and ``release`` may remove."""
+    # A folder counts as finished once it has its _SUCCESS marker, which some clusters turn off.
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, mode="overwrite")
+    _written_by_this_run.add(folder)
+
+
+def release(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if this run wrote it with ``write_own``. Any other is left alone."""
+    if folder in _written_by_this_run:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        _written_by_this_run.remove(folder)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Return Spark's estimate of a table's size, which for a scan is the size of its files."""
     return int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
@@ -79,6 +96,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Name the folders directly under ``parent`` that Spark has finished writing."""
     file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")

@@ -216,6 +216,11 @@ def odd_rows() -> dict[str, list[dict]]:
         "found_links": 2 * [link(_FIRST_ID + n, href) for n, href in enumerate(hrefs)]
         + [link(2 * _FIRST_ID + n, href, None) for n, href in enumerate((*hrefs, f"{SITE}/slow"))],
         "raw_fights": odd_fights(),
+        "backfill_fights": [
+            *(fight(to, date="May 1, 2005") for to in ("odd/0", "odd/shifted", "old/2", "old/1")),
+            *(fight("old/3", kd_1=count) for count in "01"),
+            fight("old/4", name_1="Bo Birch", name_2="Ann Alder"),
+        ],
         "raw_event_links": [
             {"event_link": text}
             for text in (None, "", " ", "N/A", ' a,"b"\n', "/event/b", f"{SITE.upper()}/event/a")

@@ -1,9 +1,12 @@
 import pytest
 
 from ringside import cli
+from ringside.plans.analyses import run_identities
+from ringside.schemas import CLEAN_FIGHT_COLUMNS
 from ringside.sources.csv_tables import read_csv
 from tests import samples
-from tests.helpers import store
+from tests.helpers import assert_rows, store
+from tests.samples import fetch, fight
 
 
 def test_harvest_and_then_clean_its_csv(spark, tmp_path):
@@ -21,6 +24,50 @@ def test_harvest_and_then_clean_its_csv(spark, tmp_path):
     }
 
 
+def test_a_harvest_of_all_values_cleans_to_every_column(spark, tmp_path):
+    site = store(spark, tmp_path, crawl_starts=[samples.start()], fetched_pages=samples.odd_site())
+    cli.main(["harvest", site, f"{tmp_path}/raw", "--all-values"])
+    cli.main(["wrangle-harvest", f"{tmp_path}/raw", f"{tmp_path}/out"])
+    cleaned = read_csv(spark, f"{tmp_path}/out/wrangled_fight_details")
+    assert tuple(cleaned.columns) == CLEAN_FIGHT_COLUMNS
+    assert_rows(cleaned.select("total_sig_strikes_1", "ctrl_2_seconds").distinct(), [("18", "480")])
+
+
+def test_analyses_see_corrections_and_ids_outlast_a_backfill(spark, tmp_path):
+    folder, out = str(tmp_path), f"{tmp_path}/out"
+    overturned = samples.update(1, 0, win_loss_1="L", win_loss_2="W")
+    older = fight("debut", date="May 1, 2023", name_2="Cy Cedar")
+    store(spark, folder, raw_fights=[fight()], fight_updates=[overturned], backfill_fights=[older])
+    for job, winner in (("publish", "Ann Alder"), ("upsert", "Bo Birch")):
+        cli.main([job, folder, f"{tmp_path}/{job}"])
+        cli.main(["analyze", "fighter_records", f"{tmp_path}/{job}", out])
+        records = spark.read.parquet(f"{out}/fighter_records")
+        assert_rows(records.where("wins = 1").select("fighter"), [(winner,)])
+
+    before = run_identities(spark, f"{tmp_path}/upsert", out).collect()
+    cli.main(["backfill", folder, f"{tmp_path}/upsert"])
+    after = run_identities(spark, f"{tmp_path}/upsert", out).collect()
+    assert set(before) < set(after) and len({row.fighter_id for row in after}) == 3
+
+
+def test_links_are_screened_against_the_summary_of_an_earlier_run(spark, tmp_path):
+    links = [samples.link(n, f"/{name}") for n, name in enumerate("abc")]
+    later, summary = store(spark, tmp_path / "links", found_links=links), f"{tmp_path}/summary"
+    for fetched, unseen in (("/a", "bc"), ("/b", "c")):
+        log = store(spark, tmp_path / "log", fetched_pages=[fetch(1, fetched, "")])
+        cli.main(["fetch-summary", log, summary])
+        cli.main(["screen-links", later, summary, str(tmp_path)])
+        screened = spark.read.parquet(f"{tmp_path}/screened_links")
+        assert_rows(screened, [(f"{samples.SITE}/{name}",) for name in unseen])
+
+
+def test_a_stream_takes_its_backlog_in_batches(spark, tmp_path):
+    for n in range(2):
+        folder = store(spark, tmp_path / "in", fight_updates=[samples.update(n, n)])
+    cli.main(["stream-fighter-records", folder, str(tmp_path), "--files-per-batch", "1"])
+    assert len(list(tmp_path.glob("versions/*"))) == 2
+
+
 def test_a_named_query(spark, tmp_path):
     folder = store(spark, tmp_path, crawl_starts=[samples.start(n_pages=3)])
     cli.main(["query", "seed_urls", folder, str(tmp_path)])

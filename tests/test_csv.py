@@ -7,10 +7,10 @@ import pytest
 
 from ringside.functions.text import MISSING_TOKENS
 from ringside.plans import jobs
-from ringside.plans.wrangle import NEEDED_COLUMNS
+from ringside.plans.wrangle import NEEDED_COLUMNS, extra_cells
 from ringside.queries import cleaning
-from ringside.schemas import RAW_FIGHT_COLUMNS
-from ringside.sources import csv_files
+from ringside.schemas import CLEAN_FIGHT_COLUMNS, RAW_FIGHT_COLUMNS
+from ringside.sources import csv_files, csv_records
 from ringside.sources.csv_tables import save_csv
 from tests import plain, samples
 from tests.helpers import assert_rows
@@ -77,24 +77,23 @@ def test_columns_are_matched_by_name(spark, raw_folder, tmp_path):
 
 
 def from_folder(spark, folder):
-    return csv_files.read_files(spark, str(folder)).drop("file_path")
+    return csv_records.read_files(csv_records.list_files(spark, str(folder))).drop("file_path")
 
 
 def from_table(spark, folder):
-    content = (folder / "large.csv").read_bytes().decode()
-    return csv_files.cut_long_files(spark.createDataFrame([(content,)], "content string"))
+    rows = [(1, (folder / "large.CSV").read_bytes().decode())]
+    archive = spark.createDataFrame(rows, "file_id long, content string")
+    return csv_records.read_contents(archive).drop("file_id")
 
 
-@pytest.mark.parametrize(("read", "lines"), [(from_folder, 1), (from_folder, 3), (from_table, 3)])
-def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch, settings, read, lines):
+@pytest.mark.parametrize(("read", "chars"), [(from_folder, 1), (from_folder, 50), (from_table, 3)])
+def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch, read, chars):
     pick = random.Random(2).choice
     fields = ('"a\n\nb"', '"\n"', '""""', '"x,""\r\n"",y"', "5'11\"", "plain", "")
     records = "".join(f"{n},{pick(fields)},{pick(fields)}\r\n" for n in range(300))
     content = f'\N{BOM}\n\nround,"\nTime",details\n{records}301,"never\nclosed'
-    (tmp_path / "large.csv").write_bytes(content.encode())
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", lines)
-    settings("spark.sql.files.maxPartitionBytes", "500")
+    (tmp_path / "large.CSV").write_bytes(content.encode())
+    monkeypatch.setattr(csv_records, "PIECE_CHARS", chars)
 
     pieces = read(spark, tmp_path)
     assert pieces.count() > 50
@@ -105,6 +104,47 @@ def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch, set
     assert_rows(csv_files.set_aside(parsed).select("problem"), [("unclosed quote",)])
 
 
+@pytest.mark.parametrize("n_records", [0, 10_000])
+def test_size_decides_no_value(spark, tmp_path, n_records):
+    records = f"1,{'x' * 1000}\n" * n_records
+    (tmp_path / "a.csv").write_bytes(f"a,b\n{records}2,end\r".encode())
+    rows = csv_files.sound_records(csv_files.parse_files(from_folder(spark, tmp_path), "ab"))
+    assert_rows(rows.where("a = 2"), [("2", "end\r")])
+    assert rows.count() == n_records + 1
+
+
+def test_endless_quotes_are_set_aside_without_giant_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_CHARS", 50_000)
+    lines = "inside,quotes\n" * 20_000
+    (tmp_path / "a.csv").write_text(f'a,b\n1,"{lines}"\n2,sound\n3,"{lines}')
+    parsed = csv_files.parse_files(from_folder(spark, tmp_path), "ab")
+    assert_rows(csv_files.sound_records(parsed), [("2", "sound")])
+    assert_rows(
+        csv_files.set_aside(parsed).selectExpr("problem", "length(record)"),
+        [("record too long", 10_000), ("unclosed quote", 10_000)],
+    )
+
+
+def test_extra_columns_are_typed_over_all_files(spark, tmp_path):
+    def write(name, extra, *records):
+        text = samples.csv_text([*RAW_FIGHT_COLUMNS, *extra], *records)
+        (tmp_path / "raw" / name).write_text(text)
+
+    (tmp_path / "raw").mkdir()
+    first = samples.fight("a", gate=" 7", problem="cut", **{"odds.x": "2"})
+    write("1.csv", ["Gate", "odds.x", "Problem"], first, samples.fight("b", gate="N/A"))
+    write("2.csv", ["odds.x"], samples.fight("b"), samples.fight("c", **{"odds.x": "1.5"}))
+    (tmp_path / "raw/3.csv").write_text("gate,refused\nnot a number,1")
+    cleaned = jobs.run_wrangle_files(spark, f"{tmp_path}/raw", str(tmp_path), extra_columns=True)
+    assert cleaned.columns == [*CLEAN_FIGHT_COLUMNS, "gate", "odds.x", "problem"]
+    assert_rows(
+        extra_cells(cleaned),
+        [(link, "gate", "long", n, None) for link, n in zip("abc", (7.0, 0.0, 0.0))]
+        + [(link, "odds.x", "double", n, None) for link, n in zip("abc", (2.0, 0.0, 1.5))]
+        + [(link, "problem", "string", None, t) for link, t in zip("abc", ("cut", None, None))],
+    )
+
+
 def test_unfit_files_and_records_are_set_aside(spark, raw_folder, tmp_path):
     records = [r for text in samples.odd_files() for r in plain.file_records(text, NEEDED_COLUMNS)]
     assert_rows(jobs.run_wrangle_files(spark, raw_folder, str(tmp_path)), plain.wrangle(records))

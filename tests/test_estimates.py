@@ -8,7 +8,7 @@ import pytest
 from ringside.operators import sketches
 from ringside.queries import analytics, cleaning, links
 from ringside.schemas import RAW_FIGHT_COLUMNS
-from tests.helpers import sql_rows
+from tests.helpers import plan_of, sql_rows
 
 
 def about(count):
@@ -79,3 +79,12 @@ def test_sketches_far_beyond_their_capacity(spark, tmp_path):
     assert sketches.drop_probable_members(df, "value", saved).isEmpty()
     others = spark.range(100_000).selectExpr("'x' || id AS value")
     assert sketches.drop_probable_members(others, "value", saved).count() > 99_800
+
+
+def test_a_large_filter_is_joined_after_one_shuffle_of_the_values(spark, tmp_path, as_if_large):
+    values = spark.range(6000).selectExpr("string(id % 2000) AS value")
+    sketches.save_membership_filter(values.where("value < 1000"), "value", str(tmp_path))
+    new = sketches.drop_probable_members(values, "value", str(tmp_path))
+    assert plan_of(new).count("Exchange") == 2
+    found = [int(value) for (value,) in new.collect()]
+    assert min(found) >= 1000 and 990 < len(found) == len(set(found))

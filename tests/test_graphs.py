@@ -5,6 +5,7 @@ import pytest
 
 from ringside.operators import graphs
 from ringside.queries import analytics
+from ringside.sources.change_log import ChangeLog
 from tests import plain
 from tests.helpers import assert_rows, sql_rows
 
@@ -24,10 +25,25 @@ def bouts(duck):
 
 def test_depths_along_a_long_chain_with_cycles(spark):
     edges = [(n, n + 1) for n in range(12)] + [(0, 0), (5, 1), (2, 4), (2, 4), (99, 3)]
-    found = graphs.shortest_depths(edge_table(spark, edges), spark.sql("SELECT 0L AS node"))
+    starts = spark.sql("SELECT 0L AS node")
+    found = graphs.shortest_depths(edge_table(spark, edges), starts, block_edges=4)
     assert_rows(found, plain.depths(edges, [0]).items())
 
 
+def test_hundreds_of_listing_pages_take_few_passes(spark, monkeypatch):
+    pages = [f"site/events?page={n}" for n in range(600)]
+    edges = [*zip(pages, pages[1:]), *zip(pages[1:], pages), *((page, pages[0]) for page in pages)]
+    edges += [(page, f"site/event/{n}") for n, page in enumerate(pages)]
+    edges += [(f"site/event/{n // 12}", f"site/fight/{n % 7000}") for n in range(7200)]
+    commits, commit = [], ChangeLog.commit
+    monkeypatch.setattr(ChangeLog, "commit", lambda *args: commits.append(1) or commit(*args))
+    table = spark.createDataFrame(edges, "src string, dst string")
+    starts = spark.sql(f"SELECT '{pages[0]}' AS node")
+    found = graphs.shortest_depths(table, starts, block_edges=1200)
+    assert_rows(found, plain.depths(edges, pages[:1]).items())
+    assert len(commits) < 20
+
+
 def test_chains_that_share_one_end(spark, as_if_large):
     pointers = [(n, 1) for n in range(10, 60)] + [(1, 2), (2, 3), (9, 10), (7, 8), (8, 7)]
     expected = [(n, 3, 3) for n in range(10, 60)] + [(1, 3, 2), (2, 3, 1)]

@@ -80,6 +80,12 @@ def test_previous_values_cross_slices(spark, history):
     assert largest_task_share(found.where("key = 'steady'")) < 0.7
 
 
+def test_positions_cross_slices(spark, history):
+    df = spark.createDataFrame(history[::-1], "key string, at int, value string")
+    found = sequences.with_position(df, ["key"], ["at"])
+    assert_rows(found, [(*row, row[1] + 1) for row in history])
+
+
 def test_runs_cross_slices(spark, history):
     df = spark.createDataFrame(history[::-1], "key string, at int, value string")
     expected = []

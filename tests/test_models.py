@@ -93,3 +93,9 @@ def test_a_fight_does_not_inform_its_own_prediction(spark, fights, model, estima
     found = model(fights.union(published_fights(twins)), CUTOFF).collect()
     a, b = (sorted(row[estimate] for row in found if row.fight_link == link) for link in "ab")
     assert a and a == pytest.approx(b)
+
+
+def test_a_fit_that_reaches_its_cap_is_reported(spark, data_dir):
+    bouts = fighter_bouts(published_fights(read_table(spark, data_dir, "raw_fights")))
+    with pytest.warns(RuntimeWarning, match="after 1 iterations"):
+        models.fighter_styles(bouts, max_iterations=1)

@@ -3,12 +3,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from ringside import workspace
 from ringside.operators.columns import derive, summarize
 from ringside.plans import jobs
-from ringside.plans.publish import FightStore, published_fights
+from ringside.plans.publish import FightStore, RepublishError, published_fights, read_by_year
 from ringside.sources.change_log import ChangeLog
 from tests import plain
-from tests.helpers import assert_rows, store, table
+from tests.helpers import assert_rows, plan_of, store, table
 from tests.samples import fight, odd_fights, update
 
 
@@ -18,7 +19,7 @@ def test_published_and_quarantined_rows_are_all_cleaned_rows(spark, tmp_path, as
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert {row.fight_link for row in quarantine.collect()} == {None, "hot", "odd/shifted"}
     stripped = [{name: text and text.strip() for name, text in row.items()} for row in raw]
-    assert_rows(published.drop("fight_year").unionByName(quarantine), plain.wrangle(stripped))
+    assert_rows(published.unionByName(quarantine).drop("fight_year"), plain.wrangle(stripped))
 
 
 def test_republishing_some_years_leaves_the_others_untouched(spark, tmp_path):
@@ -36,9 +37,23 @@ def test_republishing_some_years_leaves_the_others_untouched(spark, tmp_path):
     assert set(Path(output, "fights/fight_year=2020").iterdir()) == kept
 
 
+def test_republishing_keeps_other_quarantines_and_never_doubles_a_fight(spark, tmp_path):
+    output = str(tmp_path / "out")
+    disputed = [fight("disputed", date="May 1, 2019", kd_1=count) for count in "01"]
+    first = store(spark, tmp_path / "a", raw_fights=[*disputed, fight("f", date="May 1, 2020")])
+    jobs.run_publish(spark, first, output)
+    corrected = store(spark, tmp_path / "b", raw_fights=[fight("f", date="May 1, 2021")])
+    with pytest.raises(RepublishError, match="also republish 2020"):
+        jobs.run_publish(spark, corrected, output, years=[2021])
+    assert_rows(read_by_year(spark, f"{output}/fights").select("fight_year"), [(2020,)])
+    published = jobs.run_publish(spark, corrected, output, years=[2020, 2021])
+    assert_rows(published.select("fight_link", "fight_year"), [("f", 2021)])
+    assert_rows(read_by_year(spark, f"{output}/quarantine").select("kd_1"), [(0,), (1,)])
+
+
 def test_merges_are_safe_against_order_replay_and_stops(spark, tmp_path):
     fights = FightStore(spark, str(tmp_path))
-    fights.start(published_fights(table(spark, "raw_fights", [fight("a"), fight("b")])))
+    fights.add(published_fights(table(spark, "raw_fights", [fight("a"), fight("b")])))
     newer = table(spark, "fight_updates", [update(2, 5, "a", details=None), update(3, 0, "NA")])
     older = table(spark, "fight_updates", [update(9, 1, "a"), update(1, 5, "a"), update(4, 0, "c")])
     for batch in (newer, older, newer):
@@ -50,14 +65,44 @@ def test_merges_are_safe_against_order_replay_and_stops(spark, tmp_path):
     assert_rows(fights.unlinked().select("update_id"), [(3,)])
 
 
+def sums(spark, folder, max_folders: int = 2) -> ChangeLog:
+    def add_up(rows):
+        return summarize(rows, ["k"], n="sum(n)")
+
+    return ChangeLog(spark, str(folder), "k long, n long", add_up, "k", max_folders)
+
+
 def test_change_log_compacts_without_changing_the_table(spark, tmp_path):
-    log = ChangeLog(
-        spark, str(tmp_path), "k int, n long", lambda df: summarize(df, ["k"], n="sum(n)"), 3
-    )
+    log = sums(spark, tmp_path)
     assert log.read().isEmpty()
     for number in (0, 1, 2, 2, 3):
-        log.commit(spark.sql(f"SELECT explode(array(1, 2)) AS k, {10**number}L AS n"), number)
+        log.commit(spark.sql(f"SELECT explode(array(1L, 2L)) AS k, {10**number}L AS n"), number)
     assert_rows(log.read(), [(1, 1111), (2, 1111)])
-    assert_rows(log.read(before=3, keys=spark.sql("SELECT 2 AS k")), [(2, 111)])
+    assert_rows(log.look_up(spark.sql("SELECT 2 AS k"), before=3), [(2, 111)])
     folders = {Path(file).parent.name for file in log.read().inputFiles()}
-    assert folders == {"merged-1", "batch-2", "batch-3"}
+    assert folders == {"batches-0-2", "batches-3-3"}
+
+
+def test_change_log_stays_bounded_and_spares_its_large_folder(spark, tmp_path):
+    log, one = sums(spark, tmp_path, max_folders=3), spark.sql("SELECT 7L AS k, 1L AS n")
+    large = set(log.commit(spark.range(400_000).selectExpr("id AS k", "1L AS n")).inputFiles())
+    for _ in range(10):
+        log.commit(one)
+        assert len(list(tmp_path.iterdir())) <= 2 * 3
+    assert large < set(log.read().inputFiles())
+    assert_rows(log.read().selectExpr("count(*)", "sum(n)"), [(400_000, 400_010)])
+
+    found = log.look_up(one)
+    assert "EqualTo(_bucket" in plan_of(found)
+    assert_rows(found, [(7, 11)])
+
+
+def test_change_log_leaves_the_folders_of_other_runs_alone(spark, tmp_path, monkeypatch):
+    log = sums(spark, tmp_path)
+    log.commit(spark.sql("SELECT 7L AS k, 1L AS n"))
+    monkeypatch.setattr(workspace, "_written_by_this_run", set())
+    for _ in range(4):
+        log.commit(spark.sql("SELECT 7L AS k, 1L AS n"))
+    assert f"{tmp_path}/batches-0-0" in log.superseded()
+    assert not (tmp_path / "batches-1-1").exists()
+    assert_rows(log.read(), [(7, 5)])

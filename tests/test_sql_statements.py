@@ -47,6 +47,7 @@ STATEMENTS = {
     analytics.fighter_striking: "fighter_striking",
     analytics.win_streaks: "win_streaks",
     analytics.prefight_form: "prefight_form",
+    analytics.common_opponents: "common_opponents",
     analytics.head_to_head: "head_to_head",
     analytics.method_trends: "method_trends",
     analytics.referee_stats: "referee_stats",
