@@ -31,7 +31,9 @@ def apply_decisions(df: DataFrame, decisions: DataFrame, id_col: str) -> DataFra
     Operators sort, count and link narrow keys. This is the only shuffle that the texts go through.
     """
     name = _unused_name(df)
-    rows = df.select(row_key(id_col), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # If the keys differed even in nullability, the join would cast them and shuffle the rows again.
+    key = row_key(id_col).cast(decisions.schema["key"].dataType).alias("key")
+    rows = df.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     decided = decisions.select("key", F.struct(*decisions.drop("key").columns).alias(name))
     return _unpack(rows.join(decided, "key").select("row.*", name), name)
 

@@ -4,7 +4,7 @@ import pytest
 
 from ringside.llm import queries, simhash
 from ringside.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import frame, numbered, odd_documents, prose
 
@@ -34,6 +34,11 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert_rows(kept.select("doc_id", "key"), [(doc_id, "extra") for doc_id in ids])
 
 
+def test_texts_are_shuffled_only_once(odd_docs, as_if_large):
+    above_the_texts = plan_of(drop_near_duplicates(odd_docs)).split("partial_first")[0]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_empty_table(no_docs):
     assert_rows(near_duplicate_groups(no_docs), [])
 
