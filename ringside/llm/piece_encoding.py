@@ -9,8 +9,9 @@ distinct stretch of a batch is merged once. Every batch is then checked against
 """
 
 import heapq
+import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,10 @@ _NEIGHBOUR_BITS = 22
 # Stretches up to this length are merged side by side; longer ones need a heap each.
 _SHORT = 64
 
+_PART_CHARS = 1 << 16
+_CONTEXT = 32
+_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+
 
 def encode_pieces(
     docs: DataFrame,
@@ -49,11 +54,17 @@ def encode_pieces(
     vocabulary = MergeVocabulary(library)
     before, after = [library.bos_id()] * add_bos, [library.eos_id()] * add_eos
 
-    def encode(texts: list[str]) -> pa.Array:
-        ids = _framed(vocabulary.encode(list(map(library.normalize, texts))), before, after)
-        expected = library.encode_as_numpy(texts, add_bos=add_bos, add_eos=add_eos, num_threads=1)
-        if not ids.equals(pa.array(expected, ids.type)):
+    def encode_checked(parts: list[str]) -> pa.ListArray:
+        ids = vocabulary.encode(list(map(library.normalize, parts)))
+        if not ids.equals(pa.array(library.encode_as_numpy(parts, num_threads=1), ids.type)):
             raise ValueError(f"Merging by score does not reproduce the model {model_path}")
+        return ids
+
+    def encode(texts: list[str]) -> pa.Array:
+        divided = [list(_divide(text, library, vocabulary)) for text in texts]
+        parts = list(chain.from_iterable(divided))
+        encoded = [encode_checked(parts[lot]) for lot in lots(np.array([*map(len, parts)]))]
+        ids = _framed(pa.concat_arrays(encoded), [*map(len, divided)], before, after)
         decoded = [_decode(library, ids)] if with_decoded else []
         return pa.StructArray.from_arrays([ids, *decoded], list(fields))
 
@@ -81,13 +92,36 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "token_ids")
 
 
 def _decode(library: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
-    return pa.array([library.decode(row.values.to_numpy().tolist()) for row in ids], pa.string())
+    texts = (library.decode(row.values.to_numpy()) if len(row) else "" for row in ids)
+    return pa.array(texts, pa.string())
 
 
-def _framed(ids: pa.ListArray, before: list[int], after: list[int]) -> pa.ListArray:
-    bounds = ids.offsets.to_numpy()
+def _divide(
+    text: str, library: SentencePieceProcessor, vocabulary: "MergeVocabulary"
+) -> Iterator[str]:
+    """Divide a huge text into parts whose ids, one after the other, are those of the whole.
+
+    The normalizer puts a space before every text, so a part can start after one. A place is used
+    only if it normalizes alike when divided, and if no piece can reach over it.
+    """
+    start = searched = 0
+    while found := _LONE_SPACE.search(text, searched + _PART_CHARS):
+        space, searched = found.span()
+        left, right = text[space - _CONTEXT : space], text[searched : searched + _CONTEXT]
+        a, b, both = map(library.normalize, (left, right, f"{left} {right}"))
+        if a and b and a + b == both and not vocabulary.may_join(a[-1], b[0]):
+            yield text[start:space]
+            start = searched
+    yield text[start:]
+
+
+def _framed(
+    parts: pa.ListArray, n_parts: list[int], before: list[int], after: list[int]
+) -> pa.ListArray:
+    """Join the ids of each text's parts, and put the given ids around them."""
+    bounds = parts.offsets.to_numpy()[np.cumsum([0, *n_parts])]
     places = np.stack([bounds[:-1], bounds[1:]], axis=1).repeat([len(before), len(after)], axis=1)
-    values = np.insert(ids.values.to_numpy(), places.ravel(), (before + after) * len(ids))
+    values = np.insert(parts.values.to_numpy(), places.ravel(), (before + after) * len(n_parts))
     return _lists(values, np.diff(bounds) + places.shape[1])
 
 
@@ -138,6 +172,10 @@ class MergeVocabulary:
         bounds = merged.offsets.to_numpy()[cuts.searchsorted(text_bounds)]
         return self._spell_unknown(merged.values.to_numpy(), bounds)
 
+    def may_join(self, left: str, right: str) -> bool:
+        """Whether a piece might hold these two characters side by side."""
+        return self.neighbours[self._neighbour_slots(code_points(left + right))].item()
+
     @staticmethod
     def _neighbour_slots(points: np.ndarray) -> np.ndarray:
         """Hash each two adjacent characters. A collision only forgoes a cut."""

@@ -1,3 +1,4 @@
+import random
 from functools import partial
 from hashlib import sha256
 
@@ -85,6 +86,13 @@ def test_odd_rows_are_encoded_and_decoded(odd_docs, no_docs, model_path, library
     assert_rows(decode_pieces(encode_pieces(no_docs, model_path), model_path), [])
 
 
+def test_dividing_a_text_changes_no_id(spark, model_path, library, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "_PART_CHARS", 40)
+    texts = ["".join(random.Random(seed).choices(FRAGMENTS, k=3000)) for seed in range(5)]
+    encoded = encode_pieces(frame(spark, numbered(texts)), model_path, add_eos=False)
+    assert_rows(encoded.select("doc_id", "token_ids"), enumerate(library.encode(texts)))
+
+
 def test_no_ids_are_no_text(spark, model_path):
     docs = frame(spark, numbered([None]))
     bare = encode_pieces(docs, model_path, add_eos=False, with_decoded=True)
