@@ -8,11 +8,15 @@ A vector is at home in one cell of each block's grid, and visits the later cells
 reaches. Crowded cells are cut into tiles of bounded size. A pair counts only in the first block
 where it is a candidate, so the union needs no shuffle of pairs: a tile reports only each vector's
 number of links and a spanning forest. Equal vectors are searched once.
+
+The grids get finer as the table grows, which keeps the tiles small but has each vector visit more
+cells. So the work grows more slowly than the number of pairs, but faster than the table.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -108,11 +112,8 @@ def _search(points: DataFrame, join: SubspaceJoin) -> DataFrame:
     @F.arrow_udf("steps array<smallint>, cells array<struct<block int, cell bigint, home boolean>>")
     def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            # Each slice has few rows, all of one length.
-            lengths = batch.value_lengths().to_numpy()
-            is_first = (np.diff(lengths, prepend=0) != 0) | (np.arange(len(batch)) % 1024 == 0)
-            firsts = np.flatnonzero(is_first)
-            for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+            resized = np.flatnonzero(np.diff(batch.value_lengths(), prepend=0, append=0))
+            for first, end in pairwise(np.union1d(resized, range(0, len(batch), _ROWS_AT_ONCE))):
                 yield _locate(batch[first:end], join, halvings)
 
     def match(tile: pa.Table) -> pa.Table:
@@ -166,7 +167,7 @@ def _rotated(units: np.ndarray, width: int, seed: int) -> np.ndarray:
 
 
 def _locate(lists: pa.ListArray, join: SubspaceJoin, halvings: int) -> pa.StructArray:
-    """Each vector's rotated coordinates, and in every block its home and the cells it visits."""
+    """For vectors of one length: the rotated coordinates, and each block's home and visits."""
     vectors = _rescaled(_matrix(lists))
     n_blocks = math.ceil(vectors.shape[1] / join.block_size)
     width = n_blocks * join.block_size

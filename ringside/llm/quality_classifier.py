@@ -59,7 +59,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, which depends on the whole text and nothing else.
 
-    A null or blank text has no n-grams, and gets the score of the model's bias alone.
+    A null or blank text has no n-grams, and gets the score of the model's bias alone. A word of
+    over 2^18 characters may count as several. Equal texts get equal scores, whatever else is null.
     """
     # The softmax of two classes depends only on the difference of their logits, which is linear in
     # the embeddings. So the tasks need just one number per bucket.

@@ -90,7 +90,7 @@ def fingerprint(text: str, shingle_words: int) -> int:
 def _shingles(text: str, length: int) -> Iterator[Iterator[bytes]]:
     """Passage by passage, every run of words with A-Z lowered. A shorter text is one shingle."""
     words, n_words = [], 0
-    for _, passage in passages(text):
+    for _, passage in passages(text, patient=True):
         new = passage.encode().lower().split()
         words = words[max(len(words) - length + 1, 0) :] + new
         n_words += len(new)

@@ -39,15 +39,20 @@ def lots(sizes: np.ndarray) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts, len(sizes)]))
 
 
-def passages(text: str, boundary: str = SPACE) -> Iterator[tuple[int, str]]:
+def passages(text: str, boundary: str = SPACE, patient: bool = False) -> Iterator[tuple[int, str]]:
     """Walk through a text in passages, with their offsets, to keep the working memory small.
 
-    A passage ends with the first match of ``boundary`` after ``PASSAGE_CHARS`` characters.
+    A passage ends with the first ``boundary`` after ``PASSAGE_CHARS`` characters. Unless
+    ``patient``, it is cut anyway if as many characters again bring none.
     """
-    start, pattern = 0, re.compile(boundary)
-    while found := pattern.search(text, start + PASSAGE_CHARS):
-        yield start, text[start : found.end()]
-        start = found.end()
+    start, ending = 0, re.compile(f"(?s).{{0,{'' if patient else PASSAGE_CHARS}}}?{boundary}")
+    while len(text) > start + 2 * PASSAGE_CHARS:
+        found = ending.match(text, start + PASSAGE_CHARS)
+        if patient and not found:
+            break
+        end = found.end() if found else start + 2 * PASSAGE_CHARS
+        yield start, text[start:end]
+        start = end
     yield start, text[start:]
 
 

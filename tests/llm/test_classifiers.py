@@ -6,6 +6,7 @@ import pytest
 from ringside.llm import queries
 from ringside.llm.quality_classifier import fit_quality_model, score_quality
 from ringside.llm.sampling import SampleBound, labelled_sample
+from ringside.llm.texts import passages
 from ringside.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.helpers import assert_rows, plan_of
 from tests.llm.corpus import LONG_TEXT, assert_adds, frame, numbered, prose
@@ -107,6 +108,14 @@ def test_odd_rows(spark, odd_docs, no_docs, fit, score, added, untrained):
     assert {row.score for row in score(odd_docs, fit(no_docs, labels)).collect()} == {untrained}
 
 
+def test_passages_are_whole_and_short_even_without_a_boundary(monkeypatch):
+    monkeypatch.setattr("ringside.llm.texts.PASSAGE_CHARS", 20)
+    text = f"{prose(1, 30)} {'x' * 500} {prose(2, 30)}"
+    found = list(passages(text))
+    assert "".join(passage for _, passage in found) == text
+    assert all(text.startswith(passage, start) and len(passage) <= 41 for start, passage in found)
+
+
 def test_the_sample_keeps_both_bounds(spark, examples):
     by_rows = labelled_sample(*examples, "toxic", SampleBound(max_rows=25, max_bytes=10**6))
     assert len(set(by_rows)) == 25
