@@ -19,6 +19,8 @@ from ringside.workspace import save, scratch_folder
 
 Analysis = Callable[[DataFrame], DataFrame]
 
+_SIDE = ("fight_link", "side")
+
 
 def _of_bouts(analysis: Analysis) -> Analysis:
     return lambda fights: analysis(fighter_bouts(fights))
@@ -59,19 +61,22 @@ def run_identities(spark: SparkSession, stored: str, output: str) -> DataFrame:
 
     A run adds to ``fighter_ids`` only the sides that are new, changed or gone.
     """
-    keys = ["fight_link", "side"]
-    schema = "fight_link string, side int, name string, fighter_id string, fighter_name string"
-    newest = partial(latest, keys=keys, order=["run"])
-    ids = ChangeLog(spark, f"{output}/fighter_ids", f"{schema}, run int", newest, "fight_link")
+    ids, known = _fighter_ids(spark, output), read_identities(spark, output)
+    run, fights = ids.next_number(), read_stored_fights(spark, stored)
+    resolved = identities.resolve_fighter_identities(fights, known if run else None)
+    ids.commit(derive(changed_rows(resolved, known, _SIDE), run=str(run)), run)
+    return read_identities(spark, output)
 
-    def standing() -> DataFrame:
-        return ids.read().where("fighter_id IS NOT NULL").drop("run")
 
-    run, known = ids.next_number(), standing()
-    fights = read_stored_fights(spark, stored)
-    resolved = identities.resolve_fighter_identities(fights, known if run else None)
-    ids.commit(derive(changed_rows(resolved, known, keys), run=str(run)), run)
-    return standing()
+def read_identities(spark: SparkSession, output: str) -> DataFrame:
+    """Each named side's ``fighter_id`` and ``fighter_name`` as of the last finished run."""
+    return _fighter_ids(spark, output).read().where("fighter_id IS NOT NULL").drop("run")
+
+
+def _fighter_ids(spark: SparkSession, output: str) -> ChangeLog:
+    schema = "fight_link string, side int, name string, fighter_id string, fighter_name string"
+    newest = partial(latest, keys=_SIDE, order=["run"])
+    return ChangeLog(spark, f"{output}/fighter_ids", f"{schema}, run int", newest, "fight_link")
 
 
 def run_correction_impact(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

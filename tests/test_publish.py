@@ -9,7 +9,7 @@ from ringside.plans import jobs
 from ringside.plans.publish import FightStore, RepublishError, published_fights, read_by_year
 from ringside.sources.change_log import ChangeLog
 from tests import plain
-from tests.helpers import assert_rows, plan_of, store, table
+from tests.helpers import assert_rows, store, table
 from tests.samples import fight, odd_fights, update
 
 
@@ -83,7 +83,7 @@ def test_change_log_compacts_without_changing_the_table(spark, tmp_path):
     assert folders == {"batches-0-2", "batches-3-3"}
 
 
-def test_change_log_stays_bounded_and_spares_its_large_folder(spark, tmp_path):
+def test_change_log_stays_bounded_and_spares_its_large_folder(spark, tmp_path, settings):
     log, one = sums(spark, tmp_path, max_folders=3), spark.sql("SELECT 7L AS k, 1L AS n")
     large = set(log.commit(spark.range(400_000).selectExpr("id AS k", "1L AS n")).inputFiles())
     for _ in range(10):
@@ -92,9 +92,11 @@ def test_change_log_stays_bounded_and_spares_its_large_folder(spark, tmp_path):
     assert large < set(log.read().inputFiles())
     assert_rows(log.read().selectExpr("count(*)", "sum(n)"), [(400_000, 400_010)])
 
+    settings("spark.sql.adaptive.enabled", "false")
     found = log.look_up(one)
-    assert "EqualTo(_bucket" in plan_of(found)
     assert_rows(found, [(7, 11)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 400_000 / 8
 
 
 def test_change_log_leaves_the_folders_of_other_runs_alone(spark, tmp_path, monkeypatch):
