@@ -83,6 +83,8 @@ def score_toxicity(
 
     These are the ones that reach the threshold, each with its own ``score`` and with ``start`` and
     ``end`` offsets in code points, from 0. A null text or one without words scores 0 and has none.
+    A sentence of over 2^18 characters may count as several. Equal texts get equal results, whatever
+    else is null.
     """
 
     def judge(texts: list[str]) -> pa.Array:
@@ -167,8 +169,11 @@ def _fit(sample: list[tuple[str, int]], steps: int, l1: float, l2: float) -> Tox
 
 def _suspects(sample: list[tuple[str, int]]) -> np.ndarray:
     """Flag the buckets that occur in several toxic documents, and much less often in clean ones."""
-    counts, totals = np.zeros((2, 1 << _BUCKET_BITS), np.float32), [0, 0]
+    counts, totals = np.zeros((2, 1 << _BUCKET_BITS), np.min_scalar_type(len(sample))), [0, 0]
     for text, label in sample:
         counts[label, np.concatenate([part.buckets for part in _sentences(text)])] += 1
         totals[label] += 1
-    return (counts[1] > 1) & (counts[1] * totals[0] >= _LEAST_LIFT * counts[0] * totals[1])
+    suspect = counts[1] > 1
+    in_clean, in_toxic = counts[:, suspect].astype(np.int64)
+    suspect[suspect.nonzero()] = in_toxic * totals[0] >= _LEAST_LIFT * in_clean * totals[1]
+    return suspect
