@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ringside.functions.sql import quote
 from ringside.operators.columns import derive, summarize
+from ringside.operators.skew import spread_join
 from ringside.workspace import materialize
 
 
@@ -37,7 +38,7 @@ def labelled_sample(
     texts = docs.selectExpr(f"{quote(id_col)} AS id", f"coalesce({quote(text_col)}, '') AS text")
     given = labels.selectExpr(f"{quote(id_col)} AS id", f"double({quote(label_col)}) AS label")
     votes = summarize(given.where("label IN (0, 1)"), ["id"], label="avg(label)")
-    usable = votes.where("label IN (0, 1)").join(texts.select("id").distinct(), "id", "left_semi")
+    usable = spread_join(texts.select("id"), votes.where("label IN (0, 1)"), "id").distinct()
     ids = usable.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(bound.max_rows)
 
     drawn = texts.where(f"octet_length(text) <= {bound.max_bytes // 10}")
