@@ -22,11 +22,10 @@ def connect(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def relax(depths: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """Lower the nodes' depths, infinite where unknown, until no edge offers a smaller one."""
+def relax(depths: np.ndarray, changed: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Follow edges from the ``changed`` nodes for as long as that lowers any node's depth."""
     depths, order = depths.copy(), src.argsort()
     targets, firsts = dst[order], src[order].searchsorted(np.arange(len(depths) + 1))
-    changed = np.flatnonzero(np.isfinite(depths))
     while len(changed):
         degrees = firsts[changed + 1] - firsts[changed]
         shifts = firsts[changed + 1] - degrees.cumsum()

@@ -15,7 +15,7 @@ from ringside.functions.forest import connect, relax
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import hot_keys, spread_join
 from ringside.sources.change_log import ChangeLog
-from ringside.workspace import materialize, scratch_folder, scratch_scope
+from ringside.workspace import materialize, scratch_folder
 
 _BATCHES_PER_LOT = 100
 _STEPS_PER_PASS = 10
@@ -29,52 +29,61 @@ def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = 500_
     about ``block_edges``. A pass reads only the blocks of the nodes whose depth has just improved,
     and follows each path for as long as it stays in its block. Addresses sort by site and path, so
     a chain of hundreds of listing pages takes a few passes, and there is no limit on the depth.
+    Only each block's range of sources is collected; a hub spans several blocks.
     """
-    spark, node = edges.sparkSession, f"node {dict(edges.dtypes)['src']}"
-    n_blocks = edges.count() // block_edges + 1
+    spark, n_blocks = edges.sparkSession, edges.count() // block_edges + 1
     blocks = derive(edges.repartitionByRange(n_blocks, "src", "dst"), block="spark_partition_id()")
     blocks = materialize(blocks, "blocks", partition_by="block")
-    homes = ChangeLog(spark, scratch_folder(spark, "homes"), f"{node}, block int", key="node")
-    homes.commit(blocks.selectExpr("src AS node", "block").distinct())
-
-    # ``via`` is the block that found a depth, and so has already followed its own edges from there.
-    schema = f"{node}, depth int, via int"
-    depths = ChangeLog(spark, scratch_folder(spark, "depths"), schema, _least_depths, "node")
-    improved = depths.commit(derive(starts, depth="0", via="-1"))
-    while True:
-        with scratch_scope(spark):
-            entries = homes.look_up(improved).join(improved, "node").where("block != via")
-            entries = materialize(entries, "entries")
-            entered = ", ".join(str(n) for (n,) in entries.select("block").distinct().collect())
-            if not entered:
-                return depths.read().drop("via")
-            searched = blocks.where(f"block IN ({entered})").groupBy("block")
-            found = searched.cogroup(entries.groupBy("block")).applyInArrow(_search_block(), schema)
-            offers = materialize(_least_depths(found), "offers")
-            known = depths.look_up(offers).selectExpr("node", "depth AS known")
-            compared = offers.join(known, "node", "left")
-            improved = depths.commit(compared.where("known IS NULL OR depth < known"))
-
-
-def _least_depths(offers: DataFrame) -> DataFrame:
-    return summarize(offers, ["node"], depth="min(depth)", via="min_by(via, depth)")
-
-
-def _search_block() -> Callable[[tuple[pa.Scalar], pa.Table, pa.Table], pa.Table]:
-    """A task that finds the depths which a block's edges offer, from the nodes that enter it."""
-
-    def search(block: tuple[pa.Scalar], edges: pa.Table, entries: pa.Table) -> pa.Table:
-        columns = (edges["src"], edges["dst"], entries["node"])
+    ranges = sorted(summarize(blocks, ["block"], low="min(src)", high="max(src)").collect())
+    if not ranges:
+        return derive(starts.distinct(), depth="0")
+    enter, search = _block_tasks(*(np.array(column, object) for column in zip(*ranges)))
+
+    # A depth is offered to every block that has edges of its node, and is pending until followed.
+    schema = f"block int, node {dict(edges.dtypes)['src']}, depth int, pending boolean"
+    offers = ChangeLog(spark, scratch_folder(spark, "depths"), schema, _best_offers, "block")
+    new = offers.commit(starts.mapInArrow(enter, schema)).where("pending")
+    while entered := ", ".join(str(n) for (n,) in new.select("block").distinct().collect()):
+        searched = blocks.where(f"block IN ({entered})").groupBy("block")
+        found = searched.cogroup(offers.look_up(new).groupBy("block")).applyInArrow(search, schema)
+        new = offers.commit(found).where("pending")
+    return summarize(offers.read(), ["node"], depth="min(depth)")
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
+    """An offer stays pending only if it is better than all that its block has followed."""
+    pending = "NOT min(depth) <=> min(IF(pending, NULL, depth))"
+    return summarize(offers, ["block", "node"], depth="min(depth)", pending=pending)
+
+
+def _block_tasks(ids: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[Callable, Callable]:
+    """The task that offers the starts to their blocks, and the one that searches a block."""
+
+    def offer(nodes: pa.Array, depths: np.ndarray, followed_in: int = -1) -> pa.Table:
+        values = nodes.to_numpy(zero_copy_only=False)
+        first = highs.searchsorted(values).clip(max=len(ids) - 1)
+        counts = (lows.searchsorted(values, side="right") - first).clip(min=1)
+        rows = np.arange(len(nodes)).repeat(counts)
+        block = ids[first[rows] + np.arange(len(rows)) - rows.searchsorted(rows)].astype(np.int32)
+        columns = [block, nodes.take(rows), depths[rows].astype(np.int32), block != followed_in]
+        return pa.table(columns, ["block", "node", "depth", "pending"])
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from offer(batch["node"], np.zeros(len(batch))).to_batches()
+
+    def search(block: tuple[pa.Scalar], edges: pa.Table, offers: pa.Table) -> pa.Table:
+        columns = (edges["src"], edges["dst"], offers["node"])
         ends = pa.concat_arrays([column.combine_chunks() for column in columns]).dictionary_encode()
-        src, dst, entering = np.split(ends.indices.to_numpy(), [len(edges), 2 * len(edges)])
-        depths = np.full(len(ends.dictionary), np.inf)
-        depths[entering] = entries["depth"]
-        offered = relax(depths, src, dst)
-        better = np.flatnonzero(offered < depths)
-        nodes, via = ends.dictionary.take(better), pa.repeat(block[0], len(better))
-        return pa.table({"node": nodes, "depth": offered[better].astype(np.int32), "via": via})
-
-    return search
+        src, dst, offered = np.split(ends.indices.to_numpy(), [len(edges), 2 * len(edges)])
+        before = np.full(len(ends.dictionary), np.inf)
+        before[offered] = offers["depth"]
+        pending = offered[offers["pending"].to_numpy()]
+        after = relax(before, pending, src, dst)
+        better = np.union1d(pending, np.flatnonzero(after < before))
+        return offer(ends.dictionary.take(better), after[better], block[0].as_py())
+
+    return enter, search
 
 
 def follow_chains(pointers: DataFrame, max_hops: int | None = None) -> DataFrame:

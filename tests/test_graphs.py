@@ -30,6 +30,15 @@ def test_depths_along_a_long_chain_with_cycles(spark):
     assert_rows(found, plain.depths(edges, [0]).items())
 
 
+def test_depths_through_a_hub_that_spans_blocks_and_without_edges(spark):
+    pick = random.Random(4).randrange
+    edges = [(50, n) for n in range(100, 300)] + [(pick(400), pick(400)) for _ in range(300)]
+    starts = spark.sql("SELECT explode(array(50L, 50L, -1L, 999L)) AS node")
+    for known in (edges, []):
+        found = graphs.shortest_depths(edge_table(spark, known), starts, block_edges=60)
+        assert_rows(found, plain.depths(known, [50, -1, 999]).items())
+
+
 def test_hundreds_of_listing_pages_take_few_passes(spark, monkeypatch):
     pages = [f"site/events?page={n}" for n in range(600)]
     edges = [*zip(pages, pages[1:]), *zip(pages[1:], pages), *((page, pages[0]) for page in pages)]
