@@ -10,11 +10,9 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ringside.functions.sql import literal, literals, quote
+from ringside.functions.sql import let, literal, literals, quote
 from ringside.llm.prefix_sums import prefix_sums
-from ringside.llm.rows import apply_decisions, row_key
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import spread_join
 from ringside.workspace import materialize
@@ -22,6 +20,9 @@ from ringside.workspace import materialize
 # A conversation is numbered and hashed in ranges of this many turns, each of them by any task.
 _RANGE_TURNS = 1024
 
+_TURN = ["conv_id", "turn", "role", "digest"]
+_PART = ["conv_id", "part"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -35,6 +36,20 @@ class ChatTemplate:
     trained_roles: Collection[str] = ("assistant",)
 
 
+def format_conversations(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    part_turns: int = 1024,
+    id_col: str = "conv_id",
+    turn_col: str = "turn",
+    role_col: str = "role",
+    text_col: str = "text",
+) -> DataFrame:
+    """``render_conversations`` of the ``maximal_conversations``, with one shuffle of texts less."""
+    turns = _filled(turns, id_col, turn_col, role_col, text_col)
+    return _rendered(_maximal_parts(turns, part_turns), template)
+
+
 def maximal_conversations(
     turns: DataFrame,
     id_col: str = "conv_id",
@@ -50,18 +65,10 @@ def maximal_conversations(
     their text's SHA-256, and turns without a number come last. A null text is empty, and a null
     role is ``unknown``. Turns with a null id belong to no conversation, and are left out.
     """
-    turns = turns.selectExpr(
-        f"{quote(id_col)} AS conv_id",
-        f"coalesce({quote(turn_col)}, {2**63 - 1}L) AS turn",
-        f"coalesce({quote(role_col)}, 'unknown') AS role",
-        f"coalesce({quote(text_col)}, '') AS text",
-    ).where("conv_id IS NOT NULL")
-    prefixes = materialize(_prefix_hashes(turns), "prefixes")
-    wholes = summarize(prefixes.where("is_last"), ["prefix"], conv_id="min(conv_id)")
-    continued = prefixes.where("NOT is_last").select("prefix").distinct()
-    maximal = wholes.join(continued, "prefix", "left_anti").select("conv_id")
-    kept = spread_join(prefixes, maximal, "conv_id", "left_semi").select("key", "position")
-    return apply_decisions(turns, kept, "conv_id").select("conv_id", "position", "role", "text")
+    parts = _maximal_parts(_filled(turns, id_col, turn_col, role_col, text_col), _RANGE_TURNS)
+    return parts.selectExpr(*_PART, "posexplode(turns) AS (place, said)").selectExpr(
+        "conv_id", f"part * {_RANGE_TURNS} + place AS position", "said.role", "said.text"
+    )
 
 
 def render_conversations(
@@ -75,25 +82,52 @@ def render_conversations(
     A conversation is one row, whose ``part`` is 0, unless it has more than ``part_turns`` turns. It
     then goes on in further parts, so that nothing is lost and no row has unboundedly many turns.
     """
-    opening = f"replace({literal(template.opening)}, '{{role}}', role)"
-    pieces = derive(
-        turns,
-        part=f"position DIV {part_turns}",
-        opening=opening,
-        body=f"concat(text, {literal(template.closing)})",
-    )
-    so_far = "OVER (PARTITION BY conv_id, part ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    ended = derive(pieces, end=f"sum(length(opening) + length(body)) {so_far}")
-    trained = f"role IN ({literals(template.trained_roles) or 'NULL'})"
-    span = f"IF({trained}, struct(`end` - length(body) AS start, `end`), NULL)"
-    in_order = "sort_array(collect_list(struct(position, concat(opening, body) AS piece)))"
-    return summarize(
-        ended,
-        ["conv_id", "part"],
-        n_turns="count(*)",
-        text=f"array_join({in_order}.piece, '')",
-        trained_spans=f"sort_array(collect_list({span}))",
-    )
+    parted = derive(turns, part=_part_number(part_turns))
+    in_order = "sort_array(collect_list(struct(position, role, text)))"
+    return _rendered(summarize(parted, _PART, turns=in_order), template)
+
+
+def _filled(
+    turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str
+) -> DataFrame:
+    return turns.selectExpr(
+        f"{quote(id_col)} AS conv_id",
+        f"coalesce({quote(turn_col)}, {2**63 - 1}L) AS turn",
+        f"coalesce({quote(role_col)}, 'unknown') AS role",
+        f"coalesce({quote(text_col)}, '') AS text",
+    ).where("conv_id IS NOT NULL")
+
+
+def _part_number(part_turns: int) -> str:
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn")
+    return f"position DIV {part_turns}"
+
+
+def _digest(text: str) -> str:
+    return f"unhex(sha2({text}, 256))"
+
+
+def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each ``part`` of each maximal conversation, with its distinct ``turns`` as a sorted array.
+
+    Only turns beyond a first part have to be looked up. While those are few enough to broadcast,
+    gathering the parts is the only shuffle of texts.
+    """
+    part, turns = _part_number(part_turns), derive(turns, digest=_digest("text"))
+    prefixes = derive(_prefix_hashes(turns.select(_TURN)), part=part)
+    prefixes = materialize(derive(prefixes, digest="IF(part > 0, digest, NULL)"), "prefixes")
+    wholes = summarize(prefixes.where("is_last"), ["prefix"], last="min(struct(conv_id, part))")
+    continued = prefixes.where("NOT is_last").select("prefix").distinct()
+    maximal = wholes.join(continued, "prefix", "left_anti")
+    kept = maximal.selectExpr("last.conv_id", "explode(sequence(0, last.part)) AS part")
+
+    later = materialize(prefixes.where("part > 0").select(*_TURN, "part"), "later-turns")
+    parted = derive(spread_join(turns, later, _TURN, "left"), part="coalesce(part, 0)")
+    parts = summarize(parted, _PART, turns="collect_set(struct(turn, role, text))")
+    sortable = f"struct(t.turn, t.role, {_digest('t.text')} AS digest, t.text)"
+    parts = parts.join(materialize(kept, "kept-parts"), _PART, "left_semi")
+    return derive(parts, turns=f"sort_array(transform(turns, t -> {sortable}))")
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -101,23 +135,30 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
     That hash is two running sums of 64-bit hashes, each of a turn together with its position.
     """
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    digests = turns.select(row_key("conv_id"), "conv_id", "turn", "role", digest).distinct()
-    digests = materialize(digests, "turns")
-    by_number = f"turn DIV {_RANGE_TURNS}"
-    numbered = prefix_sums(digests, "conv_id", by_number, "turn, role, digest", turns="1L")
-    numbered = materialize(numbered.withColumnRenamed("turns_before", "position"), "positions")
-
+    turns = materialize(derive(turns.distinct(), stretch=f"turn DIV {_RANGE_TURNS}"), "turns")
+    order = ("conv_id", "stretch", "turn, role, digest")
+    numbered = prefix_sums(turns, *order, turns="1L").withColumnRenamed("turns_before", "position")
     lanes = {
         lane: f"CAST(xxhash64('{lane}', position, role, digest) AS DECIMAL(19))"
         for lane in ("high", "low")
     }
-    rolled = prefix_sums(numbered, "conv_id", f"position DIV {_RANGE_TURNS}", "position", **lanes)
     sums = ", ".join(f"{lane}_before + {own} AS {lane}" for lane, own in lanes.items())
-    return rolled.selectExpr(
-        "key",
-        "conv_id",
-        "position",
-        "position = turns_total - 1 AS is_last",
-        f"struct({sums}) AS prefix",
+    return prefix_sums(numbered, *order, **lanes).selectExpr(
+        *_TURN, "position", "position = turns_total - 1 AS is_last", f"struct({sums}) AS prefix"
+    )
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    opening = f"replace({literal(template.opening)}, '{{role}}', t.role)"
+    piece = f"concat({opening}, t.text, {literal(template.closing)})"
+    bounds = f"""aggregate(turns, array(0L),
+        (so_far, t) -> concat(so_far, array(element_at(so_far, -1) + length({piece}))))"""
+    trained = f"t.role IN ({literals(template.trained_roles) or 'NULL'})"
+    span = f"struct(bounds[n] + length({opening}) AS start, bounds[n + 1] AS `end`)"
+    spans = f"array_compact(transform(turns, (t, n) -> IF({trained}, {span}, NULL)))"
+    return parts.selectExpr(
+        *_PART,
+        "bigint(size(turns)) AS n_turns",
+        f"array_join(transform(turns, t -> {piece}), '') AS text",
+        f"{let('bounds', bounds, spans)} AS trained_spans",
     )

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.functions.sql import literals
-from ringside.llm.chat_format import maximal_conversations, render_conversations
+from ringside.llm.chat_format import format_conversations
 from ringside.llm.embedding_dedup import SubspaceJoin, near_duplicate_vectors
 from ringside.llm.mixing import Mixture, plan_mix
 from ringside.llm.piece_encoding import encode_pieces
@@ -146,8 +146,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that are no snapshot of a longer one, in ChatML, with spans to learn."""
-    turns = read_corpus_table(spark, data_dir, "conversations")
-    return render_conversations(maximal_conversations(turns))
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
 def _training_labels(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:

@@ -1,11 +1,18 @@
 """All chat turns in these tests are made up."""
 
+import random
 import re
 
 import duckdb
+import pytest
 
 from ringside.llm import queries
-from ringside.llm.chat_format import ChatTemplate, maximal_conversations, render_conversations
+from ringside.llm.chat_format import (
+    ChatTemplate,
+    format_conversations,
+    maximal_conversations,
+    render_conversations,
+)
 from ringside.llm.sql import FORMATTED_CHATS
 from tests.helpers import assert_rows, plan_of
 from tests.llm.corpus import LONG_TEXT, with_clashes
@@ -77,3 +84,28 @@ def test_an_endless_conversation_is_split_and_stays_whole(spark, as_if_large):
     parts = sorted(render_conversations(kept, ChatTemplate("", "", ()), part_turns=2000).collect())
     assert [part[:3] for part in parts] == [(2, 0, 2000), (2, 1, 2000), (2, 2, 1000)]
     assert "".join(part.text for part in parts) == "".join(texts)
+
+
+def test_parts_may_end_among_tied_and_repeated_turns(spark, as_if_large):
+    pick = random.Random(0).choice
+    values = (range(60), (None, -1, 0, 1, 5000), (None, "user", "assistant"), (None, "a", "é😀"))
+    turns = spark.createDataFrame([tuple(map(pick, values)) for _ in range(500)] * 2, TURNS)
+    with duckdb.connect() as duck:
+        duck.register("conversations", turns.toArrow())
+        statement = f"{FORMATTED_CHATS.replace('// 1024', '// 3')} ORDER BY conv_id, part"
+        expected = duck.sql(statement).to_arrow_table().to_pylist()
+    at_once = format_conversations(with_clashes(turns), part_turns=3)
+    in_steps = render_conversations(maximal_conversations(turns), part_turns=3)
+    for chats in (at_once, in_steps):
+        assert chats.orderBy("conv_id", "part").toArrow().to_pylist() == expected
+    assert_rows(format_conversations(turns.limit(0)), [])
+    with pytest.raises(ValueError):
+        format_conversations(turns, part_turns=0)
+
+
+def test_texts_are_shuffled_once_even_if_the_kept_ids_are_many(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "4k")
+    turns = [turn for n in range(3000) for turn in conversation(n, [f"question {n}", "answer"])]
+    plan = plan_of(format_conversations(spark.createDataFrame(turns, TURNS)))
+    # One shuffle gathers the texts, and the other brings the kept ids to them.
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
