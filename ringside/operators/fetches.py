@@ -43,11 +43,6 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     return latest_fetch(usable).join(counts, "url_key")
 
 
-def stored_keys(fetches: DataFrame) -> DataFrame:
-    """The distinct keys that have a usable page."""
-    return usable_fetches(fetches).select("url_key").distinct()
-
-
 def requested_keys(fetches: DataFrame) -> DataFrame:
     """The distinct keys that were requested, whatever came of it. Bodies are not read."""
     return keyed(fetches.select("url")).select("url_key").distinct()

@@ -23,7 +23,7 @@ from ringside.operators.extraction import (
     resolve_base,
     split_complete,
 )
-from ringside.operators.fetches import FETCH_ORDER, latest_fetch, stored_keys, usable_fetches
+from ringside.operators.fetches import FETCH_ORDER, latest_fetch, usable_fetches
 from ringside.operators.links import carry_context
 from ringside.operators.skew import spread_join
 from ringside.plans import layout
@@ -42,10 +42,13 @@ def current_values(
 
     Any ``links`` are added as arrays, with the ``base_url`` that they are relative to.
     """
-    fields = {**picks, **links, **(BASE_FIELD if links else {})}
-    found = extract_fields(fetches_of_kind(fetches, kind), fields)
+    return _latest_values(fetches_of_kind(fetches, kind), picks, **links).where(is_complete(picks))
+
+
+def _latest_values(pages: DataFrame, picks: Mapping[str, Pick], **links: Values) -> DataFrame:
+    found = extract_fields(pages, {**picks, **links, **(BASE_FIELD if links else {})})
     found = resolve_base(found) if links else found
-    return latest_fetch(found.drop("url")).where(is_complete(picks)).drop(*FETCH_ORDER)
+    return latest_fetch(found.drop("url")).drop(*FETCH_ORDER)
 
 
 def page_titles(fetches: DataFrame) -> DataFrame:
@@ -83,18 +86,21 @@ def fight_links(fetches: DataFrame) -> DataFrame:
 
 def skipped_fights(fetches: DataFrame) -> DataFrame:
     """The fights that an event links without the winner's flag, which a harvest never visits."""
-    events = current_values(
-        fetches,
-        "event",
+    # Of other pages only the key matters. They go along blank, so that one scan is enough.
+    html = f"IF({layout.page_kind('url_key')} = 'event', html, '')"
+    pages = _latest_values(
+        derive(usable_fetches(fetches), html=html),
         layout.EVENT_HEADER,
         listed=layout.ALL_FIGHT_LINKS,
         flagged=layout.WON_FIGHT_LINKS,
     )
+    pages = materialize(pages, "pages")
+    events = pages.where(is_complete(layout.EVENT_HEADER))
     lists = events.selectExpr("*", "stack(2, false, listed, true, flagged) AS (won, hrefs)")
     links = carry_context(lists, ["url_key AS event_key", "date", "location", "won"])
     fights = summarize(links, ["event_key", "url_key", "date", "location"], won="bool_or(won)")
     skipped = materialize(fights.where("url_key IS NOT NULL AND NOT won"), "skipped")
-    stored = derive(stored_keys(fetches), stored="true")
+    stored = pages.selectExpr("url_key", "true AS stored")
     return spread_join(skipped, stored, "url_key", "left").selectExpr(
         "event_key", "url_key AS fight_key", "date", "location", "stored IS NOT NULL AS has_page"
     )

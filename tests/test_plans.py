@@ -43,6 +43,11 @@ def test_pages_are_parsed_once_and_never_shuffled(fetches, job):
     assert "PushedFilters: [IsNotNull(status)" in below
 
 
+def test_skipped_fights_scan_the_bodies_once(fetches, written_plans):
+    plans = plan_of(pages.skipped_fights(fetches)) + "".join(written_plans)
+    assert len(re.findall(r"FileScan parquet \[[^]]*html#", plans)) == 1
+
+
 def test_the_list_of_requests_reads_no_bodies(fetches):
     assert "ReadSchema: struct<url:string>" in plan_of(requested_keys(fetches))
 
