@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringside.functions.sql import literal, quote
 from ringside.llm.prefix_sums import shuffled_prefix_sums
-from ringside.llm.rows import apply_decisions, row_key
+from ringside.llm.rows import apply_decisions, number_copies, row_key
 from ringside.llm.texts import SPACE, WORD
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import spread_join
@@ -52,7 +52,7 @@ def plan_mix(
 
     A source's taken words, repeats counted, add up to its target rounded to a whole word. Null is a
     source like any other. A null or blank text has size 0, and nothing is taken of it. Repeated
-    rows and rows with null ids each count.
+    rows and rows with null ids each count, and each has its own place in the random order.
     """
     return _plan(docs, mixture, seed, id_col, text_col, source_col).selectExpr(
         f"key.id AS {quote(id_col)}", "size", "source_size", "target", "taken"
@@ -91,7 +91,7 @@ def _plan(
         F.expr(f"struct(string({quote(source_col)}) AS name) AS source"),
         F.expr(f"bigint(regexp_count(coalesce({quote(text_col)}, ''), {literal(WORD)})) AS size"),
     )
-    sized = materialize(sized, "sizes")
+    sized = number_copies(sized)
     sources = summarize(sized, ["source"], source_size="sum(size)")
     budgeted = spread_join(sized, materialize(_targets(sources, mixture), "targets"), "source")
     placed = shuffled_prefix_sums(budgeted, "source", seed, words="size")

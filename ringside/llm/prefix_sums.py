@@ -33,10 +33,10 @@ def prefix_sums(rows: DataFrame, group: str, ranges: str, order: str, **values:
 
 
 def shuffled_prefix_sums(rows: DataFrame, group: str, seed: int, **values: str) -> DataFrame:
-    """``prefix_sums`` in a random order that the seed and each row's ``key`` decide.
+    """``prefix_sums`` in a random order that the seed and each row's ``key`` and ``copy`` decide.
 
     Hashes are uniform, so their leading bits give even ranges without sampling.
     """
-    drawn = derive(rows, _draw=f"xxhash64({seed}L, key)")
+    drawn = derive(rows, _draw=f"xxhash64({seed}L, key, nullif(copy, 0))")
     ranges = f"shiftright(_draw, {64 - range_bits(rows.sparkSession)})"
-    return prefix_sums(drawn, group, ranges, "_draw, key", **values).drop("_draw")
+    return prefix_sums(drawn, group, ranges, "_draw, key, copy", **values).drop("_draw")

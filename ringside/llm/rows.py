@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringside.functions.sql import quote
+from ringside.operators.columns import derive, summarize
+from ringside.operators.skew import spread_join
+from ringside.workspace import materialize, shuffle_partitions
+
+_LOT_COPIES = 1024
 
 
 def attach(df: DataFrame, result: Column) -> DataFrame:
@@ -25,17 +30,32 @@ def row_key(id_col: str) -> Column:
     return F.expr(key).alias("key")
 
 
+def number_copies(keys: DataFrame) -> DataFrame:
+    """Store narrow rows that have a ``key``, and add ``copy``, which numbers equal ones from 0.
+
+    Equal rows are counted before the shuffle and made again in lots, so no task gets all of them.
+    """
+    counted = materialize(summarize(keys, keys.columns, _copies="count(*)"), "keys")
+    starts = f"explode(sequence({_LOT_COPIES}, _copies - 1, {_LOT_COPIES}))"
+    further = derive(counted.where(f"_copies > {_LOT_COPIES}"), _start=starts)
+    further = further.repartition(shuffle_partitions(keys.sparkSession), "key", "_start")
+    lots = derive(counted, _start="0L").union(further)
+    numbers = f"explode(sequence(_start, least(_start + {_LOT_COPIES}, _copies) - 1))"
+    return derive(lots, copy=numbers).drop("_copies", "_start")
+
+
 def apply_decisions(df: DataFrame, decisions: DataFrame, id_col: str) -> DataFrame:
     """For each decision, the row of ``df`` with its ``key``, and the decision's other columns.
 
-    Operators sort, count and link narrow keys. This is the only shuffle that the texts go through.
+    Operators sort, count and link narrow keys, and the texts are shuffled only here: once, or twice
+    if some row has so many decisions that they must be shared among tasks.
     """
-    name = _unused_name(df)
+    name, decisions = _unused_name(df), materialize(decisions, "decisions")
     # If the keys differed even in nullability, the join would cast them and shuffle the rows again.
     key = row_key(id_col).cast(decisions.schema["key"].dataType).alias("key")
     rows = df.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     decided = decisions.select("key", F.struct(*decisions.drop("key").columns).alias(name))
-    return _unpack(rows.join(decided, "key").select("row.*", name), name)
+    return _unpack(spread_join(decided, rows, "key").select("row.*", name), name)
 
 
 def _unused_name(df: DataFrame) -> str:

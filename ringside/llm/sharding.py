@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ringside.functions.sql import quote
 from ringside.llm.prefix_sums import prefix_sums, range_bits, shuffled_prefix_sums
-from ringside.llm.rows import apply_decisions, row_key
+from ringside.llm.rows import apply_decisions, number_copies, row_key
 from ringside.operators.columns import derive
 from ringside.workspace import materialize
 
@@ -25,12 +25,13 @@ def assign_shards(
     """Add each row's ``shard``, from 0, and its ``slot`` in that shard, from 0 and without gaps.
 
     The shards' row counts are at most one apart, so some are empty if there are fewer rows than
-    shards. Null is a source like any other. Repeated rows and rows with null ids each get a slot.
+    shards. Null is a source like any other. Repeated rows and rows with null ids each get a slot,
+    and are scattered like different rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     keys = docs.select(row_key(id_col), F.expr(f"struct({quote(source_col)} AS name) AS source"))
-    ranked = shuffled_prefix_sums(materialize(keys, "keys"), "source", seed, rank="1L")
+    ranked = shuffled_prefix_sums(number_copies(keys), "source", seed, rank="1L")
 
     # Each source starts at its own phase, or all small ones would meet in the middle shards.
     phase = f"pmod(xxhash64({seed}L, source), 1048576) / 1048576"

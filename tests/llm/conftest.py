@@ -1,8 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from tests.helpers import plan_of
 from tests.llm.corpus import frame, odd_documents, with_clashes
 
 
@@ -24,16 +22,3 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return frame(spark, [])
-
-
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of all tables that are stored during the test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *args, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans

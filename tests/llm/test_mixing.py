@@ -83,6 +83,14 @@ def test_odd_rows_are_repeated_and_cut_to_the_word(odd_docs):
         assert any(text.startswith(row.text) for text in originals)
 
 
+def test_copies_of_one_row_are_drawn_independently(spark, as_if_large):
+    docs = spark.range(9000).selectExpr(
+        "IF(id < 3000, 0, id) AS doc_id", "'two words' AS text", "'web' AS source"
+    )
+    rows = mix_sources(docs, Mixture([1], share=0.5)).collect()
+    assert len(rows) == 4500 and 1400 < sum(row.doc_id == 0 for row in rows) < 1600
+
+
 def test_nothing_to_mix(spark, no_docs):
     assert_rows(plan_mix(no_docs, queries.MIXTURE), [])
     blank = frame(spark, [document(1, None), document(2, " ", None)])

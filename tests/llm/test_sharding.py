@@ -58,6 +58,15 @@ def test_odd_rows_and_more_shards_than_rows(odd_docs):
     assert_rows(sharded.drop("shard", "slot"), odd_docs.drop("shard", "slot").collect())
 
 
+def test_copies_of_one_row_are_scattered_over_shards_and_tasks(spark, as_if_large):
+    docs = spark.range(15_000).selectExpr("IF(id < 5000, 0, id) AS doc_id", "'web' AS source")
+    rows = assign_shards(docs, 10).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_even_and_gapless(rows, 10)
+    copies = Counter(row.shard for row in rows if row.doc_id == 0)
+    assert copies.total() == 5000 and all(400 < copies[shard] < 600 for shard in range(10))
+    assert max(Counter(row.task for row in rows).values()) < 3500
+
+
 def test_empty_table(no_docs):
     assert_rows(assign_shards(no_docs, 3), [])
 

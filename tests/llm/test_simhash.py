@@ -35,8 +35,10 @@ def test_one_row_of_each_group_stays(odd_docs):
 
 
 def test_texts_are_shuffled_only_once(odd_docs, as_if_large):
-    above_the_texts = plan_of(drop_near_duplicates(odd_docs)).split("partial_first")[0]
-    assert above_the_texts.count("Exchange") == 1
+    plan = plan_of(drop_near_duplicates(odd_docs))
+    # The lines that begin with a colon are the join's left side, which has only keys.
+    way_of_the_texts = "".join(line for line in plan.splitlines() if line.lstrip()[:1] != ":")
+    assert "partial_first" in way_of_the_texts and way_of_the_texts.count("Exchange") == 1
 
 
 def test_empty_table(no_docs):
