@@ -17,8 +17,8 @@ from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import spread_join
 from ringside.workspace import materialize
 
-# A conversation is numbered and hashed in ranges of this many turns, each of them by any task.
-_RANGE_TURNS = 1024
+# No row holds more turns than this, unless the caller asks for it.
+PART_TURNS = 1024
 
 _TURN = ["conv_id", "turn", "role", "digest"]
 _PART = ["conv_id", "part"]
@@ -39,7 +39,7 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = 1024,
+    part_turns: int = PART_TURNS,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -65,14 +65,14 @@ def maximal_conversations(
     their text's SHA-256, and turns without a number come last. A null text is empty, and a null
     role is ``unknown``. Turns with a null id belong to no conversation, and are left out.
     """
-    parts = _maximal_parts(_filled(turns, id_col, turn_col, role_col, text_col), _RANGE_TURNS)
+    parts = _maximal_parts(_filled(turns, id_col, turn_col, role_col, text_col), PART_TURNS)
     return parts.selectExpr(*_PART, "posexplode(turns) AS (place, said)").selectExpr(
-        "conv_id", f"part * {_RANGE_TURNS} + place AS position", "said.role", "said.text"
+        "conv_id", f"part * {PART_TURNS} + place AS position", "said.role", "said.text"
     )
 
 
 def render_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
 ) -> DataFrame:
     """Render a result of ``maximal_conversations`` as texts, with the spans that are to be learned.
 
@@ -133,9 +133,12 @@ def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Each turn's ``position``, whether it ``is_last``, and the hash of the ``prefix`` it ends.
 
-    That hash is two running sums of 64-bit hashes, each of a turn together with its position.
+    That hash is two running sums of 64-bit hashes, each of a turn together with its position. They
+    run over even stretches of the sorted turns, so a huge conversation is shared among tasks
+    however its turns are numbered.
     """
-    turns = materialize(derive(turns.distinct(), stretch=f"turn DIV {_RANGE_TURNS}"), "turns")
+    stretches = turns.distinct().repartitionByRange(*_TURN)
+    turns = materialize(derive(stretches, stretch="spark_partition_id()"), "turns")
     order = ("conv_id", "stretch", "turn, role, digest")
     numbered = prefix_sums(turns, *order, turns="1L").withColumnRenamed("turns_before", "position")
     lanes = {

@@ -1,5 +1,6 @@
 """All chat turns in these tests are made up."""
 
+import hashlib
 import random
 import re
 
@@ -109,3 +110,10 @@ def test_texts_are_shuffled_once_even_if_the_kept_ids_are_many(spark, settings):
     plan = plan_of(format_conversations(spark.createDataFrame(turns, TURNS)))
     # One shuffle gathers the texts, and the other brings the kept ids to them.
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_snapshot_is_found_among_thousands_of_unnumbered_turns(spark, as_if_large):
+    texts = sorted(map(str, range(3000)), key=lambda text: hashlib.sha256(text.encode()).digest())
+    turns = [(n, None, "user", text) for n in (2000, 3000) for text in texts[:n]]
+    kept = maximal_conversations(spark.createDataFrame(turns, TURNS))
+    assert_rows(kept, [(3000, n, "user", text) for n, text in enumerate(texts)])
