@@ -87,7 +87,7 @@ def _plan(
     docs: DataFrame, mixture: Mixture, seed: int, id_col: str, text_col: str, source_col: str
 ) -> DataFrame:
     sized = docs.select(
-        row_key(id_col),
+        row_key(docs, id_col),
         F.expr(f"struct(string({quote(source_col)}) AS name) AS source"),
         F.expr(f"bigint(regexp_count(coalesce({quote(text_col)}, ''), {literal(WORD)})) AS size"),
     )

@@ -4,6 +4,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, TimestampType
 
 from ringside.functions.sql import quote
 from ringside.operators.columns import derive, summarize
@@ -19,15 +20,15 @@ def attach(df: DataFrame, result: Column) -> DataFrame:
     return _unpack(df.select("*", F.explode(F.array(result)).alias(name)), name)
 
 
-def row_key(id_col: str) -> Column:
+def row_key(df: DataFrame, id_col: str) -> Column:
     """The column ``key``, which stands for a whole row while an operator decides about it.
 
     Keys sort by their field ``id``, null last. A hash of the content tells apart the rows whose ids
     are null or repeated, so that only equal rows share a key.
     """
-    key = f"""struct({quote(id_col)} IS NULL AS unnamed, {quote(id_col)} AS id,
-        xxhash64(string(struct(*))) AS content)"""
-    return F.expr(key).alias("key")
+    own_id, content = F.col(quote(id_col)), _content_hash(F.struct("*"), df.schema)
+    key = F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), content.alias("content"))
+    return key.alias("key")
 
 
 def number_copies(keys: DataFrame) -> DataFrame:
@@ -52,12 +53,32 @@ def apply_decisions(df: DataFrame, decisions: DataFrame, id_col: str) -> DataFra
     """
     name, decisions = _unused_name(df), materialize(decisions, "decisions")
     # If the keys differed even in nullability, the join would cast them and shuffle the rows again.
-    key = row_key(id_col).cast(decisions.schema["key"].dataType).alias("key")
+    key = row_key(df, id_col).cast(decisions.schema["key"].dataType).alias("key")
     rows = df.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     decided = decisions.select("key", F.struct(*decisions.drop("key").columns).alias(name))
     return _unpack(spread_join(decided, rows, "key").select("row.*", name), name)
 
 
+def _content_hash(value: Column, kind: DataType) -> Column:
+    """Hash a value of any type, with the place of every null and the end of every text in it.
+
+    ``xxhash64`` alone skips nulls and refuses maps, and different rows can print alike.
+    """
+    if isinstance(kind, StructType):
+        # Names may be repeated, so the fields are taken by position.
+        fields = StructType([StructField(f"_{n}", field.dataType) for n, field in enumerate(kind)])
+        parts = [_content_hash(value.cast(fields)[field.name], field.dataType) for field in fields]
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        parts = [_content_hash(F.map_entries(value), ArrayType(entry))]
+    elif isinstance(kind, ArrayType):
+        parts = [F.transform(value, lambda item: _content_hash(item, kind.elementType))]
+    else:
+        # Two instants print alike in the hour when the clocks go back.
+        parts = [value if isinstance(kind, TimestampType) else value.cast("string")]
+    return F.xxhash64(value.isNull(), *parts)
+
+
 def _unused_name(df: DataFrame) -> str:
     taken = {name.lower() for name in df.columns}
     return next(name for n in count() if (name := f"_result_{n}") not in taken)

@@ -30,7 +30,8 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    keys = docs.select(row_key(id_col), F.expr(f"struct({quote(source_col)} AS name) AS source"))
+    source = F.expr(f"struct({quote(source_col)} AS name) AS source")
+    keys = docs.select(row_key(docs, id_col), source)
     ranked = shuffled_prefix_sums(number_copies(keys), "source", seed, rank="1L")
 
     # Each source starts at its own phase, or all small ones would meet in the middle shards.

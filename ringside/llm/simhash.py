@@ -104,7 +104,7 @@ def _signed(docs: DataFrame, rule: SimHash, id_col: str, text_col: str) -> DataF
         return pa.array([fingerprint(text, rule.shingle_words) for text in texts], pa.int64())
 
     fingerprints = map_texts(sign, text_col, "bigint").alias("fingerprint")
-    return materialize(docs.select(row_key(id_col), fingerprints), "fingerprints")
+    return materialize(docs.select(row_key(docs, id_col), fingerprints), "fingerprints")
 
 
 def _leaders(signed: DataFrame, rule: SimHash) -> DataFrame:

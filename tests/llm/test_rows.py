@@ -1,4 +1,9 @@
-from ringside.llm.rows import number_copies
+import pytest
+
+from ringside.llm.mixing import Mixture, mix_sources
+from ringside.llm.rows import number_copies, row_key
+from ringside.llm.sharding import assign_shards
+from ringside.llm.simhash import drop_near_duplicates
 from tests.helpers import assert_rows
 
 
@@ -7,3 +12,41 @@ def test_copies_are_numbered_without_gaps_on_both_sides_of_a_lot(spark):
     keys = spark.createDataFrame([(n, None) for n in counts for _ in range(n)], "key int, size int")
     assert_rows(number_copies(keys), [(n, None, copy) for n in counts for copy in range(n)])
     assert_rows(number_copies(keys.limit(0)), [])
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        ["NULL", "'null'", "''"],
+        ["array('a, b')", "array('a', 'b')", "array('a', NULL)", "array(NULL, 'a')", "array()"],
+        ["array(array(1), array(2))", "array(array(1, 2))", "array(array())", "array(NULL)"],
+        ["map('a', 'b, c -> d')", "map('a', 'b', 'c', 'd')", "map('a', NULL)", "map('a', 'null')"],
+        ["struct('null', NULL)", "struct(NULL, 'null')", "struct(NULL, NULL)", "NULL"],
+        ["timestamp'2019-04-06 13:30:00Z'", "timestamp'2019-04-06 14:30:00Z'"],
+    ],
+)
+def test_only_equal_rows_share_a_key(spark, values):
+    value = f"array({', '.join(values)})[int(id % {len(values)})]"
+    rows = spark.range(2 * len(values)).selectExpr("1 AS `doc.id`", f"{value} AS key", "0 AS key")
+    keys = rows.select(row_key(rows, "doc.id"))
+    assert_rows(keys.groupBy("key").count().select("count"), [(2,)] * len(values))
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda docs: assign_shards(docs, 2),
+        lambda docs: mix_sources(docs, Mixture([1])),
+        drop_near_duplicates,
+    ],
+    ids=["sharding", "mixing", "deduplication"],
+)
+def test_rows_that_print_alike_do_not_replace_each_other(spark, operator):
+    rows = [
+        (1, "rain, snow", "en", "web"),
+        (1, "rain", "snow, en", "web"),
+        (None, "sun, null", None, "web"),
+        (None, "sun", "null, null", "web"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert_rows(operator(docs).select(docs.columns), rows)
