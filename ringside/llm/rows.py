@@ -65,18 +65,21 @@ def _content_hash(value: Column, kind: DataType) -> Column:
     ``xxhash64`` alone skips nulls and refuses maps, and different rows can print alike.
     """
     if isinstance(kind, StructType):
-        # Names may be repeated, so the fields are taken by position.
+        # Names may be repeated, so the fields are numbered, by one cast for all of them.
         fields = StructType([StructField(f"_{n}", field.dataType) for n, field in enumerate(kind)])
-        parts = [_content_hash(value.cast(fields)[field.name], field.dataType) for field in fields]
+        content = F.transform(
+            F.array(value.cast(fields)),
+            lambda row: F.array(*(_content_hash(row[f.name], f.dataType) for f in fields)),
+        )
     elif isinstance(kind, MapType):
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        parts = [_content_hash(F.map_entries(value), ArrayType(entry))]
+        content = _content_hash(F.map_entries(value), ArrayType(entry))
     elif isinstance(kind, ArrayType):
-        parts = [F.transform(value, lambda item: _content_hash(item, kind.elementType))]
+        content = F.transform(value, lambda item: _content_hash(item, kind.elementType))
     else:
         # Two instants print alike in the hour when the clocks go back.
-        parts = [value if isinstance(kind, TimestampType) else value.cast("string")]
-    return F.xxhash64(value.isNull(), *parts)
+        content = value if isinstance(kind, TimestampType) else value.cast("string")
+    return F.xxhash64(value.isNull(), content)
 
 
 def _unused_name(df: DataFrame) -> str:
