@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, as functions of ``(spark, data_dir)``.
 
 The data folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality, toxic), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role,
-text). The environment variable ``TOKENIZER_DIR`` names the folder of the vocabulary files.
+quality, toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and
+``conversations`` (conv_id, turn, role, text). The environment variable ``TOKENIZER_DIR`` names the
+folder of the vocabulary files.
 """
 
 import os
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ringside.functions.sql import literals
 from ringside.llm.chat_format import format_conversations
 from ringside.llm.embedding_dedup import SubspaceJoin, near_duplicate_vectors
+from ringside.llm.fill_in_middle import Infilling, fill_in_middle, restore_texts
+from ringside.llm.importance import Draw, Features, fit_importance, rank_documents
 from ringside.llm.mixing import Mixture, plan_mix
 from ringside.llm.piece_encoding import encode_pieces
 from ringside.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
@@ -37,6 +40,10 @@ TOXICITY = Task("crc32(string(doc_id)) % 3 = 1", threshold=0.7)
 NEAR_TEXTS = SimHash(shingle_words=3, max_distance=3)
 NEAR_VECTORS = SubspaceJoin(threshold=0.95)
 MIXTURE = Mixture(weights=(5, 2, 1), share=1.0, max_epochs=3)
+INFILLING = Infilling(unit="word", percent=50, suffix_first_percent=80)
+INFILLING_SEED = 42
+TARGET_FEATURES = Features(shortest=1, longest=1, n_buckets=10_000)
+TARGET_DRAW = Draw(percent=10, min_words=20, seed=2024)
 N_SHARDS = 40
 TOKEN_LIMIT = 1024
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -149,6 +156,22 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for infilling, and digests of the result and of its undoing."""
+    rearranged = fill_in_middle(read_corpus_table(spark, data_dir), INFILLING, INFILLING_SEED)
+    return restore_texts(rearranged, INFILLING).selectExpr(
+        *("doc_id", "n_units AS n", "form", "prefix_chars", "middle_chars"),
+        "sha2(infill_text, 256) AS output_sha256",
+        "sha2(restored_text, 256) AS restored_sha256",
+    )
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank in a draw of one tenth."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, fit_importance(docs, target, TARGET_FEATURES), TARGET_DRAW)
+
+
 def _training_labels(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(f"NOT ({task.held_out})")
 

@@ -31,15 +31,28 @@ def row_key(df: DataFrame, id_col: str) -> Column:
     return key.alias("key")
 
 
+def seeded_draws(seed: int, id_col: str) -> list[Column]:
+    """Eight uniform numbers below 2^32 that any language can reproduce for a row.
+
+    They are the groups of eight hex digits in the SHA-256 of ``<seed>:<id>``. A null id is empty.
+    """
+    digest = F.expr(f"sha2(concat_ws('', '{seed:d}:', string({quote(id_col)})), 256)")
+    return [F.conv(digest.substr(1 + 8 * n, 8), 16, 10).cast("bigint") for n in range(8)]
+
+
 def number_copies(keys: DataFrame) -> DataFrame:
     """Store narrow rows that have a ``key``, and add ``copy``, which numbers equal ones from 0.
 
     Equal rows are counted before the shuffle and made again in lots, so no task gets all of them.
     """
-    counted = materialize(summarize(keys, keys.columns, _copies="count(*)"), "keys")
+    return repeat_rows(materialize(summarize(keys, keys.columns, _copies="count(*)"), "keys"))
+
+
+def repeat_rows(counted: DataFrame) -> DataFrame:
+    """Make the ``_copies`` of each stored row, which has a ``key``, numbered in ``copy``."""
     starts = f"explode(sequence({_LOT_COPIES}, _copies - 1, {_LOT_COPIES}))"
     further = derive(counted.where(f"_copies > {_LOT_COPIES}"), _start=starts)
-    further = further.repartition(shuffle_partitions(keys.sparkSession), "key", "_start")
+    further = further.repartition(shuffle_partitions(counted.sparkSession), "key", "_start")
     lots = derive(counted, _start="0L").union(further)
     numbers = f"explode(sequence(_start, least(_start + {_LOT_COPIES}, _copies) - 1))"
     return derive(lots, copy=numbers).drop("_copies", "_start")

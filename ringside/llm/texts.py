@@ -20,16 +20,28 @@ _LOT_SIZE = 1 << 20
 PASSAGE_CHARS = 1 << 18
 
 
+def whole_text(text_col: str) -> Column:
+    """The column as the operators read it: empty if null, and with broken UTF-8 replaced."""
+    return F.expr(f"coalesce(make_valid_utf8({quote(text_col)}), '')")
+
+
 def map_texts(function: Callable[[list[str]], pa.Array], text_col: str, returns: str) -> Column:
     """Apply a function to lists of texts, about a megabyte at a time. Null becomes empty text."""
+    return map_arrays(lambda texts: function(texts.to_pylist()), returns, whole_text(text_col))
+
+
+def map_arrays(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
+    """Apply a function to one Arrow array per column, with about a megabyte of text at a time."""
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for lot in lots(pc.binary_length(batch).to_numpy()):
-                yield function(batch[lot].to_pylist())
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            texts = (array for array in arrays if array.type in (pa.string(), pa.large_string()))
+            for lot in lots(sum(pc.binary_length(array).to_numpy() for array in texts)):
+                yield function(*(array[lot] for array in arrays))
 
-    return apply(F.expr(f"coalesce(make_valid_utf8({quote(text_col)}), '')"))
+    return apply(*columns)
 
 
 def lots(sizes: np.ndarray) -> Iterator[slice]:

@@ -2,9 +2,13 @@
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
+from hashlib import sha256
+from os.path import commonprefix
 
 import xxhash
 
+from ringside.llm.fingerprints import BASES, PRIME
 from tests.llm.corpus import words
 
 
@@ -35,3 +39,23 @@ def simhash_groups(documents: list[dict], length: int = 3, distance: int = 3) ->
     prints = [simhash(doc["text"], length) for doc in documents]
     groups = smallest_reachable(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
     return list(zip(ids, prints, groups))
+
+
+def draws(seed: int, doc_id: int | None) -> list[int]:
+    digits = sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    return [int(digits[n : n + 8], 16) for n in range(0, 64, 8)]
+
+
+def fingerprint(text: str) -> str:
+    """Horner's rule, one character after the other."""
+
+    def evaluate(base: int) -> int:
+        return reduce(lambda value, char: (value * base + ord(char) + 1) % PRIME, text[::-1], 0)
+
+    return "".join(f"{number:08x}" for number in (len(text), *map(evaluate, BASES)))
+
+
+def shared_ends(a: str, b: str) -> tuple[int, int, float]:
+    start = len(commonprefix([a, b]))
+    end = len(commonprefix([a[start:][::-1], b[start:][::-1]]))
+    return start, end, (start + end) / max(len(a), len(b)) if a or b else 1.0

@@ -20,8 +20,8 @@ DOCUMENTS = pa.schema(
 )
 # Names that the operators add or use inside, and some that need quoting.
 CLASHING = """key row doc SCORE size shard slot epoch is_cut n_words kept n_tokens token_ids decoded
-    fingerprint component_id node words counts position digest _result_0 _salt
-    a.b odd`name""".split()
+    fingerprint component_id node words counts position digest _result_0 _salt form weight rank
+    noise range borrowed preceding_text a.b odd`name""".split()
 
 _SYLLABLES = "ba ke li mo nu ra se ti vo zu".split()
 
