@@ -49,17 +49,21 @@ def spread_join(
     on: str | Sequence[str],
     how: str = "inner",
     hot: Mapping[int, int] | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table that holds few rows per key.
 
     A table within Spark's broadcast threshold needs no shuffle, and is joined as it is. Otherwise
     the rows of hot keys are salted, and only their partners in the table are copied. The salt comes
     from a row's content and input partition, so a retried task salts alike. Pass ``hot`` to reuse a
-    result of ``hot_keys``; it affects only the speed.
+    result of ``hot_keys``, and forbid the broadcast of a table whose size Spark underestimates, as
+    it does after an ``explode``. Neither changes the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies made for hot keys")
-    if fits_broadcast(table):
+    if not may_broadcast:
+        table = table.hint("merge")
+    elif fits_broadcast(table):
         return rows.join(table, _names(on), how)
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
