@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ringside.llm.rows import attach
 from ringside.llm.sampling import SampleBound, labelled_sample
-from ringside.llm.texts import code_points, hash_spans, map_texts, passages, runs, scramble
+from ringside.llm.texts import WordHasher, code_points, map_texts, passages, scramble
 
 SAMPLE = SampleBound(max_rows=5_000, max_bytes=12 << 20)
 
@@ -59,8 +59,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, which depends on the whole text and nothing else.
 
-    A null or blank text has no n-grams, and gets the score of the model's bias alone. A word of
-    over 2^18 characters may count as several. Equal texts get equal scores, whatever else is null.
+    A null or blank text has no n-grams, and gets the score of the model's bias alone. Texts and
+    words of any length count whole. Equal texts get equal scores, whatever else is null.
     """
     # The softmax of two classes depends only on the difference of their logits, which is linear in
     # the embeddings. So the tasks need just one number per bucket.
@@ -82,11 +82,15 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
 def _buckets(text: str) -> Iterator[np.ndarray]:
     """Passage by passage, the hash bucket of every word, word pair and character n-gram."""
-    last_word = np.empty(0, np.uint64)
-    for _, passage in passages(text):
-        points = code_points(f" {' '.join(passage.split())} ")
+    hasher, last_word, tail = WordHasher(), np.empty(0, np.uint64), " "
+    for passage in passages(f"{text} "):
+        # The tail of the passage before is read again, for the n-grams that reach over the cut.
+        spaced = tail[:-1] + _single_spaced(tail[-1] + passage)
+        points, n_old, tail = code_points(spaced), len(tail), spaced[1 - _LONGEST_GRAM :]
+        if len(points) == n_old:
+            continue
         in_word = points != ord(" ")
-        words = hash_spans(points, *runs(in_word))
+        words = hasher.read(points[n_old:], in_word[n_old:]).hashes[:, 0]
         chain = np.concatenate([last_word, words])
         last_word = chain[-1:]
         # Pairs are hashed by their difference, so that all doubled words share one bucket.
@@ -95,18 +99,25 @@ def _buckets(text: str) -> Iterator[np.ndarray]:
         grams, whole = points.astype(np.uint64) * _SPREAD, in_word[:-1] | in_word[1:]
         for length in range(2, _LONGEST_GRAM + 1):
             grams = (grams[:-1] + points[length - 1 :]) * _SPREAD
-            hashes.append(grams[whole])
+            new = slice(max(n_old - length + 1, 0), None)
+            hashes.append(grams[new][whole[new]])
             whole = (whole & in_word[length - 1 :])[:-1]
         yield (np.concatenate(hashes) >> (64 - _BUCKET_BITS)).astype(np.int32)
 
 
+def _single_spaced(text: str) -> str:
+    """Turn each run of white space into one space, also at the ends."""
+    return " ".join(f"|{text}|".split())[1:-1]
+
+
 def _descend(
     sample: list[tuple[str, int]], steps: int, learning_rate: float, seed: int
 ) -> QualityModel:
     """Minimise the cross-entropy, with a learning rate that falls linearly to 0."""
     examples = []
     for text, label in sample:
-        buckets, counts = np.unique(np.concatenate(list(_buckets(text))), return_counts=True)
+        found = np.concatenate([np.empty(0, np.int32), *_buckets(text)])
+        buckets, counts = np.unique(found, return_counts=True)
         examples.append((buckets, (counts / max(counts.sum(), 1)).astype(np.float32), label))
 
     random = np.random.default_rng(seed)

@@ -21,10 +21,10 @@ from ringside.functions.forest import connect
 from ringside.functions.sql import once, quote
 from ringside.llm.groups import with_leaders
 from ringside.llm.rows import apply_decisions, row_key
-from ringside.llm.texts import lots, map_texts, passages
+from ringside.llm.texts import lots, map_texts, whole_word_passages
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import spread_join
-from ringside.workspace import materialize
+from ringside.workspace import materialize, shuffle_partitions
 
 _HASH_SEED = 42
 _BUCKET = ["segment", "bucket"]
@@ -90,7 +90,7 @@ def fingerprint(text: str, shingle_words: int) -> int:
 def _shingles(text: str, length: int) -> Iterator[Iterator[bytes]]:
     """Passage by passage, every run of words with A-Z lowered. A shorter text is one shingle."""
     words, n_words = [], 0
-    for _, passage in passages(text, patient=True):
+    for passage in whole_word_passages(text):
         new = passage.encode().lower().split()
         words = words[max(len(words) - length + 1, 0) :] + new
         n_words += len(new)
@@ -122,9 +122,16 @@ def _links(nodes: DataFrame, rule: SimHash) -> DataFrame:
         .where("node & highest = highest")
         .selectExpr("node", "segment", "(node ^ flips) & mask AS bucket", "flips")
     )
-    pages = _pages(probes.where("flips = 0").drop("flips"), rule.page_size)
-    # Spark takes the probes to be as few as the fingerprints, so it must not broadcast them.
-    found = spread_join(probes.drop("flips"), pages.hint("merge"), _BUCKET)
+    entries = probes.where("flips = 0").drop("flips")
+    sizes = summarize(entries, _BUCKET, n_pages=f"ceil(count(*) / {rule.page_size})")
+    crowded = materialize(sizes.where("n_pages > 1"), "crowded")
+
+    # A bucket's work is its probes times its pages, and both grow with its size.
+    n_tiles = f"least(coalesce(n_pages * n_pages, 1), {4 * shuffle_partitions(nodes.sparkSession)})"
+    pages = derive(_pages(entries, crowded), tile=f"explode(sequence(0L, {n_tiles} - 1))")
+    probes = spread_join(probes.drop("flips"), crowded, _BUCKET, "left")
+    probes = derive(probes, tile=f"pmod(hash(node), {n_tiles})").drop("n_pages")
+    found = spread_join(probes, pages, [*_BUCKET, "tile"], may_broadcast=False)
     near = f"filter(members, other -> bit_count(node ^ other) BETWEEN 1 AND {rule.max_distance})"
     verified = found.selectExpr("node", f"{once(near)} AS near").where("size(near) > 0")
     return verified.mapInArrow(_spanning_forests, "src bigint, dst bigint")
@@ -146,12 +153,10 @@ def _hamming_balls(rule: SimHash) -> Iterator[str]:
                     {mask(flips)} AS flips, {mask(flips[-1:])} AS highest)"""
 
 
-def _pages(entries: DataFrame, page_size: int) -> DataFrame:
+def _pages(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     """The segment tables: each bucket's fingerprints, as one or more short arrays ``members``."""
-    sizes = summarize(entries, _BUCKET, n_pages=f"ceil(count(*) / {page_size})")
-    crowded = materialize(sizes.where("n_pages > 1"), "crowded")
     paged = derive(spread_join(entries, crowded, _BUCKET, "left"), page="pmod(hash(node), n_pages)")
-    pages = summarize(paged, [*_BUCKET, "page"], members="collect_list(node)")
+    pages = summarize(paged, [*_BUCKET, "n_pages", "page"], members="collect_list(node)")
     return materialize(pages.drop("page"), "pages")
 
 

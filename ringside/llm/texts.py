@@ -1,8 +1,9 @@
 """Handing texts to Python in lots of bounded size, and hashing their words there."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,21 +52,18 @@ def lots(sizes: np.ndarray) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts, len(sizes)]))
 
 
-def passages(text: str, boundary: str = SPACE, patient: bool = False) -> Iterator[tuple[int, str]]:
-    """Walk through a text in passages, with their offsets, to keep the working memory small.
+def passages(text: str) -> Iterator[str]:
+    """Cut a text every ``PASSAGE_CHARS`` characters, to keep the working memory small."""
+    return (text[start : start + PASSAGE_CHARS] for start in range(0, len(text), PASSAGE_CHARS))
 
-    A passage ends with the first ``boundary`` after ``PASSAGE_CHARS`` characters. Unless
-    ``patient``, it is cut anyway if as many characters again bring none.
-    """
-    start, ending = 0, re.compile(f"(?s).{{0,{'' if patient else PASSAGE_CHARS}}}?{boundary}")
-    while len(text) > start + 2 * PASSAGE_CHARS:
-        found = ending.match(text, start + PASSAGE_CHARS)
-        if patient and not found:
-            break
-        end = found.end() if found else start + 2 * PASSAGE_CHARS
-        yield start, text[start:end]
-        start = end
-    yield start, text[start:]
+
+def whole_word_passages(text: str) -> Iterator[str]:
+    """Like ``passages``, but each goes on to the next white space. An empty text is one passage."""
+    start, space = 0, re.compile(SPACE)
+    while found := space.search(text, start + PASSAGE_CHARS):
+        yield text[start : found.end()]
+        start = found.end()
+    yield text[start:]
 
 
 def code_points(text: str) -> np.ndarray:
@@ -87,9 +85,43 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
-def hash_spans(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty span of code points."""
-    firsts = lengths.cumsum() - lengths
-    places = np.arange(lengths.sum()) - firsts.repeat(lengths)
-    placed = points[starts.repeat(lengths) + places] | (places + 1) << 21
-    return np.add.reduceat(scramble(placed.view(np.uint64)), firsts)
+class Words(NamedTuple):
+    """Words with their offsets in the text, and a row of hashes each: the word's, then its stems'."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    hashes: np.ndarray
+
+
+class WordHasher:
+    """Hashes the words of one text, which it reads passage by passage. It must not end in a word.
+
+    A hash is a sum over code points and their places. A word that a passage cuts is therefore
+    carried on as its sums so far, and the cuts change no hash, however long the word is.
+    """
+
+    def __init__(self, stem_lengths: Sequence[int] = ()):
+        self._limits, self._offset = np.array([1 << 40, *stem_lengths]), 0
+        self._open: Words | None = None
+
+    def read(self, points: np.ndarray, in_word: np.ndarray) -> Words:
+        """Return the words that end within the next passage, given which points belong to words."""
+        (starts, lengths), carried = runs(in_word), self._open
+        if carried and not in_word[0]:
+            starts, lengths = np.append(0, starts), np.append(0, lengths)
+        before = np.zeros_like(starts)
+        before[:1] = carried.lengths if carried else 0
+
+        firsts = lengths.cumsum() - lengths
+        places = np.arange(lengths.sum()) + (1 + before - firsts).repeat(lengths)
+        sums = np.zeros(len(places) + 1, np.uint64)
+        scramble((points[in_word] | places << 21).view(np.uint64)).cumsum(out=sums[1:])
+        counted = np.minimum(np.maximum(self._limits - before[:, None], 0), lengths[:, None])
+        hashes = sums[firsts[:, None] + counted] - sums[firsts, None]
+        if carried:
+            hashes[:1] += carried.hashes
+
+        words = Words(starts + self._offset - before, lengths + before, hashes)
+        self._offset += len(points)
+        self._open = Words(*(field[-1:] for field in words)) if in_word[-1] else None
+        return Words(*(field[:-1] for field in words)) if self._open else words

@@ -3,6 +3,10 @@
 A logistic model over hashed words and stems scores each sentence, and a document is clean only if
 all its sentences are. Only documents are labelled, yet to explain those labels the model has to
 learn which sentences offend. Scoring needs no shuffle.
+
+In a long enough clean text, every word that has innocent uses turns up. So a word's weight fades in
+texts beyond the length at which chance alone would explain it. Words that many toxic documents have
+and no clean one keep their weight, even in a book.
 """
 
 from collections.abc import Iterator
@@ -16,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from ringside.llm.rows import attach
 from ringside.llm.sampling import SampleBound, labelled_sample
-from ringside.llm.texts import code_points, hash_spans, map_texts, passages, runs, scramble
+from ringside.llm.texts import WordHasher, code_points, map_texts, passages, scramble
 
 SAMPLE = SampleBound(max_rows=15_000, max_bytes=32 << 20)
 
@@ -34,23 +38,30 @@ _NO_WEIGHT = 1e-6
 # The chance of a toxic label that no sentence explains, so that wrong labels need not be learned.
 _UNEXPLAINED = 0.01
 
+# A word keeps half its weight in a text where chance is this many times as likely as malice.
+_HALF_WEIGHT_ODDS = 3
+
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "toxic_sentences": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets of the telling words and stems, and how much each raises a logit."""
+    """The sorted hash buckets of the telling words and stems, and how much each raises a logit.
+
+    ``fading`` is one over the length of text, in code points, at which a weight is halved.
+    """
 
     buckets: np.ndarray
     weights: np.ndarray
+    fading: np.ndarray
 
 
-class _Sentences(NamedTuple):
-    """The hash buckets of a passage's words, a row per word, and how they divide into sentences."""
+class _Words(NamedTuple):
+    """A passage's words: a row of hash buckets, the number of its sentence and its span for each."""
 
     buckets: np.ndarray
-    first_words: np.ndarray
+    sentences: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
@@ -83,22 +94,24 @@ def score_toxicity(
 
     These are the ones that reach the threshold, each with its own ``score`` and with ``start`` and
     ``end`` offsets in code points, from 0. A null text or one without words scores 0 and has none.
-    A sentence of over 2^18 characters may count as several. Equal texts get equal results, whatever
+    Texts, sentences and words of any length count whole. Equal texts get equal results, whatever
     else is null.
     """
 
     def judge(texts: list[str]) -> pa.Array:
-        weights = np.zeros(1 << _BUCKET_BITS, np.float32)
-        weights[model.buckets] = model.weights
-        return pa.array([_verdict(text, weights, sentence_threshold) for text in texts], _VERDICT)
+        telling = np.zeros(1 << _BUCKET_BITS, bool)
+        telling[model.buckets] = True
+        verdicts = [_verdict(text, model, telling, sentence_threshold) for text in texts]
+        return pa.array(verdicts, _VERDICT)
 
     return attach(docs, map_texts(judge, text_col, from_arrow_type(_VERDICT).simpleString()))
 
 
-def _verdict(text: str, weights: np.ndarray, threshold: float) -> tuple[float, list[tuple]]:
+def _verdict(
+    text: str, model: ToxicityModel, telling: np.ndarray, threshold: float
+) -> tuple[float, list[tuple]]:
     hazard, spans = 0.0, []
-    for buckets, first_words, starts, ends in _sentences(text):
-        raised = np.add.reduceat(weights.take(buckets), first_words, dtype=np.float64).sum(axis=1)
+    for raised, starts, ends in _sentences(text, model, telling):
         hazards = _hazards(raised)
         hazard += hazards.sum()
         scores = -np.expm1(-hazards)
@@ -107,6 +120,30 @@ def _verdict(text: str, weights: np.ndarray, threshold: float) -> tuple[float, l
     return -np.expm1(-hazard), spans
 
 
+def _sentences(text: str, model: ToxicityModel, telling: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Passage by passage, how far each sentence's logit is raised, and the span of its words."""
+    held = None
+    for words in _words(text):
+        rows, columns = telling[words.buckets].nonzero()
+        used = model.buckets.searchsorted(words.buckets[rows, columns])
+        weights = model.weights[used] * _strength(model.fading[used], len(text))
+        parts = words.sentences, np.bincount(rows, weights, len(words.starts)), *words[2:]
+        if held:
+            # The last sentence so far may go on. It joins the new words as if it were one of them.
+            yield [field[:-1] for field in held[1:]]
+            parts = [np.append(old[-1], new) for old, new in zip(held, parts)]
+        numbers, raised, starts, ends = parts
+        edges = np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
+        firsts, lasts = edges[:-1], edges[1:] - 1
+        held = [numbers[firsts], np.add.reduceat(raised, firsts), starts[firsts], ends[lasts]]
+    if held:
+        yield held[1:]
+
+
+def _strength(fading: np.ndarray, n_chars: np.ndarray | int) -> np.ndarray:
+    return 1 / (1 + (fading * n_chars) ** 2)
+
+
 def _hazards(raised: np.ndarray) -> np.ndarray:
     """Each sentence's ``-log(1 - score)``, in which form the noisy-or is a sum.
 
@@ -116,20 +153,20 @@ def _hazards(raised: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, _PLAIN_LOGIT + raised) - np.logaddexp(0, _PLAIN_LOGIT)
 
 
-def _sentences(text: str) -> Iterator[_Sentences]:
-    """A word is a run of letters and digits, in any case. A sentence spans its words."""
-    for offset, passage in passages(text, f"[{_SENTENCE_ENDS}]"):
-        # The dotted capital I is the one letter whose lower case is longer than itself.
-        points = code_points(passage.replace("İ", "i").lower())
-        starts, lengths = runs(np.strings.isalnum(points.view("<U1")))
-        words = scramble(hash_spans(points, starts, lengths))
-        stems = [hash_spans(points, starts, lengths.clip(max=n)) for n in _STEM_LENGTHS]
-        buckets = (np.stack([words, *stems], axis=1) >> (64 - _BUCKET_BITS)).astype(np.int32)
+def _words(text: str) -> Iterator[_Words]:
+    """The words of each passage that has any. A word is a run of letters and digits, in any case."""
+    hasher, offset, n_stops = WordHasher(_STEM_LENGTHS), 0, 0
+    for passage in passages(f"{text} "):
+        # Only the lower case of İ is longer than itself, and only that of Σ depends on its place.
+        points = code_points(passage.replace("İ", "i").lower().replace("ς", "σ"))
+        starts, lengths, hashes = hasher.read(points, np.strings.isalnum(points.view("<U1")))
         stops = np.flatnonzero(np.isin(points, code_points(_SENTENCE_ENDS), kind="sort"))
-        edges = np.flatnonzero(np.diff(stops.searchsorted(starts), prepend=-1, append=-1))
-        firsts, lasts = edges[:-1], edges[1:] - 1
-        starts = starts + offset
-        yield _Sentences(buckets, firsts, starts[firsts], (starts + lengths)[lasts])
+        if len(starts):
+            hashes[:, 0] = scramble(hashes[:, 0])
+            buckets = (hashes >> (64 - _BUCKET_BITS)).astype(np.int32)
+            sentences = n_stops + stops.searchsorted(starts - offset)
+            yield _Words(buckets, sentences, starts, starts + lengths)
+        offset, n_stops = offset + len(points), n_stops + len(stops)
 
 
 def _fit(sample: list[tuple[str, int]], steps: int, l1: float, l2: float) -> ToxicityModel:
@@ -138,42 +175,52 @@ def _fit(sample: list[tuple[str, int]], steps: int, l1: float, l2: float) -> Tox
     A weight grows while its gain in toxic documents exceeds its cost in clean ones and in
     penalties. No weight can turn negative, so friendly words never excuse an insult.
     """
-    suspect = _suspects(sample)
-    if not suspect.any():
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0))
+    buckets, fading = _suspects(sample)
+    if not len(buckets):
+        return ToxicityModel(buckets, np.empty(0), fading)
+    numbers = np.full(1 << _BUCKET_BITS, -1, np.int32)
+    numbers[buckets] = np.arange(len(buckets))
 
     # Each use of a suspect is listed with its sentence, and each sentence with its document.
-    used, sentence_of, doc_of = [], [], []
+    used, sentence_of = [], []
     for doc, (text, _) in enumerate(sample):
-        for buckets, first_words, _, _ in _sentences(text):
-            found = suspect[buckets]
-            used.append(buckets[found])
-            within = first_words.searchsorted(found.nonzero()[0], side="right") - 1
-            sentence_of.append(len(doc_of) + within)
-            doc_of += [doc] * len(first_words)
-    buckets, used = np.unique(np.concatenate(used), return_inverse=True)
+        for words in _words(text):
+            found = numbers[words.buckets]
+            used.append(found[found >= 0])
+            sentence_of.append(doc << 32 | words.sentences[(found >= 0).nonzero()[0]])
     sentences, sentence_of = np.unique(np.concatenate(sentence_of), return_inverse=True)
-    doc_of = np.array(doc_of)[sentences]
+    used, doc_of = np.concatenate(used), sentences >> 32
     toxic = np.array([label == 1 for _, label in sample])[doc_of]
+    n_chars = np.array([len(text) for text, _ in sample])[doc_of]
+    strength = _strength(fading[used], n_chars[sentence_of])
+
+    def by_bucket(by_sentence: np.ndarray) -> np.ndarray:
+        return np.bincount(used, by_sentence[sentence_of] * strength)
 
     weights = np.full(len(buckets), 0.01)
     for _ in range(steps):
-        raised = np.bincount(sentence_of, weights[used])
+        raised = np.bincount(sentence_of, weights[used] * strength)
         doc_hazards = np.bincount(doc_of, _hazards(raised)).clip(max=50) + _UNEXPLAINED
         slopes = 1 / (1 + np.exp(-_PLAIN_LOGIT - raised))
-        gain = np.bincount(used, (toxic * slopes / np.expm1(doc_hazards)[doc_of])[sentence_of])
-        cost = np.bincount(used, (~toxic * slopes)[sentence_of]) + l1 + l2 * weights
+        gain = by_bucket(toxic * slopes / np.expm1(doc_hazards)[doc_of])
+        cost = by_bucket(~toxic * slopes) + l1 + l2 * weights
         weights = (weights * np.clip(gain / cost, 0.1, 10) ** 0.2).clip(min=_NO_WEIGHT)
-    return ToxicityModel(buckets[weights > _NO_WEIGHT], weights[weights > _NO_WEIGHT])
+    return ToxicityModel(*(field[weights > _NO_WEIGHT] for field in (buckets, weights, fading)))
 
 
-def _suspects(sample: list[tuple[str, int]]) -> np.ndarray:
-    """Flag the buckets that occur in several toxic documents, and much less often in clean ones."""
+def _suspects(sample: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that several toxic documents have and far fewer clean ones, and their fading."""
     counts, totals = np.zeros((2, 1 << _BUCKET_BITS), np.min_scalar_type(len(sample))), [0, 0]
     for text, label in sample:
-        counts[label, np.concatenate([part.buckets for part in _sentences(text)])] += 1
+        if found := [words.buckets for words in _words(text)]:
+            counts[label, np.concatenate(found)] += 1
         totals[label] += 1
-    suspect = counts[1] > 1
-    in_clean, in_toxic = counts[:, suspect].astype(np.int64)
-    suspect[suspect.nonzero()] = in_toxic * totals[0] >= _LEAST_LIFT * in_clean * totals[1]
-    return suspect
+    buckets = np.flatnonzero(counts[1] > 1)
+    in_clean, in_toxic = counts[:, buckets].astype(np.int64)
+    suspect = in_toxic * totals[0] >= _LEAST_LIFT * in_clean * totals[1]
+
+    # The sample may just have missed a word's innocent uses, but hardly if it has the word often.
+    unseen = 0.5 ** (in_toxic / 2)
+    docs_per_char = len(sample) / max(sum(len(text) for text, _ in sample), 1)
+    fading = docs_per_char * (in_clean + unseen) / (_HALF_WEIGHT_ODDS * in_toxic)
+    return buckets[suspect], fading[suspect]

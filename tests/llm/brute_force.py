@@ -1,14 +1,18 @@
 """The slow and obvious way to some of the operators' results."""
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from hashlib import sha256
+from itertools import pairwise, product
 from os.path import commonprefix
 
 import xxhash
 
 from ringside.llm.fingerprints import BASES, PRIME
+from ringside.llm.quality_classifier import QualityModel
+from ringside.llm.toxicity import ToxicityModel
 from tests.llm.corpus import words
 
 
@@ -59,3 +63,45 @@ def shared_ends(a: str, b: str) -> tuple[int, int, float]:
     start = len(commonprefix([a, b]))
     end = len(commonprefix([a[start:][::-1], b[start:][::-1]]))
     return start, end, (start + end) / max(len(a), len(b)) if a or b else 1.0
+
+
+def _scrambled(value: int) -> int:
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def _word_hash(word: str) -> int:
+    return sum(_scrambled(ord(char) | place << 21) for place, char in enumerate(word, 1)) % 2**64
+
+
+def quality_buckets(text: str) -> list[int]:
+    """The bucket of each word, pair of words, and run of 2 to 4 characters in a spaced word."""
+    hashes = [_word_hash(word) for word in text.split()]
+    hashes += [_scrambled((second - first) % 2**64) for first, second in pairwise(hashes)]
+    for word, length in product(text.split(), (2, 3, 4)):
+        for start in range(len(word) + 3 - length):
+            gram = map(ord, f" {word} "[start : start + length])
+            hashes.append(reduce(lambda h, c: (h + c) * 0x9E3779B97F4A7C15 % 2**64, gram, 0))
+    return [value >> 46 for value in hashes]
+
+
+def quality_score(text: str, model: QualityModel) -> float:
+    rows = model.embeddings[quality_buckets(text)].astype(float)
+    logits = rows.sum(axis=0) / max(len(rows), 1) @ model.weights + model.bias
+    return math.exp(logits[1]) / sum(map(math.exp, logits))
+
+
+def toxic_sentences(text: str, model: ToxicityModel) -> list[tuple[int, int, float]]:
+    """The span and the score of every sentence that has a word."""
+    weights = dict(zip(model.buckets, model.weights / (1 + (model.fading * len(text)) ** 2)))
+    lowered, found = text.replace("İ", "i").lower().replace("ς", "σ"), []
+    for sentence in re.finditer(r"[^\W_](?:[^.!?\n。！？]*[^\W_])?", lowered):
+        raised = sum(
+            weights.get(value >> 42, 0)
+            for word in re.findall(r"[^\W_]+", sentence[0])
+            for value in (_scrambled(_word_hash(word)), _word_hash(word[:4]), _word_hash(word[:6]))
+        )
+        plain, own = (1 / (1 + math.exp(2 - logit)) for logit in (0, raised))
+        found.append((*sentence.span(), (own - plain) / (1 - plain)))
+    return found

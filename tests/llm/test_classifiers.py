@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 
@@ -6,10 +7,10 @@ import pytest
 from ringside.llm import queries
 from ringside.llm.quality_classifier import fit_quality_model, score_quality
 from ringside.llm.sampling import SampleBound, labelled_sample
-from ringside.llm.texts import passages
 from ringside.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.helpers import assert_rows, plan_of
-from tests.llm.corpus import LONG_TEXT, assert_adds, frame, numbered, prose
+from tests.llm import brute_force
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, assert_adds, frame, numbered, prose
 
 LABELS = "doc_id long, quality int, toxic int"
 TASKS = [
@@ -60,13 +61,18 @@ def examples(spark):
     return frame(spark, numbered(texts)), spark.createDataFrame(labels, LABELS)
 
 
-def test_offending_sentences_are_located(spark, examples):
+@pytest.fixture(scope="module")
+def models(examples):
+    return fit_quality_model(*examples), fit_toxicity_model(*examples)
+
+
+def test_offending_sentences_are_located(spark, models):
     texts = [
         "İ 😀 like it. You GROBNIK, you!\nFine words. What a wuzzard",
         f"{LONG_TEXT} One last plonkwit.",
         LONG_TEXT,
     ]
-    scored = score_toxicity(frame(spark, numbered(texts)), fit_toxicity_model(*examples))
+    scored = score_toxicity(frame(spark, numbered(texts)), models[1])
     assert plan_of(scored.where("score < 0.7")).count("ArrowEvalPython") == 1
     rows = sorted(scored.collect())
     assert [[row.text[a:b] for a, b, _ in row.toxic_sentences] for row in rows] == [
@@ -79,8 +85,8 @@ def test_offending_sentences_are_located(spark, examples):
     assert rows[1].score > 0.7 > 0.1 > rows[2].score
 
 
-def test_quality_depends_on_the_whole_text(spark, examples, monkeypatch):
-    model = fit_quality_model(*examples)
+def test_quality_depends_on_the_whole_text(spark, models, monkeypatch):
+    model = models[0]
     docs = frame(spark, numbered([LONG_TEXT, LONG_TEXT[:300_000] + LONG_TEXT.replace(" ", "$$$ ")]))
     scores = score_quality(docs, model).select("doc_id", "score").collect()
     assert scores[0].score > 0.9 and scores[1].score < 0.3
@@ -108,12 +114,39 @@ def test_odd_rows(spark, odd_docs, no_docs, fit, score, added, untrained):
     assert {row.score for row in score(odd_docs, fit(no_docs, labels)).collect()} == {untrained}
 
 
-def test_passages_are_whole_and_short_even_without_a_boundary(monkeypatch):
-    monkeypatch.setattr("ringside.llm.texts.PASSAGE_CHARS", 20)
-    text = f"{prose(1, 30)} {'x' * 500} {prose(2, 30)}"
-    found = list(passages(text))
-    assert "".join(passage for _, passage in found) == text
-    assert all(text.startswith(passage, start) and len(passage) <= 41 for start, passage in found)
+@pytest.mark.parametrize("passage_chars", [1, 20, 1 << 18])
+def test_scores_equal_brute_force_wherever_passages_end(spark, models, monkeypatch, passage_chars):
+    monkeypatch.setattr("ringside.llm.texts.PASSAGE_CHARS", passage_chars)
+    parts = [*INSULTS, "GROB", "$$$", "ΣΑΣ", "İ", "😀", "a", " ", " ", "   ", "\xa0", ".", "\n", "。"]
+    texts = [
+        *ODD_TEXTS[1:-1],
+        *("".join(random.Random(seed).choices(parts, k=60)) for seed in range(30)),
+        "grobnik" * 100,
+        "-".join(["wuzzard", *"ab" * 200, "plonkwit"]),
+        f"grobnik{' ' * 100}wuzzard{'.' * 100}",
+    ]
+    docs, (quality, toxicity) = frame(spark, numbered(texts)), models
+    for row in score_quality(docs, quality).collect():
+        assert row.score == pytest.approx(brute_force.quality_score(row.text, quality), rel=1e-4)
+    for row in score_toxicity(docs, toxicity, sentence_threshold=0).collect():
+        sentences = brute_force.toxic_sentences(row.text, toxicity)
+        assert list(map(tuple, row.toxic_sentences)) == list(map(pytest.approx, sentences))
+        assert row.score == pytest.approx(1 - math.prod(1 - score for *_, score in sentences))
+
+
+def test_a_book_of_clean_documents_is_clean_until_one_sentence_offends(spark, data_root):
+    folder, choose = str(data_root / "sf0.1"), random.Random(0)
+    docs, labels = (queries.read_corpus_table(spark, folder, n) for n in ("documents", "labels"))
+    held_out = sorted(docs.where(queries.TOXICITY.held_out).join(labels, "doc_id").collect())
+    clean = [row.text for row in held_out if row.toxic == 0]
+    books = ["\n".join(choose.sample(clean, 200)) for _ in range(20)]
+    # This insult is made up for the test.
+    insult = "You are a worthless idiot"
+    spoilt = [f"{book[:200_000]}\n{insult}.{book[200_000:]}" for book in books]
+    model = queries.toxicity_model(spark, folder)
+    for row in score_toxicity(frame(spark, numbered(books + spoilt)), model).collect():
+        located = [row.text[start:end] for start, end, _ in row.toxic_sentences]
+        assert (row.score >= 0.7, located) == ((False, []) if row.doc_id < 20 else (True, [insult]))
 
 
 def test_the_sample_keeps_both_bounds(spark, examples):

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ringside.llm import queries, simhash
 from ringside.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
@@ -66,6 +67,17 @@ def test_every_pair_within_the_distance_is_linked(spark, monkeypatch, as_if_larg
     assert_rows(found.drop("fingerprint"), enumerate(groups))
 
 
+def test_a_crowded_segment_is_shared_among_tasks_although_it_could_be_broadcast(
+    spark, settings, monkeypatch
+):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    nodes = spark.range(6000).selectExpr("IF(id < 2000, shiftleft(id, 32), xxhash64(id)) AS node")
+    monkeypatch.setattr(DataFrame, "mapInArrow", lambda verified, *_: verified)
+    verified = simhash._links(nodes, SimHash(page_size=128))
+    by_task = verified.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(n for _, n in by_task) < 0.4 * sum(n for _, n in by_task)
+
+
 @pytest.mark.parametrize("length", [1, 2, 5])
 @pytest.mark.parametrize("n_words", [0, 1, 4, 5, 6, 200])
 def test_shingles_span_passages(monkeypatch, length, n_words):
