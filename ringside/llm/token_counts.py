@@ -5,10 +5,13 @@ that overlap. Tokens near a chunk's edges may be wrong. But a tokenizer never jo
 a *seam*, and what follows a seam does not depend on what came before it. So if a chunk is right up
 to some seam that the next chunk has too, the next chunk is right from that seam on. If the overlap
 holds no such seam, it is doubled until it does or the text ends.
+
+A text that fits one chunk needs no splicing. Where a tokenizer has seams that can be told from the
+text alone, such texts are cut at all of them, and a task encodes each distinct stretch only once.
 """
 
 import os
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ringside.llm.rows import attach
 from ringside.llm.texts import map_texts
@@ -24,6 +28,10 @@ from ringside.llm.texts import map_texts
 # Cutting a text can move this many seams next to the cut, as when it cuts "we'll" after "we'l".
 _UNSURE_SEAMS = 2
 
+# A task remembers the counts of at most this many stretches, of this many bytes each: about 100 MB.
+_KNOWN_STRETCHES = 1 << 20
+_KNOWN_BYTES = 40
+
 
 class Encoding(NamedTuple):
     """Tokens with their (start, end) offsets, and whether a seam lies between each two of them."""
@@ -45,8 +53,24 @@ class JsonTokenizer:
         added = self.library.get_added_tokens_decoder().values()
         self.reach = max((len(token.content) for token in added), default=0)
 
-    def count(self, text: str) -> int:
-        return len(self.library.encode_batch_fast([text], add_special_tokens=False)[0])
+    def count(self, texts: list[str]) -> list[int]:
+        return list(map(len, self.library.encode_batch_fast(texts, add_special_tokens=False)))
+
+    def parts_before_spaces(self) -> bool:
+        """Whether a seam always lies between a visible character and a space after it.
+
+        That is so if only the byte-level pattern splits the text. None of its matches has a space
+        after a visible character, it never looks behind, and it looks ahead only from white space.
+        A special token must not hold or swallow white space either.
+        """
+        splitter, added = self.library.pre_tokenizer, self.library.get_added_tokens_decoder()
+        return (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and self.library.normalizer is None
+            and not any(t.lstrip or t.rstrip or " " in t.content for t in added.values())
+        )
 
     def encode(self, text: str) -> Encoding:
         tokens = self.library.encode(text, add_special_tokens=False)
@@ -62,8 +86,12 @@ class PieceTokenizer:
         self.before_space = {a for piece in pieces for a, b in pairwise(piece) if b == "▁"}
         self.reach = max(map(len, pieces))
 
-    def count(self, text: str) -> int:
-        return len(self.library.encode(text))
+    def count(self, texts: list[str]) -> list[int]:
+        return [len(self.library.encode(text)) for text in texts]
+
+    def parts_before_spaces(self) -> bool:
+        """Never, since the model may put a space of its own before each stretch."""
+        return False
 
     def encode(self, text: str) -> Encoding:
         tokens = self.library.encode_as_offset_mapping(text)
@@ -87,28 +115,69 @@ def count_tokens(
     """Add ``n_tokens``, as the tokenizer's library counts them in the whole text.
 
     Nothing is added, padded or truncated, and the strings of special tokens are handled as the
-    library does by default. A null or empty text has no tokens. The two sizes affect only memory
-    and speed. The file is read where this is called, and sent along with the tasks.
+    library does by default. A null or empty text has no tokens, and repeated rows each get the same
+    count. The two sizes affect only memory and speed. The file is read where this is called, and
+    sent along with the tasks.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("Chunks and overlaps need at least one character")
     tokenizer = load_tokenizer(tokenizer_path)
+    count_short = StretchCounter(tokenizer) if tokenizer.parts_before_spaces() else tokenizer.count
 
     def count(texts: list[str]) -> pa.Array:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        counts = [count_in_chunks(tokenizer, text, chunk_chars, overlap_chars) for text in texts]
+        counts = count_short([text if len(text) <= chunk_chars else "" for text in texts])
+        for place, text in enumerate(texts):
+            if len(text) > chunk_chars:
+                counts[place] = count_in_chunks(tokenizer, text, chunk_chars, overlap_chars)
         return pa.array(counts, pa.int64())
 
     return attach(docs, F.struct(map_texts(count, text_col, "bigint").alias("n_tokens")))
 
 
+class StretchCounter:
+    """Counts texts stretch by stretch, for a tokenizer that ``parts_before_spaces``."""
+
+    def __init__(self, tokenizer: JsonTokenizer):
+        self._tokenizer, self._known = tokenizer, {}
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        encoded = [text.encode() for text in texts]
+        data, bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        is_cut = _spaces_after_visible(np.frombuffer(b"  " + data + b" ", np.uint8))
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        stretches = stretches.dictionary_encode()
+        counts = self._look_up(stretches.dictionary.to_numpy(zero_copy_only=False))
+        totals = np.append(0, counts[stretches.indices.to_numpy()].cumsum())
+        return np.diff(totals[cuts.searchsorted(bounds)])
+
+    def _look_up(self, stretches: np.ndarray) -> np.ndarray:
+        counts = np.fromiter(map(self._known.get, stretches, repeat(-1)), np.int64)
+        new = stretches[counts < 0]
+        counts[counts < 0] = found = self._tokenizer.count([stretch.decode() for stretch in new])
+        if len(self._known) + len(new) > _KNOWN_STRETCHES:
+            self._known.clear()
+        self._known.update(pair for pair in zip(new, found) if len(pair[0]) <= _KNOWN_BYTES)
+        return counts
+
+
+def _spaces_after_visible(data: np.ndarray) -> np.ndarray:
+    """From the third byte of UTF-8 on, flag the spaces that follow a character known to be visible.
+
+    Those are printable ASCII and U+00C0 to U+07FF, from accented Latin letters to Arabic ones.
+    """
+    lead, last, byte = data[:-2], data[1:-1], data[2:]
+    return (byte == 0x20) & ((last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF))
+
+
 def count_in_chunks(
     tokenizer: JsonTokenizer | PieceTokenizer, text: str, chunk_chars: int, overlap_chars: int
 ) -> int:
     """Count one text's tokens, with two chunks of it encoded at a time."""
-    if len(text) <= chunk_chars:
-        return tokenizer.count(text)
     # The tokens before number ``first`` of the left chunk have been counted.
     left, first, counted, overlap = _Chunk(tokenizer, text, 0, chunk_chars), 0, 0, overlap_chars
     while left.end < len(text):

@@ -7,11 +7,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from ringside.llm import piece_encoding, queries
+from ringside.llm import piece_encoding, queries, token_counts
 from ringside.llm.piece_encoding import MergeVocabulary, decode_pieces, encode_pieces
-from ringside.llm.token_counts import count_in_chunks, count_tokens, load_tokenizer
+from ringside.llm.token_counts import StretchCounter, count_in_chunks, count_tokens, load_tokenizer
 from tests.helpers import assert_rows
 from tests.llm.corpus import LONG_TEXT, assert_adds, frame, numbered, odd_documents
 
@@ -127,6 +127,36 @@ def test_overlaps_widen_only_where_alignment_fails(counting, monkeypatch):
     assert 6000 < max(lengths) < 20_000
 
 
+@pytest.fixture(scope="module")
+def byte_level():
+    return load_tokenizer(queries.vocabulary_path(queries.COUNTING_TOKENIZER))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+@example(["", "é", "  a", "a\xa0 \x85  b\u2003 c", " <|endoftext|>  <|endoftext|> "])
+def test_stretches_count_like_the_whole_text(byte_level, texts):
+    assert StretchCounter(byte_level)(texts).tolist() == byte_level.count(texts)
+
+
+def test_every_cut_before_a_space_is_a_seam_and_the_memory_is_bounded(byte_level, monkeypatch):
+    monkeypatch.setattr(token_counts, "_KNOWN_STRETCHES", 50)
+    counter = StretchCounter(byte_level)
+    for char in map(chr, range(0x3100)):
+        texts = [f"a\n{char} \n\n{char}  b{char} 's {char} "]
+        assert counter(texts).tolist() == byte_level.count(texts) and len(counter._known) <= 50
+
+
+def test_only_proven_seams_are_cut(counting):
+    path, tokenizer, _ = counting
+    assert tokenizer.parts_before_spaces() == path.endswith(queries.COUNTING_TOKENIZER)
+    if tokenizer.parts_before_spaces():
+        for token in (AddedToken("of the"), AddedToken("<greedy>", rstrip=True)):
+            changed = load_tokenizer(path)
+            changed.library.add_tokens([token])
+            assert not changed.parts_before_spaces()
+
+
 def test_odd_rows_are_counted(odd_docs, no_docs, counting):
     path, _, whole = counting
     counted = count_tokens(odd_docs, path)
