@@ -17,8 +17,11 @@ from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import spread_join
 from ringside.workspace import materialize
 
-# No row holds more turns than this, unless the caller asks for it.
-PART_TURNS = 1024
+# Turns that are handed back singly are gathered this many at a time.
+_TURNS_AT_ONCE = 1024
+
+# Equal prefixes are merged in this many lanes before they meet in one task.
+_LANES = 16
 
 _TURN = ["conv_id", "turn", "role", "digest"]
 _PART = ["conv_id", "part"]
@@ -29,17 +32,25 @@ class ChatTemplate:
     """A turn is its ``opening``, with the role filled in, its text and the ``closing``.
 
     The default is ChatML. A model is to learn the texts and closings of the ``trained_roles``.
+
+    Nothing that is said can forge a turn. Where a text or a role spells one of the ``markers``, a
+    backslash is put after the marker's first character, and a line break in a role becomes a space.
     """
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
     trained_roles: Collection[str] = ("assistant",)
+    markers: Collection[str] = ("<|im_start|>", "<|im_end|>")
+
+    def __post_init__(self):
+        if any(len(marker) < 2 or "\\" in marker for marker in self.markers):
+            raise ValueError("A marker needs at least two characters, and no backslash")
 
 
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = PART_TURNS,
+    part_turns: int | None = None,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -65,22 +76,22 @@ def maximal_conversations(
     their text's SHA-256, and turns without a number come last. A null text is empty, and a null
     role is ``unknown``. Turns with a null id belong to no conversation, and are left out.
     """
-    parts = _maximal_parts(_filled(turns, id_col, turn_col, role_col, text_col), PART_TURNS)
+    parts = _maximal_parts(_filled(turns, id_col, turn_col, role_col, text_col), _TURNS_AT_ONCE)
     return parts.selectExpr(*_PART, "posexplode(turns) AS (place, said)").selectExpr(
-        "conv_id", f"part * {PART_TURNS} + place AS position", "said.role", "said.text"
+        "conv_id", f"part * {_TURNS_AT_ONCE} + place AS position", "said.role", "said.text"
     )
 
 
 def render_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = None
 ) -> DataFrame:
     """Render a result of ``maximal_conversations`` as texts, with the spans that are to be learned.
 
     The columns are ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``, each span
     with ``start`` and ``end`` offsets in code points, from 0.
 
-    A conversation is one row, whose ``part`` is 0, unless it has more than ``part_turns`` turns. It
-    then goes on in further parts, so that nothing is lost and no row has unboundedly many turns.
+    A conversation of any length is one row, whose ``part`` is 0. If some may be too long for a row,
+    set ``part_turns``: a conversation then goes on in a further part after so many turns.
     """
     parted = derive(turns, part=_part_number(part_turns))
     in_order = "sort_array(collect_list(struct(position, role, text)))"
@@ -98,17 +109,17 @@ def _filled(
     ).where("conv_id IS NOT NULL")
 
 
-def _part_number(part_turns: int) -> str:
-    if part_turns < 1:
+def _part_number(part_turns: int | None) -> str:
+    if part_turns is not None and part_turns < 1:
         raise ValueError("A part needs at least one turn")
-    return f"position DIV {part_turns}"
+    return f"position DIV {part_turns}" if part_turns else "0L"
 
 
 def _digest(text: str) -> str:
     return f"unhex(sha2({text}, 256))"
 
 
-def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+def _maximal_parts(turns: DataFrame, part_turns: int | None) -> DataFrame:
     """Each ``part`` of each maximal conversation, with its distinct ``turns`` as a sorted array.
 
     Only turns beyond a first part have to be looked up. While those are few enough to broadcast,
@@ -117,9 +128,8 @@ def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     part, turns = _part_number(part_turns), derive(turns, digest=_digest("text"))
     prefixes = derive(_prefix_hashes(turns.select(_TURN)), part=part)
     prefixes = materialize(derive(prefixes, digest="IF(part > 0, digest, NULL)"), "prefixes")
-    wholes = summarize(prefixes.where("is_last"), ["prefix"], last="min(struct(conv_id, part))")
-    continued = prefixes.where("NOT is_last").select("prefix").distinct()
-    maximal = wholes.join(continued, "prefix", "left_anti")
+    wholes, continued = (_first_of_prefix(prefixes.where(c)) for c in ("is_last", "NOT is_last"))
+    maximal = wholes.join(continued.select("prefix"), "prefix", "left_anti")
     kept = maximal.selectExpr("last.conv_id", "explode(sequence(0, last.part)) AS part")
 
     later = materialize(prefixes.where("part > 0").select(*_TURN, "part"), "later-turns")
@@ -130,6 +140,16 @@ def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     return derive(parts, turns=f"sort_array(transform(turns, t -> {sortable}))")
 
 
+def _first_of_prefix(turns: DataFrame) -> DataFrame:
+    """Each distinct ``prefix``, and where it has its ``last`` turn in the first conversation.
+
+    A common opening comes from every task. Each task therefore first sends it to one of some lanes.
+    """
+    laned = derive(turns, lane=f"pmod(spark_partition_id(), {_LANES})")
+    lanes = summarize(laned, ["prefix", "lane"], last="min(struct(conv_id, part))")
+    return summarize(lanes, ["prefix"], last="min(last)").where("last IS NOT NULL")
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Each turn's ``position``, whether it ``is_last``, and the hash of the ``prefix`` it ends.
 
@@ -151,11 +171,24 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     )
 
 
+def _escaped(text: str, markers: Collection[str]) -> str:
+    starts = "|".join(rf"\Q{marker[0]}\E(?=\Q{marker[1:]}\E)" for marker in markers)
+    with_backslash = literal(r"$0\\")
+    return f"regexp_replace({text}, {literal(starts)}, {with_backslash})" if markers else text
+
+
 def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    role = _escaped(r"translate(t.role, '\r\n', '  ')", template.markers)
+    harmless = f"struct({role} AS role, {_escaped('t.text', template.markers)} AS text)"
+    parts = derive(parts, turns=f"transform(turns, t -> {harmless})")
+
     opening = f"replace({literal(template.opening)}, '{{role}}', t.role)"
     piece = f"concat({opening}, t.text, {literal(template.closing)})"
-    bounds = f"""aggregate(turns, array(0L),
-        (so_far, t) -> concat(so_far, array(element_at(so_far, -1) + length({piece}))))"""
+    # Running totals by doubling take n log n steps, where appending to an array would take n * n.
+    bounds = f"""aggregate(
+        sequence(0, length(bin(size(turns))) - 1),
+        array(0L) || transform(turns, t -> bigint(length({piece}))),
+        (sums, step) -> transform(sums, (own, n) -> own + nvl(get(sums, n - (1 << step)), 0)))"""
     trained = f"t.role IN ({literals(template.trained_roles) or 'NULL'})"
     span = f"struct(bounds[n] + length({opening}) AS start, bounds[n + 1] AS `end`)"
     spans = f"array_compact(transform(turns, (t, n) -> IF({trained}, {span}, NULL)))"

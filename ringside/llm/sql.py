@@ -34,8 +34,12 @@ WITH turns AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, sha256(text)) AS n,
-        '<|im_start|>' || role || chr(10) AS opening,
-        text || '<|im_end|>' || chr(10) AS body
+        [
+            replace(replace(said, '<|im_start|>', '<\\|im_start|>'), '<|im_end|>', '<\\|im_end|>')
+            FOR said IN [translate(role, chr(13) || chr(10), '  '), text]
+        ] AS escaped,
+        '<|im_start|>' || escaped[1] || chr(10) AS opening,
+        escaped[2] || '<|im_end|>' || chr(10) AS body
     FROM turns
 ), wholes AS (
     SELECT conv_id, list([role, text] ORDER BY n) AS said FROM numbered GROUP BY conv_id
@@ -46,7 +50,7 @@ WITH turns AS (
 ), placed AS (
     SELECT
         *,
-        (n - 1) // 1024 AS part,
+        0::BIGINT AS part,
         sum(length(opening || body)) OVER (PARTITION BY conv_id, part ORDER BY n)::BIGINT AS stop
     FROM numbered ANTI JOIN snapshots USING (conv_id)
 )
