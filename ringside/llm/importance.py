@@ -156,7 +156,8 @@ def _bucket_counts(docs: DataFrame, features: Features, text_col: str) -> np.nda
                     counts += np.bincount(buckets, minlength=len(counts))
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    by_task = docs.select(whole_text(text_col).alias("text")).mapInArrow(count, "bucket long, n long")
+    texts = docs.select(whole_text(text_col).alias("text"))
+    by_task = texts.mapInArrow(count, "bucket long, n long")
     totals = summarize(by_task, ["bucket"], n="sum(n)").toArrow()
     counts = np.zeros(features.n_buckets, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()

@@ -52,7 +52,8 @@ def plan_mix(
 
     A source's taken words, repeats counted, add up to its target rounded to a whole word. Null is a
     source like any other. A null or blank text has size 0, and nothing is taken of it. Repeated
-    rows and rows with null ids each count, and each has its own place in the random order.
+    rows and rows with null ids each count, and each has its own place in the random order. Rows
+    whose draws tie go by id, null last, and a target that ends in half a word is rounded up.
     """
     return _plan(docs, mixture, seed, id_col, text_col, source_col).selectExpr(
         f"key.id AS {quote(id_col)}", "size", "source_size", "target", "taken"

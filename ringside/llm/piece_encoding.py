@@ -48,6 +48,7 @@ def encode_pieces(
 
     A null or empty text has only the begin and end ids asked for. The job fails if the library
     encodes any text differently, as it would with a unigram model or with user-defined symbols.
+    Of pairs with tied scores the leftmost merges first, and repeated rows each get the same ids.
     The model file is read where this is called, and sent along with the tasks.
     """
     library = SentencePieceProcessor(model_file=model_path)

@@ -26,7 +26,7 @@ def assign_shards(
 
     The shards' row counts are at most one apart, so some are empty if there are fewer rows than
     shards. Null is a source like any other. Repeated rows and rows with null ids each get a slot,
-    and are scattered like different rows.
+    and are scattered like different rows. Rows whose fractions tie go by id, null last.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
@@ -48,6 +48,9 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, n_shards: int, path: str) -> None:
-    """Write a result of ``assign_shards`` to a new path: one file per shard, in slot order."""
+    """Write a result of ``assign_shards`` to a new path: one file per shard, in slot order.
+
+    An empty shard gets no file, and an empty table leaves just the folder.
+    """
     by_shard = sharded.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "slot")
     by_shard.write.parquet(path, partitionBy="shard")

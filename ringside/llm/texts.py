@@ -86,7 +86,7 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words(NamedTuple):
-    """Words with their offsets in the text, and a row of hashes each: the word's, then its stems'."""
+    """Words with their offsets in the text. A row of hashes has the word's, then its stems'."""
 
     starts: np.ndarray
     lengths: np.ndarray

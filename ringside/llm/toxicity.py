@@ -58,7 +58,7 @@ class ToxicityModel:
 
 
 class _Words(NamedTuple):
-    """A passage's words: a row of hash buckets, the number of its sentence and its span for each."""
+    """A passage's words, each with a row of hash buckets, its sentence's number and its span."""
 
     buckets: np.ndarray
     sentences: np.ndarray
@@ -154,7 +154,7 @@ def _hazards(raised: np.ndarray) -> np.ndarray:
 
 
 def _words(text: str) -> Iterator[_Words]:
-    """The words of each passage that has any. A word is a run of letters and digits, in any case."""
+    """The words of each passage that has any: runs of letters and digits, in any case."""
     hasher, offset, n_stops = WordHasher(_STEM_LENGTHS), 0, 0
     for passage in passages(f"{text} "):
         # Only the lower case of İ is longer than itself, and only that of Σ depends on its place.

@@ -5,9 +5,11 @@ import re
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ringside.functions.sql import quote
+from ringside.llm.rows import row_key
 
 DOCUMENTS = pa.schema(
     {
@@ -91,3 +93,9 @@ def assert_adds(result: DataFrame, given: DataFrame, *added: str) -> None:
     """The added columns come last and replace their namesakes; all others are still there."""
     others = [name for name in given.columns if name.lower() not in added]
     assert result.columns == [*others, *added]
+
+
+def in_random_order(docs: DataFrame, seed: int = 0) -> list[Row]:
+    """Distinct rows sorted by the seeded hash of their key, as sharding and mixing shuffle them."""
+    draw = F.xxhash64(F.lit(seed).cast("long"), row_key(docs, "doc_id")).alias("draw")
+    return sorted(docs.select(draw, "*").collect())

@@ -62,8 +62,8 @@ def test_any_spans_are_compared_and_extended(spark):
         expected.append((number, equal, len(commonprefix([a[i:], b[j:]])) if is_inside else None))
     rows = spark.createDataFrame(cases, "number int, a string, b string, i long, j long, n long")
     i, j, n = map(F.col, "ijn")
-    answers = rows.select("number", spans_equal("a", i, "b", j, n), common_extension("a", i, "b", j))
-    assert_rows(answers, expected)
+    answers = spans_equal("a", i, "b", j, n), common_extension("a", i, "b", j)
+    assert_rows(rows.select("number", *answers), expected)
 
 
 def test_texts_meet_their_neighbours_in_one_even_shuffle(spark):

@@ -4,10 +4,18 @@ from itertools import cycle
 
 import pytest
 
-from ringside.llm import queries
+from ringside.llm import prefix_sums, queries
 from ringside.llm.mixing import Mixture, mix_sources, plan_mix
 from tests.helpers import assert_rows, plan_of
-from tests.llm.corpus import assert_adds, document, frame, odd_documents, prose, words
+from tests.llm.corpus import (
+    assert_adds,
+    document,
+    frame,
+    in_random_order,
+    odd_documents,
+    prose,
+    words,
+)
 
 
 def reshared_targets(sizes: Counter) -> dict:
@@ -64,6 +72,29 @@ def test_exhausted_sources_pass_their_share_on(spark, as_if_large, settings):
     assert_rows(plan_mix(docs.repartition(4), queries.MIXTURE), first)
 
 
+def test_taken_words_equal_reading_each_source_until_its_budget_is_spent(spark):
+    docs, taken = frame(spark, uneven_documents()), Counter()
+    rows = in_random_order(docs)
+    for source, target in reshared_targets(words_by_source(uneven_documents())).items():
+        budget, reading = int(target + 0.5), cycle([row for row in rows if row.source == source])
+        while budget:
+            row = next(reading)
+            taken[row.doc_id] += (n_words := min(len(words(row.text)), budget))
+            budget -= n_words
+    plan = plan_mix(docs, queries.MIXTURE)
+    assert_rows(plan["doc_id", "taken"], [(row.doc_id, taken[row.doc_id]) for row in rows])
+
+
+def test_tied_draws_go_by_id_and_half_a_word_is_rounded_up(spark, monkeypatch):
+    def with_equal_draws(df, derive=prefix_sums.derive, **columns):
+        return derive(df, **{name: "0L" if name == "_draw" else x for name, x in columns.items()})
+
+    monkeypatch.setattr(prefix_sums, "derive", with_equal_draws)
+    docs = frame(spark, [document(doc_id, "one two three") for doc_id in (None, 2, 1)])
+    plan = plan_mix(docs, Mixture([1], share=0.5))
+    assert_rows(plan["doc_id", "taken"], [(1, 3), (2, 2), (None, 0)])
+
+
 def test_named_weights(spark):
     mixture = Mixture({"a": 3, None: 1, "absent": 9}, share=0.1)
     mixed = mix_sources(frame(spark, uneven_documents()), mixture).collect()

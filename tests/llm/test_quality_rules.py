@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from ringside.llm import queries
-from ringside.llm.quality_rules import Rule, apply_rules
+from ringside.llm.quality_rules import STOP_WORDS, Rule, apply_rules
 from tests.helpers import assert_rows, plan_of
 from tests.llm.corpus import frame, numbered, odd_documents, prose, words
 
@@ -25,6 +25,21 @@ def plain_counts(doc: dict) -> dict:
     }
 
 
+def plain_verdict(doc: dict) -> bool:
+    _, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = plain_counts(doc).values()
+    lines = [found for line in (doc["text"] or "").split("\n") if (found := words(line))]
+    return (
+        n_words >= 50
+        and 2 * n_repeat_words <= n_words
+        and 2 * n_words <= word_chars <= 12 * n_words
+        and 10 * n_symbols <= n_words
+        and 50 * sum(word.lower() in STOP_WORDS for word in words(doc["text"])) >= n_words
+        and 2 * n_dup_lines <= len(lines)
+        and 10 * sum(line[0][0] in "-*•‣◦" for line in lines) <= 9 * len(lines)
+        and 10 * sum(line[-1].endswith(("...", "…")) for line in lines) <= 3 * len(lines)
+    )
+
+
 def test_query_equals_plain_counts_in_one_pass(spark, corpus_dir, documents):
     verdicts = queries.quality_verdicts(spark, corpus_dir)
     expected = [
@@ -33,7 +48,8 @@ def test_query_equals_plain_counts_in_one_pass(spark, corpus_dir, documents):
     ]
     plan = plan_of(verdicts.where("kept"))
     assert not re.search("Python|Arrow|Exchange", plan) and plan.count("Generate") == 1
-    assert_rows(verdicts.drop("kept", "failed_rules"), expected)
+    expected = [row | {"kept": plain_verdict(doc)} for row, doc in zip(expected, documents)]
+    assert_rows(verdicts.drop("failed_rules"), expected)
 
 
 def test_clean_documents_stay_and_junk_goes(spark, corpus_dir):
@@ -45,7 +61,7 @@ def test_clean_documents_stay_and_junk_goes(spark, corpus_dir):
 
 
 def test_odd_rows(odd_docs, no_docs):
-    expected = list(map(plain_counts, odd_documents()))
+    expected = [plain_counts(doc) | {"kept": plain_verdict(doc)} for doc in odd_documents()]
     judged = apply_rules(odd_docs)
     assert_rows(judged.select(*expected[0]), expected)
     assert_rows(judged.where("text IS NULL").select("kept", "words"), [(False, "extra")])

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from ringside.llm import queries
 from ringside.llm.sharding import assign_shards, write_shards
 from tests.helpers import assert_rows
-from tests.llm.corpus import assert_adds, frame, odd_documents
+from tests.llm.corpus import assert_adds, frame, in_random_order, odd_documents
 
 
 def assert_even_and_gapless(rows: list, n_shards: int) -> None:
@@ -44,6 +44,28 @@ def test_every_shard_and_its_first_half_have_the_mixture(spark):
             assert abs(half[shard, source] - size / 20) <= 2
 
 
+def plain_shards(docs, n_shards: int) -> list[tuple]:
+    phases = dict(docs.selectExpr("source", "pmod(xxhash64(0L, source), 1048576)").collect())
+    rows, seen, spaced = in_random_order(docs), Counter(), []
+    sizes = Counter(row.source for row in rows)
+    for row in rows:
+        fraction = (seen[row.source] + phases[row.source] / 2**20) / sizes[row.source]
+        spaced.append((fraction, row.doc_id))
+        seen[row.source] += 1
+    shards = [[] for _ in range(n_shards)]
+    for place, (_, doc_id) in enumerate(sorted(spaced)):
+        shards[place * n_shards // len(rows)].append(doc_id)
+    return [(n, shard, slot) for shard, ids in enumerate(shards) for slot, n in enumerate(ids)]
+
+
+def test_shards_equal_one_plain_sort_also_where_fractions_tie(spark):
+    """Among thousands of sources with one row each, some start at the very same phase."""
+    lone = spark.range(-5000, 0).selectExpr("id", "string(id) AS source")
+    assert lone.selectExpr("pmod(xxhash64(0L, source), 1048576)").distinct().count() < 5000
+    docs = mixed(spark).union(lone)
+    assert_rows(assign_shards(docs, 7).drop("source"), plain_shards(docs, 7))
+
+
 def test_only_the_seed_decides(spark, settings):
     first = assign_shards(mixed(spark), 10).collect()
     settings("spark.sql.shuffle.partitions", "3")
@@ -67,8 +89,12 @@ def test_copies_of_one_row_are_scattered_over_shards_and_tasks(spark, as_if_larg
     assert max(Counter(row.task for row in rows).values()) < 3500
 
 
-def test_empty_table(no_docs):
-    assert_rows(assign_shards(no_docs, 3), [])
+def test_empty_tables_and_shards_get_no_files(spark, no_docs, tmp_path):
+    nothing = assign_shards(no_docs, 3)
+    assert_rows(nothing, [])
+    write_shards(nothing, 3, f"{tmp_path}/none")
+    write_shards(spark.sql("SELECT 1 AS shard, 0 AS slot"), 3, f"{tmp_path}/one")
+    assert [file.parent for file in tmp_path.rglob("*.parquet")] == [tmp_path / "one/shard=1"]
 
 
 def test_each_shard_is_one_file_in_slot_order(spark, tmp_path):
