@@ -7,6 +7,8 @@ filters learn from the labelled documents in ``sf_dir``, whichever documents the
 A null text counts as an empty one. Texts without words are one group of duplicates, and the mix
 takes nothing of them. Of repeated rows one survives deduplication. Every stage but the last returns
 exactly the columns that it was given, whatever their names, and an empty table stays empty.
+Very long texts are judged, compared and encoded whole. A score exactly on a threshold counts as
+good quality, and as toxic. Of tied duplicates the smallest id stays, null last.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_PATH
 """
