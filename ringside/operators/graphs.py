@@ -25,11 +25,28 @@ _RESIDUALS_KEPT = 12
 def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = 500_000) -> DataFrame:
     """Every ``node`` reachable from the start nodes, with its least number of edges as ``depth``.
 
-    The edges, which should be a stored table, are sorted by source and cut into blocks of at most
-    about ``block_edges``. A pass reads only the blocks of the nodes whose depth has just improved,
-    and follows each path for as long as it stays in its block. Addresses sort by site and path, so
-    a chain of hundreds of listing pages takes a few passes, and there is no limit on the depth.
-    Only each block's range of sources is collected; a hub spans several blocks.
+    ``edges`` should be a stored table. Only nodes with outgoing edges take part in the search. The
+    others, like the addresses of a host that was never crawled, get their depth by one aggregation.
+    """
+    sources = materialize(edges.selectExpr("src AS dst").distinct(), "sources")
+    # A loop on each source makes it count towards the size of the block that it is offered to.
+    loops = sources.selectExpr("dst AS src", "dst")
+    inner = materialize(spread_join(edges, sources, "dst", "left_semi").unionByName(loops), "edges")
+    entries = starts.distinct().join(sources.toDF("node"), "node", "left_semi")
+    reached = materialize(_search_blocks(inner, entries, block_edges), "depths")
+
+    onward = spread_join(edges, reached.toDF("src", "depth"), "src").selectExpr("dst", "depth + 1")
+    return summarize(derive(starts, depth="0").union(onward), ["node"], depth="min(depth)")
+
+
+def _search_blocks(edges: DataFrame, starts: DataFrame, block_edges: int) -> DataFrame:
+    """The depths in a graph in which every node has an outgoing edge.
+
+    The edges are sorted by source and cut into blocks of at most about ``block_edges``. A pass
+    reads only the blocks of the nodes whose depth has just improved, and follows each path for as
+    long as it stays in its block. Addresses sort by site and path, so a chain of hundreds of
+    listing pages takes a few passes, and there is no limit on the depth. Only each block's range of
+    sources is collected; a hub spans several blocks.
     """
     spark, n_blocks = edges.sparkSession, edges.count() // block_edges + 1
     blocks = derive(edges.repartitionByRange(n_blocks, "src", "dst"), block="spark_partition_id()")

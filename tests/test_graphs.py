@@ -53,6 +53,15 @@ def test_hundreds_of_listing_pages_take_few_passes(spark, monkeypatch):
     assert len(commits) < 20
 
 
+def test_no_block_receives_the_addresses_of_an_uncrawled_host(spark, monkeypatch):
+    edges = [(n, n + 1) for n in range(20)] + [(n % 20, 1000 + n) for n in range(5000)]
+    offers, look_up = [], ChangeLog.look_up
+    monkeypatch.setattr(ChangeLog, "look_up", lambda *a: offers.append(look_up(*a)) or offers[-1])
+    found = graphs.shortest_depths(edge_table(spark, edges), spark.sql("SELECT 0L AS node"), 500)
+    assert_rows(found, plain.depths(edges, [0]).items())
+    assert max(offered.count() for offered in offers) <= 20
+
+
 def test_chains_that_share_one_end(spark, as_if_large):
     pointers = [(n, 1) for n in range(10, 60)] + [(1, 2), (2, 3), (9, 10), (7, 8), (8, 7)]
     expected = [(n, 3, 3) for n in range(10, 60)] + [(1, 3, 2), (2, 3, 1)]
