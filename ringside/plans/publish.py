@@ -9,14 +9,15 @@ from ringside.operators.versions import disputed_rows, latest, settled_rows
 from ringside.plans.wrangle import clean_fights
 from ringside.schemas import CLEAN_FIGHT_SCHEMA, UPDATE_ORDER
 from ringside.sources.change_log import ChangeLog
-from ringside.workspace import exists, materialize
+from ringside.workspace import exists, finished_folders, materialize
 
 # What Spark calls the folder of a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_MERGED = "merged_fights"
 
 
 class RepublishError(ValueError):
-    """Republishing only the chosen years would leave a fight in two years at once."""
+    """Publishing would leave a fight in two years at once, or overwrite merged updates."""
 
 
 def published_fights(raw: DataFrame) -> DataFrame:
@@ -36,8 +37,12 @@ def split_for_publishing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def publish(raw: DataFrame, output: str, years: Collection[int | None] = ()) -> None:
     """Write ``fights`` and ``quarantine`` by year. Given ``years``, replace only those in both.
 
-    If one of their fights is already published in another year, nothing is written.
+    If one of their fights is already published in another year, nothing is written. What a
+    ``FightStore`` has merged into the same folder stays, and goes on overriding the published rows.
     """
+    present = finished_folders(raw.sparkSession, f"{output}/fights")
+    if any(name.startswith("batches-") for name in present):
+        raise RepublishError(f"{output}/fights holds merged batches; rename it to {_MERGED} first")
     fights, quarantine = split_for_publishing(raw)
     if years and exists(raw.sparkSession, f"{output}/fights"):
         chosen = " OR ".join(map(_in_year, years))
@@ -92,17 +97,19 @@ class FightStore:
     """The published fights with later scrapes merged in.
 
     It holds the ``standing_versions``, so it is the same however the updates are batched, ordered
-    or repeated.
+    or repeated. It writes to a subfolder of its own and never changes what ``publish`` wrote to the
+    same folder, so either job may follow the other at any time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{CLEAN_FIGHT_SCHEMA}, update_id bigint, scraped_at timestamp_ntz"
-        self._fights = ChangeLog(spark, f"{path}/fights", schema, standing_versions, "fight_link")
+        self._spark, self._by_year, merged = spark, f"{path}/fights", f"{path}/{_MERGED}"
+        self._fights = ChangeLog(spark, merged, schema, standing_versions, "fight_link")
         self._unlinked = ChangeLog(spark, f"{path}/unlinked", schema, lambda df: df.distinct())
 
     def is_started(self) -> bool:
-        """Whether anything has been stored yet."""
-        return self._fights.next_number() > 0
+        """Whether anything has been published or stored yet."""
+        return exists(self._spark, self._by_year) or self._fights.next_number() > 0
 
     def add(self, published: DataFrame) -> None:
         """Store those ``published_fights`` whose links are new: at the start, or to backfill."""
@@ -118,8 +125,18 @@ class FightStore:
         self._fights.commit(cleaned.where("fight_link IS NOT NULL"))
 
     def read(self) -> DataFrame:
-        """The table as of the last finished merge."""
-        return self._fights.read()
+        """The table as of the last finished merge.
+
+        A scrape overrides a published row, and that overrides a row which was merely added.
+        """
+        merged = self._fights.read()
+        if not exists(self._spark, self._by_year):
+            return merged
+        published = read_by_year(self._spark, self._by_year).drop("fight_year")
+        scraped = merged.where("update_id IS NOT NULL")
+        added = merged.where("update_id IS NULL").join(published, "fight_link", "left_anti")
+        untouched = published.join(scraped, "fight_link", "left_anti")
+        return scraped.unionByName(added).unionByName(untouched, allowMissingColumns=True)
 
     def unlinked(self) -> DataFrame:
         """The updates that were set aside."""

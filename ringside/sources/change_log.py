@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ class ChangeLog:
 
     If ``merge`` combines only rows with the same ``key``, rows are stored in the order of that
     column's hash bucket, and looking up a few keys reads only the Parquet pages of their buckets.
+    ``zone`` is SQL for a part of the key that the keys of a batch tend to share, such as the host.
+    Rows are then ordered by zone first, and a look-up of any size reads only its own zones.
 
     When ``max_folders`` have piled up, the newest are merged into one. A large folder is rewritten
     only once half as many bytes have come after it. Replaced folders that the same run wrote are
@@ -49,6 +52,7 @@ class ChangeLog:
     merge: Callable[[DataFrame], DataFrame] | None = None
     key: str | None = None
     max_folders: int = 20
+    zone: str | None = None
 
     def next_number(self) -> int:
         """The number after that of the last finished batch, or 0 for a new table."""
@@ -79,9 +83,12 @@ class ChangeLog:
     def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of ``read`` whose ``key`` is in that column of a stored table."""
         keys = keys.select(self.key).distinct()
-        buckets = keys.selectExpr(self._bucket()).distinct().collect()
-        wanted = ", ".join(str(bucket) for (bucket,) in buckets) or "NULL"
-        rows = self._scan(self._live(before), f"_bucket IN ({wanted})")
+        found = keys.selectExpr(*(f"collect_set({sql})" for sql in self._places().values())).first()
+        zones, buckets = (", ".join(map(str, numbers)) or "NULL" for numbers in found)
+        candidates = partial(self._scan, self._live(before))
+        rows = candidates(f"_zone IN ({zones}) AND _bucket IN ({buckets})")
+        # Older folders have no zones. An OR would keep Parquet from skipping any row group.
+        rows = rows.union(candidates(f"_zone IS NULL AND _bucket IN ({buckets})"))
         return self._merged(spread_join(rows, keys, self.key, "left_semi").select(rows.columns))
 
     def superseded(self) -> list[str]:
@@ -99,21 +106,23 @@ class ChangeLog:
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
         rows = self._merged(rows)
         if self.key:
-            rows = derive(rows, _bucket=self._bucket()).hint("rebalance", "_bucket")
-            rows = rows.sortWithinPartitions("_bucket")
+            together = "_zone" if self.zone else "_bucket"
+            rows = derive(rows, **self._places()).hint("rebalance", together)
+            rows = rows.sortWithinPartitions(*self._places())
         write_own(rows, f"{self.path}/{folder}")
 
     def _scan(self, folders: Sequence[_Folder], condition: str = "true") -> DataFrame:
         columns = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
-        reader = self.spark.read.schema(f"{columns}, _bucket int")
+        reader = self.spark.read.schema(f"{columns}, _zone int, _bucket int")
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.where(condition).drop("_bucket")
+        return rows.where(condition).drop(*self._places())
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows) if self.merge else rows
 
-    def _bucket(self) -> str:
-        return f"int(pmod(xxhash64(string({self.key})), {_BUCKETS}))"
+    def _places(self) -> dict[str, str]:
+        parts = {"_zone": self.zone or "NULL", "_bucket": self.key}
+        return {n: f"int(pmod(xxhash64(string({sql})), {_BUCKETS}))" for n, sql in parts.items()}
 
     def _live(self, before: int | None = None) -> list[_Folder]:
         """The finished folders that no other one covers, oldest first."""

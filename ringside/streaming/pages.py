@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringside.functions.urls import key_host
 from ringside.operators.columns import derive
 from ringside.operators.extraction import absent_values, explain_absent, extract_fields
 from ringside.operators.fetches import FETCH_ORDER, latest_fetch, usable_fetches
@@ -19,6 +20,7 @@ from ringside.workspace import materialize
 
 _SCRAPE_ID = ("fetch_id", "fetched_at", "url_key")
 _LINK_SCHEMA = "url_key string, parent string"
+_by_address = partial(ChangeLog, key="url_key", zone=key_host("url_key"))
 
 
 def start_scrape_log(fetches: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -51,15 +53,16 @@ def start_harvest(
 ) -> StreamingQuery:
     """Keep the harvested fights up to date while pages arrive in any order.
 
-    Each page is parsed once, on arrival, and its digest and links are stored by key. For the pages
-    that have changed, a batch looks up the fights that they lead or led to, and all pages that lead
-    to those. It walks just these, and writes only the fights that differ or are gone. ``starts`` is
-    a fixed table and must stay the same for the life of the output folder.
+    Each page is parsed once, on arrival, and its digest and links are stored by host and key. For
+    the pages that have changed, a batch looks up the fights that they lead or led to, and all pages
+    that lead to those, so it reads nothing of other hosts. It walks just these pages, and writes
+    only the fights that differ or are gone. ``starts`` is a fixed table and must stay the same for
+    the life of the output folder.
     """
     digests = digest_pages(usable_fetches(fetches))
     spark, seeds = starts.sparkSession, listing_requests(starts)
-    pages = ChangeLog(spark, f"{output}/digests", digests.schema, latest_fetch, "url_key")
-    links = ChangeLog(spark, f"{output}/links", _LINK_SCHEMA, drop_duplicate_rows, "url_key")
+    pages = _by_address(spark, f"{output}/digests", digests.schema, latest_fetch)
+    links = _by_address(spark, f"{output}/links", _LINK_SCHEMA, drop_duplicate_rows)
     fights = _harvested(spark, output)
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -98,7 +101,7 @@ def _harvested(spark: SparkSession, output: str) -> ChangeLog:
     """The fights by key. A row without a ``fight_link`` marks a fight that has disappeared."""
     schema = f"{text_schema(('url_key', *HARVESTED_COLUMNS))}, batch bigint"
     newest = partial(latest, keys=["url_key"], order=["batch"])
-    return ChangeLog(spark, f"{output}/fights", schema, newest, "url_key")
+    return _by_address(spark, f"{output}/fights", schema, newest)
 
 
 def _changed_versions(before: DataFrame, arrived: DataFrame) -> DataFrame:

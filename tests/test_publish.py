@@ -51,6 +51,29 @@ def test_republishing_keeps_other_quarantines_and_never_doubles_a_fight(spark, t
     assert_rows(read_by_year(spark, f"{output}/quarantine").select("kd_1"), [(0,), (1,)])
 
 
+def test_publishing_and_upserting_share_a_folder(spark, tmp_path):
+    def archive(name: str, details: str) -> str:
+        fights = [fight(str(year), date=f"May 1, {year}", details=details) for year in (2020, 2021)]
+        updates = [update(n, 0, link, details="scraped") for n, link in enumerate(("2020", "new"))]
+        return store(spark, tmp_path / name, raw_fights=fights, fight_updates=updates)
+
+    output = str(tmp_path / "out")
+    jobs.run_publish(spark, archive("first", "first"), output)
+    merged = jobs.run_upsert(spark, archive("other", "not published"), output)
+    corrected = [("2020", "scraped"), ("new", "scraped")]
+    assert_rows(merged["fight_link", "details"], [*corrected, ("2021", "first")])
+    for details, years in (("one year", [2021]), ("all years", [])):
+        assert jobs.run_publish(spark, archive(details, details), output, years).count() == 2
+        merged = FightStore(spark, output).read()
+        assert_rows(merged["fight_link", "details"], [*corrected, ("2021", details)])
+
+
+def test_publishing_never_overwrites_merged_batches(spark, tmp_path):
+    ChangeLog(spark, f"{tmp_path}/fights", "id long").commit(spark.range(1))
+    with pytest.raises(RepublishError, match="merged batches"):
+        jobs.run_publish(spark, store(spark, tmp_path, raw_fights=[fight()]), str(tmp_path))
+
+
 def test_merges_are_safe_against_order_replay_and_stops(spark, tmp_path):
     fights = FightStore(spark, str(tmp_path))
     fights.add(published_fights(table(spark, "raw_fights", [fight("a"), fight("b")])))
@@ -99,6 +122,17 @@ def test_change_log_stays_bounded_and_spares_its_large_folder(spark, tmp_path, s
     assert 0 < scan.metrics().apply("numOutputRows").value() < 400_000 / 8
 
 
+def test_a_large_look_up_reads_no_more_as_other_zones_grow(spark, tmp_path, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    for n_rows in (100_000, 1_000_000):
+        log = ChangeLog(spark, f"{tmp_path}/{n_rows}", "id long", key="id", zone="id DIV 25000")
+        log.commit(spark.range(n_rows))
+        found = log.look_up(spark.range(20_000))
+        assert len(found.collect()) == 20_000
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
 def test_change_log_leaves_the_folders_of_other_runs_alone(spark, tmp_path, monkeypatch):
     log = sums(spark, tmp_path)
     log.commit(spark.sql("SELECT 7L AS k, 1L AS n"))
