@@ -1,8 +1,8 @@
 """Pick texts and attributes out of one page of untidy HTML.
 
-This is the only Python that runs per row. Sites fill a few templates with changing text, so a page
-is split into tags and the gaps between them, the selectors are matched once per distinct sequence
-of tags, and every further page with that sequence just reads the remembered gaps.
+Sites fill a few templates with changing text, so a page is split into tags and the gaps between
+them, the selectors are matched once per distinct sequence of tags, and every further page with that
+sequence just reads the remembered gaps.
 """
 
 import re
@@ -24,7 +24,7 @@ _RAW_TEXT_ELEMENTS = "|".join(
     rf"(?i:{name})(?=[\s/>]){_TAG_REST}(?:[^<]++|<(?!/(?i:{name})[\s/>]|/?\w*+\Z))*+"
     for name in _RAW_TEXT
 )
-_MARKUP = re.compile(
+MARKUP = re.compile(
     rf"""(<(?:
         /\w++> | [a-rt-z]\w*+>      # the commonest tags, tried first
       | {_RAW_TEXT_ELEMENTS}        # a start tag with all its raw text
@@ -58,7 +58,7 @@ class _Step(NamedTuple):
 
 
 @dataclass(eq=False, slots=True)
-class _Element:
+class Element:
     """An element's place in the tree. ``tag`` and ``texts`` index the parts of the split page."""
 
     name: str
@@ -66,10 +66,10 @@ class _Element:
     position: int
     tag: int
     texts: list[int]
-    children: list["_Element"]
+    children: list["Element"]
 
 
-class _Memo(dict):
+class Memo(dict):
     """A cache that starts afresh when full and, unlike ``lru_cache``, can be sent to workers."""
 
     def __init__(self, compute: Callable, size: int):
@@ -92,20 +92,20 @@ class Matcher:
     def __init__(self, fields: Sequence[Values], rows: str = ""):
         self._row_steps = _steps(rows)
         self._fields = [(_steps(f.selector), f.attribute and f.attribute.lower()) for f in fields]
-        self._shapes = _Memo(_shape, 4096)
-        self._layouts = _Memo(self._locate, 512)
+        self._shapes = Memo(shape_of, 4096)
+        self._layouts = Memo(self._locate, 512)
 
     def __call__(self, html: str) -> list[tuple[list[str], ...]]:
-        parts = _MARKUP.split(html)
+        parts = MARKUP.split(html)
         layout = self._layouts[tuple(map(self._shapes.__getitem__, parts[1::2]))]
         return [
-            tuple([_read(parts, places, name) if places else [] for places, name in row])
+            tuple([read(parts, places, name) if places else [] for places, name in row])
             for row in layout
         ]
 
     def _locate(self, shapes: tuple[str, ...]) -> list[list[tuple[list[int], str | None]]]:
         layout = []
-        for row in _select(self._row_steps, {(): [_tree(shapes)]}):
+        for row in _select(self._row_steps, {(): [tree(shapes)]}):
             known = {(): [row]}
             layout.append(
                 [(_places(_select(steps, known), name), name) for steps, name in self._fields]
@@ -113,6 +113,12 @@ class Matcher:
         return layout
 
 
+def text_places(root: Element, selectors: Sequence[str]) -> list[list[int]]:
+    """For each selector, the places among a page's parts where its matches may hold text."""
+    known = {(): [root]}
+    return [_places(_select(_steps(selector), known), None) for selector in selectors]
+
+
 def _steps(selector: str) -> tuple[_Step, ...]:
     steps, rest = [], selector.rstrip()
     while rest:
@@ -127,7 +133,7 @@ def _steps(selector: str) -> tuple[_Step, ...]:
     return tuple(steps)
 
 
-def _shape(markup: str) -> str:
+def shape_of(markup: str) -> str:
     """All that selectors can see of a tag: ``name classes``, ``name/ classes`` or ``/name``."""
     tag = _TAG.match(markup)
     if not tag:
@@ -148,17 +154,17 @@ def _decode(entity: re.Match) -> str:
     return entity[0] if entity[1] and entity[1] not in entities.html5 else unescape(entity[0])
 
 
-def _tree(shapes: tuple[str, ...]) -> _Element:
+def tree(shapes: tuple[str, ...]) -> Element:
     root, unclosed = _nest(shapes, frozenset())
     return _nest(shapes, unclosed)[0] if unclosed else root
 
 
-def _nest(shapes: tuple[str, ...], ends_early: frozenset[int]) -> tuple[_Element, frozenset[int]]:
+def _nest(shapes: tuple[str, ...], ends_early: frozenset[int]) -> tuple[Element, frozenset[int]]:
     """Build the tree, and report the elements that turn out to lack their optional end tag.
 
     The elements in ``ends_early`` end at the next start tag of their name.
     """
-    stack, unclosed = [_Element("", "", 0, 0, [0], [])], set()
+    stack, unclosed = [Element("", "", 0, 0, [0], [])], set()
     depths = defaultdict(list)
     for place, shape in zip(count(1, 2), shapes):
         written, _, classes = shape.partition(" ")
@@ -171,7 +177,7 @@ def _nest(shapes: tuple[str, ...], ends_early: frozenset[int]) -> tuple[_Element
                 depths[stack.pop().name].pop()
         if name and not is_end:
             siblings, texts = stack[-1].children, [place] if name in _RAW_TEXT else []
-            siblings.append(_Element(name, classes, len(siblings) + 1, place, texts, []))
+            siblings.append(Element(name, classes, len(siblings) + 1, place, texts, []))
             if name == written and name not in _VOID:
                 same.append(len(stack))
                 stack.append(siblings[-1])
@@ -181,7 +187,7 @@ def _nest(shapes: tuple[str, ...], ends_early: frozenset[int]) -> tuple[_Element
     return stack[0], frozenset(unclosed)
 
 
-def _select(steps: tuple[_Step, ...], known: dict[tuple, list[_Element]]) -> list[_Element]:
+def _select(steps: tuple[_Step, ...], known: dict[tuple, list[Element]]) -> list[Element]:
     """Match the steps in document order. ``known`` shares work between similar selectors."""
     if steps not in known:
         child_only, name, classes, position = steps[-1]
@@ -198,7 +204,7 @@ def _select(steps: tuple[_Step, ...], known: dict[tuple, list[_Element]]) -> lis
     return known[steps]
 
 
-def _below(parents: list[_Element], child_only: bool) -> list[_Element]:
+def _below(parents: list[Element], child_only: bool) -> list[Element]:
     """The parents' children, or all their descendants, each once and in document order."""
     found = [child for parent in parents for child in parent.children]
     if not child_only:
@@ -209,13 +215,13 @@ def _below(parents: list[_Element], child_only: bool) -> list[_Element]:
     return sorted(found, key=attrgetter("tag"))
 
 
-def _places(elements: list[_Element], attribute: str | None) -> list[int]:
+def _places(elements: list[Element], attribute: str | None) -> list[int]:
     if attribute:
         return [element.tag for element in elements if element.name]
     return sorted(place for element in elements for place in element.texts)
 
 
-def _read(parts: list[str], places: list[int], attribute: str | None) -> list[str]:
+def read(parts: list[str], places: list[int], attribute: str | None) -> list[str]:
     if attribute:
         values = (_attribute(_TAG.match(parts[place]), attribute) for place in places)
         return [value for value in values if value is not None]

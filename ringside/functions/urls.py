@@ -18,6 +18,11 @@ _PLAIN_PATH = r"(?!//)(?:/(?!\.)[\w.%~-]*+)++"
 _PLAIN_REST = _PLAIN_PATH + r"(?:\?[\w.%=&+-]++)?(?:#[\w-]++)?\z"
 _PLAIN_KEY = _PLAIN_ORIGIN + _PLAIN_PATH + r"(?:\?[\w.%=+-]++)?\z"
 
+# What must be percent-encoded, and the escapes of letters, digits and -._~, which need not be.
+_UNSAFE = r"[ \P{ASCII}]"
+_NEEDLESS_ESCAPE = r"(?i)^%(?:[46][1-9A-F]|[57][0-9A]|3[0-9]|2[DE]|5F|7E)"
+_ENCODING_TOKEN = rf"%(?:[0-9A-Fa-f]{{2}})?|{_UNSAFE}++|[\p{{ASCII}}&&[^ %]]++"
+
 
 def url_key(url: str) -> str:
     """The identity of a request: equal for all spellings of one address, null for other text.
@@ -49,6 +54,35 @@ def key_path(key: str) -> str:
     return group(key, r"^https?://[^/]*+([^?]*)")
 
 
+def key_pieces(key: str) -> str:
+    """The array of the pieces between the ampersands of a URL key's query."""
+    return f"array_remove(split({group(key, r'(?s)[?](.*)')}, '&'), '')"
+
+
+def key_with_pieces(key: str, pieces: str) -> str:
+    """The URL key with the given array of pieces as its query."""
+    query = f"nullif('?' || array_join(sort_array({pieces}), '&'), '?')"
+    return f"substring_index({key}, '?', 1) || coalesce({query}, '')"
+
+
+def percent_encoded(key: str) -> str:
+    """The URL key with its path and query in the normal form of RFC 3986, section 6.2.2.
+
+    Spaces and non-ASCII characters become UTF-8 escapes, escapes of letters, digits and ``-._~``
+    are decoded, and all other escapes are written in upper case. A stray ``%`` stays.
+    """
+    origin, rest = f"substring_index({key}, '/', 3)", group(key, r"(?s)^https?://[^/]*+(.*)")
+    tokens = f"regexp_extract_all({rest}, {literal(_ENCODING_TOKEN)}, 0)"
+    normal = f"""CASE
+        WHEN {matches("_token", _NEEDLESS_ESCAPE)} THEN url_decode(_token)
+        WHEN startswith(_token, '%') THEN upper(_token)
+        WHEN {matches("_token", _UNSAFE)} THEN replace(url_encode(_token), '+', '%20')
+        ELSE _token END"""
+    encoded = f"{origin} || array_join(transform({tokens}, _token -> {normal}), '')"
+    sorted_again = let("_encoded", encoded, key_with_pieces("_encoded", key_pieces("_encoded")))
+    return f"IF({matches(key, f'%|{_UNSAFE}')}, {sorted_again}, {key})"
+
+
 def without_fragment(url: str) -> str:
     """The address up to its ``#``."""
     return f"substring_index({url}, '#', 1)"

@@ -1,5 +1,7 @@
 """Views of a fetch log, in which one address may have been requested any number of times."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ringside.functions.sql import once
@@ -94,21 +96,27 @@ def page_change_rates(fetches: DataFrame) -> DataFrame:
     return derive(pages.where("days > 0"), changes_per_day=rate)
 
 
+def content_digests(fetches: DataFrame) -> DataFrame:
+    """The usable fetches with the SHA-256 of the body as ``content``, in place of the body."""
+    content = "unhex(sha2(html, 256)) AS content"
+    return usable_fetches(fetches).selectExpr("url_key", *FETCH_ORDER, content)
+
+
 def _content_runs(fetches: DataFrame) -> DataFrame:
-    contents = usable_fetches(fetches).selectExpr(
-        "url_key", *FETCH_ORDER, "unhex(sha2(html, 256)) AS content"
-    )
-    return runs(contents.distinct(), ["url_key"], FETCH_ORDER, "content")
+    return runs(content_digests(fetches).distinct(), ["url_key"], FETCH_ORDER, "content")
 
 
-def resolve_redirects(fetches: DataFrame, max_hops: int = 20) -> DataFrame:
+def resolve_redirects(
+    fetches: DataFrame, max_hops: int = 20, identity: Callable[[str], str] = str
+) -> DataFrame:
     """Follow each key whose latest fetch redirects: ``final_key``, ``hops`` and ``outcome``.
 
     The outcome is ``ok``, ``failed`` or ``unfetched`` by the final key's latest fetch, and
-    ``too_many`` for a loop or a chain of more than ``max_hops``.
+    ``too_many`` for a loop or a chain of more than ``max_hops``. ``identity`` is an SQL rule that
+    makes further keys equal, such as ``percent_encoded``.
     """
     responses = keyed(fetches).selectExpr(
-        "url_key",
+        f"{identity('url_key')} AS url_key",
         "url",
         *FETCH_ORDER,
         f"IF(status IN {REDIRECT_STATUSES}, redirect_to, NULL) AS href",
@@ -116,7 +124,7 @@ def resolve_redirects(fetches: DataFrame, max_hops: int = 20) -> DataFrame:
     )
     last = derive(latest_fetch(responses), url=once(resolve_url("url", "href")))
     last = last.selectExpr("url_key AS src", f"{url_key('url')} AS dst", "outcome")
-    last = materialize(last, "responses")
+    last = materialize(derive(last, dst=identity("dst")), "responses")
 
     chains = follow_chains(last.where("dst IS NOT NULL").select("src", "dst"), max_hops)
     outcomes = last.selectExpr("src AS dst", "outcome")

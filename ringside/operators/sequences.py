@@ -1,4 +1,4 @@
-"""Neighbours and runs in each key's ordered history, for histories of any length.
+"""Neighbours, as-of joins and runs in each key's ordered history, for histories of any length.
 
 A window over a key puts all of its rows into one task. Here the table is first cut into slices of
 equal size along (key, order), so a hot key spans many slices, and windows run within a slice. Only
@@ -39,6 +39,37 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return derive(joined, position=position).drop("_slice", "_offset")
 
 
+def asof_join(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, strict: bool = False
+) -> DataFrame:
+    """Add to each row the other columns of its key's latest ``history`` row at or before its time.
+
+    They are null if there is none. With ``strict``, the history row must be earlier. The history
+    has at most one row per key and time, while any number of ``rows`` may share both. The tables
+    are sorted together and each state is carried forward, so rows and states are never paired.
+    """
+    outer = [*map(quote, keys), quote(time)]
+    state = f"struct({quote_all(history.drop(*keys, time).columns)}) AS _state"
+    # At one time, the state comes before or after all rows, and a hash lets those span slices.
+    states = history.selectExpr(*outer, state, f"{2**31 if strict else -(2**31) - 1}L AS _turn")
+    asking = rows.selectExpr(*outer, "struct(*) AS _row", "bigint(hash(*)) AS _turn")
+    both = materialize(asking.unionByName(states, allowMissingColumns=True), "timeline")
+    order = [time, "_turn"]
+    both = materialize(_sliced(both, keys, order), "slices")
+
+    # A key's last state may lie many slices back, but it is the last state of that slice.
+    last = latest(both.where("_state IS NOT NULL"), ["_slice"], [*keys, *order])
+    first = summarize(both, ["_slice"], _key=f"min(struct({quote_all(keys)}))")
+    edges = last.selectExpr(*map(quote, keys), "_slice + 1 AS _slice", "_state")
+    edges = edges.unionByName(first.select("_key.*", "_slice"), allowMissingColumns=True)
+    across = f"last(_state, true) OVER (PARTITION BY {quote_all(keys)} ORDER BY _slice)"
+    carried = derive(edges, _carried=across).where("_state IS NULL").drop("_state")
+
+    joined = _by_slice(both).join(carried.hint("broadcast"), [*keys, "_slice"], "left")
+    standing = f"coalesce(last(_state, true) {_within_slice(keys, order)}, _carried)"
+    return derive(joined, _state=standing).where("_row IS NOT NULL").select("_row.*", "_state.*")
+
+
 def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """One row per maximal run of consecutive rows with an equal value in the column.
 
