@@ -1,10 +1,12 @@
 import math
 import random
 import zlib
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from ringside.llm import queries
+from ringside.llm import quality_classifier, queries, toxicity
 from ringside.llm.quality_classifier import fit_quality_model, score_quality
 from ringside.llm.sampling import SampleBound, labelled_sample
 from ringside.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -125,15 +127,41 @@ def test_scores_equal_brute_force_wherever_passages_end(spark, models, monkeypat
         "-".join(["wuzzard", *"ab" * 200, "plonkwit"]),
         f"grobnik{' ' * 100}wuzzard{'.' * 100}",
     ]
-    docs, (quality, toxicity) = frame(spark, numbered(texts)), models
+    docs, (quality, toxic) = frame(spark, numbered(texts)), models
     for row in score_quality(docs, quality).collect():
         assert row.score == pytest.approx(brute_force.quality_score(row.text, quality), rel=1e-4)
-    for row in score_toxicity(docs, toxicity, sentence_threshold=0).collect():
-        sentences = brute_force.toxic_sentences(row.text, toxicity)
+    for row in score_toxicity(docs, toxic, sentence_threshold=0).collect():
+        sentences = brute_force.toxic_sentences(row.text, toxic)
         assert list(map(tuple, row.toxic_sentences)) == list(map(pytest.approx, sentences))
         assert row.score == pytest.approx(1 - math.prod(1 - score for *_, score in sentences))
 
 
+def test_a_step_of_descent_follows_the_slope_of_the_plain_loss():
+    start, stepped = (quality_classifier._descend([("to be to", 1)], n, 0.1, 0) for n in (0, 1))
+    for bucket in brute_force.quality_buckets("to be to"):
+        nudged = replace(start, embeddings=start.embeddings.copy())
+        nudged.embeddings[bucket, 3] += 1e-4
+        slope = math.log(brute_force.quality_score("to be to", nudged) / 0.5) / 1e-4
+        assert stepped.embeddings[bucket, 3] == pytest.approx(0.1 * slope, rel=1e-3)
+
+
+def test_no_nearby_weights_explain_the_toxic_labels_better():
+    sample = [(f"{INSULTS[n % 3] * (n % 2)} {prose(n, 20)}", n % 2) for n in range(40)]
+    model = toxicity._fit(sample, steps=400, l1=0.1, l2=0.5)
+
+    def fitness(weights: np.ndarray) -> float:
+        total = -0.1 * weights.sum() - 0.25 * weights @ weights
+        for text, label in sample:
+            sentences = brute_force.toxic_sentences(text, replace(model, weights=weights))
+            clean = math.exp(-0.01) * math.prod(1 - score for *_, score in sentences)
+            total += math.log(1 - clean if label else clean)
+        return total
+
+    for place in model.weights.argsort()[-9:]:
+        nudge = 0.05 * (np.arange(len(model.weights)) == place)
+        assert fitness(model.weights) > max(fitness(model.weights + n) for n in (nudge, -nudge))
+
+
 def test_a_book_of_clean_documents_is_clean_until_one_sentence_offends(spark, data_root):
     folder, choose = str(data_root / "sf0.1"), random.Random(0)
     docs, labels = (queries.read_corpus_table(spark, folder, n) for n in ("documents", "labels"))
