@@ -101,7 +101,8 @@ def parse_new_files(log: DataFrame, folder: str) -> DigestLookup:
     if since is not None:
         stored.commit(arrived)
         parsed.commit(new)
-    digests = stored.read()
+    # The digests of several runs must be merged, which is done once for all look-ups.
+    digests = materialize(stored.read(), "digests") if stored.next_number() > 1 else stored.read()
     return lambda requests: digests
 
 
@@ -179,11 +180,15 @@ def walk(
     look_up: DigestLookup,
     values: Mapping[str, Pick] = layout.FIGHT_VALUES,
     skip_events: DataFrame | None = None,
+    reroute: Callable[[DataFrame], DataFrame] = lambda requests: requests,
 ) -> Harvest:
-    """Follow links from the ``listing_requests``. The keys in ``skip_events`` lead nowhere."""
-    to_listings = derive(seeds, level=str(LISTING))
-    listings = look_up(seeds).join(seeds.distinct(), "url_key")
-    to_events = listings.selectExpr("explode(event_keys) AS url_key", f"{EVENT} AS level")
+    """Follow links from the ``listing_requests``. The keys in ``skip_events`` lead nowhere.
+
+    ``reroute`` is given the requests of each ``level``, and may change their ``url_key``.
+    """
+    to_listings = reroute(derive(seeds, level=str(LISTING)))
+    listings = look_up(to_listings).join(to_listings.select("url_key").distinct(), "url_key")
+    to_events = reroute(listings.selectExpr("explode(event_keys) AS url_key", f"{EVENT} AS level"))
 
     earlier = summarize(to_listings.union(to_events), ["url_key"], level="min(level)")
     listed = earlier.where(f"level = {EVENT}")
@@ -197,7 +202,7 @@ def walk(
     )
 
     # A key is requested once: at its earliest level, and there for the event with the least key.
-    links = _stack(earlier, to_fights).where("url_key IS NOT NULL")
+    links = _stack(earlier, reroute(to_fights)).where("url_key IS NOT NULL")
     requests = summarize(links, ["url_key"], level="min(level)", event="min(event)")
     visits = requests.join(look_up(requests), "url_key", "left").selectExpr(
         "url_key",

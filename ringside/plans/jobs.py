@@ -18,6 +18,7 @@ from ringside.operators.profiling import profile_table
 from ringside.operators.sketches import drop_probable_members, save_membership_filter
 from ringside.plans import layout
 from ringside.plans.crawl import plan_next_crawl
+from ringside.plans.feed import update_feed
 from ringside.plans.fighters import harvest_fighters
 from ringside.plans.harvest import EVENT, harvest, listing_requests, parse_new_files, walk
 from ringside.plans.master import consolidate, with_sources
@@ -29,18 +30,16 @@ from ringside.plans.publish import (
     split_for_publishing,
     updated_fights,
 )
+from ringside.plans.replay import replay_crawl
 from ringside.plans.wrangle import NEEDED_COLUMNS, clean_fights, wrangle_fights
 from ringside.schemas import CLEAN_FIGHT_COLUMNS, HARVESTED_COLUMNS, RAW_FIGHT_COLUMNS, text_schema
 from ringside.sources.change_log import ChangeLog
 from ringside.sources.csv_files import accepted_names, parse_files, set_aside, sound_records
-from ringside.sources.csv_records import list_files, read_contents, read_files
+from ringside.sources.csv_records import read_contents, read_folder
 from ringside.sources.csv_tables import save_csv, write_csv
-from ringside.sources.tables import load_table, read_raw, read_table
+from ringside.sources.tables import load_table, read_raw, read_table, table_path
 from ringside.workspace import materialize, save
 
-# Files with more further names than this among their headers most likely have no headers at all.
-MAX_EXTRA_COLUMNS = 1_000
-
 
 def run_harvest(
     spark: SparkSession, data_dir: str, output: str, all_values: bool = False
@@ -95,6 +94,31 @@ def run_pages_to_clean_fights(spark: SparkSession, data_dir: str, output: str) -
     return save_csv(clean_fights(found.fights()), f"{output}/wrangled_fight_details")
 
 
+def run_replay_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    encode_keys: bool = True,
+    follow_redirects: bool = True,
+    all_date_forms: bool = True,
+) -> DataFrame:
+    """Harvest as a live crawl would, into ``wrangled_fight_details`` (CSV) and ``rejects``."""
+    options = (encode_keys, follow_redirects, all_date_forms)
+    fights, rejects = replay_crawl(*crawl_tables(spark, data_dir), *options)
+    save(rejects, f"{output}/rejects")
+    return save_csv(fights, f"{output}/wrangled_fight_details")
+
+
+def run_update_feed(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Turn the fetch log into a ``fight_updates`` table that the upsert job can merge.
+
+    Fetches of fight pages that are incomplete or had no event go to ``set_aside``.
+    """
+    feed, unfit = update_feed(load_table(spark, data_dir, "fetched_pages"))
+    save(unfit, f"{output}/set_aside")
+    return save(feed, table_path(output, "fight_updates"))
+
+
 def run_wrangle_harvest(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Clean the two CSV tables that a harvest with all values left in a folder."""
     run_wrangle_event_links(spark, f"{folder}/event_links", output, "csv")
@@ -127,37 +151,41 @@ def run_wrangle_event_links(
 
 def run_read_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Read a folder of scraper CSV files as one text table; what is unfit goes to ``set_aside``."""
-    return _sort_out(parse_files(read_files(list_files(spark, folder)), RAW_FIGHT_COLUMNS), output)
+    return sort_out(parse_files(read_folder(spark, folder), RAW_FIGHT_COLUMNS), output)
 
 
 def run_wrangle_files(
-    spark: SparkSession, folder: str, output: str, extra_columns: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    extra_columns: bool = False,
+    max_extra_columns: int | None = None,
 ) -> DataFrame:
     """Clean a folder of scraper CSV files into ``wrangled_fight_details`` and ``set_aside``.
 
-    With ``extra_columns``, every further column that an accepted file has is carried along.
+    With ``extra_columns``, every further column that an accepted file has is carried along. To
+    guard against runaway headers, a folder with more than ``max_extra_columns`` can be refused.
     """
-    files, extra = read_files(list_files(spark, folder)), []
-    if extra_columns:
-        files = materialize(files, "files")
-        extra = _extra_names(files)
+    files = read_folder(spark, folder)
+    extra = _extra_names(files, max_extra_columns) if extra_columns else []
     # Until the records are sorted out, an extra column could clash with a report column.
     aliases = {name: f"_{n}" for n, name in enumerate([*RAW_FIGHT_COLUMNS, *extra])}
-    records = _sort_out(parse_files(files, aliases, NEEDED_COLUMNS), output).drop("file_path")
+    records = sort_out(parse_files(files, aliases, NEEDED_COLUMNS), output).drop("file_path")
     cleaned = wrangle_fights(records.toDF(*aliases), extra_columns=extra_columns)
     return save_csv(cleaned, f"{output}/wrangled_fight_details")
 
 
-def _extra_names(files: DataFrame) -> list[str]:
+def _extra_names(files: DataFrame, most: int | None) -> list[str]:
     known = literals(["", *CLEAN_FIGHT_COLUMNS])
     found = accepted_names(files, NEEDED_COLUMNS).where(f"column_name NOT IN ({known})")
-    names = sorted(name for (name,) in found.head(MAX_EXTRA_COLUMNS + 1))
-    if len(names) > MAX_EXTRA_COLUMNS:
-        raise ColumnError(f"The files have over {MAX_EXTRA_COLUMNS} extra columns, like", names[:5])
+    names = sorted(name for (name,) in (found.collect() if most is None else found.head(most + 1)))
+    if most is not None and len(names) > most:
+        raise ColumnError(f"The files have over {most} extra columns, like", names[:5])
     return names
 
 
-def _sort_out(parsed: DataFrame, output: str) -> DataFrame:
+def sort_out(parsed: DataFrame, output: str) -> DataFrame:
+    """Write the unfit files and records of ``parse_files`` to ``set_aside``; return the others."""
     parsed = materialize(parsed, "records")
     save(set_aside(parsed), f"{output}/set_aside")
     return sound_records(parsed)
@@ -174,8 +202,9 @@ def run_publish(
 def run_upsert(
     spark: SparkSession, data_dir: str, output: str, cuts: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Merge ``fight_updates`` into the stored fights, which a first run starts from ``raw_fights``.
+    """Merge ``fight_updates`` into the stored fights.
 
+    Those start as the table published in the output folder or, without one, from ``raw_fights``.
     ``cuts`` are the times at which a long feed is split into batches that are merged one by one.
     """
     store = FightStore(spark, output)

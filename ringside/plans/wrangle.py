@@ -1,9 +1,11 @@
 """The cleaner: from 29 columns of scraped text to 33 typed ones."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from ringside.functions.dates import LONG_FORM, date_in_form
+from ringside.functions.dates import LONG_FORM, parse_date
 from ringside.functions.numbers import (
     clock_seconds,
     duration_seconds,
@@ -35,10 +37,14 @@ _COUNTS = {
     **{name: to_long(name) for name in ("round", *both_sides("kd"))},
     **{name: landed_count(name) for name in both_sides(*STRIKE_TARGETS)},
 }
-_DATE = date_in_form("date", LONG_FORM)
+
+# The one form in which the sites write their dates.
+SITE_DATE_FORMS = {"long": LONG_FORM}
 
 
-def clean_fights(raw: DataFrame, allow_lacking: bool = False) -> DataFrame:
+def clean_fights(
+    raw: DataFrame, allow_lacking: bool = False, date_forms: Mapping[str, str] = SITE_DATE_FORMS
+) -> DataFrame:
     """Clean each row by itself: fill gaps, type the date and the counts, and derive four columns.
 
     A missing referee becomes Unknown, an unreadable date null and an unreadable count 0. A table
@@ -51,7 +57,7 @@ def clean_fights(raw: DataFrame, allow_lacking: bool = False) -> DataFrame:
     present = set(fights.columns)
 
     typed = {
-        "date": _DATE,
+        "date": parse_date("date", date_forms),
         "referee": f"coalesce(referee, '{UNKNOWN}')",
         **{name: f"coalesce({count}, 0L)" for name, count in _COUNTS.items()},
     }
@@ -111,7 +117,8 @@ def disputed_fights(raw: DataFrame) -> DataFrame:
 
 def coercion_losses(raw: DataFrame) -> DataFrame:
     """The values that ``clean_fights`` cannot read and turns into null or 0, and how often."""
-    readings = {"date": _DATE, **_COUNTS, **{c: clock_seconds(c) for c in both_sides("ctrl")}}
+    clocks = {name: clock_seconds(name) for name in both_sides("ctrl")}
+    readings = {"date": parse_date("date", SITE_DATE_FORMS), **_COUNTS, **clocks}
     lost = nullify_tokens(raw.select(*readings)).selectExpr(
         *(f"IF({reading} IS NULL, {name}, NULL) AS {name}" for name, reading in readings.items())
     )

@@ -33,6 +33,16 @@ def pages_to_clean_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_pages_to_clean_fights(spark, data_dir, scratch_folder(spark, "harvest"))
 
 
+def replay_live_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned fights that a crawl reaches through redirects and percent-encoded addresses."""
+    return jobs.run_replay_crawl(spark, data_dir, scratch_folder(spark, "harvest"))
+
+
+def pages_to_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch of a fight as a scrape, with its event's date and location as they stood then."""
+    return jobs.run_update_feed(spark, data_dir, scratch_folder(spark, "feed"))
+
+
 def harvest_then_wrangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fight as the harvest leaves it in CSV, with what a separate cleaning run derives."""
     raw, processed = scratch_folder(spark, "raw"), scratch_folder(spark, "processed")

@@ -31,6 +31,11 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_fetch_health(spark, data_dir, scratch_folder(spark, "stream"))
 
 
+def stream_fetch_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each address and hour in which it was linked, the hours until it was next requested."""
+    return jobs.run_fetch_delays(spark, data_dir, scratch_folder(spark, "stream"))
+
+
 def stream_fighter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live fighter records from the stream of scrapes, with corrected results taken back."""
     return jobs.run_fighter_records(spark, data_dir, scratch_folder(spark, "stream"))

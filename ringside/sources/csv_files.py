@@ -14,10 +14,12 @@ from ringside.functions.text import column_name
 from ringside.operators.columns import derive
 from ringside.sources.csv_records import FIELD, QUOTED_TEXT
 
+_PIECE = ("header", "records", "fault", "part")
+
 
 def header_fields(files: DataFrame) -> DataFrame:
     """One row per header field: ``position``, ``raw_name``, ``column_name`` and ``clashes``."""
-    fields = _with_header(files.drop("records", "fault").distinct()).selectExpr(
+    fields = _with_header(files.drop(*_PIECE[1:]).distinct()).selectExpr(
         *_identity(files), "_names", "_clashing", "posexplode(_header) AS (position, raw_name)"
     )
     return derive(
@@ -38,8 +40,9 @@ def parse_files(
 
     Absent columns, absent fields and empty fields are null. ``problem`` is null for a sound record.
     Otherwise it says why the ``record`` is malformed, or why the whole file is refused: it is no
-    CSV file or has no header, its names clash, or it lacks a ``needed`` column. A mapping of
-    columns gives each another name in the result.
+    CSV file or has no header, its names clash, or it lacks a ``needed`` column. The text after an
+    unclosed quote may take several rows, in the order of ``part``. A mapping of columns gives each
+    another name in the result.
     """
     aliases = map(quote, columns.values() if isinstance(columns, Mapping) else columns)
     places = f"transform(array({literals(columns)}), name -> int(array_position(_names, name)) - 1)"
@@ -47,6 +50,7 @@ def parse_files(
     return records.selectExpr(
         *_identity(files),
         "problem",
+        "nvl2(record, part, 0) AS part",
         "nvl2(problem, record, NULL) AS record",
         *(f"nullif(get(_fields, _places[{n}]), '') AS {alias}" for n, alias in enumerate(aliases)),
     )
@@ -54,7 +58,7 @@ def parse_files(
 
 def sound_records(parsed: DataFrame) -> DataFrame:
     """The rows of ``parse_files`` that hold data."""
-    return parsed.where("problem IS NULL").drop("problem", "record")
+    return parsed.where("problem IS NULL").drop("problem", "part", "record")
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def file_cells(files: DataFrame) -> DataFrame:
 
 
 def _identity(files: DataFrame) -> list[str]:
-    return [quote(name) for name in files.columns if name not in ("header", "records", "fault")]
+    return [quote(name) for name in files.columns if name not in _PIECE]
 
 
 def _with_header(files: DataFrame, needed: Sequence[str] = ()) -> DataFrame:

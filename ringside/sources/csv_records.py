@@ -1,137 +1,254 @@
-"""CSV files of any size as rows of bounded size, in the same way for batches and streams.
+"""CSV files of any size as rows of about a megabyte, in the same way for batches and streams.
 
-Spark finds the files and deals them to tasks. As with its own multi-line reader, a task reads a
-file from start to end, since only that tells which line breaks are quoted. The file comes out as
-one or more *pieces*: its ``header``, about a megabyte of whole ``records``, and a ``fault`` if
-those cannot be used. As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
+Spark's text source reads the lines, so every file system works that Spark can read, and a large
+file is shared among tasks. Lines are joined into records wherever a quoted field spans them. A file
+comes out as one or more *pieces*: its ``header``, some whole ``records``, and a ``fault`` if those
+cannot be used. Text after a quote that is never closed is kept whole, in pieces numbered by
+``part``. As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
 """
 
 import io
 import re
 import sys
-from collections.abc import Iterable, Iterator
-from functools import cache, partial
-from typing import BinaryIO
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-# The reader travels with the task, so the package need not be installed on the executors.
+from ringside.operators.columns import derive, summarize
+from ringside.operators.skew import spread_join
+from ringside.workspace import materialize
+
+# The helpers travel with the task, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A longer record is set aside rather than held in memory. Only its beginning is reported.
-MAX_RECORD_CHARS = 64 << 20
 PIECE_CHARS = 1 << 20
-_REPORTED_CHARS = 10_000
+PIECE_SCHEMA = "header string, records array<string>, fault string, part int"
 
 # RFC 4180. A quote opens a field only at its start.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"?)?+[^,]*+'
-_LAST_FIELD = re.compile(rf'(?:{FIELD},)*+(?:("){QUOTED_TEXT}("?))?([^,]*)')
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PIECE_SCHEMA = "header string, records array<string>, fault string"
-_PIECE_TYPES = {"header": pa.string(), "records": pa.list_(pa.string()), "fault": pa.string()}
+_OPEN_AT_THE_END = re.compile(rf'(?:{FIELD},)*+"{QUOTED_TEXT}'.encode())
 
-Piece = tuple[str | None, list[str], str | None]
+_IS_CSV = "endswith(lower({}), '.csv')"
+_UNCLOSED = "unclosed quote"
 
+# The text source drops line feeds and a byte-order mark. If a line feed is counted for every line,
+# a file whose last line has none seems to be one byte longer, or with the mark two bytes shorter.
+_EXCESS_WITHOUT_LINE_FEED = (1, -2)
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` of every file under the folder."""
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return found.select("_metadata.file_path").union(_empty(found))
+# A record's text, and whether its last quote is closed.
+Record = tuple[str, bool]
 
 
-def list_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` of every file of no bytes. These are the ones that a stream leaves out."""
-    return _empty(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of every ``file_path`` under the folder."""
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    # Spark scans no row for an empty file, so those are found in the list that it holds anyway.
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(text._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = DataFrame(spark._jsparkSession.createDataset(listed, strings).toDF(), spark)
+    return read_lines(_lines(text), paths)
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the ``file_path`` of every file that lands under the folder and is not empty."""
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the lines of the files that land under the folder, for ``read_lines``."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
-    return reader.load(folder, "binaryFile", _FILE_SCHEMA).select("_metadata.file_path")
+    reader = spark.readStream.options(**options)
+    return _lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+
+
+def read_lines(lines: DataFrame, paths: DataFrame) -> DataFrame:
+    """The stored pieces of the files in the one column of ``paths``, from a scan of their lines.
 
+    A name must end in ``.csv``, in any case.
+    """
+    split = "struct<file_size: bigint, start: bigint, size: bigint, ends: array<boolean>>"
+    found = _map_rows(lines, _first_pass, f"file_path string, {PIECE_SCHEMA}, split {split}")
+    found = materialize(found, "pieces")
+    pieces = found.where("split IS NULL").drop("split")
+    splits = found.where("split IS NOT NULL").select("file_path", "split.*")
+    if not splits.isEmpty():
+        # This filter rules out no file in advance, so Spark cuts the very same splits again.
+        pieces = pieces.union(_read_splits(lines.where("NOT is_whole"), splits))
 
-def read_files(files: DataFrame) -> DataFrame:
-    """The pieces of each ``file_path``. A name must end in ``.csv``, in any case."""
-    return files.mapInArrow(_read_files, f"file_path string, {_PIECE_SCHEMA}")
+    as_scanned = "regexp_replace(path, '^([^:]+):///', '$1:/') AS file_path"
+    paths = paths.toDF("path").selectExpr(as_scanned)
+    fault = f"IF({_IS_CSV.format('file_path')}, NULL, 'not a CSV file')"
+    unread = paths.join(pieces.select("file_path").distinct(), "file_path", "left_anti")
+    return pieces.union(unread.selectExpr("file_path", "NULL", "array()", fault, "0"))
 
 
 def read_contents(archive: DataFrame) -> DataFrame:
     """The pieces of each ``file_id`` in a table that holds the files' ``content``."""
     contents = archive.selectExpr("bigint(file_id)", "binary(coalesce(content, '')) AS content")
-    return contents.mapInArrow(_read_contents, f"file_id bigint, {_PIECE_SCHEMA}")
-
-
-def _empty(found: DataFrame) -> DataFrame:
-    """Spark lists empty files but scans no row for them. Its list never leaves the JVM."""
-    spark, jvm = found.sparkSession, found.sparkSession._jvm
-    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
-    as_scanned = "regexp_replace(value, '^([^:]+):///', '$1:/') AS file_path"
-    listed = DataFrame(listed.toDF(), spark).selectExpr(as_scanned)
-    return listed.join(found.select("_metadata.file_path"), "file_path", "left_anti")
-
-
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    connect = cache(lambda scheme, host: FileSystem.from_uri(f"{scheme}://{host}/"))
-    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-        if not path.lower().endswith(".csv"):
-            yield from _as_batches({"file_path": [path]}, [(None, [], "not a CSV file")])
+    return _map_rows(contents, _archived_files, f"file_id bigint, {PIECE_SCHEMA}")
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    """Each line with its *split*: the range of its file, from byte ``start``, that a task reads."""
+    return text.where(_IS_CSV.format("_metadata.file_path")).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length = _metadata.file_size AS is_whole",
+        "binary(value) AS line",
+    )
+
+
+def _read_splits(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The pieces of files that several tasks read. Only records that cross splits are shuffled."""
+    schema = """file_path string, place struct<start: bigint, n: int>, records array<string>,
+        opens boolean, closes boolean"""
+    task = partial(_second_pass, _unusual_splits(splits))
+    found = materialize(_map_rows(lines, task, schema), "splits")
+
+    # A record that does not both open and close in one row is a run of fragments.
+    fragments = found.where("NOT (opens AND closes)")
+    runs = derive(fragments, run="count_if(opens) OVER (PARTITION BY file_path ORDER BY place)")
+    of_run = "OVER (PARTITION BY file_path, run {})".format
+    part = f"IF(bool_or(closes) {of_run('')}, NULL, row_number() {of_run('ORDER BY place')} - 1)"
+    runs = runs.selectExpr("file_path", "place", "run", f"{part} AS part")
+    joined = summarize(
+        fragments.join(runs, ["file_path", "place"]),
+        ["file_path", "run", "part"],
+        place="min(place)",
+        records="array(concat_ws('', sort_array(collect_list(struct(place, records[0] t))).t))",
+    )
+    pieces = joined.unionByName(found.where("opens AND closes"), allowMissingColumns=True)
+
+    first = "min(struct(place, records[0] AS header))"
+    headers = summarize(pieces.where("part IS NULL"), ["file_path"], first=first)
+    return spread_join(pieces, materialize(headers, "headers"), "file_path").selectExpr(
+        "file_path",
+        "first.header",
+        "IF(place = first.place, slice(records, 2, size(records)), records)",
+        f"nvl2(part, '{_UNCLOSED}', NULL)",
+        "coalesce(part, 0)",
+    )
+
+
+def _unusual_splits(splits: DataFrame) -> dict[tuple[str, int], tuple[bool, bool]]:
+    """The splits that begin within quotes or end without a line feed: at most one entry per task.
+
+    Each split says whether it ``ends`` within quotes in either case, and those answers are chained.
+    """
+    before = """OVER (
+        PARTITION BY file_path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    # A split keeps the state, flips it, or ends alike however it begins.
+    splits = derive(splits, flipped=f"count_if(ends[0] AND NOT ends[1]) {before} % 2 = 1")
+    settled = f"last(IF(ends[0] = ends[1], ends[0] != flipped, NULL), true) {before}"
+    excess = "sum(size) OVER (PARTITION BY file_path) - file_size"
+    is_last = "start = max(start) OVER (PARTITION BY file_path)"
+    unusual = derive(
+        splits,
+        quoted=f"coalesce({settled}, false) != flipped",
+        bare=f"{is_last} AND {excess} IN {_EXCESS_WITHOUT_LINE_FEED}",
+    ).where("quoted OR bare")
+    return {(row.file_path, row.start): (row.quoted, row.bare) for row in unusual.collect()}
+
+
+def _map_rows(df: DataFrame, task: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """Apply a generator of large rows to the rows of each partition, in order."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([c.to_numpy(zero_copy_only=False).tolist() for c in b.columns] for b in batches)
+        for row in task(row for batch in columns for row in zip(*batch)):
+            yield pa.record_batch([[value] for value in row], schema=arrow_schema)
+
+    return df.mapInArrow(apply, schema)
+
+
+def _by_split(rows: Iterable[tuple]) -> Iterator[tuple[str, int, int, bool, Iterator[bytes]]]:
+    for split, lines in groupby(rows, itemgetter(0, 1, 2, 3)):
+        yield *split, (row[-1] + b"\n" for row in lines)
+
+
+def _archived_files(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for file_id, content in rows:
+        lines = io.BytesIO(content.removeprefix("\N{BOM}".encode()))
+        yield from ((file_id, *piece) for piece in _pieces(_records(lines)))
+
+
+def _first_pass(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Finish the files that are a single split, and say of any other split how it ends."""
+    for path, file_size, start, is_whole, lines in _by_split(rows):
+        if is_whole:
+            lines = _ended(lines, lambda size: size - file_size in _EXCESS_WITHOUT_LINE_FEED)
+            yield from ((path, *piece, None) for piece in _pieces(_records(lines)))
             continue
-        address = urlsplit(path)
-        file_system, root = connect(address.scheme.replace("s3a", "s3"), address.netloc)
-        with file_system.open_input_stream(root.rstrip("/") + unquote(address.path)) as file:
-            yield from _as_batches({"file_path": [path]}, _pieces(file))
-
-
-def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-            yield from _as_batches({"file_id": [file_id]}, _pieces(io.BytesIO(content.as_py())))
-
-
-def _as_batches(identity: dict[str, list], pieces: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces:
-        values = (pa.array([value], kind) for value, kind in zip(piece, _PIECE_TYPES.values()))
-        yield pa.record_batch(identity | dict(zip(_PIECE_TYPES, values)))
-
-
-def _pieces(file: BinaryIO) -> Iterator[Piece]:
-    records = ((text, fault) for text, fault in _records(file) if text)
-    header, fault = next(records, (None, None))
-    if fault:
-        header, records = None, ()
+        size, ends = 0, [False, True]
+        for line in lines:
+            size, ends = size + len(line), [_ends_quoted(line, quoted) for quoted in ends]
+        yield path, None, None, None, None, (file_size, start, size, ends)
+
+
+def _second_pass(unusual: dict, rows: Iterable[tuple]) -> Iterator[tuple]:
+    for path, _, start, _, lines in _by_split(rows):
+        quoted, bare = unusual.get((path, start), (False, False))
+        lots = _lots(_records(_ended(lines, lambda _: bare), quoted), opens=not quoted)
+        yield from ((path, (start, n), *lot) for n, lot in enumerate(lots))
+
+
+def _ended(lines: Iterator[bytes], is_bare: Callable[[int], bool]) -> Iterator[bytes]:
+    """Take the line feed off the last line if, given the size of all lines, it ``is_bare``."""
+    size = len(last := next(lines))
+    for line in lines:
+        yield last
+        last, size = line, size + len(line)
+    yield last[:-1] if is_bare(size) else last
+
+
+def _ends_quoted(line: bytes, starts_quoted: bool) -> bool:
+    if b'"' not in line:
+        return starts_quoted
+    return bool(_OPEN_AT_THE_END.fullmatch(b'"' * starts_quoted + line))
+
+
+def _records(lines: Iterable[bytes], quoted: bool = False) -> Iterator[Record]:
+    """Each record that is not blank, without its LF or CRLF. A lone CR is ordinary text."""
+    held = []
+    for line in lines:
+        quoted = _ends_quoted(line, quoted)
+        held.append(line if quoted else line.removesuffix(b"\r\n").removesuffix(b"\n"))
+        if not quoted:
+            if text := b"".join(held):
+                yield text.decode(errors="replace"), True
+            held = []
+    if held:
+        yield b"".join(held).decode(errors="replace"), False
+
+
+def _lots(records: Iterable[Record], opens: bool = True) -> Iterator[tuple[list[str], bool, bool]]:
+    """Gather whole records and cut the others up. Say if each lot opens and closes its records."""
     held, size = [], 0
-    for text, fault in records:
-        if fault:
-            yield header, [text[:_REPORTED_CHARS]], fault
-            continue
-        if size >= PIECE_CHARS:
-            yield header, held, None
+    for text, closes in records:
+        if held and (size >= PIECE_CHARS or not closes):
+            yield held, True, True
             held, size = [], 0
-        held.append(text)
-        size += len(text)
-    yield header, held, None
-
-
-def _records(file: BinaryIO) -> Iterator[tuple[str, str | None]]:
-    """Each record without its LF or CRLF, and its fault. A lone CR is ordinary text."""
-    text = io.TextIOWrapper(file, "utf-8-sig", errors="replace", newline="\n")
-    held, size, open_field, fault = [], 0, "", None
-    for line in iter(partial(text.readline, PIECE_CHARS), ""):
-        held += [] if fault else [line]
-        size += len(line)
-        fault = "record too long" if size > MAX_RECORD_CHARS else None
-        # The quotes of the line's last field, or any of its unquoted text, say how it goes on.
-        opening, closing, unquoted = _LAST_FIELD.match(open_field + line).groups("")
-        open_field = "x" if unquoted else opening + closing
-        if unquoted.endswith("\n"):
-            yield "".join(held).removesuffix("\n").removesuffix("\r"), fault
-            held, size, open_field, fault = [], 0, "", None
-    yield "".join(held), "unclosed quote" if open_field == '"' else fault
+        if opens and closes:
+            held.append(text)
+            size += len(text)
+            continue
+        for at in range(0, len(text), PIECE_CHARS):
+            is_last = at + PIECE_CHARS >= len(text)
+            yield [text[at : at + PIECE_CHARS]], opens and at == 0, closes and is_last
+        opens = True
+    if held:
+        yield held, True, True
+
+
+def _pieces(records: Iterator[Record]) -> Iterator[tuple]:
+    """A whole file's pieces. There is at least one."""
+    header, has_header = next(records, (None, False))
+    lots, part = _lots(records), 0
+    for texts, _, closes in chain([next(lots, ([], True, True))], lots):
+        yield header if has_header else None, texts, None if closes else _UNCLOSED, part
+        part += not closes

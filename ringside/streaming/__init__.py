@@ -2,6 +2,6 @@
 
 Each ``start_*`` function takes streams and an output folder and returns the running query; the
 matching ``read_*`` function returns the stored table. The checkpoint lies in the output folder, so
-starting a job again with the same folder resumes it. No job uses a watermark: a row counts however
-late it arrives. ``jobs`` runs them from paths.
+starting a job again with the same folder resumes it. A row counts however late it arrives.
+``jobs`` runs them from paths.
 """

@@ -8,7 +8,6 @@ from ringside.analytics.careers import RECORD_RESULTS
 from ringside.analytics.quality import prepared_updates
 from ringside.functions.sql import quote_all
 from ringside.operators.columns import derive, summarize
-from ringside.plans.publish import standing_versions
 from ringside.plans.wrangle import NEEDED_COLUMNS, clean_fights
 from ringside.schemas import (
     CLEAN_FIGHT_COLUMNS,
@@ -16,24 +15,49 @@ from ringside.schemas import (
     RAW_FIGHT_COLUMNS,
     UPDATE_ORDER,
     both_sides,
-    text_schema,
 )
 from ringside.sources.change_log import ChangeLog
-from ringside.sources.csv_files import parse_files, set_aside
-from ringside.sources.csv_records import list_empty_files, read_files, watch_files
-from ringside.streaming.runtime import append_to_table, apply_batches, first_arrivals
+from ringside.sources.csv_files import parse_files
+from ringside.sources.csv_records import PIECE_SCHEMA, read_lines
+from ringside.streaming.runtime import (
+    append_to_table,
+    apply_batches,
+    files_of_batch,
+    first_arrivals,
+)
+from ringside.streaming.versions import replacements
 
-_PROBLEM_COLUMNS = ("file_path", "problem", "record")
+_PROBLEM_COLUMNS = ("file_path", "problem", "part", "record")
 _RECORD_COLUMNS = ("bouts", *RECORD_RESULTS)
 
 
-def start_file_cleaner(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Clean the CSV files of ``watch_files`` and append each distinct cleaned row once.
+def start_file_intake(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Put the files of ``watch_lines`` together into records, and add them to ``intake/pieces``.
+
+    A batch reads only the files that are new in it. One that is repeated after a stop adds its
+    pieces twice, which the cleaner treats like any file that is delivered twice.
+    """
+    intake = f"{output}/intake"
+
+    def commit(batch: DataFrame, number: int) -> None:
+        pieces = read_lines(batch, files_of_batch(batch.sparkSession, intake, number))
+        pieces.write.parquet(f"{intake}/pieces", mode="append")
+
+    return apply_batches(lines, intake, commit, every)
+
+
+def start_file_cleaner(
+    spark: SparkSession, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Clean what ``start_file_intake`` has taken in, and append each distinct cleaned row once.
 
     Refused files and malformed records go to a folder of their own in the same commit. To know a
     row again, the stream remembers its SHA-256 digest and not the row.
     """
-    rows = clean_fights(parse_files(read_files(files), RAW_FIGHT_COLUMNS, NEEDED_COLUMNS))
+    # As a glob the path may name a folder that does not exist yet.
+    reader = spark.readStream.schema(f"file_path string, {PIECE_SCHEMA}")
+    pieces = reader.parquet(f"{output}/intake/{{pieces}}")
+    rows = clean_fights(parse_files(pieces, RAW_FIGHT_COLUMNS, NEEDED_COLUMNS))
     content = f"""IF(problem IS NULL,
         to_json(struct({quote_all(CLEAN_FIGHT_COLUMNS)})),
         to_json(struct({quote_all(_PROBLEM_COLUMNS)})))"""
@@ -46,23 +70,6 @@ def start_file_cleaner(files: DataFrame, output: str, every: str | None = None)
     return append_to_table(new, output, "processed", every, partition_by="outcome")
 
 
-def start_empty_file_log(
-    spark: SparkSession, folder: str, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Set the folder's empty files aside. They start a batch of a stream, but give it no rows."""
-    log = _empty_files(spark, output)
-
-    def commit(_: DataFrame, number: int) -> None:
-        new = list_empty_files(spark, folder).join(log.read(number), "file_path", "left_anti")
-        log.commit(set_aside(parse_files(read_files(new), NEEDED_COLUMNS)), number)
-
-    return apply_batches(watch_files(spark, folder), log.path, commit, every)
-
-
-def _empty_files(spark: SparkSession, output: str) -> ChangeLog:
-    return ChangeLog(spark, f"{output}/empty_files", text_schema(_PROBLEM_COLUMNS))
-
-
 def read_cleaned_rows(spark: SparkSession, output: str) -> DataFrame:
     """The distinct cleaned rows of all files so far."""
     return _processed(spark, output, "cleaned").selectExpr(*CLEAN_FIGHT_COLUMNS)
@@ -70,12 +77,12 @@ def read_cleaned_rows(spark: SparkSession, output: str) -> DataFrame:
 
 def read_set_aside(spark: SparkSession, output: str) -> DataFrame:
     """The refused files and malformed records so far."""
-    unfit = _processed(spark, output, "set_aside").select(*_PROBLEM_COLUMNS)
-    return unfit.union(_empty_files(spark, output).read())
+    return _processed(spark, output, "set_aside").select(*_PROBLEM_COLUMNS)
 
 
 def _processed(spark: SparkSession, output: str, outcome: str) -> DataFrame:
-    schema = f"{CLEAN_FIGHT_SCHEMA}, {text_schema(_PROBLEM_COLUMNS)}, outcome string"
+    report = "file_path string, problem string, part int, record string"
+    schema = f"{CLEAN_FIGHT_SCHEMA}, {report}, outcome string"
     return spark.read.schema(schema).parquet(f"{output}/processed").where(f"outcome = '{outcome}'")
 
 
@@ -85,21 +92,13 @@ def start_fighter_records(
     """Keep each fighter's record by the latest scrape of every fight.
 
     For the fights that a batch touches, it takes back what their previous version counted and adds
-    what the standing one counts. Only those versions are read, and only the differences written.
+    what the standing one counts. The versions are keyed state, so a batch reads no stored table.
     """
     scrapes = prepared_updates(
         updates.select("fight_link", *UPDATE_ORDER, *both_sides("name", "win_loss"))
     )
-    spark, schema = updates.sparkSession, scrapes.schema
-    versions = ChangeLog(spark, f"{output}/versions", schema, standing_versions, "fight_link")
-
-    def commit(batch: DataFrame, number: int) -> None:
-        arrived = versions.commit(batch, number)
-        before = versions.look_up(arrived, before=number)
-        after = standing_versions(before.union(arrived))
-        _records(spark, output).commit(_counts(after, +1).union(_counts(before, -1)), number)
-
-    return apply_batches(scrapes, output, commit, every)
+    counts = _counts(replacements(scrapes, "fight_link", *UPDATE_ORDER))
+    return apply_batches(counts, output, _records(updates.sparkSession, output).commit, every)
 
 
 def read_fighter_records(spark: SparkSession, output: str) -> DataFrame:
@@ -112,12 +111,12 @@ def _records(spark: SparkSession, output: str) -> ChangeLog:
     return ChangeLog(spark, f"{output}/records", schema, _add_up, "fighter")
 
 
-def _counts(fights: DataFrame, sign: int) -> DataFrame:
+def _counts(fights: DataFrame) -> DataFrame:
     sides = fights.where(HAS_TWO_FIGHTERS).selectExpr(
-        "stack(2, name_1, win_loss_1, name_2, win_loss_2) AS (fighter, result)"
+        "sign", "stack(2, name_1, win_loss_1, name_2, win_loss_2) AS (fighter, result)"
     )
-    results = {name: f"IF(result = '{r}', {sign}, 0)" for name, r in RECORD_RESULTS.items()}
-    return derive(sides, bouts=str(sign), **results)
+    results = {name: f"IF(result = '{r}', sign, 0)" for name, r in RECORD_RESULTS.items()}
+    return derive(sides, bouts="sign", **results)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

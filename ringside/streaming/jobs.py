@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.sources.csv_records import watch_files
+from ringside.sources.csv_records import watch_lines
 from ringside.sources.tables import read_table, stream_table
-from ringside.streaming import crawl, fights, pages
+from ringside.streaming import crawl, delays, fights, pages
 from ringside.streaming.runtime import await_all
 
 
@@ -69,15 +69,25 @@ def run_fetch_health(
     return crawl.read_fetch_health(spark, output)
 
 
+def run_fetch_delays(
+    spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
+    """Measure how many hours pass between a link to an address and the next request for it."""
+    links = stream_table(spark, data_dir, "found_links", pace.files_per_batch)
+    fetches = stream_table(spark, data_dir, "fetched_pages", pace.files_per_batch)
+    delays.start_fetch_delays(links, fetches, output, every=pace.every).awaitTermination()
+    return delays.read_fetch_delays(spark, output)
+
+
 def run_file_cleaner(
     spark: SparkSession, folder: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Clean scraper CSV files as they land in a folder."""
-    files = watch_files(spark, folder, pace.files_per_batch)
-    await_all(
-        fights.start_file_cleaner(files, output, pace.every),
-        fights.start_empty_file_log(spark, folder, output, pace.every),
-    )
+    lines = watch_lines(spark, folder, pace.files_per_batch)
+    intake = fights.start_file_intake(lines, output, pace.every)
+    if not pace.every:
+        intake.awaitTermination()
+    await_all(intake, fights.start_file_cleaner(spark, output, pace.every))
     return fights.read_cleaned_rows(spark, output)
 
 

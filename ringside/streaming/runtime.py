@@ -1,8 +1,8 @@
 """What the streaming jobs share: their two kinds of sink, and deduplication."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ringside.operators.columns import derive
@@ -30,18 +30,39 @@ def append_to_table(
 
 
 def apply_batches(
-    stream: DataFrame, output: str, apply: Callable[[DataFrame, int], object], every: str | None
+    stream: DataFrame,
+    output: str,
+    apply: Callable[[DataFrame, int], object],
+    every: str | None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Hand each batch and its number to ``apply``, which sees a batch again after a stop in it.
 
-    The batch of an aggregation holds the groups that received rows.
+    The batch of an aggregation holds the groups that received rows. A join needs ``append`` mode.
     """
 
     def apply_and_tidy(batch: DataFrame, number: int) -> None:
         with scratch_scope(stream.sparkSession):
             apply(batch, number)
 
-    return _writer(stream, output, every).outputMode("update").foreachBatch(apply_and_tidy).start()
+    return _writer(stream, output, every).outputMode(mode).foreachBatch(apply_and_tidy).start()
+
+
+def files_of_batch(spark: SparkSession, output: str, number: int) -> DataFrame:
+    """The ``path`` of each file in a batch of a stream with one source, as its checkpoint has them.
+
+    Unlike the batch's rows, these also tell of the files that are empty.
+    """
+
+    def entries(log: str, numbers: Iterable[int], schema: str) -> DataFrame:
+        names = ",".join(f"{n},{n}.compact" for n in numbers)
+        return spark.read.json(f"{output}/checkpoint/{log}/{{{names}}}", schema).dropna()
+
+    # After a stop, one batch may span several of the source's own numbered listings.
+    offsets = entries("offsets", (number - 1, number), "logOffset long").collect()
+    *_, done, last = sorted([-1, *(offset for (offset,) in offsets)])
+    files = entries("sources/0", range(done + 1, last + 1), "path string, batchId long")
+    return files.where(f"batchId > {done}").select("path").distinct()
 
 
 def await_all(*queries: StreamingQuery) -> None:

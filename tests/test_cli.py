@@ -65,7 +65,7 @@ def test_a_stream_takes_its_backlog_in_batches(spark, tmp_path):
     for n in range(2):
         folder = store(spark, tmp_path / "in", fight_updates=[samples.update(n, n)])
     cli.main(["stream-fighter-records", folder, str(tmp_path), "--files-per-batch", "1"])
-    assert len(list(tmp_path.glob("versions/*"))) == 2
+    assert len(list(tmp_path.glob("records/*"))) == 2
 
 
 def test_a_named_query(spark, tmp_path):

@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 
 from ringside.functions.text import MISSING_TOKENS
+from ringside.operators.columns import ColumnError, derive, summarize
 from ringside.plans import jobs
 from ringside.plans.wrangle import NEEDED_COLUMNS, extra_cells
 from ringside.queries import cleaning
@@ -77,7 +78,7 @@ def test_columns_are_matched_by_name(spark, raw_folder, tmp_path):
 
 
 def from_folder(spark, folder):
-    return csv_records.read_files(csv_records.list_files(spark, str(folder))).drop("file_path")
+    return csv_records.read_folder(spark, str(folder)).drop("file_path")
 
 
 def from_table(spark, folder):
@@ -101,7 +102,8 @@ def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch, rea
     expected = [[text or None for text in row.values()] for row in plain.file_records(content)]
     assert len(expected) == 300
     assert_rows(csv_files.sound_records(parsed), expected)
-    assert_rows(csv_files.set_aside(parsed).select("problem"), [("unclosed quote",)])
+    problems, _, texts = zip(*sorted(csv_files.set_aside(parsed).collect()))
+    assert set(problems) == {"unclosed quote"} and "".join(texts) == '301,"never\nclosed'
 
 
 @pytest.mark.parametrize("n_records", [0, 10_000])
@@ -113,16 +115,67 @@ def test_size_decides_no_value(spark, tmp_path, n_records):
     assert rows.count() == n_records + 1
 
 
-def test_endless_quotes_are_set_aside_without_giant_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_RECORD_CHARS", 50_000)
+@pytest.mark.parametrize("split_bytes", ["40k", "128m"])
+def test_endless_quotes_are_set_aside_whole(spark, tmp_path, monkeypatch, settings, split_bytes):
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    settings("spark.sql.files.openCostInBytes", split_bytes)
+    monkeypatch.setattr(csv_records, "PIECE_CHARS", 14_000)
     lines = "inside,quotes\n" * 20_000
     (tmp_path / "a.csv").write_text(f'a,b\n1,"{lines}"\n2,sound\n3,"{lines}')
     parsed = csv_files.parse_files(from_folder(spark, tmp_path), "ab")
-    assert_rows(csv_files.sound_records(parsed), [("2", "sound")])
-    assert_rows(
-        csv_files.set_aside(parsed).selectExpr("problem", "length(record)"),
-        [("record too long", 10_000), ("unclosed quote", 10_000)],
-    )
+    assert_rows(csv_files.sound_records(parsed), [("1", lines), ("2", "sound")])
+    problems, parts, texts = zip(*sorted(csv_files.set_aside(parsed).collect()))
+    assert set(problems) == {"unclosed quote"} and parts == tuple(range(len(parts)))
+    assert "".join(texts) == f'3,"{lines}' and max(map(len, texts)) <= 14_000
+
+
+def test_files_read_alike_however_spark_splits_them(spark, tmp_path, settings):
+    pick = random.Random(3).choices
+    symbols = ['"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "é", "text" * 200]
+    contents = ["\N{BOM}" * (n % 2) + "".join(pick(symbols, k=n)) for n in range(60)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    settings("spark.sql.files.maxPartitionBytes", "1000")
+    settings("spark.sql.files.maxPartitionNum", "3")
+
+    def described(pieces):
+        unclosed = "sort_array(collect_list(nvl2(fault, struct(part, records[0] AS t), NULL))).t"
+        return summarize(
+            pieces,
+            ["file_id", "header"],
+            sound="sort_array(flatten(collect_list(records) FILTER (WHERE fault IS NULL)))",
+            unclosed=f"concat_ws('', {unclosed})",
+        )
+
+    split = csv_records.read_folder(spark, str(tmp_path))
+    split = derive(split, file_id="bigint(regexp_extract(file_path, '([0-9]+).csv$'))")
+    archive = spark.createDataFrame(enumerate(contents), "file_id long, content string")
+    assert_rows(described(split), described(csv_records.read_contents(archive)).collect())
+
+
+def test_a_record_of_any_length_gives_its_row(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"a,b\n1,{'x' * (65 << 20)}\n2,end\n")
+    rows = csv_files.sound_records(csv_files.parse_files(from_folder(spark, tmp_path), "ab"))
+    assert_rows(rows.selectExpr("a", "length(b)"), [("1", 65 << 20), ("2", 3)])
+
+
+def test_any_file_system_of_sparks_can_be_read(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "damaged.gz").write_text("no archive")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./raw", tmp_path.as_uri())
+    parsed = csv_files.parse_files(from_folder(spark, "viewfs://lake/raw"), "ab")
+    assert_rows(parsed["problem", "a", "b"], [(None, "1", "2"), ("not a CSV file", None, None)])
+
+
+def test_extra_columns_are_limited_only_on_request(spark, tmp_path):
+    extra = {f"x{n:04}": str(n) for n in range(1001)}
+    (tmp_path / "raw").mkdir()
+    text = samples.csv_text([*RAW_FIGHT_COLUMNS, *extra], samples.fight(**extra))
+    (tmp_path / "raw/wide.csv").write_text(text)
+    cleaned = jobs.run_wrangle_files(spark, f"{tmp_path}/raw", str(tmp_path), extra_columns=True)
+    assert cleaned.first()[len(CLEAN_FIGHT_COLUMNS) :] == tuple(range(1001))
+    with pytest.raises(ColumnError, match="over 1000 extra columns"):
+        jobs.run_wrangle_files(spark, f"{tmp_path}/raw", str(tmp_path), True, 1000)
 
 
 def test_extra_columns_are_typed_over_all_files(spark, tmp_path):
