@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringside.operators.columns import ColumnError
 from ringside.plans import analyses, jobs
+from ringside.plans import discovery as discovery_jobs
 from ringside.plans.publish import RepublishError
-from ringside.queries import analytics, cleaning, harvest, links, pages, streams
+from ringside.queries import analytics, cleaning, discovery, harvest, links, pages, streams
 from ringside.session import build_session
 from ringside.sources.csv_tables import write_csv
 from ringside.streaming import jobs as stream_jobs
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (harvest, pages, links, cleaning, analytics, streams)
+    for module in (harvest, pages, links, cleaning, analytics, discovery, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -36,6 +37,8 @@ JOBS: dict[str, Callable] = {
     "incremental-harvest": jobs.run_incremental_harvest,
     "harvest-fighters": jobs.run_harvest_fighters,
     "pages-to-clean-fights": jobs.run_pages_to_clean_fights,
+    "replay-crawl": jobs.run_replay_crawl,
+    "update-feed": jobs.run_update_feed,
     "wrangle-harvest": jobs.run_wrangle_harvest,
     "wrangle-fights": jobs.run_wrangle_fights,
     "wrangle-event-links": jobs.run_wrangle_event_links,
@@ -53,11 +56,21 @@ JOBS: dict[str, Callable] = {
     "fetch-summary": jobs.run_fetch_summary,
     "screen-links": jobs.run_screen_links,
     "next-crawl": jobs.run_next_crawl,
+    "repair-selectors": discovery_jobs.run_repair_selectors,
+    "parameter-rules": discovery_jobs.run_parameter_rules,
+    "short-fetch-list": discovery_jobs.run_short_fetch_list,
+    "page-templates": discovery_jobs.run_page_templates,
+    "salvage-fights": discovery_jobs.run_salvage_fights,
+    "column-dependencies": discovery_jobs.run_column_dependencies,
+    "match-scrapes": discovery_jobs.run_match_scrapes,
+    "match-columns": discovery_jobs.run_match_columns,
+    "wrangle-matched-files": discovery_jobs.run_wrangle_matched_files,
     "stream-harvest": stream_jobs.run_harvest,
     "stream-scrape-log": stream_jobs.run_scrape_log,
     "stream-request-queue": stream_jobs.run_request_queue,
     "stream-frontier": stream_jobs.run_frontier,
     "stream-fetch-health": stream_jobs.run_fetch_health,
+    "stream-fetch-delays": stream_jobs.run_fetch_delays,
     "stream-file-cleaner": stream_jobs.run_file_cleaner,
     "stream-fighter-records": stream_jobs.run_fighter_records,
     "query": run_query,
@@ -69,6 +82,10 @@ def year(text: str) -> int | None:
     return None if text == "undated" else int(text)
 
 
+def _on_by_default(about: str) -> dict:
+    return {"action": argparse.BooleanOptionalAction, "default": True, "help": about}
+
+
 # The command-line form of each job parameter.
 _ARGUMENTS = {
     "name": ("name", {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)}),
@@ -94,6 +111,21 @@ _ARGUMENTS = {
         "--extra-columns",
         {"action": "store_true", "help": "keep further columns, and type and fill numeric ones"},
     ),
+    "max_extra_columns": (
+        "--max-extra-columns",
+        {"type": int, "help": "refuse a folder that has more further columns than this"},
+    ),
+    "encode_keys": ("--encode-keys", _on_by_default("match plain and percent-encoded addresses")),
+    "follow_redirects": ("--follow-redirects", _on_by_default("follow the stored redirects")),
+    "all_date_forms": ("--all-date-forms", _on_by_default("also read short and ISO dates")),
+    "columns": (
+        "--columns",
+        {"nargs": "+", "default": argparse.SUPPRESS, "help": "the columns to examine"},
+    ),
+    "max_share": (
+        "--max-share",
+        {"type": float, "default": argparse.SUPPRESS, "help": "the share of rows that may deviate"},
+    ),
     "years": (
         "--years",
         {"type": year, "nargs": "+", "default": (), "help": "replace only these, or 'undated'"},

@@ -18,6 +18,9 @@ from ringside.functions.markup import MARKUP, Element, Memo, read, shape_of, tex
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# An outline takes far more memory than its page, so those of large pages are not kept.
+_REMEMBERED_PARTS = 2000
+
 
 class TagPaths:
     """Turn a page into the sorted 64-bit hashes of its elements' distinct paths of tag names."""
@@ -84,12 +87,13 @@ class Outliner:
 
     def __init__(self, picks: Sequence[tuple[str, int]]):
         self._picks = picks
-        self._shapes, self._outlines = Memo(shape_of, 4096), Memo(self._outline, 512)
+        self._shapes, self._outlines = Memo(shape_of, 4096), Memo(self._outline, 256)
 
     def __call__(self, html: str) -> OutlinedPage:
         parts = MARKUP.split(html)
         shapes = tuple(map(self._shapes.__getitem__, parts[1::2]))
-        return OutlinedPage(parts, self._outlines[shapes, bytes(map(bool, parts))])
+        outline = self._outline if len(parts) > _REMEMBERED_PARTS else self._outlines.__getitem__
+        return OutlinedPage(parts, outline((shapes, bytes(map(bool, parts)))))
 
     def _outline(self, template: tuple[tuple[str, ...], bytes]) -> _Outline:
         root, filled = tree(template[0]), template[1]

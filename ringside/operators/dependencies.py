@@ -3,7 +3,7 @@
 A set of columns divides the rows into *classes* of equal values. The first search counts the
 classes of ever larger sets, one aggregation per set size, and stops at keys. The second counts the
 violations of the dependencies that those figures do not already rule out, and looks only at rows
-that share their class. Only a number per set of columns reaches the driver.
+that share their class. Only a number per set of columns is collected.
 
 The lattice doubles with every column, so choose about a dozen columns at a time.
 """

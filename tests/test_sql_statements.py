@@ -2,7 +2,7 @@
 
 import pytest
 
-from ringside.queries import analytics, cleaning, links, pages, streams
+from ringside.queries import analytics, cleaning, discovery, links, pages, streams
 from tests.helpers import assert_rows, sql_rows
 
 STATEMENTS = {
@@ -54,6 +54,8 @@ STATEMENTS = {
     analytics.location_rollup: "location_rollup",
     analytics.top_performances: "top_performances",
     analytics.fighter_name_variants: "name_variants",
+    discovery.url_parameter_rules: "parameter_rules",
+    streams.stream_fetch_delays: "fetch_delays",
     streams.stream_frontier: "frontier",
     streams.stream_fetch_health: "fetch_health",
     streams.stream_fighter_records: "live_fighter_records",
