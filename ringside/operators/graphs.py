@@ -17,6 +17,7 @@ from ringside.operators.skew import hot_keys, spread_join
 from ringside.sources.change_log import ChangeLog
 from ringside.workspace import materialize, scratch_folder
 
+_NO_BLOCK = -1
 _BATCHES_PER_LOT = 100
 _STEPS_PER_PASS = 10
 _RESIDUALS_KEPT = 12
@@ -25,35 +26,24 @@ _RESIDUALS_KEPT = 12
 def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = 500_000) -> DataFrame:
     """Every ``node`` reachable from the start nodes, with its least number of edges as ``depth``.
 
-    ``edges`` should be a stored table. Only nodes with outgoing edges take part in the search. The
-    others, like the addresses of a host that was never crawled, get their depth by one aggregation.
-    """
-    sources = materialize(edges.selectExpr("src AS dst").distinct(), "sources")
-    # A loop on each source makes it count towards the size of the block that it is offered to.
-    loops = sources.selectExpr("dst AS src", "dst")
-    inner = materialize(spread_join(edges, sources, "dst", "left_semi").unionByName(loops), "edges")
-    entries = starts.distinct().join(sources.toDF("node"), "node", "left_semi")
-    reached = materialize(_search_blocks(inner, entries, block_edges), "depths")
-
-    onward = spread_join(edges, reached.toDF("src", "depth"), "src").selectExpr("dst", "depth + 1")
-    return summarize(derive(starts, depth="0").union(onward), ["node"], depth="min(depth)")
-
-
-def _search_blocks(edges: DataFrame, starts: DataFrame, block_edges: int) -> DataFrame:
-    """The depths in a graph in which every node has an outgoing edge.
+    The edges, which should be a stored table, are sorted by source and cut into blocks of at most
+    about ``block_edges``. A pass reads only the blocks of the nodes whose depth has just improved,
+    and follows each path for as long as it stays in its block. Addresses sort by site and path, so
+    a chain of hundreds of listing pages takes a few passes, and there is no limit on the depth.
+    Only each block's range of sources is collected; a hub spans several blocks.
 
-    The edges are sorted by source and cut into blocks of at most about ``block_edges``. A pass
-    reads only the blocks of the nodes whose depth has just improved, and follows each path for as
-    long as it stays in its block. Addresses sort by site and path, so a chain of hundreds of
-    listing pages takes a few passes, and there is no limit on the depth. Only each block's range of
-    sources is collected; a hub spans several blocks.
+    A block is only ever offered its own sources. Nodes without outgoing edges, like the addresses
+    of a host that was never crawled, get their depth from a plain aggregation.
     """
     spark, n_blocks = edges.sparkSession, edges.count() // block_edges + 1
+    sources = materialize(edges.selectExpr("src", "true AS leads_on").distinct(), "sources")
+    edges = spread_join(edges, sources.withColumnRenamed("src", "dst"), "dst", "left")
+    starts = starts.distinct().join(sources.withColumnRenamed("src", "node"), "node", "left")
     blocks = derive(edges.repartitionByRange(n_blocks, "src", "dst"), block="spark_partition_id()")
     blocks = materialize(blocks, "blocks", partition_by="block")
     ranges = sorted(summarize(blocks, ["block"], low="min(src)", high="max(src)").collect())
     if not ranges:
-        return derive(starts.distinct(), depth="0")
+        return derive(starts.select("node"), depth="0")
     enter, search = _block_tasks(*(np.array(column, object) for column in zip(*ranges)))
 
     # A depth is offered to every block that has edges of its node, and is pending until followed.
@@ -76,18 +66,23 @@ def _best_offers(offers: DataFrame) -> DataFrame:
 def _block_tasks(ids: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[Callable, Callable]:
     """The task that offers the starts to their blocks, and the one that searches a block."""
 
-    def offer(nodes: pa.Array, depths: np.ndarray, followed_in: int = -1) -> pa.Table:
+    def offer(
+        nodes: pa.Array, depths: np.ndarray, leads_on: np.ndarray, followed_in: int = _NO_BLOCK
+    ) -> pa.Table:
         values = nodes.to_numpy(zero_copy_only=False)
         first = highs.searchsorted(values).clip(max=len(ids) - 1)
         counts = (lows.searchsorted(values, side="right") - first).clip(min=1)
         rows = np.arange(len(nodes)).repeat(counts)
         block = ids[first[rows] + np.arange(len(rows)) - rows.searchsorted(rows)].astype(np.int32)
-        columns = [block, nodes.take(rows), depths[rows].astype(np.int32), block != followed_in]
+        block[~leads_on[rows]] = _NO_BLOCK
+        pending = leads_on[rows] & (block != followed_in)
+        columns = [block, nodes.take(rows), depths[rows].astype(np.int32), pending]
         return pa.table(columns, ["block", "node", "depth", "pending"])
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from offer(batch["node"], np.zeros(len(batch))).to_batches()
+            leads_on = np.asarray(batch["leads_on"].is_valid())
+            yield from offer(batch["node"], np.zeros(len(batch)), leads_on).to_batches()
 
     def search(block: tuple[pa.Scalar], edges: pa.Table, offers: pa.Table) -> pa.Table:
         columns = (edges["src"], edges["dst"], offers["node"])
@@ -98,7 +93,10 @@ def _block_tasks(ids: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[
         pending = offered[offers["pending"].to_numpy()]
         after = relax(before, pending, src, dst)
         better = np.union1d(pending, np.flatnonzero(after < before))
-        return offer(ends.dictionary.take(better), after[better], block[0].as_py())
+        leads_on = np.ones(len(ends.dictionary), bool)
+        leads_on[dst] = edges["leads_on"].is_valid()
+        nodes = ends.dictionary.take(better)
+        return offer(nodes, after[better], leads_on[better], block[0].as_py())
 
     return enter, search
 

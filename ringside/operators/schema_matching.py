@@ -44,8 +44,8 @@ def column_profile(reference: DataFrame) -> DataFrame:
     """
     cells = ", ".join(f"{literal(name)}, string({quote(name)})" for name in reference.columns)
     cells = reference.selectExpr(f"stack({len(reference.columns)}, {cells}) AS (column, value)")
-    shares = materialize(_token_shares(cells, ["column"]).drop("n_values"), "shares")
-    overall = "sum(CAST(share AS DECIMAL(20, 18))) OVER (PARTITION BY token)"
+    shares = _token_shares(cells, ["column"]).drop("n_values")
+    overall = _total("share", "OVER (PARTITION BY token)")
     weight = f"ln(1 + {_TRUST * len(reference.columns)} * share / {overall})"
     return materialize(derive(shares, weight=weight), "profile")
 
@@ -61,19 +61,15 @@ def fitting_columns(
     """
     tokens = materialize(_token_shares(cells, [table, field]), "tokens")
     known = profile.selectExpr("token", "column", "weight", f"share >= {rule.usual_share} AS usual")
-
-    def total(value: str) -> str:
-        return f"double(sum(CAST({value} AS DECIMAL(18, 15))))"
-
     scored = summarize(
         spread_join(tokens, known, "token"),
         [table, field, "n_values", "column"],
-        score=total("share * weight"),
-        containment=total("IF(token.is_form AND usual, share, 0)"),
+        score=_total("share * weight"),
+        containment=_total("IF(token.is_form AND usual, share, 0)"),
     )
     of_field = f"OVER (PARTITION BY {quote(table)}, {quote(field)})"
     scored = derive(derive(scored, best=f"max(score) {of_field}"), lag="n_values * (score - best)")
-    odds = f"sum(CAST(exp(lag) AS DECIMAL(18, 15))) {of_field}"
+    odds = _total("exp(lag)", of_field)
     fits = derive(scored, confidence=f"lag - ln({odds})").where(
         f"containment >= {rule.min_containment} AND score >= {rule.min_score_ratio} * best"
     )
@@ -91,6 +87,11 @@ def assign_columns(fits: DataFrame, table: str, field: str) -> DataFrame:
     return pairs.selectExpr(quote(table), f"pair.field AS {quote(field)}", "pair.column")
 
 
+def _total(value: str, window: str = "") -> str:
+    """Add up small numbers in fixed point, where the sum does not depend on their order."""
+    return f"(sum(bigint(({value}) * 1e15)) {window} / 1e15)"
+
+
 def _token_shares(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Each group's ``n_values``, and the ``share`` of them that has each ``token``."""
     present = cells.where(f"{null_if_missing('value')} IS NOT NULL")
