@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from ringside.functions.sql import quote
 from ringside.operators.columns import derive, summarize
 from ringside.operators.sequences import asof_join, with_position, with_previous
+from ringside.operators.skew import spread_join
 from ringside.workspace import materialize
 
 
@@ -55,7 +56,8 @@ def least_covering(moments: DataFrame, periods: DataFrame, key: str, time: str)
     cells = derive(levels.where("first_cell <= last_cell"), cell="stack(2, first_cell, last_cell)")
     cell = [key, "level", "cell"]
     probes = derive(derive(numbered, level=_levels("position")), cell="shiftright(position, level)")
-    found = probes.join(summarize(cells, cell, value="min(value)").hint("merge"), cell)
+    least = summarize(cells, cell, value="min(value)")
+    found = spread_join(probes, least, cell, may_broadcast=False)
     return summarize(found, [key, time], value="min(value)")
 
 
