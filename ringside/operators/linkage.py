@@ -35,7 +35,8 @@ class Linking:
     ``fields`` names groups of columns that share one weight, such as two sides' names. A pair is
     compared if it agrees in all columns of one of the ``blocks``. A block that holds more than
     ``block_size`` known records does not single anything out, so it is narrowed by one column
-    after the other, in the order of the fields, until it does.
+    after the other, in the order of the fields, until it does. A pair that differs in one of those
+    columns is then found only through another block.
     """
 
     fields: Mapping[str, Sequence[str]]
