@@ -9,6 +9,10 @@ reaches. Crowded cells are cut into tiles of bounded size. A pair counts only in
 where it is a candidate, so the union needs no shuffle of pairs: a tile reports only each vector's
 number of links and a spanning forest. Equal vectors are searched once.
 
+A vector travels as its *code*: its rotated coordinates in 16 bits each. That bounds every distance
+closely enough to decide nearly all candidates. Whole vectors are fetched only for the rest, whose
+tiles are then joined again, so not even the doubtful pairs are ever listed.
+
 The grids get finer as the table grows, which keeps the tiles small but has each vector visit more
 cells. So the work grows more slowly than the number of pairs, but faster than the table.
 """
@@ -36,8 +40,14 @@ from ringside.workspace import materialize
 # in single precision, so all tasks agree on the block that a pair belongs to.
 _STEPS = 1024
 
+# A code divides each step into this many ticks. With an odd number, rounding first to ticks and
+# then to steps errs no more than rounding once.
+_TICKS = 31
+_CODE = np.dtype("<i2")
+
 _ROWS_AT_ONCE = 128
 _CELL = ["dimensions", "block", "cell"]
+_SEAT = [*_CELL, "tile", "node", "home", "anchor", "probe"]
 
 
 @dataclass(frozen=True)
@@ -63,6 +73,11 @@ class SubspaceJoin:
         radius = _STEPS * math.sqrt((2 - 2 * self.threshold) / n_blocks)
         return math.ceil((radius + math.sqrt(self.block_size) + 0.01) ** 2)
 
+    def code_bounds(self, width: int) -> tuple[float, float]:
+        """The squared distances between codes up to which a link is certain, and is possible."""
+        radius, error = _STEPS * _TICKS * math.sqrt(2 - 2 * self.threshold), math.sqrt(width) + 0.01
+        return (radius - error) * abs(radius - error), (radius + error) ** 2
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -109,21 +124,29 @@ def _search(points: DataFrame, join: SubspaceJoin) -> DataFrame:
     """For each tile, its linked vectors: ``node``, its ``links`` and a connected ``root``."""
     halvings = max(math.ceil(points.count() / join.cell_rows) - 1, 0).bit_length()
 
-    @F.arrow_udf("steps array<smallint>, cells array<struct<block int, cell bigint, home boolean>>")
+    @F.arrow_udf("code binary, cells array<struct<block int, cell bigint, home boolean>>")
     def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             resized = np.flatnonzero(np.diff(batch.value_lengths(), prepend=0, append=0))
             for first, end in pairwise(np.union1d(resized, range(0, len(batch), _ROWS_AT_ONCE))):
                 yield _locate(batch[first:end], join, halvings)
 
+    located = attach(points.select("node", "copies", "vector"), locate("vector"))
+    located = materialize(derive(located, dimensions="size(vector)"), "located")
+    placed = located.selectExpr("node", "copies", "code", "dimensions", "inline(cells)")
+    by_code = materialize(_match_tiles(_tiles(placed, join.tile_rows), join), "matches")
+    whole = located.select("node", "copies", "code", "vector")
+    by_vector = _match_tiles(by_code.where("doubtful").select(_SEAT).join(whole, "node"), join)
+    return by_code.union(by_vector).where("links > 0").select("node", "links", "root")
+
+
+def _match_tiles(seats: DataFrame, join: SubspaceJoin) -> DataFrame:
     def match(tile: pa.Table) -> pa.Table:
         return _match_tile(tile, join)
 
-    located = attach(points.select("node", "copies", "vector"), locate("vector"))
-    placed = materialize(derive(located, dimensions="size(vector)"), "located")
-    placed = placed.selectExpr("*", "inline(cells)").drop("cells")
-    tiles = _tiles(placed, join.tile_rows).groupBy(*_CELL, "tile")
-    return tiles.applyInArrow(match, "node bigint, links bigint, root bigint")
+    kept = ", ".join(f"{name} {kind}" for name, kind in seats.select(_SEAT).dtypes)
+    tiles = seats.groupBy(*_CELL, "tile")
+    return tiles.applyInArrow(match, f"{kept}, links bigint, root bigint, doubtful boolean")
 
 
 def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
@@ -166,14 +189,19 @@ def _rotated(units: np.ndarray, width: int, seed: int) -> np.ndarray:
     return units
 
 
+def _steps(codes: np.ndarray) -> np.ndarray:
+    return np.rint(codes / _TICKS)
+
+
 def _locate(lists: pa.ListArray, join: SubspaceJoin, halvings: int) -> pa.StructArray:
-    """For vectors of one length: the rotated coordinates, and each block's home and visits."""
+    """For vectors of one length: the code, and each block's home and visits."""
     vectors = _rescaled(_matrix(lists))
     n_blocks = math.ceil(vectors.shape[1] / join.block_size)
     width = n_blocks * join.block_size
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    steps = np.rint(_STEPS * _rotated(units, width, join.seed))
-    blocks, spread = steps.reshape(-1, join.block_size), NormalDist(0, _STEPS / math.sqrt(width))
+    codes = np.rint(_STEPS * _TICKS * _rotated(units, width, join.seed))
+    blocks = _steps(codes).reshape(-1, join.block_size)
+    spread = NormalDist(0, _STEPS / math.sqrt(width))
 
     # Axis by axis, extend each way into the grid by the intervals that its budget still reaches.
     owner, left = np.arange(len(blocks)), np.full(len(blocks), float(join.budget(n_blocks)))
@@ -192,23 +220,32 @@ def _locate(lists: pa.ListArray, join: SubspaceJoin, halvings: int) -> pa.Struct
     cells = pa.StructArray.from_arrays([block, cell, is_home], ["block", "cell", "home"])
     firsts = np.arange(len(vectors) + 1)
     columns = {
-        "steps": pa.ListArray.from_arrays(firsts * width, steps.astype(np.int16).ravel()),
+        "code": pa.array([code.tobytes() for code in codes.astype(_CODE)], pa.binary()),
         "cells": pa.ListArray.from_arrays(owner.searchsorted(firsts * n_blocks), cells),
     }
     return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
 def _match_tile(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
-    """Range-join a tile's anchors and probes in its block, sweeping along the block's last axis."""
+    """Range-join a tile's anchors and probes in its block, sweeping along the block's last axis.
+
+    Without a ``vector`` column, link the candidates that the codes prove near, and mark the vectors
+    of those that they leave open as ``doubtful``. With it, decide just the ones left open.
+    """
     block = tile["block"][0].as_py()
-    steps = _matrix(tile["steps"].combine_chunks()).reshape(len(tile), -1, join.block_size)
-    order = steps[:, block, -1].argsort()
-    tile, steps = tile.take(order), steps[order].swapaxes(0, 1).astype(np.float32, order="C")
+    codes = np.frombuffer(b"".join(tile["code"].to_numpy()), _CODE).reshape(len(tile), -1)
+    order = codes[:, (block + 1) * join.block_size - 1].argsort()
+    tile, codes = tile.drop_columns("code").take(order), codes[order].astype(np.float64)
+    steps = _steps(codes).reshape(len(tile), -1, join.block_size)
+    steps = steps.swapaxes(0, 1).astype(np.float32, order="C")
     node, copies, home = (tile[name].to_numpy() for name in ("node", "copies", "home"))
     anchors, probes = np.flatnonzero(tile["anchor"]), np.flatnonzero(tile["probe"])
-    vectors = _rescaled(_matrix(tile["vector"].combine_chunks()))
-    norms, squares = np.linalg.norm(vectors, axis=1), (steps**2).sum(axis=2)
+    squares, code_squares = (steps**2).sum(axis=2), (codes**2).sum(axis=1)
     budget, sweep = join.budget(len(steps)), steps[block, :, -1]
+    surely_near, maybe_near = join.code_bounds(codes.shape[1])
+    if has_vectors := "vector" in tile.column_names:
+        vectors = _rescaled(_matrix(tile["vector"].combine_chunks()))
+        norms = np.linalg.norm(vectors, axis=1)
 
     def in_range(a: np.ndarray, b: np.ndarray, block: int) -> np.ndarray:
         closeness = 2 * steps[block, a] @ steps[block, b].T
@@ -216,6 +253,7 @@ def _match_tile(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
         return closeness >= squares[block, a, None] - budget
 
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    doubtful = np.zeros(len(tile), bool)
     for first in range(0, len(anchors), _ROWS_AT_ONCE):
         a = anchors[first : first + _ROWS_AT_ONCE]
         b = probes[(sweep[probes] - sweep[probes].clip(sweep[a[0]], sweep[a[-1]])) ** 2 <= budget]
@@ -223,12 +261,24 @@ def _match_tile(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
         b, pairs = b[touched := pairs.any(axis=0)], pairs[:, touched]
         # Two vectors of one home meet twice, once with each as the anchor.
         pairs &= ~home[b] | (node[b] < node[a, None])
+        distances = -2 * codes[a] @ codes[b].T
+        distances += code_squares[b]
+        distances += code_squares[a, None]
+        pairs &= distances <= maybe_near
+        b, pairs = b[touched := pairs.any(axis=0)], pairs[:, touched]
         for earlier in range(block):
             pairs &= ~in_range(a, b, earlier)
-        b, pairs = b[touched := pairs.any(axis=0)], pairs[:, touched]
-        pairs &= vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= join.threshold
+        left_open = pairs & (distances[:, touched] > surely_near)
+        if has_vectors:
+            cosines = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b])
+            pairs = left_open & (cosines >= join.threshold)
+        else:
+            pairs &= ~left_open
+            doubtful[a] |= left_open.any(axis=1)
+            doubtful[b] |= left_open.any(axis=0)
         links[a] += pairs @ copies[b]
         links[b] += copies[a] @ pairs
         from_a, to_b = pairs.nonzero()
         roots = connect(roots, a[from_a], b[to_b])
-    return pa.table({"node": node, "links": links, "root": node[roots]}).filter(links > 0)
+    found = {"links": links, "root": node[roots], "doubtful": doubtful}
+    return pa.table({name: tile[name] for name in _SEAT} | found).filter((links > 0) | doubtful)

@@ -52,6 +52,20 @@ def test_grids_and_tiles_find_each_link_once(spark, as_if_large, dimensions, joi
     assert_rows(near_duplicate_vectors(rows, join), expected)
 
 
+def test_cosines_closer_to_the_threshold_than_a_code_can_tell(spark, as_if_large):
+    """Two tight crowds face each other at the threshold, so every pair between them is doubtful."""
+    random = np.random.default_rng(0)
+    axes = np.linalg.qr(random.normal(size=(64, 2)))[0].T
+    centres = np.array([axes[0], 0.95 * axes[0] + math.sqrt(1 - 0.95**2) * axes[1]])
+    vectors = centres.repeat(120, axis=0) + 1e-7 * random.normal(size=(240, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    assert 0.3 < linked[:120, 120:].mean() < 0.7
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
+    found = near_duplicate_vectors(rows, SubspaceJoin(cell_rows=50, tile_rows=70))
+    assert_rows(found, [(n, int(linked[n].sum()) - 1, 0, n == 0) for n in range(240)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     cases = [
