@@ -74,6 +74,7 @@ def fit_toxicity_model(
     steps: int = 400,
     l1: float = 0.1,
     l2: float = 0.5,
+    toxic_weight: float = 3.0,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -81,10 +82,12 @@ def fit_toxicity_model(
     """Learn from the document labels of a ``labelled_sample`` within the bound ``sample``.
 
     The ``l1`` penalty leaves ordinary words without weight, and ``l2`` shares the blame among words
-    that offend together. Without toxic examples no word gets a weight, and every text is clean.
+    that offend together. Toxic labels are few, so each counts ``toxic_weight`` times; otherwise the
+    penalties keep rare insults too light. At 1 the scores are best read as probabilities. Without
+    toxic examples no word gets a weight, and every text is clean.
     """
     drawn = labelled_sample(docs, labels, label_col, sample, seed, id_col, text_col)
-    return _fit(drawn, steps, l1, l2)
+    return _fit(drawn, steps, l1, l2, toxic_weight)
 
 
 def score_toxicity(
@@ -169,7 +172,9 @@ def _words(text: str) -> Iterator[_Words]:
         offset, n_stops = offset + len(points), n_stops + len(stops)
 
 
-def _fit(sample: list[tuple[str, int]], steps: int, l1: float, l2: float) -> ToxicityModel:
+def _fit(
+    sample: list[tuple[str, int]], steps: int, l1: float, l2: float, toxic_weight: float
+) -> ToxicityModel:
     """Maximise the penalised likelihood of the labels by multiplicative updates.
 
     A weight grows while its gain in toxic documents exceeds its cost in clean ones and in
@@ -202,7 +207,7 @@ def _fit(sample: list[tuple[str, int]], steps: int, l1: float, l2: float) -> Tox
         raised = np.bincount(sentence_of, weights[used] * strength)
         doc_hazards = np.bincount(doc_of, _hazards(raised)).clip(max=50) + _UNEXPLAINED
         slopes = 1 / (1 + np.exp(-_PLAIN_LOGIT - raised))
-        gain = by_bucket(toxic * slopes / np.expm1(doc_hazards)[doc_of])
+        gain = toxic_weight * by_bucket(toxic * slopes / np.expm1(doc_hazards)[doc_of])
         cost = by_bucket(~toxic * slopes) + l1 + l2 * weights
         weights = (weights * np.clip(gain / cost, 0.1, 10) ** 0.2).clip(min=_NO_WEIGHT)
     return ToxicityModel(*(field[weights > _NO_WEIGHT] for field in (buckets, weights, fading)))

@@ -32,7 +32,7 @@ def test_held_out_accuracy(spark, data_root, query, label, folds, fold, threshol
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
-    least = {"quality": (0.97, 0.99), "toxic": (0.99, 0.75)}[label]
+    least = {"quality": (0.97, 0.99), "toxic": (0.99, 0.88)}[label]
     for value in (0, 1):
         right = [row.predicted == value for row in rows if row.held_out and row[label] == value]
         assert sum(right) / len(right) >= least[value]
@@ -145,16 +145,17 @@ def test_a_step_of_descent_follows_the_slope_of_the_plain_loss():
         assert stepped.embeddings[bucket, 3] == pytest.approx(0.1 * slope, rel=1e-3)
 
 
-def test_no_nearby_weights_explain_the_toxic_labels_better():
+@pytest.mark.parametrize("toxic_weight", [1, 3])
+def test_no_nearby_weights_explain_the_toxic_labels_better(toxic_weight):
     sample = [(f"{INSULTS[n % 3] * (n % 2)} {prose(n, 20)}", n % 2) for n in range(40)]
-    model = toxicity._fit(sample, steps=400, l1=0.1, l2=0.5)
+    model = toxicity._fit(sample, steps=400, l1=0.1, l2=0.5, toxic_weight=toxic_weight)
 
     def fitness(weights: np.ndarray) -> float:
         total = -0.1 * weights.sum() - 0.25 * weights @ weights
         for text, label in sample:
             sentences = brute_force.toxic_sentences(text, replace(model, weights=weights))
             clean = math.exp(-0.01) * math.prod(1 - score for *_, score in sentences)
-            total += math.log(1 - clean if label else clean)
+            total += toxic_weight * math.log(1 - clean) if label else math.log(clean)
         return total
 
     for place in model.weights.argsort()[-9:]:
