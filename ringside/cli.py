@@ -53,6 +53,7 @@ JOBS: dict[str, Callable] = {
     "validate": jobs.run_validate,
     "snapshot": jobs.run_snapshot,
     "fetch-list": jobs.run_fetch_list,
+    "link-freshness": jobs.run_link_freshness,
     "fetch-summary": jobs.run_fetch_summary,
     "screen-links": jobs.run_screen_links,
     "next-crawl": jobs.run_next_crawl,
@@ -67,6 +68,7 @@ JOBS: dict[str, Callable] = {
     "wrangle-matched-files": discovery_jobs.run_wrangle_matched_files,
     "stream-harvest": stream_jobs.run_harvest,
     "stream-scrape-log": stream_jobs.run_scrape_log,
+    "stream-repaired-log": stream_jobs.run_repaired_log,
     "stream-request-queue": stream_jobs.run_request_queue,
     "stream-frontier": stream_jobs.run_frontier,
     "stream-fetch-health": stream_jobs.run_fetch_health,

@@ -9,7 +9,7 @@ from ringside.functions.urls import resolve_url, url_key
 from ringside.operators.columns import derive, summarize
 from ringside.operators.graphs import follow_chains
 from ringside.operators.links import keyed
-from ringside.operators.sequences import runs
+from ringside.operators.sequences import asof_join, runs
 from ringside.operators.skew import spread_join
 from ringside.operators.versions import latest
 from ringside.workspace import materialize
@@ -96,6 +96,34 @@ def page_change_rates(fetches: DataFrame) -> DataFrame:
     return derive(pages.where("days > 0"), changes_per_day=rate)
 
 
+def link_freshness(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+    """For each of the ``link_requests``, its target's last fetch until it was found, and the next.
+
+    ``age_seconds`` says how stale the crawl's knowledge was at that moment, and ``wait_seconds``
+    how long it then stayed so; both are rounded down, and null without such a fetch. Failed fetches
+    count, and of those at one time the greatest id does. Bodies are not read.
+    """
+    log = keyed(fetches.select("url", *FETCH_ORDER, "status")).drop("url")
+    log = materialize(latest(log, ["url_key", "fetched_at"], ["fetch_id"]), "attempts")
+
+    def attempts(name: str) -> DataFrame:
+        attempt = f"struct(fetched_at, fetch_id, status) AS {name}"
+        return log.selectExpr("url_key", "fetched_at AS found_at", attempt)
+
+    links = requests.select("link_id", "url_key", "found_at").distinct()
+    found = asof_join(links, attempts("earlier"), ["url_key"], "found_at")
+    found = asof_join(found, attempts("later"), ["url_key"], "found_at", strict=True, forward=True)
+    return found.selectExpr(
+        *links.columns,
+        "earlier.fetch_id AS last_fetch_id",
+        "earlier.status AS last_status",
+        "timestampdiff(SECOND, earlier.fetched_at, found_at) AS age_seconds",
+        "later.fetch_id AS next_fetch_id",
+        "later.status AS next_status",
+        "timestampdiff(SECOND, found_at, later.fetched_at) AS wait_seconds",
+    )
+
+
 def content_digests(fetches: DataFrame) -> DataFrame:
     """The usable fetches with the SHA-256 of the body as ``content``, in place of the body."""
     content = "unhex(sha2(html, 256)) AS content"

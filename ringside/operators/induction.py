@@ -4,11 +4,13 @@ Wherever a selector still finds its text node, that node votes for the landmarks
 such as the label before it or the heading above it. Landmarks that many pages vote for are tried on
 pages that did not vote, and the reliable ones recover the values that the selector no longer finds.
 
-The pages are scanned twice, to vote and to try the landmarks. Their HTML is never shuffled.
+The pages are scanned twice, to vote and to try the landmarks. Their HTML is never shuffled. The
+learned selectors can be stored, and then serve later pages of which none has the old layout.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,9 +41,10 @@ class Repair(NamedTuple):
 
     A selector has its ``field``, its ``support`` in votes, and from the held-out pages with that
     field the ``score`` (the share on which it found the right text) and its ``precision``. It is
-    ``accepted`` or not. There is one value per page and absent field. It comes from the accepted
-    selector with the best score that finds a text, ties to the one that reads more labels. If none
-    does, the value and its ``selector`` are null.
+    ``accepted`` or not, and its ``wording`` and ``labels`` are what ``extract_with_repairs`` reads.
+    There is one value per page and absent field. It comes from the accepted selector with the best
+    score that finds a text, ties to the one that reads more labels. If none does, the value and its
+    ``selector`` are null.
     """
 
     selectors: DataFrame
@@ -78,6 +81,35 @@ def repair_selectors(
     )
 
 
+def extract_with_repairs(
+    pages: DataFrame, picks: Mapping[str, Pick], selectors: DataFrame
+) -> DataFrame:
+    """Extract the picks, and where one finds nothing try the ``selectors`` of an earlier repair.
+
+    The accepted ones are tried in the order that ``Repair`` describes, and the array ``repaired``
+    names the picks that they filled. Null HTML gives no row. Each page is parsed once and nothing
+    is shuffled, so the pages may be a stream. The selectors, a few per pick, travel with the tasks.
+    """
+    outliner = Outliner([(pick.selector, pick.index) for pick in picks.values()])
+    fallbacks: dict[str, list[Landmark]] = {name: [] for name in picks}
+    accepted = selectors.where(f"accepted AND field IN ({literals(picks)})").collect()
+    for row in sorted(accepted, key=lambda s: (-s.score, -len(s.labels), -s.support, s.selector)):
+        fallbacks[row.field].append(Landmark(row.wording, row.labels))
+
+    def values(html: str) -> Iterator[tuple]:
+        page, texts, repaired = outliner(html), [], []
+        for (name, landmarks), picked in zip(fallbacks.items(), page.outline.picked):
+            places = chain([picked], map(page.find, landmarks))
+            place = next((place for place in places if place is not None), None)
+            texts.append(page.text(place))
+            if place != picked:
+                repaired.append(name)
+        yield *texts, repaired
+
+    fields = ", ".join(f"{quote(name)} string" for name in picks)
+    return flat_map_pages(pages, values, f"{fields}, repaired array<string>").drop("pos")
+
+
 def _vote(
     pages: DataFrame, outliner: Outliner, min_share: float, choose: PageChoice | None
 ) -> DataFrame:
@@ -133,4 +165,5 @@ def _score(voted: DataFrame, held_out: DataFrame, rule: Induction) -> DataFrame:
         *("pos", "number", "size(labels) AS n_labels", f"array_join({quoted}, '') AS selector"),
         *("support", "coalesce(n_held_out, 0) AS n_held_out", "score", "precision"),
         f"coalesce(precision >= {rule.min_precision!r}, false) AS accepted",
+        *("wording", "labels"),
     )

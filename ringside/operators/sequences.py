@@ -3,7 +3,7 @@
 A window over a key puts all of its rows into one task. Here the table is first cut into slices of
 equal size along (key, order), so a hot key spans many slices, and windows run within a slice. Only
 one key can cross each cut, so what must be carried over is one row per slice and is broadcast.
-``order`` must be unique within a key, and keys must not be null.
+``order`` must be unique within a key, and only the as-of join accepts null keys.
 """
 
 from collections.abc import Sequence
@@ -40,33 +40,44 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def asof_join(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, strict: bool = False
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    strict: bool = False,
+    forward: bool = False,
 ) -> DataFrame:
     """Add to each row the other columns of its key's latest ``history`` row at or before its time.
 
-    They are null if there is none. With ``strict``, the history row must be earlier. The history
-    has at most one row per key and time, while any number of ``rows`` may share both. The tables
-    are sorted together and each state is carried forward, so rows and states are never paired.
+    With ``forward``, it is the earliest one at or after its time, and with ``strict`` the times may
+    not be equal. The columns are null if there is none; a null key or time matches nothing. The
+    history has at most one row per key and time, while any number of ``rows`` may share both. The
+    tables are sorted together and each state is carried on, so rows and states are never paired.
     """
     outer = [*map(quote, keys), quote(time)]
+    known = " AND ".join(f"{name} IS NOT NULL" for name in outer)
     state = f"struct({quote_all(history.drop(*keys, time).columns)}) AS _state"
     # At one time, the state comes before or after all rows, and a hash lets those span slices.
-    states = history.selectExpr(*outer, state, f"{2**31 if strict else -(2**31) - 1}L AS _turn")
+    turn = 2**31 if strict != forward else -(2**31) - 1
+    states = history.where(known).selectExpr(*outer, state, f"{turn}L AS _turn")
     asking = rows.selectExpr(*outer, "struct(*) AS _row", "bigint(hash(*)) AS _turn")
     both = materialize(asking.unionByName(states, allowMissingColumns=True), "timeline")
-    order = [time, "_turn"]
-    both = materialize(_sliced(both, keys, order), "slices")
-
-    # A key's last state may lie many slices back, but it is the last state of that slice.
-    last = latest(both.where("_state IS NOT NULL"), ["_slice"], [*keys, *order])
-    first = summarize(both, ["_slice"], _key=f"min(struct({quote_all(keys)}))")
-    edges = last.selectExpr(*map(quote, keys), "_slice + 1 AS _slice", "_state")
-    edges = edges.unionByName(first.select("_key.*", "_slice"), allowMissingColumns=True)
-    across = f"last(_state, true) OVER (PARTITION BY {quote_all(keys)} ORDER BY _slice)"
+    both = materialize(_sliced(both, keys, [time, "_turn"]), "slices")
+
+    # A row's state may lie many slices away, but it is then the last to leave that slice.
+    key, place = quote_all(keys), f"struct({', '.join(outer)}, _turn)"
+    enters, leaves, step, way = ("max", "min", -1, "DESC") if forward else ("min", "max", 1, "ASC")
+    outermost = f"{leaves}_by(struct({key}, _state), {place})"
+    leaving = summarize(both.where("_state IS NOT NULL"), ["_slice"], _edge=outermost)
+    entering = summarize(both, ["_slice"], _edge=f"{enters}(struct({key}))")
+    edges = leaving.selectExpr("_edge.*", f"_slice + {step} AS _slice")
+    edges = edges.unionByName(entering.select("_edge.*", "_slice"), allowMissingColumns=True)
+    across = f"last(_state, true) OVER (PARTITION BY {key} ORDER BY _slice {way})"
     carried = derive(edges, _carried=across).where("_state IS NULL").drop("_state")
 
     joined = _by_slice(both).join(carried.hint("broadcast"), [*keys, "_slice"], "left")
-    standing = f"coalesce(last(_state, true) {_within_slice(keys, order)}, _carried)"
+    within = f"OVER (PARTITION BY {key}, _slice ORDER BY {quote(time)} {way}, _turn {way})"
+    standing = f"IF({known}, coalesce(last(_state, true) {within}, _carried), NULL)"
     return derive(joined, _state=standing).where("_row IS NOT NULL").select("_row.*", "_state.*")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringside.analytics.quality import validate_fights
 from ringside.functions.sql import literals
 from ringside.operators.columns import ColumnError, derive, nullify_tokens
-from ringside.operators.fetches import current_pages, requested_keys
+from ringside.operators.fetches import current_pages, link_freshness, requested_keys
 from ringside.operators.links import keyed, link_requests, unseen_links
 from ringside.operators.profiling import profile_table
 from ringside.operators.sketches import drop_probable_members, save_membership_filter
@@ -281,6 +281,13 @@ def run_fetch_list(spark: SparkSession, data_dir: str, output: str) -> DataFrame
     return save(unseen_links(links, requested), f"{output}/fetch_list")
 
 
+def run_link_freshness(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write ``link_freshness``: each link with its target's fetches just before and after it."""
+    links = link_requests(load_table(spark, data_dir, "found_links"))
+    fetches = read_table(spark, data_dir, "fetched_pages")
+    return save(link_freshness(links, fetches), f"{output}/link_freshness")
+
+
 def run_fetch_summary(spark: SparkSession, data_dir: str, output: str) -> None:
     """Build or refresh ``fetched_filter``, a Bloom filter of all addresses requested so far."""
     requested = keyed(read_table(spark, data_dir, "fetched_pages"))

@@ -43,6 +43,11 @@ def unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_fetch_list(spark, data_dir, scratch_folder(spark, "frontier"))
 
 
+def link_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the last fetch of each link's target was when it was found, and the wait for more."""
+    return jobs.run_link_freshness(spark, data_dir, scratch_folder(spark, "freshness"))
+
+
 def approx_unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all addresses still to fetch, screened against a Bloom filter of the fetched ones."""
     folder = scratch_folder(spark, "frontier")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringside.plans import discovery
 from ringside.streaming import jobs
 from ringside.workspace import scratch_folder
 
@@ -16,6 +17,13 @@ def stream_fight_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_scrape_log(spark, data_dir, scratch_folder(spark, "stream"))
 
 
+def stream_repaired_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of fight pages, with hidden values filled in by selectors learned beforehand."""
+    stored = scratch_folder(spark, "repair")
+    discovery.run_repair_selectors(spark, data_dir, stored)
+    return jobs.run_repaired_log(spark, data_dir, stored, scratch_folder(spark, "stream"))
+
+
 def stream_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of new addresses, each requested once, from the stream of links."""
     return jobs.run_request_queue(spark, data_dir, scratch_folder(spark, "stream"))

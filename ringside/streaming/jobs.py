@@ -41,6 +41,16 @@ def run_scrape_log(
     return pages.read_scrape_log(spark, output)
 
 
+def run_repaired_log(
+    spark: SparkSession, data_dir: str, stored: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
+    """Log fight pages as they arrive, using stored selectors to outlast a change of layout."""
+    selectors = spark.read.parquet(f"{stored}/learned_selectors")
+    fetches = stream_table(spark, data_dir, "fetched_pages", pace.files_per_batch)
+    pages.start_repaired_log(fetches, selectors, output, pace.every).awaitTermination()
+    return pages.read_repaired_log(spark, output)
+
+
 def run_request_queue(
     spark: SparkSession, data_dir: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from ringside.functions.urls import key_host
 from ringside.operators.columns import derive
 from ringside.operators.extraction import absent_values, explain_absent, extract_fields
 from ringside.operators.fetches import FETCH_ORDER, latest_fetch, usable_fetches
+from ringside.operators.induction import extract_with_repairs
 from ringside.operators.versions import changed_rows, drop_duplicate_rows, latest
 from ringside.plans import layout
 from ringside.plans.harvest import digest_pages, listing_requests, walk
@@ -26,8 +27,24 @@ _by_address = partial(ChangeLog, key="url_key", zone=key_host("url_key"))
 def start_scrape_log(fetches: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Log the values of every fetch of a fight page, and set the incomplete pages aside."""
     found = extract_fields(fetches_of_kind(fetches, "fight"), layout.FIGHT_VALUES)
-    found = found.select(*_SCRAPE_ID, *layout.FIGHT_VALUES).dropDuplicates(["fetch_id"])
-    judged = derive(found, absent=absent_values(layout.FIGHT_VALUES))
+    return _log_scrapes(found.select(*_SCRAPE_ID, *layout.FIGHT_VALUES), output, every)
+
+
+def start_repaired_log(
+    fetches: DataFrame, selectors: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Like ``start_scrape_log``, but learned selectors fill in what a change of layout hides.
+
+    ``repaired`` lists those values, or is null. The selectors are read at the start, so a restart
+    takes up newer ones; what is already logged stays as it is.
+    """
+    found = extract_with_repairs(fetches_of_kind(fetches, "fight"), layout.FIGHT_VALUES, selectors)
+    found = derive(found, repaired="nullif(array_join(repaired, ','), '')")
+    return _log_scrapes(found.select(*_SCRAPE_ID, *layout.FIGHT_VALUES, "repaired"), output, every)
+
+
+def _log_scrapes(found: DataFrame, output: str, every: str | None) -> StreamingQuery:
+    judged = derive(found.dropDuplicates(["fetch_id"]), absent=absent_values(layout.FIGHT_VALUES))
     judged = derive(judged, outcome="IF(size(absent) = 0, 'accepted', 'rejected')")
     return append_to_table(judged, output, "scrapes", every, partition_by="outcome")
 
@@ -37,13 +54,18 @@ def read_scrape_log(spark: SparkSession, output: str) -> DataFrame:
     return _scrapes(spark, output, "accepted").select(*_SCRAPE_ID, *layout.FIGHT_VALUES)
 
 
+def read_repaired_log(spark: SparkSession, output: str) -> DataFrame:
+    """One row per fetch of a fight page that is complete, if need be with ``repaired`` values."""
+    return _scrapes(spark, output, "accepted").select(*_SCRAPE_ID, *layout.FIGHT_VALUES, "repaired")
+
+
 def read_scrape_rejects(spark: SparkSession, output: str) -> DataFrame:
     """One row per fetch of an incomplete fight page, with the reason."""
     return explain_absent(_scrapes(spark, output, "rejected").select(*_SCRAPE_ID, "absent"))
 
 
 def _scrapes(spark: SparkSession, output: str, outcome: str) -> DataFrame:
-    values = text_schema(("url_key", *layout.FIGHT_VALUES, "outcome"))
+    values = text_schema(("url_key", *layout.FIGHT_VALUES, "repaired", "outcome"))
     schema = f"fetch_id bigint, fetched_at timestamp_ntz, absent array<string>, {values}"
     return spark.read.schema(schema).parquet(f"{output}/scrapes").where(f"outcome = '{outcome}'")
 

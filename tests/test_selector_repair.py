@@ -5,10 +5,13 @@ from html import unescape
 
 import pyarrow.parquet as pq
 
+from ringside import cli
 from ringside.operators.extraction import Pick
-from ringside.operators.induction import repair_selectors
+from ringside.operators.induction import extract_with_repairs, repair_selectors
 from ringside.plans import layout
 from ringside.plans.discovery import run_repair_selectors, run_salvage_fights
+from ringside.queries.streams import stream_repaired_pages
+from ringside.streaming.pages import read_repaired_log, read_scrape_rejects
 from tests import plain
 from tests.helpers import assert_rows, store
 from tests.samples import SITE, event_page, fetch, fight_page, listing_page, start
@@ -86,6 +89,17 @@ def test_a_redesign_is_repaired_and_nothing_is_invented(spark):
         assert selector.support + selector.n_held_out == 81 and selector.n_held_out > 10
         assert selector.score == selector.precision == 1 and selector.accepted
 
+    later = spark.createDataFrame(pages[79:], "page long, html string")
+    assert_rows(
+        extract_with_repairs(later, PICKS, repair.selectors),
+        [
+            (79, "Item 79", "79.99", "Maker 2", "4", []),
+            (80, "Item 80", "80.99", None, "0", []),
+            (81, None, None, None, None, []),
+            (82, "Item 82", "82.99", "Maker 5", "2", list(PICKS)),
+        ],
+    )
+
 
 def test_a_selector_that_errs_on_held_out_pages_is_not_used(spark):
     def page(n: int, wrapper: str = "ul") -> str:
@@ -97,6 +111,8 @@ def test_a_selector_that_errs_on_held_out_pages_is_not_used(spark):
     repair = repair_selectors(pages, picks, "page")
     assert_rows(repair.values, [(100, "first", None, None)])
     assert repair.selectors.where("NOT accepted AND precision < 0.8").count() == 2
+    extracted = extract_with_repairs(pages.where("page = 100"), picks, repair.selectors)
+    assert_rows(extracted, [(100, None, [])])
     assert_rows(repair_selectors(pages.limit(0), picks, "page").values, [])
 
 
@@ -118,3 +134,37 @@ def test_a_salvage_equals_the_harvest_of_the_undamaged_site(spark, tmp_path):
         [row | {"repaired": repaired.get(row["fight_link"])} for row in fights],
     )
     assert_rows(spark.read.parquet(f"{folder}/rejects")[["url_key"]], [(f"{SITE}/fight/1",)])
+
+
+def test_stored_selectors_carry_a_stream_through_a_redesign_of_every_page(spark, tmp_path):
+    pages = {n: fight_page(f"Fighter {n}") for n in range(30)}
+    old = [fetch(n, f"/fight/{n}", html) for n, html in pages.items()]
+    learned, output = store(spark, tmp_path / "old", fetched_pages=old), f"{tmp_path}/log"
+    cli.main(["repair-selectors", learned, learned])
+
+    new = [row | {"html": row["html"].replace("<i> <i>", "<i><i>")} for row in old]
+    for arrivals in (new[:20], [*new[15:], fetch(30, "/fight/30", "<h1>Sorry</h1>")]):
+        live = store(spark, tmp_path / "live", fetched_pages=arrivals)
+        cli.main(["stream-repaired-log", live, learned, output])
+    assert_rows(
+        read_repaired_log(spark, output).drop("fetched_at", "url_key"),
+        [
+            (n, *plain.parse(html).values(layout.FIGHT_VALUES).values(), "round,time,time_format")
+            for n, html in pages.items()
+        ],
+    )
+    assert_rows(read_scrape_rejects(spark, output).select("fetch_id"), [(30,)])
+
+
+def test_the_repaired_log_has_what_a_person_would_read(spark, data_root):
+    expected = {}
+    for row in pq.read_table(data_root / "sf0.01/fetched_pages.parquet").to_pylist():
+        if plain.is_usable(row) and plain.has_kind(plain.url_key(row["url"]), "fight"):
+            found = plain.parse(row["html"]).values(layout.FIGHT_VALUES)
+            true = true_values(row["html"])
+            hidden = {name: true[name] for name in found if found[name] is None and name in true}
+            if not plain.absent(found | hidden, layout.FIGHT_VALUES):
+                expected[row["fetch_id"]] = found | hidden | {"repaired": ",".join(hidden) or None}
+    assert sum(bool(row["repaired"]) for row in expected.values()) > 20
+    logged = stream_repaired_pages(spark, str(data_root / "sf0.01")).drop("fetched_at", "url_key")
+    assert_rows(logged, [{"fetch_id": n} | row for n, row in expected.items()])

@@ -16,6 +16,7 @@ STATEMENTS = {
     links.resolve_url: "resolved_links",
     links.dedup_links: "deduplicated_links",
     links.unseen_links: "unseen_links",
+    links.link_freshness: "link_freshness",
     links.failed_requests: "failed_requests",
     cleaning.wrangle_fights: "wrangled_fights",
     cleaning.wrangle_event_links: "event_links_with_nulls",
