@@ -1,31 +1,50 @@
 """Approximate keys and functional dependencies, found level by level as in TANE (Huhtala, 1999).
 
 A set of columns divides the rows into *classes* of equal values. The first search counts the
-classes of ever larger sets, one aggregation per set size, and stops at keys. The second counts the
-violations of the dependencies that those figures do not already rule out, and looks only at rows
-that share their class. Only a number per set of columns is collected.
+classes of ever larger sets and stops at keys. The second counts the violations of the dependencies
+that those figures do not already rule out. Only a number per set of columns is collected.
+
+A further column can only split a class. So the columns are ordered by their number of values, most
+first, and a class of moderate size is shuffled just once, into a stored *block*. There it serves
+every set that begins with its own, the block's *anchor*. A *crowded* class is split by the next
+column before it is stored, and is itself counted by an aggregation. Every row counts either way.
 
 The lattice doubles with every column, so choose about a dozen columns at a time.
 """
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ringside.functions.classes import encode, shared_rows, violations
 from ringside.functions.sql import quote
 from ringside.operators.columns import derive, require_columns, summarize
-from ringside.operators.skew import spread_join
-from ringside.workspace import materialize
+from ringside.session import bound_python_batches
+from ringside.workspace import materialize, shuffle_partitions
 
 KEY = "*"
+
+# A block holds about this many rows, and a larger class is crowded. No result depends on it.
+BLOCK_ROWS = 20_000
+
+# Crowded classes are recognized in a sample that holds about this many rows of the smallest.
+_SAMPLED_ROWS = 32
+
 _SCHEMA = "determinant string, dependent string, n_violations bigint, n_rows bigint"
+_COUNTS = "pair bigint, n bigint"
 
-# A set of columns is a bit mask, and a class is known by the two halves of a 128-bit hash.
-_HALVES = ("high", "low")
-_CLASS = ["mask", *_HALVES]
+# A set of columns is a bit mask, and a class is known by the hash of its values.
+_CLASS = ["mask", "class"]
+
+# A determinant's mask and a dependent's bit, which is 0 for a key.
+_Pair = tuple[int, int]
 
 
 def column_dependencies(df: DataFrame, columns: Sequence[str], max_share: float = 0.0) -> DataFrame:
@@ -37,58 +56,100 @@ def column_dependencies(df: DataFrame, columns: Sequence[str], max_share: float
     """
     if len(set(columns)) != len(columns) or not 0 < len(columns) < 64:
         raise ValueError("Name between 1 and 63 different columns")
-    rows = materialize(_hashed(require_columns(df, columns), columns), "hashes")
-    n_rows, bits = rows.count(), [1 << n for n in range(len(columns))]
-    allowed = math.floor(Fraction(str(max_share)) * n_rows)
-    surplus, shared_classes = _search_keys(rows, bits, allowed) if n_rows else ({}, {})
+    bound_python_batches(df.sparkSession)
+    rows, n_rows, bit_of = _hashed(require_columns(df, columns), columns)
+    classes, allowed = _Classes(rows, n_rows), math.floor(Fraction(str(max_share)) * n_rows)
+    surplus = _search_keys(classes, allowed) if n_rows else {}
 
     found = {(mask, 0): count for mask, count in surplus.items() if count <= allowed}
-    for size, masks in groupby(surplus, int.bit_count):
+    for _, masks in groupby(surplus, int.bit_count):
         candidates = [
             (mask, bit)
             for mask in masks
-            for bit in bits
+            for bit in classes.bits
             if not mask & bit
             and not any((part, bit) in found for part in _subsets(mask))
             and _least_violations(surplus, mask, bit) <= allowed
         ]
-        counts = _count_violations(rows, shared_classes[size], bits, candidates)
-        found |= {pair: count for pair, count in counts.items() if count <= allowed}
+        found |= _count_violations(classes, allowed, candidates)
 
     def names(mask: int) -> str:
-        return ",".join(name for name, bit in zip(columns, bits) if mask & bit) or KEY
+        return ",".join(name for name in columns if mask & bit_of[name]) or KEY
 
     listed = [(names(mask), names(bit), count, n_rows) for (mask, bit), count in found.items()]
     return df.sparkSession.createDataFrame(listed, _SCHEMA)
 
 
-def _hashed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.selectExpr(
-        *(
-            f"xxhash64('{half}', {n}, {value} IS NULL, {value}) AS {half}_{1 << n}"
-            for half in _HALVES
-            for n, value in enumerate(map(quote, columns))
-        )
+def _hashed(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int, dict[str, int]]:
+    """The stored hashes of the values, the number of rows, and each column's bit."""
+    hashes = (
+        f"xxhash64({n}, {value} IS NULL, {value}) AS _{n}"
+        for n, value in enumerate(map(quote, columns))
     )
-
-
-def _search_keys(
-    rows: DataFrame, bits: list[int], allowed: int
-) -> tuple[dict[int, int], dict[int, DataFrame]]:
-    """Visit each set that contains no smaller key, by size.
-
-    Return its *surplus*, the rows beyond one per class, and by size the classes with several rows.
-    """
-    surplus, shared_classes, level = {}, {}, bits
+    rows = materialize(df.selectExpr(*hashes), "hashes")
+    estimates = (f"hll_sketch_estimate(hll_sketch_agg({name}))" for name in rows.columns)
+    n_rows, *n_values = rows.selectExpr("count(*)", *estimates).first()
+    order = sorted(range(len(columns)), key=lambda n: -n_values[n])
+    rows = rows.selectExpr(*(f"_{n} AS value_{1 << place}" for place, n in enumerate(order)))
+    return rows, n_rows, {columns[n]: 1 << place for place, n in enumerate(order)}
+
+
+class _Classes:
+    """The classes of the sets visited so far. Each is either crowded or lies within one block."""
+
+    def __init__(self, rows: DataFrame, n_rows: int):
+        self.rows, self.bits = rows, [1 << n for n in range(len(rows.columns))]
+        self.crowded_masks: set[int] = set()
+        self._n_blocks, rate = math.ceil(n_rows / BLOCK_ROWS), min(_SAMPLED_ROWS / BLOCK_ROWS, 1.0)
+        # One stored sample serves all sets, so a crowded class always lies within crowded ones.
+        self._sample, self._crowd = materialize(rows.sample(rate, 0), "sample"), rate * BLOCK_ROWS
+        self._crowded: dict[int, DataFrame] = {}
+        self._blocks: list[DataFrame] = []
+
+    def visit(self, level: list[int]) -> None:
+        """Store the classes that these sets, all of one size, are the first to cut small enough."""
+        anchors = [m for m in level if m in self.bits or _parent(m) in self.crowded_masks]
+        if not anchors:
+            return
+        sampled = _classify(_repeated(self._sample, mask=anchors), self.bits)
+        crowded = summarize(sampled, _CLASS, n="count(*)").where(f"n > {self._crowd}")
+        crowded = self._crowded[anchors[0].bit_count()] = materialize(crowded.drop("n"), "crowded")
+        self.crowded_masks.update(mask for (mask,) in crowded.select("mask").distinct().collect())
+
+        if anchors[0] in self.bits:
+            rows = _repeated(self.rows, mask=anchors)
+        else:
+            rows = derive(self.crowded_rows([*map(_parent, anchors)], child=anchors), mask="child")
+        small = _classify(rows, self.bits).join(crowded.hint("broadcast"), _CLASS, "left_anti")
+        dealt = small.selectExpr("mask", f"pmod(class, {self._n_blocks}) AS n", *self.rows.columns)
+        self._blocks.append(materialize(_packed(dealt), "blocks"))
+
+    def crowded_rows(self, masks: Sequence[int], **others: Sequence[int]) -> DataFrame:
+        """Each row once for every ``mask``, all of one size, in which its class is crowded."""
+        crowded = self._crowded[masks[0].bit_count()].hint("broadcast")
+        rows = _classify(_repeated(self.rows, mask=masks, **others), self.bits)
+        return rows.join(crowded, _CLASS, "left_semi")
+
+    def blocks(self) -> DataFrame:
+        """Each block's ``anchor`` and ``codes``."""
+        return reduce(DataFrame.union, self._blocks)
+
+
+def _search_keys(classes: _Classes, allowed: int) -> dict[int, int]:
+    """Each set that contains no smaller key, with its *surplus*: the rows beyond one per class."""
+    surplus, level, bits = {}, classes.bits, classes.bits
     while level:
-        classes = summarize(_classify(rows, bits, level), _CLASS, further="count(*) - 1")
-        shared = materialize(classes.where("further > 0"), "classes")
-        shared_classes[level[0].bit_count()] = shared
-        surplus |= dict.fromkeys(level, 0) | dict(shared.groupBy("mask").sum("further").collect())
+        classes.visit(level)
+        counts = _count_in_blocks(classes.blocks(), [(mask, 0) for mask in level])
+        surplus |= {mask: counts[mask, 0] for mask in level}
+        if crowded := sorted(classes.crowded_masks.intersection(level)):
+            sizes = summarize(classes.crowded_rows(crowded), _CLASS, further="count(*) - 1")
+            for mask, further in sizes.groupBy("mask").sum("further").collect():
+                surplus[mask] += further
         no_keys = {mask for mask in level if surplus[mask] > allowed}
         larger = {mask | bit for mask in no_keys for bit in bits if not mask & bit}
         level = sorted(m for m in larger if all(m ^ bit in no_keys for bit in bits if m & bit))
-    return surplus, shared_classes
+    return surplus
 
 
 def _least_violations(surplus: dict[int, int], mask: int, bit: int) -> int:
@@ -96,35 +157,89 @@ def _least_violations(surplus: dict[int, int], mask: int, bit: int) -> int:
     return surplus[mask] - min(surplus[part] for part in _subsets(mask | bit) if part in surplus)
 
 
-def _count_violations(
-    rows: DataFrame, shared: DataFrame, bits: list[int], pairs: list[tuple[int, int]]
-) -> dict[tuple[int, int], int]:
-    """In each class, all rows but those with the dependent's commonest value must go."""
+def _count_violations(classes: _Classes, allowed: int, pairs: list[_Pair]) -> dict[_Pair, int]:
+    """The pairs that have at most the ``allowed`` violations, with their exact number."""
+    counts = _count_in_blocks(classes.blocks(), pairs)
+    unsure = [p for p in pairs if p[0] in classes.crowded_masks and counts[p] <= allowed]
+    # What must go from separate batches must also go from the table, and takes no shuffle to count.
+    counts |= {p: n for p, n in _count_in_batches(classes.rows, unsure).items() if n > allowed}
+    for pair, n in _count_in_crowds(classes, [p for p in unsure if counts[p] <= allowed]).items():
+        counts[pair] += n
+    return {pair: count for pair, count in counts.items() if count <= allowed}
+
+
+def _packed(dealt: DataFrame) -> DataFrame:
+    """One block per ``mask`` and number ``n``. A row alone in its class can violate nothing."""
+    schema = pa.schema({"anchor": pa.int64(), "codes": pa.binary()})
+
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        anchor, stored = key[0].as_py(), io.BytesIO()
+        codes = shared_rows(encode(column.combine_chunks() for column in rows.columns[2:]), anchor)
+        np.save(stored, codes)
+        return pa.table([[anchor], [stored.getvalue()]] if codes.size else [[], []], schema=schema)
+
+    dealt = dealt.repartition(shuffle_partitions(dealt.sparkSession), "mask", "n")
+    return dealt.groupBy("mask", "n").applyInArrow(pack, "anchor bigint, codes binary")
+
+
+def _count_in_blocks(blocks: DataFrame, pairs: list[_Pair]) -> dict[_Pair, int]:
+    """The violations in all classes that are not crowded."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(pairs), np.int64)
+        for batch in batches:
+            for anchor, stored in zip(batch["anchor"].to_pylist(), batch["codes"]):
+                codes = np.load(io.BytesIO(stored.as_py()))
+                for n, (mask, bit) in enumerate(pairs):
+                    if mask % (1 << anchor.bit_length()) == anchor:
+                        totals[n] += violations(codes, mask, bit)
+        yield pa.record_batch({"pair": np.arange(len(pairs)), "n": totals})
+
+    return _totals(blocks.mapInArrow(count, _COUNTS), pairs)
+
+
+def _count_in_batches(rows: DataFrame, pairs: list[_Pair]) -> dict[_Pair, int]:
+    """A lower bound of the violations: those among rows that happen to be read together."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in (encode(batch.columns) for batch in batches):
+            counts = [violations(codes, *pair) for pair in pairs]
+            yield pa.record_batch({"pair": np.arange(len(pairs)), "n": counts})
+
+    return _totals(rows.mapInArrow(count, _COUNTS), pairs)
+
+
+def _count_in_crowds(classes: _Classes, pairs: list[_Pair]) -> dict[_Pair, int]:
+    """In each crowded class, all rows but those with the dependent's commonest value must go."""
     if not pairs:
         return {}
-    dependents: dict[int, list[int]] = {}
-    for mask, bit in pairs:
-        dependents.setdefault(mask, []).append(bit)
-    shared = shared.where(f"mask IN ({_longs(dependents)})").select(_CLASS)
-    crowded = spread_join(_classify(rows, bits, dependents), shared, _CLASS, "left_semi")
-
-    lists = ", ".join(f"array({_longs(chosen)})" for chosen in dependents.values())
-    value = f"CASE bit {' '.join(f'WHEN {bit} THEN low_{bit}' for bit in bits)} END"
-    cells = derive(derive(crowded, bit=f"explode(array({lists})[place])"), value=value)
-    values = summarize(cells, [*_CLASS, "bit", "value"], n="count(*)")
-    classes = summarize(values, [*_CLASS, "bit"], minority="sum(n) - max(n)")
-    totals = classes.groupBy("mask", "bit").sum("minority").collect()
-    return dict.fromkeys(pairs, 0) | {(mask, bit): count for mask, bit, count in totals}
-
-
-def _classify(rows: DataFrame, bits: list[int], masks: Iterable[int]) -> DataFrame:
-    """Each row once for every ``mask``, with that mask's ``place`` and the row's class."""
-    halves = {
-        half: " ^ ".join(f"IF(mask & {bit} = 0, 0L, {half}_{bit})" for bit in bits)
-        for half in _HALVES
-    }
-    repeated = rows.selectExpr("*", f"posexplode(array({_longs(masks)})) AS (place, mask)")
-    return derive(repeated, **halves)
+    masks, dependents = zip(*pairs)
+    value = f"CASE bit {' '.join(f'WHEN {bit} THEN value_{bit}' for bit in classes.bits)} END"
+    cells = derive(classes.crowded_rows(masks, bit=dependents, pair=range(len(pairs))), value=value)
+    values = summarize(cells, ["pair", "class", "value"], n="count(*)")
+    return _totals(summarize(values, ["pair", "class"], n="sum(n) - max(n)"), pairs)
+
+
+def _totals(counts: DataFrame, pairs: list[_Pair]) -> dict[_Pair, int]:
+    sums = dict(counts.groupBy("pair").sum("n").collect()) if pairs else {}
+    return {pair: sums.get(n, 0) for n, pair in enumerate(pairs)}
+
+
+def _repeated(rows: DataFrame, **numbers: Sequence[int]) -> DataFrame:
+    """Each row once for every place in the lists, with their numbers at that place as columns."""
+    places = ", ".join(f"struct({_longs(place)})" for place in zip(*numbers.values()))
+    return rows.selectExpr("*", f"inline(array({places})) AS ({', '.join(numbers)})")
+
+
+def _classify(rows: DataFrame, bits: list[int]) -> DataFrame:
+    """Add each row's ``class`` in its ``mask``."""
+    values = " ^ ".join(f"IF(mask & {bit} = 0, 0L, value_{bit})" for bit in bits)
+    return derive(rows, **{"class": values})
+
+
+def _parent(mask: int) -> int:
+    """The set without its last column."""
+    return mask ^ 1 << mask.bit_length() - 1
 
 
 def _subsets(mask: int) -> Iterable[int]:

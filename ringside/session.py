@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``settings``, and with the recommended ones wherever none is given."""
@@ -32,3 +35,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def bound_python_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in small batches, unless it has chosen a size itself.
+
+    A worker's memory grows to several times its largest batch, which by default may hold 64 MB.
+    A row that is larger than a batch still arrives whole.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

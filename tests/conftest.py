@@ -89,6 +89,19 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """A function that gives the bytes shuffled since the test began."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    return lambda: total() - before
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The plans of all tables that are stored during the test."""
