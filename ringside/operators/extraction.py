@@ -21,6 +21,7 @@ from ringside.functions.sql import names_where, once, quote
 from ringside.functions.text import strip
 from ringside.functions.urls import resolve_url
 from ringside.operators.columns import derive
+from ringside.session import bound_python_batches
 
 # The matcher travels with the task, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(markup)
@@ -57,8 +58,10 @@ def flat_map_pages(
     """Turn each page into the rows that ``rule`` makes of its HTML, numbered by ``pos`` from 0.
 
     Null HTML gives no rows. The rule must depend on the HTML alone: pages that are identical
-    within a batch, as those of a polled address are, share one call.
+    within a batch, as those of a polled address are, share one call. Batches are kept small by
+    ``bound_python_batches``, so a worker's memory does not depend on how many pages it is given.
     """
+    bound_python_batches(pages.sparkSession)
     rows_type = ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     arrow_type = to_arrow_type(rows_type)
 

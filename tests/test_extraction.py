@@ -1,8 +1,9 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ringside.functions.markup import Matcher, Values
+from ringside.functions.markup import Matcher, Memo, Values
 from ringside.operators import extraction
 from ringside.operators.extraction import Cell, Pick
 from ringside.operators.fetches import usable_pages
@@ -114,3 +115,20 @@ def test_incomplete_pages_are_set_aside_with_a_reason(pages):
     complete, rejects = extraction.split_complete(found, picks)
     assert_rows(complete, [(1, "x", "y", None)])
     assert_rows(rejects, [(2, "z", None, None, 1, "absent: b_2")])
+
+
+def test_a_worker_holds_few_pages_at_once_and_large_ones_whole(spark):
+    html = "rpad(string(id), IF(id = 3999, 3000000, 10000), ' ') AS html"
+    pages = spark.newSession().range(4000, numPartitions=1).selectExpr(html)
+    found = extraction.flat_map_pages(
+        pages, lambda html: [(len(html), pa.total_allocated_bytes())], "n long, held long"
+    )
+    n_chars, held = found.selectExpr("sum(n)", "max(held)").first()
+    assert n_chars == 3999 * 10_000 + 3_000_000
+    assert held < 20 << 20
+
+
+def test_long_keys_do_not_pile_up_in_a_cache():
+    lengths = Memo(len, 4096)
+    assert all(lengths[str(n).ljust(100_000)] == 100_000 for n in range(100))
+    assert sum(map(len, lengths)) < 1_000_000
