@@ -8,7 +8,7 @@ from ringside.analytics.bouts import HAS_TWO_FIGHTERS, IS_DECIDED, fighter_bouts
 from ringside.operators.columns import summarize
 from ringside.operators.graphs import connected_components, page_rank
 from ringside.operators.skew import hot_keys, spread_join
-from ringside.workspace import materialize
+from ringside.workspace import fits_broadcast, materialize
 
 
 def fighter_components(fights: DataFrame) -> DataFrame:
@@ -48,11 +48,14 @@ def fighter_elo(fights: DataFrame, start: float = 1500, k_factor: float = 32) ->
 
     standing = bouts.where("false").selectExpr("fighter", "0L AS bouts", "0D AS gain")
     history = [standing.selectExpr("fighter", "0 AS fight_year", "bouts", "gain AS rating")]
-    for (year,) in sorted(bouts.select("fight_year").distinct().collect()):
+    years = sorted(year for (year,) in bouts.select("fight_year").distinct().collect())
+    for year in years:
         games = bouts.where(f"fight_year = {year}")
+        # Every broadcast passes through the driver, so the joins of all years share one threshold.
+        is_small = fits_broadcast(standing, times=2 * len(years))
         for role in ("fighter", "opponent"):
             gains = standing.selectExpr(f"fighter AS {role}", f"gain AS {role}_gain")
-            games = spread_join(games, gains, role, "left", busy)
+            games = spread_join(games, gains, role, "left", busy, may_broadcast=is_small)
         lead = "coalesce(opponent_gain, 0) - coalesce(fighter_gain, 0)"
         change = f"{k_factor} * (score - 1 / (1 + power(10, ({lead}) / 400)))"
         changes = games.selectExpr("fighter", "1L AS bouts", f"{change} AS gain")

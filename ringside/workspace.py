@@ -85,10 +85,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's broadcast threshold."""
+def fits_broadcast(df: DataFrame, times: int = 1) -> bool:
+    """Whether so many ``times`` the table's estimated size are within the broadcast threshold."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+    return times * estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

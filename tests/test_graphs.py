@@ -3,11 +3,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from ringside.analytics.ratings import fighter_elo
 from ringside.operators import graphs
+from ringside.plans.publish import published_fights
 from ringside.queries import analytics
 from ringside.sources.change_log import ChangeLog
 from tests import plain
-from tests.helpers import assert_rows, sql_rows
+from tests.helpers import assert_rows, sql_rows, table
+from tests.samples import fight
 
 
 def edge_table(spark, edges):
@@ -107,3 +110,16 @@ def test_fighter_elo(spark, data_dir, bouts):
             fought[bout["fighter"]] += 1
         expected += [(fighter, year, n, ratings[fighter]) for fighter, n in fought.items()]
     assert_rows(analytics.fighter_elo(spark, data_dir), expected)
+
+
+def test_ratings_are_not_broadcast_year_after_year(spark, settings, written_plans):
+    settings("spark.sql.autoBroadcastJoinThreshold", "4k")
+    result = {"name_1": "Ann", "name_2": "Bo", "win_loss_1": "W", "win_loss_2": "L"}
+    rows = [fight(str(year), date=f"May 1, {year}", **result) for year in range(2000, 2004)]
+    ratings = fighter_elo(published_fights(table(spark, "raw_fights", rows)))
+    gain, expected = 0.0, []
+    for year in range(2000, 2004):
+        gain += 32 / (1 + 10 ** (2 * gain / 400))
+        expected += [("Ann", year, 1, 1500 + gain), ("Bo", year, 1, 1500 - gain)]
+    assert_rows(ratings, expected)
+    assert not any("Broadcast" in plan for plan in written_plans)
