@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ringside.functions.sql import quote, quote_all
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import spread_join
+from ringside.workspace import materialize
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -49,8 +50,11 @@ def settled_rows(df: DataFrame, key: str) -> DataFrame:
 
 
 def disputed_rows(df: DataFrame, key: str) -> DataFrame:
-    """The distinct rows that ``settled_rows`` leaves out: differing versions, and null keys."""
-    disputed = _compare_versions(df, key).where("NOT _settled")
+    """The distinct rows that ``settled_rows`` leaves out: differing versions, and null keys.
+
+    The disputed keys are stored first. Where they prove to be few, no other row is shuffled whole.
+    """
+    disputed = materialize(_compare_versions(df, key).where("NOT _settled"), "disputed")
     marked = spread_join(df, disputed, key, "left")
     return marked.where(f"NOT _settled OR {quote(key)} IS NULL").drop("_settled").distinct()
 

@@ -16,6 +16,7 @@ from ringside.operators.fetches import current_pages, link_freshness, requested_
 from ringside.operators.links import keyed, link_requests, unseen_links
 from ringside.operators.profiling import profile_table
 from ringside.operators.sketches import drop_probable_members, save_membership_filter
+from ringside.operators.versions import latest
 from ringside.plans import layout
 from ringside.plans.crawl import plan_next_crawl
 from ringside.plans.feed import update_feed
@@ -241,7 +242,9 @@ def run_consolidate(spark: SparkSession, data_dir: str, output: str) -> DataFram
         "files": records.drop("file_id"),
         "backfill": load_table(spark, data_dir, "backfill_fights"),
     }
-    harvested = harvest(*crawl_tables(spark, data_dir), layout.CLEANER_VALUES).fights()
+    harvested = harvest(*crawl_tables(spark, data_dir), layout.CLEANER_VALUES).keyed_fights()
+    # Two addresses give one link if they differ only by white space before a fragment.
+    harvested = latest(harvested, ["fight_link"], ["url_key"]).drop("url_key")
     sources, quarantined = {"pages": clean_fights(harvested)}, {}
     for name, rows in raw.items():
         sources[name], quarantined[name] = split_for_publishing(rows)

@@ -8,18 +8,13 @@ from pyspark.sql import DataFrame
 from ringside.functions.sql import literal
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import spread_join
-from ringside.operators.versions import latest
 from ringside.schemas import CLEAN_FIGHT_COLUMNS
 from ringside.workspace import materialize
 
 
 def with_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all tables with the name of their ``source``, and its ``precedence``."""
-    named = (
-        derive(table.select(*CLEAN_FIGHT_COLUMNS), source=literal(name), precedence=str(-place))
-        for place, (name, table) in enumerate(tables.items())
-    )
-    return reduce(DataFrame.union, named)
+    return reduce(DataFrame.union, _named(tables))
 
 
 def consolidate(sources: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -28,21 +23,43 @@ def consolidate(sources: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]
     Each source has one row per link, and earlier sources win over later ones. Links with the same
     date and the same two names are one bout, whose links are counted in ``n_links``. The row from
     the earliest source stands for it, ties to the smallest link.
+
+    Both choices are made on links and hashes, so a source that is dealt out by link stays in place.
     """
     is_known = "date IS NOT NULL AND name_1 IS NOT NULL AND name_2 IS NOT NULL"
     bout = f"""struct(date, least(name_1, name_2) AS a, greatest(name_1, name_2) AS b,
         IF({is_known}, NULL, fight_link) AS alone)"""
-    kept = latest(with_sources(sources), ["fight_link"], ["precedence"])
-    kept = materialize(derive(kept, bout=bout), "links")
+    kept = derive(_first_per_link(sources), bout=bout, bout_hash=f"xxhash64({bout})")
+    repeated = summarize(kept, ["bout_hash"], n="count(*)").where("n > 1").drop("n")
+    repeated = materialize(repeated, "repeated")
+    single = derive(spread_join(kept, repeated, "bout_hash", "left_anti"), n_links="1L")
+    suspects = materialize(spread_join(kept, repeated, "bout_hash", "left_semi"), "suspects")
+
     bouts = summarize(
-        kept,
+        suspects,
         ["bout"],
         surviving_link="min(struct(-precedence, fight_link)).fight_link",
         n_links="count(*)",
     )
-    marked = spread_join(kept, materialize(bouts.where("n_links > 1"), "bouts"), "bout", "left")
-    master = marked.where("surviving_link IS NULL OR surviving_link = fight_link").selectExpr(
-        *CLEAN_FIGHT_COLUMNS, "source", "coalesce(n_links, 1) AS n_links"
-    )
+    marked = spread_join(suspects, materialize(bouts, "bouts"), "bout")
+    columns = [*CLEAN_FIGHT_COLUMNS, "source", "n_links"]
+    master = single[columns].union(marked.where("surviving_link = fight_link")[columns])
     merged = marked.where("surviving_link != fight_link")
     return master, merged.select("fight_link", "source", "surviving_link")
+
+
+def _first_per_link(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Each source's stored rows, without those whose link an earlier source has."""
+    first, *later = _named(sources)
+    kept = materialize(first, "links")
+    for rows in later:
+        new = rows.join(kept.select("fight_link").hint("merge"), "fight_link", "left_anti")
+        kept = kept.unionByName(materialize(new, "links"))
+    return kept
+
+
+def _named(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    return [
+        derive(table.select(*CLEAN_FIGHT_COLUMNS), source=literal(name), precedence=str(-place))
+        for place, (name, table) in enumerate(tables.items())
+    ]

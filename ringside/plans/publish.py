@@ -88,9 +88,12 @@ def standing_versions(versions: DataFrame) -> DataFrame:
 
 
 def updated_fights(published: DataFrame, updates: DataFrame) -> DataFrame:
-    """The table that a ``FightStore`` holds after all the updates, without storing it."""
+    """The table that a ``FightStore`` holds after all the updates, without keeping a store."""
     scrapes = clean_fights(strip_strings(updates)).where("fight_link IS NOT NULL")
-    return standing_versions(published.unionByName(scrapes, allowMissingColumns=True))
+    scrapes = materialize(standing_versions(scrapes), "scrapes")
+    # The published rows are already dealt out by link, so this join need not move them again.
+    untouched = published.join(scrapes.select("fight_link").hint("merge"), "fight_link", "anti")
+    return untouched.unionByName(scrapes, allowMissingColumns=True)
 
 
 class FightStore:
