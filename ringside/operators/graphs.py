@@ -15,7 +15,7 @@ from ringside.functions.forest import connect, relax
 from ringside.operators.columns import derive, summarize
 from ringside.operators.skew import hot_keys, spread_join
 from ringside.sources.change_log import ChangeLog
-from ringside.workspace import materialize, scratch_folder
+from ringside.workspace import materialize, scratch_folder, shuffle_partitions
 
 _NO_BLOCK = -1
 _BATCHES_PER_LOT = 100
@@ -188,37 +188,54 @@ def page_rank(
     misses that equation by at most ``e`` at every node, each of its values is within a factor
     ``1 ± e`` of the solution, so the stopping rule is a proof and not a guess. After each pass the
     recent iterates are mixed to cancel their residuals, which about halves the steps needed.
+
+    ``nodes`` must hold both ends of every edge. They are numbered first, and a step moves only one
+    value per edge; a node's earlier values are gathered once per pass.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank needs a damping below 1 and a positive tolerance")
-    flows = materialize(_flows(nodes, edges, damping), "flows")
-    hubs = hot_keys(flows, "node")
+    ids = nodes.where("node IS NOT NULL").selectExpr("node", "monotonically_increasing_id() AS id")
+    ids = materialize(ids, "nodes")
+    flows = materialize(_flows(ids, edges, damping), "flows")
+    hubs = hot_keys(flows, "id")
+    # Unless a hub must be salted, the edges stay where every step's join needs them.
+    flows = flows if hubs else flows.repartition(shuffle_partitions(flows.sparkSession), "id")
+    flows = flows.sortWithinPartitions("id").persist()
+    try:
+        return ids.join(_scores(ids, flows, hubs, tolerance), "id").select("node", "score")
+    finally:
+        flows.unpersist()
+
+
+def _scores(ids: DataFrame, flows: DataFrame, hubs: dict[int, int], tolerance: float) -> DataFrame:
+    """Each ``id`` with its ``score``, from the first stored pass that is provably close enough."""
     # ``settled`` plus the residuals before r_i is the iterate whose residual is r_i.
-    state, residuals = derive(nodes, settled="0D", r_0="1D"), ["r_0"]
-    for step in count(1):
-        carried = {name: f"sum(IF(stays, {name}, 0D))" for name in ["settled", *residuals]}
-        if len(residuals) == _RESIDUALS_KEPT:
-            carried["settled"] += " + " + carried.pop(residuals.pop(0))
-        carried[f"r_{step}"] = f"sum(share * {residuals[-1]})"
-        residuals.append(f"r_{step}")
-        moved = spread_join(flows, state, "node", hot=hubs)
-        state = summarize(moved, ["dst"], **carried).withColumnRenamed("dst", "node")
-        if step % _STEPS_PER_PASS == 0:
-            state, estimate, residual = _extrapolate(state, residuals)
-            worst, total = state.selectExpr(f"max(abs({residual}))", f"sum({estimate})").first()
-            # Dividing by the total can double the error.
-            if worst is None or worst <= tolerance / (2 + tolerance):
-                return state.selectExpr("node", f"({estimate}) / {total or 1.0!r}D AS score")
-
-
-def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge's share of its source's value, and a row per node that carries its history."""
+    state, moving = ids.selectExpr("id", "0D AS settled", "1D AS r_0"), ids.selectExpr("id", "1D r")
+    for first in count(1, _STEPS_PER_PASS):
+        for step in range(first, first + _STEPS_PER_PASS):
+            # A broadcast would take all nodes through the driver at every step.
+            moved = spread_join(flows, moving, "id", hot=hubs, may_broadcast=False)
+            moved = summarize(moved, ["target"], r="sum(share * r)").toDF("id", "r")
+            moving = materialize(moved, "residuals")
+            state = state.unionByName(moving.toDF("id", f"r_{step}"), allowMissingColumns=True)
+        residuals = state.columns[2:][-_RESIDUALS_KEPT:]
+        sums = {name: f"coalesce(sum({name}), 0D)" for name in state.columns[1:]}
+        settled = " + ".join(sums.pop(name) for name in state.columns[1 : -len(residuals)])
+        state = summarize(state, ["id"], settled=settled, **sums)
+        state, estimate, residual = _extrapolate(state, residuals)
+        worst, total = state.selectExpr(f"max(abs({residual}))", f"sum({estimate})").first()
+        # Dividing by the total can double the error.
+        if worst is None or worst <= tolerance / (2 + tolerance):
+            return state.selectExpr("id", f"({estimate}) / {total or 1.0!r}D AS score")
+
+
+def _flows(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """For each pair of numbered nodes, the ``share`` of its value that ``id`` gives ``target``."""
+    degrees = summarize(edges, ["src"], degree="count(*)").join(ids.toDF("src", "id"), "src")
     pairs = summarize(edges, ["src", "dst"], n="count(*)")
-    degrees = summarize(edges, ["src"], degree="count(*)")
-    moving = spread_join(pairs, degrees, "src").selectExpr(
-        "src AS node", "dst", f"{damping!r}D * n / degree AS share", "false AS stays"
-    )
-    return moving.union(nodes.selectExpr("node", "node AS dst", "0D", "true"))
+    pairs = spread_join(pairs, degrees, "src", hot=hot_keys(edges, "src")).drop("src")
+    pairs = spread_join(pairs, ids.toDF("dst", "target"), "dst", hot=hot_keys(edges, "dst"))
+    return pairs.selectExpr("id", "target", f"{damping!r}D * n / degree AS share")
 
 
 def _extrapolate(state: DataFrame, residuals: list[str]) -> tuple[DataFrame, str, str]:

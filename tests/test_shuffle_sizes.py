@@ -3,6 +3,7 @@
 import pytest
 
 from ringside.operators.columns import derive
+from ringside.operators.graphs import page_rank
 from ringside.operators.versions import disputed_rows, settled_rows
 from ringside.plans.master import consolidate
 from ringside.plans.publish import updated_fights
@@ -39,3 +40,11 @@ def test_consolidation_shuffles_whole_rows_only_once(spark, shuffled_bytes):
     assert_rows(merged, [("1", "archive", "2000")])
     assert_rows(disputed_rows(rows, "fight_link"), [])
     assert 0 < shuffled_bytes() < 1.5 * 2000 * 4096
+
+
+def test_page_rank_does_not_shuffle_the_names_at_every_step(spark, shuffled_bytes):
+    ends = (f"{noise(1024)} AS src", f"{noise(1024, 'string((id + 1) % 1000)')} AS dst")
+    ring = materialize(spark.range(1000).selectExpr(*ends), "edges")
+    scores = page_rank(ring.selectExpr("src AS node"), ring)
+    assert [row.score for row in scores.collect()] == pytest.approx([0.001] * 1000, rel=1e-3)
+    assert 0 < shuffled_bytes() < 14 * 1000 * 1024
