@@ -123,7 +123,10 @@ def _corrections(mentions: DataFrame) -> DataFrame:
     )
     pairs = materialize(pairs, "candidates")
 
-    met = mentions.where("opponent IS NOT NULL").select("spelling", "opponent").distinct()
+    paired = pairs.selectExpr("explode(array(src, dst)) AS spelling").distinct()
+    met = mentions.where("opponent IS NOT NULL").select("spelling", "opponent")
+    met = spread_join(met, materialize(paired, "spellings"), "spelling", "left_semi")
+    met = materialize(met.distinct(), "opponents")
     faced = spread_join(met.toDF("src", "opponent"), pairs.select("src", "dst"), "src")
     also_faced = derive(met.toDF("dst", "opponent"), by_both="true")
     evidence = summarize(
@@ -156,18 +159,27 @@ def _separate_namesakes(mentions: DataFrame) -> DataFrame:
         until="max(year)",
     ).where(f"dates >= {MIN_NICKNAME_DATES}")
     careers = materialize(careers, "careers")
+    best_attested = "max(struct(dates, nickname)).nickname"
+    usual = summarize(careers, ["spelling"], usual=best_attested, is_shared="count(*) > 1")
+    usual = materialize(usual, "spellings")
+    shared = materialize(usual.where("is_shared").drop("is_shared"), "namesakes")
+
+    # Most spellings have at most one career, and their mentions need none of the clues.
+    plain = spread_join(mentions.drop("nickname", "opponent", "year"), usual, "spelling", "left")
+    doubtful = materialize(spread_join(mentions, shared, "spelling"), "doubtful")
+    careers = materialize(careers.join(shared, "spelling", "left_semi"), "careers")
     clues = {
-        ("nickname",): careers,
-        ("opponent",): spread_join(mentions, careers, ["spelling", "nickname"]),
-        ("year",): derive(careers, year="explode(sequence(since, until))"),
-        (): careers,
+        "nickname": careers,
+        "opponent": spread_join(doubtful, careers, ["spelling", "nickname"]),
+        "year": derive(careers, year="explode(sequence(since, until))"),
     }
-    decided, choices = mentions, [f"_choice_{n}" for n in range(len(clues))]
-    for choice, (clue, candidates) in zip(choices, clues.items()):
-        keys = ["spelling", *clue]
-        best = summarize(candidates, keys, **{choice: "max(struct(dates, nickname)).nickname"})
-        decided = spread_join(decided, best, keys, "left", hot_keys(mentions, keys))
-    person = f"concat_ws('\\n', spelling, coalesce({', '.join(choices)}))"
+    decided = doubtful
+    for clue, candidates in clues.items():
+        keys = ["spelling", clue]
+        best = summarize(candidates, keys, **{f"by_{clue}": best_attested})
+        decided = spread_join(decided, best, keys, "left", hot_keys(doubtful, keys))
+    decided = decided.unionByName(plain.where("is_shared IS NOT TRUE"), allowMissingColumns=True)
+    person = f"concat_ws('\\n', spelling, coalesce({', '.join(f'by_{c}' for c in clues)}, usual))"
     return decided.selectExpr("fight_link", "side", "date", "name", f"{person} AS person")
 
 

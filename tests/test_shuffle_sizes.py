@@ -2,6 +2,7 @@
 
 import pytest
 
+from ringside.analytics.identities import resolve_fighter_identities
 from ringside.operators.columns import derive
 from ringside.operators.graphs import page_rank
 from ringside.operators.versions import disputed_rows, settled_rows
@@ -48,3 +49,19 @@ def test_page_rank_does_not_shuffle_the_names_at_every_step(spark, shuffled_byte
     scores = page_rank(ring.selectExpr("src AS node"), ring)
     assert [row.score for row in scores.collect()] == pytest.approx([0.001] * 1000, rel=1e-3)
     assert 0 < shuffled_bytes() < 14 * 1000 * 1024
+
+
+def test_fighters_without_a_namesake_are_not_shuffled_for_every_clue(spark, shuffled_bytes):
+    names = {"name_1": "md5(string(id % 500))", "name_2": "md5(string(id % 499 + 500))"}
+    fights = stored_fights(
+        spark,
+        2000,
+        fight_link=noise(4096),
+        date="date_add(DATE '2000-01-01', id)",
+        stage_name_1="'Axe'",
+        stage_name_2="'Bee'",
+        **names,
+    )
+    found = resolve_fighter_identities(fights).collect()
+    assert len(found) == 4000 and len({row.fighter_id for row in found}) == 999
+    assert 0 < shuffled_bytes() < 4 * 4000 * 4096
