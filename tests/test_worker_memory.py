@@ -7,11 +7,12 @@ import pytest
 
 from ringside.functions.markup import Matcher, Values
 from ringside.operators import extraction
-from ringside.queries.harvest import replay_live_crawl
+from ringside.queries.harvest import pages_to_update_feed, replay_live_crawl
 
 MOST_BYTES = 40 << 20
 PAGE_QUERIES = [
     replay_live_crawl,
+    pages_to_update_feed,
 ]
 
 
