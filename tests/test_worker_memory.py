@@ -8,7 +8,7 @@ import pytest
 from ringside.functions.markup import Matcher, Values
 from ringside.functions.outline import Outliner, TagPaths
 from ringside.operators import extraction
-from ringside.queries.harvest import pages_to_update_feed, replay_live_crawl
+from ringside.queries.harvest import harvest_rejects, pages_to_update_feed, replay_live_crawl
 from ringside.queries.pages import fight_participants
 
 MOST_BYTES = 40 << 20
@@ -16,6 +16,7 @@ PAGE_QUERIES = [
     replay_live_crawl,
     pages_to_update_feed,
     fight_participants,
+    harvest_rejects,
 ]
 
 
