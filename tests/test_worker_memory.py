@@ -9,7 +9,7 @@ from ringside.functions.markup import Matcher, Values
 from ringside.functions.outline import Outliner, TagPaths
 from ringside.operators import extraction
 from ringside.queries.harvest import harvest_rejects, pages_to_update_feed, replay_live_crawl
-from ringside.queries.pages import fight_participants
+from ringside.queries.pages import event_headers, fight_participants
 
 MOST_BYTES = 40 << 20
 PAGE_QUERIES = [
@@ -17,6 +17,7 @@ PAGE_QUERIES = [
     pages_to_update_feed,
     fight_participants,
     harvest_rejects,
+    event_headers,
 ]
 
 
