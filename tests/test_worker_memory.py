@@ -9,6 +9,7 @@ from ringside.functions.markup import Matcher, Values
 from ringside.functions.outline import Outliner, TagPaths
 from ringside.operators import extraction
 from ringside.queries.harvest import harvest_rejects, pages_to_update_feed, replay_live_crawl
+from ringside.queries.links import plan_next_crawl
 from ringside.queries.pages import event_headers, fight_participants
 
 MOST_BYTES = 40 << 20
@@ -18,6 +19,7 @@ PAGE_QUERIES = [
     fight_participants,
     harvest_rejects,
     event_headers,
+    plan_next_crawl,
 ]
 
 
