@@ -38,10 +38,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def bound_python_batches(spark: SparkSession) -> None:
-    """Have the session hand rows to Python in small batches, unless it has chosen a size itself.
+    """Have the session hand rows to Python in batches of 2 MB, or smaller ones if it does already.
 
-    A worker's memory grows to several times its largest batch, which by default may hold 64 MB.
+    A worker's memory grows to several times its largest batch, which by default may hold 64 MB. A
+    larger size is lowered even if it was set, as a cluster may do for jobs with much narrower rows.
     A row that is larger than a batch still arrives whole.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > _BATCH_BYTES:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
