@@ -4,11 +4,13 @@ Every operator reads the ``html`` column, parses each page once in the task that
 returns the other columns with what it found. The HTML itself never reaches a shuffle.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import islice, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from ringside.functions.sql import names_where, once, quote
 from ringside.functions.text import strip
 from ringside.functions.urls import resolve_url
 from ringside.operators.columns import derive
-from ringside.session import bound_python_batches
+from ringside.session import PYTHON_BATCH_BYTES, bound_python_batches
 
 # The matcher travels with the task, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(markup)
@@ -60,13 +62,14 @@ def flat_map_pages(
     Null HTML gives no rows. The rule must depend on the HTML alone: pages that are identical
     within a batch, as those of a polled address are, share one call. Batches are kept small by
     ``bound_python_batches``, so a worker's memory does not depend on how many pages it is given.
+    The session may raise their size again before the rows are computed. A large batch is then
+    parsed and returned in slices.
     """
     bound_python_batches(pages.sparkSession)
     rows_type = ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     arrow_type = to_arrow_type(rows_type)
 
-    @F.arrow_udf(rows_type)
-    def page_rows(html: pa.Array) -> pa.Array:
+    def parse(html: pa.Array) -> pa.Array:
         encoded = html.dictionary_encode()
         bodies = (body.as_py() for body in encoded.dictionary)
         converted = [pa.array([], arrow_type)]
@@ -74,6 +77,14 @@ def flat_map_pages(
             converted.append(pa.array(rows, arrow_type))
         return pa.concat_arrays(converted).take(encoded.indices)
 
+    @F.arrow_udf(rows_type)
+    def page_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for html in batches:
+            sizes = pc.binary_length(html).fill_null(0).to_numpy()
+            _, starts = np.unique((sizes.cumsum() - sizes) // PYTHON_BATCH_BYTES, return_index=True)
+            for start, end in pairwise([*starts, len(html)]):
+                yield parse(html[start:end])
+
     # As the output of a generator, the rows cannot be computed a second time by a pushed filter.
     parsed = pages.withColumn("_rows", F.explode(F.array(page_rows("html")))).drop("html")
     chosen = choose(parsed) if choose else parsed

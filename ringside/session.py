@@ -24,7 +24,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2 << 20
+PYTHON_BATCH_BYTES = 2 << 20
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,5 +44,5 @@ def bound_python_batches(spark: SparkSession) -> None:
     larger size is lowered even if it was set, as a cluster may do for jobs with much narrower rows.
     A row that is larger than a batch still arrives whole.
     """
-    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > _BATCH_BYTES:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > PYTHON_BATCH_BYTES:
+        spark.conf.set(_BATCH_BYTES_SETTING, PYTHON_BATCH_BYTES)

@@ -8,6 +8,7 @@ import pytest
 
 from ringside.operators import extraction
 from ringside.queries.harvest import pages_to_update_feed
+from ringside.queries.pages import fight_participants
 from ringside.session import bound_python_batches
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -17,7 +18,7 @@ PAGES_PER_KIND, PAGE_CHARS = 2000, 20_000
 
 @pytest.fixture(scope="module")
 def padded_dir(data_dir, tmp_path_factory) -> str:
-    """The crawl's tables, with 40 MB each of event and fight pages that are made up for the test."""
+    """The crawl's tables, plus 40 MB each of event and fight pages made up for the test."""
     folder = tmp_path_factory.mktemp("padded")
     fillers = [
         {
@@ -66,6 +67,7 @@ def test_only_a_smaller_batch_size_is_kept(spark, settings, given, expected):
     ("query", "n_kinds"),
     [
         (pages_to_update_feed, 2),
+        (fight_participants, 1),
     ],
 )
 def test_a_session_with_large_batches_keeps_its_workers_small(
@@ -74,3 +76,25 @@ def test_a_session_with_large_batches_keeps_its_workers_small(
     settings(BATCH_SETTING, "64m")
     assert query(spark, padded_dir).collect()
     assert parsed_within_bound.value == n_kinds * PAGES_PER_KIND
+
+
+@pytest.mark.parametrize("query", [fight_participants])
+def test_workers_stay_small_if_batches_grow_after_a_query_is_built(
+    spark, settings, padded_dir, parsed_within_bound, query
+):
+    found = query(spark, padded_dir)
+    settings(BATCH_SETTING, "64m")
+    assert found.collect()
+    assert parsed_within_bound.value == PAGES_PER_KIND
+
+
+def test_each_page_of_a_sliced_batch_gets_its_own_rows(spark, settings):
+    html = "IF(id % 7 = 0, NULL, rpad(string(id % 300), IF(id = 500, 5000000, 10000), ' ')) AS html"
+    pages = spark.range(1002, numPartitions=1).selectExpr("id", html)
+    found = extraction.flat_map_pages(
+        pages, lambda html: [(html.strip(), len(html))], "text string, n long"
+    )
+    settings(BATCH_SETTING, "64m")
+    assert found.collect() == [
+        (n, 0, str(n % 300), 5_000_000 if n == 500 else 10_000) for n in range(1002) if n % 7
+    ]
