@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ringside.operators import extraction
-from ringside.queries.harvest import pages_to_update_feed
+from ringside.queries.harvest import harvest_rejects, pages_to_update_feed
 from ringside.queries.pages import fight_participants
 from ringside.session import bound_python_batches
 
@@ -68,6 +68,7 @@ def test_only_a_smaller_batch_size_is_kept(spark, settings, given, expected):
     [
         (pages_to_update_feed, 2),
         (fight_participants, 1),
+        (harvest_rejects, 2),
     ],
 )
 def test_a_session_with_large_batches_keeps_its_workers_small(
