@@ -8,7 +8,7 @@ import pytest
 
 from ringside.operators import extraction
 from ringside.queries.harvest import harvest_rejects, pages_to_update_feed
-from ringside.queries.pages import fight_participants
+from ringside.queries.pages import event_headers, fight_participants
 from ringside.session import bound_python_batches
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -69,6 +69,7 @@ def test_only_a_smaller_batch_size_is_kept(spark, settings, given, expected):
         (pages_to_update_feed, 2),
         (fight_participants, 1),
         (harvest_rejects, 2),
+        (event_headers, 1),
     ],
 )
 def test_a_session_with_large_batches_keeps_its_workers_small(
@@ -79,7 +80,7 @@ def test_a_session_with_large_batches_keeps_its_workers_small(
     assert parsed_within_bound.value == n_kinds * PAGES_PER_KIND
 
 
-@pytest.mark.parametrize("query", [fight_participants])
+@pytest.mark.parametrize("query", [fight_participants, event_headers])
 def test_workers_stay_small_if_batches_grow_after_a_query_is_built(
     spark, settings, padded_dir, parsed_within_bound, query
 ):
