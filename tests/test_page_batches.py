@@ -8,6 +8,7 @@ import pytest
 
 from ringside.operators import extraction
 from ringside.queries.harvest import harvest_rejects, pages_to_update_feed
+from ringside.queries.links import plan_next_crawl
 from ringside.queries.pages import event_headers, fight_participants
 from ringside.session import bound_python_batches
 
@@ -70,6 +71,7 @@ def test_only_a_smaller_batch_size_is_kept(spark, settings, given, expected):
         (fight_participants, 1),
         (harvest_rejects, 2),
         (event_headers, 1),
+        (plan_next_crawl, 2),
     ],
 )
 def test_a_session_with_large_batches_keeps_its_workers_small(
